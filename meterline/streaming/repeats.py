@@ -1,0 +1,36 @@
+"""Counting re-sent records once, with bounded state."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from meterline.functions.times import event_time
+
+
+def watermark_column(time: str) -> str:
+    """The name under which ``drop_repeats`` adds the watermarked form of column ``time``."""
+    return f"{time}_mark"
+
+
+def drop_repeats(stream: DataFrame, key: list[str], time: str, delay_hours: int) -> DataFrame:
+    """Keep one of the rows with each ``key``, which must be exact copies of each other.
+
+    A key is remembered until ``time`` has advanced by more than ``delay_hours``. Spark's streaming
+    deduplication sends every copy to one task, so each task first thins out its own copies; a
+    sender stuck on one record then cannot stall the stream.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    mark = watermark_column(time)
+    return (
+        stream.mapInArrow(thin_out, stream.schema)
+        .withColumn(mark, event_time(time))
+        # The extra second keeps rows that lie exactly at the limit, which Spark would drop.
+        .withWatermark(mark, f"{delay_hours} hours 1 second")
+        .dropDuplicates([*key, mark])
+    )

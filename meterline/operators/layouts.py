@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 from meterline.errors import InputError
 from meterline.functions.values import as_column
 
-_EXACT_COPY_OF = "exact_copy_of"
+_EXACT_SUFFIX = "_exact"
 
 
 def common_layout(schemas: Iterable[StructType]) -> StructType:
@@ -32,12 +32,11 @@ def common_layout(schemas: Iterable[StructType]) -> StructType:
         for field in schema:
             found.setdefault(field.name.lower(), set()).add(field.dataType)
 
-    layout = StructType()
+    layout = {name: _widest(name, types) for name, types in found.items()}
     for name, types in found.items():
-        layout.add(name, _widest(name, types))
-        if LongType() in types and layout[name].dataType == DoubleType():
-            layout.add(f"{name}_exact", LongType(), metadata={_EXACT_COPY_OF: name})
-    return layout
+        if LongType() in types and layout[name] == DoubleType():
+            layout.setdefault(name + _EXACT_SUFFIX, LongType())
+    return StructType([StructField(name, data_type) for name, data_type in layout.items()])
 
 
 def _widest(name: str, types: set[DataType]) -> DataType:
@@ -58,7 +57,7 @@ def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     def value(field: StructField) -> Column:
         if field.name in stored:
             return as_column(field.name)
-        original = field.metadata.get(_EXACT_COPY_OF)
+        original = field.name.removesuffix(_EXACT_SUFFIX)
         if stored.get(original) != LongType():
             return F.lit(None)
         exact = as_column(original)

@@ -20,6 +20,7 @@ from meterline.plans import (
 )
 from meterline.streaming import demand as demand_streams
 from meterline.streaming import models as model_streams
+from meterline.streaming import quotes as quote_streams
 from meterline.streaming import trips as trip_streams
 
 Job = Callable[..., DataFrame]
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     trip_streams,
     demand_streams,
     model_streams,
+    quote_streams,
 )
 
 

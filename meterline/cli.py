@@ -11,7 +11,7 @@ from meterline.catalog import Job, jobs
 from meterline.errors import MeterlineError
 from meterline.session import session_builder
 from meterline.sources.stored_table import store
-from meterline.sources.streams import CATCH_UP, Pace
+from meterline.sources.streams import Pace
 
 
 def _takes(job: Job, parameter: str) -> bool:
@@ -43,12 +43,6 @@ def _parser() -> argparse.ArgumentParser:
 def _add_pace_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", help="keep running and poll at this interval, e.g. '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
-    command.add_argument(
-        "--disorder-hours",
-        type=int,
-        default=CATCH_UP.disorder_hours,
-        help="how far a batch's arrival stamps may lag behind earlier batches",
-    )
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if _takes(job, "output"):
         options["output"] = arguments.output
     if _takes(job, "pace"):
-        options["pace"] = Pace(arguments.every, arguments.files_per_batch, arguments.disorder_hours)
+        options["pace"] = Pace(arguments.every, arguments.files_per_batch)
 
     logging.basicConfig(format="%(message)s", stream=sys.stdout)
     logging.getLogger("meterline").setLevel(logging.INFO)

@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions.
+
+Those that nearly every job uses are written as SQL text. It reaches the JVM in one call, whereas
+each operator of the Column API takes a dozen, which adds up to most of a small job's time.
+"""

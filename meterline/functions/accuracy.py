@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterline import settings
-from meterline.functions.values import ColumnOrName, as_column, finite
+from meterline.functions.values import ColumnOrName, as_column
 
 
 def verdict(r2: ColumnOrName) -> Column:
     """'good', 'acceptable' or 'poor'. An undefined R² is poor."""
-    r2 = finite(r2)
+    r2 = F.nanvl(as_column(r2), F.lit(0.0))
     return (
         F.when(r2 >= settings.GOOD_R2, "good")
         .when(r2 >= settings.ACCEPTABLE_R2, "acceptable")

@@ -8,23 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterline.columns import DROPOFF_TIME, DURATION, PICKUP_HOUR, PICKUP_TIME, PICKUP_WEEKDAY
-from meterline.functions.values import quoted
 
 
-def whole_seconds(time: str) -> Column:
-    """Seconds since 1970 of the named time with its fraction cut off."""
-    time = quoted(time)
+def _whole_seconds_sql(time: str) -> str:
     # unix_timestamp cuts towards 1970, so earlier times need their fraction removed first.
     fraction = f"make_dt_interval(0, 0, 0, extract(SECOND FROM {time}) % 1)"
-    return F.expr(
-        f"if(unix_timestamp({time}) > 0, unix_timestamp({time}),"
-        f" unix_timestamp({time} - {fraction}))"
-    )
+    seconds = f"unix_timestamp({time})"
+    return f"if({seconds} > 0, {seconds}, unix_timestamp({time} - {fraction}))"
 
 
 def duration_minutes() -> Column:
     """Dropoff minus pickup in minutes, each cut to whole seconds. May be zero or negative."""
-    return (whole_seconds(DROPOFF_TIME) - whole_seconds(PICKUP_TIME)) / 60
+    return F.expr(f"({_whole_seconds_sql(DROPOFF_TIME)} - {_whole_seconds_sql(PICKUP_TIME)}) / 60")
 
 
 def time_features() -> dict[str, Column]:
@@ -55,12 +50,3 @@ def follows_within(later: str, earlier: str, limit_hours: int) -> Column:
     """True where ``later`` is from 0 to ``limit_hours`` after ``earlier``, both inclusive."""
     start = F.col(earlier)
     return F.col(later).between(start, start + hours(limit_hours))
-
-
-def event_time(time: str) -> Column:
-    """The named wall-clock time as the zoned timestamp that a watermark needs.
-
-    The mapping keeps order and never widens a gap. A watermark starts at 1970 and discards
-    whatever is older, so earlier times are moved to just after it.
-    """
-    return F.timestamp_seconds(F.greatest(F.unix_timestamp(time), F.lit(1)))

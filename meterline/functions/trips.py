@@ -14,48 +14,53 @@ from meterline.columns import (
     RATE_CODE,
 )
 from meterline.functions.times import duration_minutes
-from meterline.functions.values import finite, is_positive
+from meterline.functions.values import double_sql, finite, is_positive_sql
+
+_GOOD_FARE = is_positive_sql(FARE)
+_GOOD_DISTANCE = is_positive_sql(DISTANCE)
+_HAS_TIMES = f"({PICKUP_TIME} IS NOT NULL AND {DROPOFF_TIME} IS NOT NULL)"
+# Some layouts store zone ids as floating-point numbers, with NaN for a gap.
+_HAS_ZONES = (
+    f"({PICKUP_ZONE} IS NOT NULL AND {DROPOFF_ZONE} IS NOT NULL"
+    f" AND NOT isnan({PICKUP_ZONE}) AND NOT isnan({DROPOFF_ZONE}))"
+)
+_CHARTED_FARE = f"{FARE} <= {double_sql(settings.CHARTED_FARE_LIMIT)}"
+_CHARTED_DISTANCE = f"{DISTANCE} < {double_sql(settings.CHARTED_DISTANCE_LIMIT)}"
 
 
 def has_positive_amounts() -> Column:
-    """True where fare and distance are both finite and above zero."""
-    return is_positive(FARE) & is_positive(DISTANCE)
-
-
-def has_times() -> Column:
-    """True where pickup and dropoff time are both present."""
-    return F.isnotnull(PICKUP_TIME) & F.isnotnull(DROPOFF_TIME)
+    """True where fare and distance are both finite and above zero; never null."""
+    return F.expr(f"{_GOOD_FARE} AND {_GOOD_DISTANCE}")
 
 
-def has_zones() -> Column:
-    """True where pickup and dropoff zone are both present, also in layouts that use NaN gaps."""
-    present = F.isnotnull(PICKUP_ZONE) & F.isnotnull(DROPOFF_ZONE)
-    return present & ~(F.isnan(PICKUP_ZONE) | F.isnan(DROPOFF_ZONE))
+def is_complete() -> Column:
+    """True where both times and both zones are present; never null."""
+    return F.expr(f"{_HAS_TIMES} AND {_HAS_ZONES}")
 
 
 def is_valid() -> Column:
     """True for the trips that cleaning accepts and false for all others; never null."""
-    return has_positive_amounts() & has_times() & has_zones()
+    return has_positive_amounts() & is_complete()
 
 
 def rejection_reason() -> Column:
     """The first rule that a trip breaks, or null for a valid trip."""
-    return (
-        F.when(~is_positive(FARE), "bad_fare")
-        .when(~is_positive(DISTANCE), "bad_distance")
-        .when(~has_times(), "missing_time")
-        .when(~has_zones(), "missing_location")
+    return F.expr(
+        f"""CASE WHEN NOT {_GOOD_FARE} THEN 'bad_fare'
+            WHEN NOT {_GOOD_DISTANCE} THEN 'bad_distance'
+            WHEN NOT {_HAS_TIMES} THEN 'missing_time'
+            WHEN NOT {_HAS_ZONES} THEN 'missing_location' END"""
     )
 
 
 def has_charted_fare() -> Column:
     """True where the fare is within the range that the fare charts show."""
-    return F.col(FARE) <= settings.CHARTED_FARE_LIMIT
+    return F.expr(_CHARTED_FARE)
 
 
 def is_charted() -> Column:
     """True where fare and distance are both within the range of the distance-fare chart."""
-    return has_charted_fare() & (F.col(DISTANCE) < settings.CHARTED_DISTANCE_LIMIT)
+    return F.expr(f"{_CHARTED_FARE} AND {_CHARTED_DISTANCE}")
 
 
 def has_plausible_duration() -> Column:

@@ -2,7 +2,6 @@
 
 import functools
 import operator
-import sys
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -10,46 +9,62 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_LARGEST_DOUBLE = sys.float_info.max
-
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, safe for dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def double_sql(number: float) -> str:
+    """SQL for exactly this double, infinities included."""
+    return f"double('{float(number)!r}')"
+
+
+def is_positive_sql(name: str) -> str:
+    """SQL that is true for a finite number above zero, and false otherwise.
+
+    Spark sorts NaN above infinity, so plain comparisons suffice and reach the Parquet scan.
+    """
+    value = quoted(name)
+    return f"({value} IS NOT NULL AND {value} > 0 AND {value} < double('inf'))"
+
+
+def is_finite_sql(name: str) -> str:
+    """SQL that is true for a number that is not null, NaN or infinite, and false otherwise."""
+    value = quoted(name)
+    return f"({value} IS NOT NULL AND {value} > double('-inf') AND {value} < double('inf'))"
+
+
 def as_column(value: ColumnOrName) -> Column:
     """``value`` itself, or the column with exactly that name."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there are none."""
-    return functools.reduce(operator.and_, conditions, F.lit(True))
+    return functools.reduce(operator.and_, list(conditions) or [F.lit(True)])
+
 
+def is_positive(name: str) -> Column:
+    """True for a finite number above zero; never null."""
+    return F.expr(is_positive_sql(name))
 
-def is_finite(value: ColumnOrName) -> Column:
-    """True for a number that is not null, NaN or infinite; never null.
 
-    Spark sorts NaN above every number, so plain comparisons suffice and reach the Parquet scan.
-    """
-    value = as_column(value)
-    return value.isNotNull() & value.between(-_LARGEST_DOUBLE, _LARGEST_DOUBLE)
+def is_finite(name: str) -> Column:
+    """True for a number that is not null, NaN or infinite; never null."""
+    return F.expr(is_finite_sql(name))
 
 
-def is_positive(value: ColumnOrName) -> Column:
-    """True for a finite number above zero; never null."""
-    value = as_column(value)
-    return value.isNotNull() & (value > 0) & (value <= _LARGEST_DOUBLE)
+def is_between(name: str, low: float, high: float) -> Column:
+    """True for a number from ``low`` to ``high``, both inclusive."""
+    return F.expr(f"{quoted(name)} >= {double_sql(low)} AND {quoted(name)} <= {double_sql(high)}")
 
 
-def finite(value: ColumnOrName) -> Column:
+def finite(name: str) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    value = as_column(value)
-    return F.when(value.between(-_LARGEST_DOUBLE, _LARGEST_DOUBLE), value)
+    return F.expr(f"if({is_finite_sql(name)}, {quoted(name)}, NULL)")
 
 
-def within_int_range(value: ColumnOrName) -> Column:
+def within_int_range(name: str) -> Column:
     """The number, or null where a 32-bit integer could not hold it."""
-    value = as_column(value)
-    return F.when(value.between(-(2**31), 2**31 - 1), value)
+    return F.when(is_between(name, -(2**31), 2**31 - 1), as_column(name))

@@ -8,7 +8,8 @@ from meterline.functions.times import date_of
 from meterline.operators.cleaning import valid_trips
 from meterline.operators.combining import broadcast_if_small, latest_per_key, union_all
 from meterline.operators.demand import AVG_FARE, demand
-from meterline.operators.upserts import ID_BUCKET, upsert, with_id_bucket
+from meterline.operators.upserts import ID_BUCKET, stored_matches, upsert, with_id_bucket
+from meterline.session import shuffle_partitions
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.workspace import materialize
 
@@ -46,14 +47,10 @@ class AmendableTrips:
 
     def merge(self, amendments: DataFrame) -> None:
         """Update, insert and cancel trips, rewriting only the buckets that hold amended ones."""
-        incoming, size = materialize(with_id_bucket(winning_amendments(amendments), self.table))
-        merged_before = (
-            self.table.read(self.table.partitions_of(incoming))
-            .where(F.isnotnull(AMENDMENT_ID))
-            .join(broadcast_if_small(incoming.select(TRIP_ID), size), TRIP_ID, "left_semi")
-        )
-        winners = materialize(winning_amendments(union_all([merged_before, incoming]))).rows
-        upsert(self.table, winners, [TRIP_ID])
+        incoming, _ = materialize(with_id_bucket(winning_amendments(amendments), self.table))
+        stored = stored_matches(self.table, incoming, [TRIP_ID])
+        contenders = union_all([stored.where(F.isnotnull(AMENDMENT_ID)), incoming])
+        upsert(self.table, winning_amendments(contenders), [TRIP_ID])
 
     def read(self) -> DataFrame:
         """The trips that are not cancelled, each with whether it was ``amended``."""
@@ -72,7 +69,7 @@ class DemandSummary:
         """Summarise the unamended ``trips``."""
         summary = _demand_by_date_and_hour(_dated(trips))
         summary = summary.withColumn(_ORIGINAL_COUNT, F.col(TRIP_COUNT))
-        self.table.replace(self.table.clustered(summary))
+        self.table.replace(_one_file_per_date(summary))
 
     def refresh(self, trips: DataFrame, amendments: DataFrame) -> None:
         """Recount the dates that amended trips leave or enter, given all amendments so far.
@@ -101,7 +98,7 @@ class DemandSummary:
         summary = recounted.join(original, [PICKUP_DATE, PICKUP_HOUR], "full").fillna(
             {TRIP_COUNT: 0, _ORIGINAL_COUNT: 0}
         )
-        self.table.replace_partitions(self.table.clustered(summary), emptied=touched)
+        self.table.replace_partitions(_one_file_per_date(summary), emptied=touched)
 
     def read(self) -> DataFrame:
         """The summary, with each hour's ``count_change`` against the unamended trips."""
@@ -117,3 +114,8 @@ def _dated(trips: DataFrame) -> DataFrame:
 
 def _demand_by_date_and_hour(dated: DataFrame) -> DataFrame:
     return demand(dated, PICKUP_DATE, F.hour(PICKUP_TIME).alias(PICKUP_HOUR))
+
+
+def _one_file_per_date(summary: DataFrame) -> DataFrame:
+    # A date has 24 rows at most. Left to adapt, Spark would have one task write all their files.
+    return summary.repartition(shuffle_partitions(summary.sparkSession), PICKUP_DATE)

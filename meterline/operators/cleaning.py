@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.columns import DROPPED, PASSENGERS, RATE_CODE, REQUIRED
 from meterline.functions.times import time_features
 from meterline.functions.trips import has_standard_rate, is_charted, is_valid, rejection_reason
-from meterline.operators.imputation import FillValues, known_for_cleaning
+from meterline.operators.imputation import FillValues, commonest, known_for_cleaning
 from meterline.sources.tables import require_columns
 
 
@@ -52,7 +52,7 @@ def clean(trips: DataFrame, fills: FillValues | None = None) -> DataFrame:
 
 def default_rate_code(trips: DataFrame) -> float | None:
     """The rate code that cleaning gives to trips without one: the commonest of all ``trips``."""
-    return FillValues.learn(trips, modes=[RATE_CODE]).modes[RATE_CODE]
+    return commonest(trips, RATE_CODE)
 
 
 def standard_trips(trips: DataFrame, default_rate: float | None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.values import ColumnOrName, all_of, quoted
+from meterline.functions.values import ColumnOrName, all_of
 from meterline.session import broadcast_rows
 
 
@@ -37,18 +37,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that comes last by the non-null ``order`` columns.
-
-    Rows tied in key and order must be copies. This is an aggregation rather than a window, so
-    each task reduces a key to one row before the shuffle.
-    """
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    others = [quoted(name) for name in rows.columns if name.lower() not in key]
-    latest = [F.expr(f"max_by({name}, {position}) AS {name}") for name in others]
-    return rows.groupBy(*key).agg(*latest).selectExpr(*map(quoted, rows.columns))
-
-
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
@@ -59,3 +47,8 @@ def top_per_group(
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col(rank) <= count)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that comes last by ``order``. Rows tied in both must be copies."""
+    return top_per_group(rows, key, [F.desc(name) for name in order], 1, "_age").drop("_age")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from meterline.columns import DROPPED, MODE_FILLED, PASSENGERS, REQUIRED, TRIP_ID
-from meterline.functions.values import as_column, finite, within_int_range
+from meterline.functions.values import as_column, finite, is_finite, within_int_range
 from meterline.operators.combining import broadcast_if_small, join_null_safe
 from meterline.operators.order_statistics import mode
 from meterline.operators.tally import WEIGHT
@@ -38,6 +38,13 @@ def numeric_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def commonest(rows: DataFrame, name: str) -> Number | None:
+    """The mode of a single column's finite values, the smallest on ties; None without any."""
+    counts = rows.where(is_finite(name)).groupBy(name).count()
+    top = counts.orderBy(F.desc("count"), name).first()
+    return None if top is None else top[0]
+
+
 def fill_statistics(
     rows: DataFrame,
     modes: Sequence[str],

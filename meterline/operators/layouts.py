@@ -2,8 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -15,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 from meterline.errors import InputError
-from meterline.functions.values import as_column
+from meterline.functions.values import quoted
 
 _EXACT_SUFFIX = "_exact"
 
@@ -54,13 +53,13 @@ def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     """``rows`` in a ``common_layout``, with nulls in the columns that they lack."""
     stored = {field.name.lower(): field.dataType for field in rows.schema}
 
-    def value(field: StructField) -> Column:
-        if field.name in stored:
-            return as_column(field.name)
-        original = field.name.removesuffix(_EXACT_SUFFIX)
+    def value_sql(name: str) -> str:
+        if name in stored:
+            return quoted(name)
+        original = name.removesuffix(_EXACT_SUFFIX)
         if stored.get(original) != LongType():
-            return F.lit(None)
-        exact = as_column(original)
-        return F.when(~exact.between(-(2**53), 2**53), exact)
+            return "NULL"
+        return f"if({quoted(original)} BETWEEN {-(2**53)} AND {2**53}, NULL, {quoted(original)})"
 
-    return rows.select(*(value(field).cast(field.dataType).alias(field.name) for field in layout))
+    values = [f"{value_sql(name)} AS {quoted(name)}" for name in layout.names]
+    return rows.selectExpr(*values).to(layout)

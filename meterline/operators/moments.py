@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterline.functions.values import quoted
+from meterline.functions.values import double_sql, quoted
 
 # A variance this many times smaller than the squared mean has lost too many digits to cancellation.
 _CANCELLATION_LIMIT = 1e4
@@ -136,7 +136,7 @@ def _sum_products(
 ) -> dict[tuple, Moments]:
     values = [f"double({quoted(name)})" for name in columns]
     offsets = [
-        f"({value} - double('{centre}'))" if centre else value
+        f"({value} - {double_sql(centre)})" if centre else value
         for value, centre in zip(values, origin, strict=True)
     ]
     times = f"{quoted(weight)} * " if weight else ""

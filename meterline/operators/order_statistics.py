@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.columns import FARE, TRIP_COUNT
+from meterline.functions.values import quoted
 from meterline.operators.tally import WEIGHT, Tally, running, total
 
 ROWS = "rows"
@@ -29,21 +30,24 @@ def mean(value: str, weight: str = WEIGHT, condition: Column | None = None) -> C
 
 def mode(value: str, weight: str = WEIGHT) -> Column:
     """Aggregate over entries distinct in ``value``: the commonest, smallest on ties, never null."""
+    value = quoted(value)
     return F.expr(f"min_by({value}, if({value} IS NULL, NULL, struct(-{weight}, {value})))")
 
 
 def quantile(value: str, fraction: Fraction, weight: str = WEIGHT) -> Column:
     """Aggregate over running totals: the value at rank ``fraction * n``, rounded up."""
-    reached = running(weight) * fraction.denominator >= total(weight) * fraction.numerator
-    return F.min(F.when(reached, F.col(value)))
+    share, whole = fraction.numerator, fraction.denominator
+    reached = f"{running(weight)} * {whole} >= {total(weight)} * {share}"
+    return F.expr(f"min(if({reached}, {quoted(value)}, NULL))")
 
 
 def median(value: str, weight: str = WEIGHT) -> Column:
     """Aggregate over running totals: the middle value, or the mean of the two middle values."""
-    surplus = running(weight) * 2 - total(weight)
-    lower = F.min(F.when(surplus >= 0, F.col(value)))
-    upper = F.min(F.when(surplus > 0, F.col(value)))
-    return lower / 2 + upper / 2
+    lower, upper = (
+        f"min(if({running(weight)} * 2 {passes} {total(weight)}, {quoted(value)}, NULL))"
+        for passes in (">=", ">")
+    )
+    return F.expr(f"{lower} / 2 + {upper} / 2")
 
 
 def sketched_quantiles(
@@ -61,23 +65,16 @@ def quantiles(
 ) -> DataFrame:
     """Per group: ``rows``, ``least``, ``greatest`` and the named quantiles of a non-null column."""
     totals = tally.regroup(*by, value).running_totals([value], by)
-    return totals.groupBy(*by).agg(
-        row_count().alias(ROWS),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        *(quantile(value, fraction).alias(name) for name, fraction in fractions.items()),
-    )
+    ranked = [quantile(value, fraction) for fraction in fractions.values()]
+    found = totals.groupBy(*by).agg(row_count(), F.min(value), F.max(value), *ranked)
+    return found.toDF(*by, ROWS, "least", "greatest", *fractions)
 
 
 def central_tendency(tally: Tally, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``rows``, ``mean``, ``median`` and ``mode`` of a non-null column."""
     totals = tally.regroup(*by, value).running_totals([value], by)
-    return totals.groupBy(*by).agg(
-        row_count().alias(ROWS),
-        mean(value).alias("mean"),
-        median(value).alias("median"),
-        mode(value).alias("mode"),
-    )
+    found = totals.groupBy(*by).agg(row_count(), mean(value), median(value), mode(value))
+    return found.toDF(*by, ROWS, "mean", "median", "mode")
 
 
 def fare_center(tally: Tally, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterline import settings
-from meterline.functions.values import all_of
+from meterline.functions.values import all_of, is_between
 from meterline.operators.combining import broadcast_if_small
 from meterline.operators.order_statistics import ROWS, quantiles, sketched_quantiles
 from meterline.operators.tally import Tally
@@ -40,7 +40,7 @@ class Fence:
 
     def contains(self, column: str | None = None) -> Column:
         """True where the fenced column, or the one named, is between the fences or on one."""
-        return F.col(column or self.column).between(*self.bounds) if self.rows_in else F.lit(False)
+        return is_between(column or self.column, *self.bounds) if self.rows_in else F.lit(False)
 
 
 def inside(fences: Sequence[Fence]) -> Column:
@@ -57,8 +57,9 @@ def exact_fences(tally: Tally, columns: Sequence[str]) -> list[Fence]:
     """Fences from exact quartiles. Each column's come from the rows inside the earlier fences."""
     fences: list[Fence] = []
     for column in columns:
-        fence, _ = _measure(tally.where(inside(fences)), column)
+        fence, _ = _measure(tally, column)
         fences.append(fence)
+        tally = tally.where(fence.contains())
     return fences
 
 
@@ -93,7 +94,7 @@ def repeated_fences(tally: Tally, columns: Sequence[str]) -> Iterator[list[Fence
     while not stable:
         stable, fences = True, []
         for column in columns:
-            surviving = all_of(F.col(name).between(*ends) for name, ends in intervals.items())
+            surviving = all_of(is_between(name, *ends) for name, ends in intervals.items())
             fence, found = _measure(tally.where(surviving), column)
             if not fence.rows_in:
                 return

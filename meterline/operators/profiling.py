@@ -6,17 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from meterline import settings
 from meterline.columns import COLUMN_NAME
-from meterline.functions.values import as_column, finite, quoted
+from meterline.functions.values import as_column, finite, is_finite_sql, quoted
 from meterline.operators.combining import union_all
 from meterline.operators.order_statistics import ROWS
 from meterline.operators.tally import WEIGHT, Tally, running
+from meterline.sources.frames import small_frame
 
 # Wider aggregations exceed what Spark compiles into one tight loop and run several times slower.
-_COLUMNS_PER_SCAN = 4
+_PROFILED_PER_SCAN = 4
 
 # 2 ** 15 HyperLogLog registers give a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
@@ -24,13 +24,12 @@ _DISTINCT_SKETCH_BITS = 15
 
 def describe_schema(rows: DataFrame) -> DataFrame:
     """One row per column: ``position``, ``column_name``, ``data_type`` and the ``row_count``."""
-    fields = F.arrays_zip(
-        F.lit(list(range(1, len(rows.columns) + 1))),
-        F.lit(rows.columns),
-        F.lit([data_type for _, data_type in rows.dtypes]),
+    count = rows.count()
+    return small_frame(
+        rows.sparkSession,
+        [(position, *field, count) for position, field in enumerate(rows.dtypes, start=1)],
+        "position int, column_name string, data_type string, row_count bigint",
     )
-    described = rows.groupBy().count().select(F.inline(fields), "count")
-    return described.toDF("position", COLUMN_NAME, "data_type", "row_count")
 
 
 def quick_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:
@@ -38,7 +37,7 @@ def quick_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFr
 
     Fetching stops at the first file that has enough; writing a ``limit`` would open every file.
     """
-    return rows.sparkSession.createDataFrame(rows.limit(count).toArrow(), rows.schema)
+    return small_frame(rows.sparkSession, rows.take(count), rows.schema).coalesce(1)
 
 
 def stable_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:
@@ -54,46 +53,49 @@ def stable_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataF
     return rows.orderBy(*order).limit(count)
 
 
+def _finite_sql(rows: DataFrame, name: str) -> str:
+    """SQL for the named column of any type, with null in place of non-finite numbers."""
+    types = {stored.lower(): data_type for stored, data_type in rows.dtypes}
+    if types[name.lower()] not in ("double", "float"):
+        return quoted(name)
+    # Adding zero turns -0.0 into 0.0, which sketches would otherwise count as two values.
+    return f"if({is_finite_sql(name)}, {quoted(name)} + 0D, NULL)"
+
+
 def _per_column(
     rows: DataFrame, columns: Sequence[str], measures: Callable[[str, str], str]
 ) -> DataFrame:
-    """One row of aggregates per column.
+    """One row of aggregates per column, from one scan.
 
     ``measures`` is given SQL for the stored column and for its finite values, and returns a SQL
-    list of named aggregates. Each scan reads only its own columns, so no byte is read twice.
+    list of named aggregates.
     """
+    structs = [f"struct({measures(quoted(name), _finite_sql(rows, name))})" for name in columns]
+    by_name = F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.expr, structs)))
+    entries = rows.agg(by_name.alias("by_name")).select(F.explode("by_name"))
+    return entries.select(F.col("key").alias(COLUMN_NAME), "value.*")
 
-    def finite_sql(name: str) -> str:
-        if not isinstance(rows.schema[name].dataType, DoubleType | FloatType):
-            return quoted(name)
-        # Adding zero turns -0.0 into 0.0, which sketches would otherwise count as two values.
-        return f"if(abs({quoted(name)}) < double('inf'), {quoted(name)} + 0D, NULL)"
-
-    def scan(names: Sequence[str]) -> DataFrame:
-        structs = ", ".join(f"struct({measures(quoted(name), finite_sql(name))})" for name in names)
-        by_name = F.map_from_arrays(F.lit(list(names)), F.expr(f"array({structs})"))
-        return rows.agg(by_name.alias("by_name"))
 
-    scans = union_all(map(scan, itertools.batched(columns, _COLUMNS_PER_SCAN)))
-    return scans.select(F.explode("by_name")).select(F.col("key").alias(COLUMN_NAME), "value.*")
+def _profile_sql(stored: str, value: str) -> str:
+    return f"""
+        count(*) - count({stored}) AS null_count,
+        count({stored}) - count({value}) AS nonfinite_count,
+        count({value}) AS finite_count,
+        count_if({value} = 0) AS zero_count,
+        count_if({value} < 0) AS negative_count,
+        double(min({value})) AS min_value,
+        double(max({value})) AS max_value,
+        avg(double({value})) AS mean_value,
+        stddev_samp({value}) AS stddev_value"""
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: how many values are null or not finite, and statistics of the rest."""
-    return _per_column(
-        rows,
-        columns,
-        lambda stored, value: f"""
-            count(*) - count({stored}) AS null_count,
-            count({stored}) - count({value}) AS nonfinite_count,
-            count({value}) AS finite_count,
-            count_if({value} = 0) AS zero_count,
-            count_if({value} < 0) AS negative_count,
-            double(min({value})) AS min_value,
-            double(max({value})) AS max_value,
-            avg(double({value})) AS mean_value,
-            stddev_samp({value}) AS stddev_value""",
-    )
+    """Per numeric column: how many values are null or not finite, and statistics of the rest.
+
+    The columns are taken a few at a time. Each scan reads only its own, so no byte is read twice.
+    """
+    groups = itertools.batched(columns, _PROFILED_PER_SCAN)
+    return union_all(_per_column(rows, group, _profile_sql) for group in groups)
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -154,8 +156,8 @@ def rank_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     return ranked.select(
         COLUMN_NAME,
-        running("place").cast("int").alias("frequency_rank"),
+        F.col(running("place")).cast("int").alias("frequency_rank"),
         "value",
         F.col(WEIGHT).alias(ROWS),
-        (F.isnotnull("value") & (running("known") == 1)).alias("is_mode"),
+        (F.isnotnull("value") & (F.col(running("known")) == 1)).alias("is_mode"),
     )

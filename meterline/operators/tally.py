@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterline.functions.values import ColumnOrName
@@ -25,14 +25,14 @@ _SLICE = "_slice"
 _SLICES_PER_SHUFFLE_PARTITION = 8
 
 
-def running(weight: str = WEIGHT) -> Column:
-    """In ``Tally.running_totals``: the group's weight up to and including the entry."""
-    return F.col(f"{weight}_running")
+def running(weight: str = WEIGHT) -> str:
+    """The column of ``running_totals`` with the group's weight up to and including the entry."""
+    return f"{weight}_running"
 
 
-def total(weight: str = WEIGHT) -> Column:
-    """In ``Tally.running_totals``: the weight of the entry's whole group."""
-    return F.col(f"{weight}_total")
+def total(weight: str = WEIGHT) -> str:
+    """The column of ``running_totals`` with the weight of the entry's whole group."""
+    return f"{weight}_total"
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,12 @@ class Tally:
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Self:
-        """Store rows that already carry weights."""
-        return cls(*materialize(counts))
+        """Store rows that already carry weights.
+
+        They are read back in no more tasks than slices, so passes over a small tally need no shuffle.
+        """
+        entries, size = materialize(counts)
+        return cls(entries.coalesce(_slice_count(counts.sparkSession, size)), size)
 
     def where(self, condition: Column) -> Self:
         """The entries that meet ``condition``."""
@@ -68,7 +72,7 @@ class Tally:
 
     def regroup(self, *columns: str) -> Self:
         """The tally of ``columns`` alone."""
-        merged = self.entries.groupBy(*columns).agg(F.sum(WEIGHT).alias(WEIGHT))
+        merged = self.entries.groupBy(*columns).agg(F.expr(f"sum({WEIGHT}) AS {WEIGHT}"))
         return type(self)(merged, self.size)
 
     def running_totals(
@@ -83,39 +87,42 @@ class Tally:
         similar size, so a group too large for one task is summed in pieces, and each piece is
         then offset by the pieces before it.
         """
-        slices = self._slice_count()
-        sliced = self.entries.repartitionByRange(slices, *by, *order).withColumn(
-            _SLICE, F.spark_partition_id()
-        )
+        slices = _slice_count(self.entries.sparkSession, self.size)
         piece = Window.partitionBy(_SLICE, *by).orderBy(*order)
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {f"{name}_running": F.sum(name).over(so_far) for name in weights}
+        sums = {running(name): F.sum(name).over(_up_to_row(piece)) for name in weights}
         if slices == 1:
-            whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            sums |= {f"{name}_total": F.sum(name).over(whole) for name in weights}
-            return sliced.withColumns(sums).drop(_SLICE)
+            sums |= {total(name): F.sum(name).over(_whole(piece)) for name in weights}
+            return _numbered(self.entries.coalesce(slices)).withColumns(sums).drop(_SLICE)
 
         # Slice bounds come from a sample; storing the slices makes both uses below agree on them.
-        sliced = materialize(sliced).rows
+        sliced, _ = materialize(_numbered(self.entries.repartitionByRange(slices, *by, *order)))
         offsets = _piece_offsets(sliced, by, weights)
-        joined = join_null_safe(sliced.withColumns(sums), offsets, [_SLICE, *by])
-        shifted = {f"{name}_running": running(name) + F.col(f"{name}_before") for name in weights}
-        return joined.withColumns(shifted).drop(_SLICE, *(f"{name}_before" for name in weights))
+        joined = join_null_safe(sliced, offsets, [_SLICE, *by])
+        shifted = {name: within + F.col(name) for name, within in sums.items()}
+        return joined.withColumns(shifted).drop(_SLICE)
+
+
+def _slice_count(spark: SparkSession, size: int) -> int:
+    needed = max(1, math.ceil(size / slice_rows(spark)))
+    return min(needed, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+
+
+def _numbered(slices: DataFrame) -> DataFrame:
+    return slices.withColumn(_SLICE, F.spark_partition_id())
+
+
+def _up_to_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
-    def _slice_count(self) -> int:
-        spark = self.entries.sparkSession
-        needed = max(1, math.ceil(self.size / slice_rows(spark)))
-        return min(needed, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _piece_offsets(sliced: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """For each slice of each group, the group's weight in earlier slices and in all of them."""
+    """For each slice of each group: the ``running`` weight before it, and the group's ``total``."""
     pieces = sliced.groupBy(_SLICE, *by).agg(*(F.sum(name).alias(name) for name in weights))
     group = Window.partitionBy(*by).orderBy(_SLICE)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.select(
-        _SLICE,
-        *by,
-        *((F.sum(name).over(group) - F.col(name)).alias(f"{name}_before") for name in weights),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in weights),
-    )
+    offsets = {running(name): F.sum(name).over(_up_to_row(group)) - F.col(name) for name in weights}
+    offsets |= {total(name): F.sum(name).over(_whole(group)) for name in weights}
+    return pieces.withColumns(offsets).drop(*weights)

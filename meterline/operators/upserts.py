@@ -1,4 +1,8 @@
-"""Updating stored tables by key, rewriting only the partitions that change."""
+"""Updating stored tables by key, touching only the partitions that change.
+
+A key must determine its row's partition. Every update can be repeated without further effect,
+which is what makes reruns and replayed stream batches safe.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,9 @@ from pyspark.sql import functions as F
 from meterline.columns import TRIP_ID
 from meterline.operators.combining import broadcast_if_small, join_null_safe, union_all
 from meterline.session import broadcast_rows, shuffle_partitions
+from meterline.sources.frames import small_frame
 from meterline.sources.stored_table import StoredTable
+from meterline.sources.workspace import cached
 
 ID_BUCKET = "id_bucket"
 
@@ -29,20 +35,50 @@ def with_id_bucket(trips: DataFrame, table: StoredTable) -> DataFrame:
     return trips.withColumn(ID_BUCKET, F.pmod(F.shiftright(TRIP_ID, _ID_BLOCK_BITS), buckets))
 
 
-def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store ``rows`` in place of the stored rows with the same keys. Repeating it changes nothing.
+def stored_matches(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with one of ``rows``."""
+    if not table.exists:
+        return small_frame(table.spark, [], rows.schema)
+    touched = table.partitions_of(rows)
+    keys = broadcast_if_small(rows.select(*key).distinct(), sum(touched.values()))
+    return join_null_safe(table.read(touched), keys, key, "left_semi")
 
-    The key must determine the partition. ``rows`` is read more than once.
-    """
+
+def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
+    """Store ``rows``, whose keys are distinct, in place of all stored rows with the same keys."""
     if not table.exists:
         table.replace(table.clustered(rows))
         return
+    with cached(rows):
+        touched = table.partitions_of(rows)
+        size = sum(touched.values())
+        keys = broadcast_if_small(rows.select(*key), size)
+        unchanged = join_null_safe(table.read(touched), keys, key, "left_anti")
+        if size > broadcast_rows(table.spark):
+            unchanged = table.clustered(unchanged)
+        if touched:
+            table.replace_partitions(union_all([unchanged, table.clustered(rows)]))
+
+
+def not_yet_stored(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose keys the table lacks. Keys must be distinct on both sides.
+
+    The stored keys are first narrowed to those in ``rows``, so that a small batch never causes
+    the stored partitions to be shuffled.
+    """
+    if not table.exists:
+        return rows
     touched = table.partitions_of(rows)
-    if not touched:
-        return
     size = sum(touched.values())
-    keys = broadcast_if_small(rows.select(*key), size)
-    unchanged = join_null_safe(table.read(touched), keys, key, "left_anti")
-    if size > broadcast_rows(table.spark):
-        unchanged = table.clustered(unchanged)
-    table.replace_partitions(union_all([unchanged, table.clustered(rows)]))
+    stored = table.read(touched).select(*key)
+    known = join_null_safe(stored, broadcast_if_small(rows.select(*key), size), key, "left_semi")
+    return join_null_safe(rows, broadcast_if_small(known, size), key, "left_anti")
+
+
+def insert_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append those of ``rows``, whose keys are distinct, that are not stored yet."""
+    if not table.exists:
+        table.replace(table.clustered(rows))
+        return
+    with cached(rows):
+        table.append(table.clustered(not_yet_stored(table, rows, key)))

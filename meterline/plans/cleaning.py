@@ -27,6 +27,7 @@ from meterline.functions.values import all_of, is_finite
 from meterline.operators.cleaning import clean, rejected_trips, valid_trips
 from meterline.operators.imputation import FillValues, fill_by_group, known_for_cleaning
 from meterline.operators.profiling import quick_preview
+from meterline.session import concurrently
 from meterline.sources import csv_export
 from meterline.sources.frames import small_frame
 from meterline.sources.stored_table import StoredTable, store
@@ -112,9 +113,13 @@ def quarantine_rejected_trips(
     """
     trips = read_trips(spark, source, (TRIP_ID, VENDOR, *REQUIRED))
     folder = output_folder(spark, output)
-    rejected = store(rejected_trips(trips), f"{folder}/quarantined_trips")
-    accepted = store(valid_trips(trips), f"{folder}/accepted_trips")
-    read, stored = trips.count(), rejected.select().union(accepted.select()).count()
+    rejected, accepted, read = concurrently(
+        spark,
+        lambda: store(rejected_trips(trips), f"{folder}/quarantined_trips"),
+        lambda: store(valid_trips(trips), f"{folder}/accepted_trips"),
+        trips.count,
+    )
+    stored = rejected.select().union(accepted.select()).count()
     if read != stored:
         raise OutputError(f"Read {read} trips but stored {stored} as accepted or quarantined")
     return rejected.select(TRIP_ID, VENDOR, PICKUP_TIME, FARE, DISTANCE, "reason")

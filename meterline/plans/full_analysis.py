@@ -1,6 +1,7 @@
 """The whole analysis from one entry point: inspect, clean, chart and train."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from meterline.plans.demand import hourly_demand
 from meterline.plans.distributions import fare_histogram, fare_histogram_0_100
 from meterline.plans.inspection import inspect_trips
 from meterline.plans.relations import distance_fare_relation
+from meterline.session import concurrently
 from meterline.sources import csv_export
 from meterline.sources.files import Journal
 from meterline.sources.stored_table import StoredTable
@@ -36,24 +38,25 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
     folder = output_folder(spark, output)
     _claim_folder(spark, folder, source)
 
-    def stage(name: str, compute: Callable[..., DataFrame], *arguments: object) -> StoredTable:
-        table = StoredTable(spark, f"{folder}/{name}")
-        if not table.exists:
-            table.replace(compute(*arguments))
-        return table
-
-    schema = stage("inspect_trips", inspect_trips, spark, source, folder)
-    cleaned = stage("clean_trips", clean, trips)
-    stage("cleaned_preview", quick_preview, cleaned.read())
-    if not csv_export.is_exported(spark, f"{folder}/cleaned_trips_csv"):
-        csv_export.write_csv(cleaned.read(), f"{folder}/cleaned_trips_csv")
-    charts = {chart.__name__: stage(chart.__name__, chart, spark, cleaned.path) for chart in _CHARTS}
-    model = _training_stage(cleaned, folder)
+    schema, cleaned = concurrently(
+        spark,
+        partial(_stage, spark, f"{folder}/inspect_trips", inspect_trips, spark, source, folder),
+        partial(_stage, spark, f"{folder}/clean_trips", clean, trips),
+    )
+    model, _, *charts = concurrently(
+        spark,
+        partial(_training_stage, cleaned, folder),
+        partial(_deliver_cleaned, cleaned, folder),
+        *(partial(_chart_stage, chart, cleaned, folder) for chart in _CHARTS),
+    )
 
     covered = {
         "inspect_trips": schema.read().agg(F.max("row_count")),
         "clean_trips": cleaned.read().groupBy().count(),
-        **{name: chart.read().agg(F.sum(TRIP_COUNT)) for name, chart in charts.items()},
+        **{
+            chart.__name__: table.read().agg(F.sum(TRIP_COUNT))
+            for chart, table in zip(_CHARTS, charts, strict=True)
+        },
         "train_fare_model": model.read().select(F.lit(model.properties["standard_rows"])),
     }
     counts = {name: count.toDF(TRIP_COUNT) for name, count in covered.items()}
@@ -70,6 +73,28 @@ def _claim_folder(spark: SparkSession, folder: str, source: str) -> None:
         raise OutputError(f"{folder} holds the analysis of {earlier['source']}; use a new folder")
 
 
+def _stage(
+    spark: SparkSession, path: str, compute: Callable[..., DataFrame], *arguments: object
+) -> StoredTable:
+    """The table at ``path``, computed now unless an earlier run completed it."""
+    table = StoredTable(spark, path)
+    if not table.exists:
+        table.replace(compute(*arguments))
+    return table
+
+
+def _chart_stage(chart: Callable[..., DataFrame], cleaned: StoredTable, folder: str) -> StoredTable:
+    spark = cleaned.spark
+    return _stage(spark, f"{folder}/{chart.__name__}", chart, spark, cleaned.path)
+
+
+def _deliver_cleaned(cleaned: StoredTable, folder: str) -> None:
+    """Store the preview and the CSV export of the cleaned trips."""
+    _stage(cleaned.spark, f"{folder}/cleaned_preview", quick_preview, cleaned.read())
+    if not csv_export.is_exported(cleaned.spark, f"{folder}/cleaned_trips_csv"):
+        csv_export.write_csv(cleaned.read(), f"{folder}/cleaned_trips_csv")
+
+
 def _training_stage(cleaned: StoredTable, folder: str) -> StoredTable:
     """Train and export the predictions. The result is stored last, as it marks the stage done."""
     result = StoredTable(cleaned.spark, f"{folder}/train_fare_model")

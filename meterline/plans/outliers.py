@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, FARE, ROUTE
-from meterline.functions.trips import has_positive_amounts, has_standard_rate, has_times, has_zones
+from meterline.functions.trips import has_positive_amounts, has_standard_rate, is_complete
 from meterline.functions.values import finite
 from meterline.models.fare_line import FENCED, MODEL_INPUT
 from meterline.operators import outliers
@@ -74,7 +74,7 @@ def cleaning_funnel(spark: SparkSession, source: str) -> DataFrame:
     trips = read_trips(spark, source, MODEL_INPUT)
     rules_passed = (
         F.when(~has_positive_amounts(), 0)
-        .when(~(has_times() & has_zones()), 1)
+        .when(~is_complete(), 1)
         .when(has_standard_rate(default_rate_code(trips)), 3)
         .otherwise(2)
     )

@@ -1,5 +1,10 @@
 """Session set-up, and the size limits that operators read from the session."""
 
+import contextlib
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
@@ -15,6 +20,32 @@ def session_builder(app_name: str = "meterline") -> SparkSession.Builder:
     )
 
 
+@contextlib.contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that each can use the cores the others leave idle.
+
+    All steps run to their end, and then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The number of tally entries that one task may sort."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, "500000"))

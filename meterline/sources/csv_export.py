@@ -20,6 +20,9 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+}
+# Needed for writing only: Spark's default parser reads these forms, and faster than a pattern does.
+_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
 }
@@ -39,7 +42,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     if not all(map(_belongs_to_export, files.list_names(rows.sparkSession, folder))):
         raise OutputError(f"{folder} holds something other than a CSV export; not replacing it")
     try:
-        rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+        rows.write.mode("overwrite").options(**_DIALECT, **_TIME_FORMATS).csv(folder)
     except (PySparkException, Py4JJavaError) as error:
         raise OutputError(f"The CSV export to {folder} failed") from error
 

@@ -53,14 +53,14 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         file_system, pattern = _locate(spark, f"{folder}/*.json")
         in_name_order = file_system.globStatus(pattern)
         latest = in_name_order[len(in_name_order) - 1].getPath().getName() if in_name_order else "0"
         self._number = int(latest.removesuffix(".json"))
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self.folder}/{number:010d}.json"
 
     def latest(self) -> dict[str, Any] | None:
         """The current document, or None if none has been written."""
@@ -75,7 +75,7 @@ class Journal:
 
     def append(self, document: dict[str, Any]) -> None:
         """Make ``document`` the current one."""
-        file_system, draft = _locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
+        file_system, draft = _locate(self._spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft)
         try:
             stream.write(json.dumps(document, indent=1).encode())
@@ -83,5 +83,5 @@ class Journal:
             stream.close()
         _, target = _locate(self._spark, self._path(self._number + 1))
         if file_system.exists(target) or not file_system.rename(draft, target):
-            raise OutputError(f"Another job wrote to {self._folder} at the same time; run again")
+            raise OutputError(f"Another job wrote to {self.folder} at the same time; run again")
         self._number += 1

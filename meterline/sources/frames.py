@@ -5,19 +5,18 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """``rows`` as a DataFrame. Going through Arrow avoids starting Python workers to read them."""
-    fields = StructType.fromDDL(schema)
-    rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
-
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
+    """``rows`` as a DataFrame whose size the optimizer knows.
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame with the given columns that the optimizer knows to have no rows."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    Going through Arrow avoids starting Python workers on the executors just to read the rows.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = list(rows)
+    columns = [[field.toInternal(row[at]) for row in rows] for at, field in enumerate(fields)]
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)

@@ -17,13 +17,16 @@ from pyspark.sql.types import StructType
 from meterline.errors import InputError
 from meterline.functions.values import quoted
 from meterline.sources import files
-from meterline.sources.frames import empty_frame
+from meterline.sources.frames import small_frame
 
 _COMMIT_PREFIX = "commit="
 
+# A partition that has been appended to this often is rewritten as one, to keep files few.
+_MOST_FOLDERS = 16
+
 
 class StoredTable:
-    """A Parquet table whose contents, or chosen partitions, are replaced atomically.
+    """A Parquet table that is replaced, wholly or by partition, or appended to in one step.
 
     Partitions are the values of the first ``partition_by`` column, as text. That column must be
     non-null and coarse, such as a date. ``properties`` are stored with each write.
@@ -36,7 +39,7 @@ class StoredTable:
         self._journal = files.Journal(spark, f"{path}/_journal")
         entry = self._journal.latest() or {}
         self._schema: dict[str, Any] | None = entry.get("schema")
-        self._folders: dict[str, str] = entry.get("folders", {})
+        self._folders: dict[str, list[str]] = entry.get("folders", {})
         self.properties: dict[str, Any] = entry.get("properties", {})
 
     @property
@@ -49,14 +52,15 @@ class StoredTable:
         if self._schema is None:
             raise InputError(f"No completed table at {self.path}")
         schema = StructType.fromJson(self._schema)
-        folders = [
+        paths = [
             f"{self.path}/{folder}"
-            for partition, folder in self._folders.items()
+            for partition, folders in self._folders.items()
             if partitions is None or partition in partitions
+            for folder in folders
         ]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
@@ -73,42 +77,55 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, kept={})
+        self._publish(self._write(rows), rows.schema)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` belong to.
 
         Partitions named in ``emptied`` lose their old rows even if they receive no new ones.
         """
-        kept = {name: folder for name, folder in self._folders.items() if name not in emptied}
-        self._commit(rows, kept)
+        self._publish(self._folders_without(emptied) | self._write(rows), rows.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table."""
+        crowded = [name for name, folders in self._folders.items() if len(folders) >= _MOST_FOLDERS]
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        folders = self._folders_without(crowded)
+        for partition, added in self._write(rows).items():
+            folders[partition] = folders.get(partition, []) + added
+        self._publish(folders, rows.schema)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to remove."""
-        used = {folder.partition("/")[0] for folder in self._folders.values()}
+        used = {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
         return [
             f"{self.path}/{name}"
             for name in files.list_names(self.spark, self.path)
             if name.startswith(_COMMIT_PREFIX) and name not in used
         ]
 
-    def _commit(self, rows: DataFrame, kept: dict[str, str]) -> None:
+    def _folders_without(self, partitions: Collection[str]) -> dict[str, list[str]]:
+        return {name: folders for name, folders in self._folders.items() if name not in partitions}
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write ``rows`` to a new folder, and return where each of their partitions went."""
         commit = f"{_COMMIT_PREFIX}{uuid.uuid4()}"
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit}")
-        schema, folders = rows.schema.jsonValue(), kept | self._written_folders(commit)
-        self._journal.append({"folders": folders, "properties": self.properties, "schema": schema})
-        self._schema, self._folders = schema, folders
-
-    def _written_folders(self, commit: str) -> dict[str, str]:
         if not self._partition_by:
-            return {"": commit}
+            return {"": [commit]}
         prefix = f"{self._partition_by[0]}="
         return {
-            unquote(name.removeprefix(prefix)): f"{commit}/{name}"
+            unquote(name.removeprefix(prefix)): [f"{commit}/{name}"]
             for name in files.list_names(self.spark, f"{self.path}/{commit}")
             if name.startswith(prefix)
         }
 
+    def _publish(self, folders: dict[str, list[str]], schema: StructType) -> None:
+        entry = {"folders": folders, "properties": self.properties, "schema": schema.jsonValue()}
+        self._journal.append(entry)
+        self._folders, self._schema = folders, entry["schema"]
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the stored table at ``path`` and return them as read from there."""

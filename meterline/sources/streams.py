@@ -25,18 +25,18 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a streaming job takes in files. By default it takes all new ones at once and stops.
+    """How a streaming job takes in files. By default it works through the new ones and stops.
 
     Attributes:
         every: Keep running, and look for new files at this interval, such as ``"1 minute"``.
         files_per_batch: Work through a backlog this many files at a time, oldest first.
-        disorder_hours: How far a batch's arrival stamps may lag behind those of earlier batches.
-            Jobs with a watermark keep their state this much longer.
+        bytes_per_batch: The size of a batch when no number of files is given. A stop loses the
+            work of one batch at most.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    disorder_hours: int = 1
+    bytes_per_batch: int = 256 * 2**30
 
 
 CATCH_UP = Pace()
@@ -50,5 +50,9 @@ def read_stream(spark: SparkSession, source: str, table: str, pace: Pace = CATCH
     reader = spark.readStream.schema(SCHEMAS[table])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # The file source takes a folder or a pattern, so a single file is given as a pattern.
-    return reader.parquet(path if files.is_folder(spark, path) else table_path(source, f"{{{table}}}"))
+    else:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
+    if not files.is_folder(spark, path):
+        # The file source takes a folder or a pattern, so a single file is given as a pattern.
+        path = table_path(source, f"{{{table}}}")
+    return reader.parquet(path)

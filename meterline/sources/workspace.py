@@ -1,7 +1,9 @@
 """The shared folder in which jobs keep intermediate tables and unnamed outputs."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,3 +60,17 @@ def materialize(rows: DataFrame) -> Materialized:
     written = Observation()
     rows.observe(written, F.count("*").alias("size")).write.parquet(folder)
     return Materialized(spark.read.schema(rows.schema).parquet(folder), written.get["size"])
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block.
+
+    This suits a stream's batches: they are cheap to compute again if an executor is lost, and
+    would pile up in the shared folder for as long as the stream runs.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

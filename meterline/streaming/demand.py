@@ -16,13 +16,12 @@ from meterline.operators.demand import (
 )
 from meterline.operators.order_statistics import fare_center
 from meterline.operators.tally import WEIGHT, Tally
-from meterline.operators.upserts import upsert
+from meterline.operators.upserts import insert_new
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import TRIP_FEED, ZONES, read_table
-from meterline.sources.workspace import output_folder
-from meterline.streaming.repeats import drop_repeats, watermark_column
-from meterline.streaming.sinks import LARGE_STATE, SMALL_STATE, Sinks, cached
+from meterline.sources.workspace import cached, output_folder
+from meterline.streaming.sinks import SMALL_STATE, Sinks
 
 TIMELY_HOURS = 24
 WINDOW_START = "window_start"
@@ -48,31 +47,31 @@ def stream_zone_windows(
     """Count trips per pickup zone and one-hour window in ``zone_windows``, each record once.
 
     Records that arrive before their pickup, or over a day after it, go to ``untimely_trips``.
-    They are set aside ahead of the watermark, so a meter clock that is years fast cannot close
-    windows early. Windows are stored as they change, and so include those that are still open.
+    The others are listed in ``timely_trips``, and each batch recounts the pickup dates it touches.
+    There is no watermark, so neither a fast meter clock nor files out of order can lose a row, and
+    windows that are still open are included.
     """
     folder = output_folder(spark, output)
     trips = valid_trips(read_stream(spark, source, TRIP_FEED, pace))
     is_timely = follows_within(RECEIVED_AT, PICKUP_TIME, TIMELY_HOURS)
-    timely = drop_repeats(
-        trips.where(is_timely).select(TRIP_ID, RECEIVED_AT, PICKUP_TIME, PICKUP_ZONE, FARE),
-        [TRIP_ID, RECEIVED_AT],
-        PICKUP_TIME,
-        TIMELY_HOURS + pace.disorder_hours,
+    timely = (
+        trips.where(is_timely)
+        .withColumns({WINDOW_START: hour_start(PICKUP_TIME), PICKUP_DATE: date_of(PICKUP_TIME)})
+        .select(TRIP_ID, RECEIVED_AT, WINDOW_START, PICKUP_ZONE, FARE, PICKUP_DATE)
     )
-    window = F.window(watermark_column(PICKUP_TIME), "1 hour")
-    windows = demand(timely, window, hour_start(PICKUP_TIME).alias(WINDOW_START), PICKUP_ZONE)
-    totals = windows.drop("window").withColumn(PICKUP_DATE, date_of(WINDOW_START))
-    table = StoredTable(spark, f"{folder}/zone_windows", [PICKUP_DATE])
+    records = StoredTable(spark, f"{folder}/timely_trips", [PICKUP_DATE])
+    windows = StoredTable(spark, f"{folder}/zone_windows", [PICKUP_DATE])
 
-    def store_changes(batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            upsert(table, changed, [WINDOW_START, PICKUP_ZONE])
+    def recount(batch: DataFrame) -> None:
+        insert_new(records, batch.distinct(), [TRIP_ID, RECEIVED_AT])
+        touched = records.read(records.partitions_of(batch) if windows.exists else None)
+        totals = demand(touched, PICKUP_DATE, WINDOW_START, PICKUP_ZONE)
+        windows.replace_partitions(windows.clustered(totals))
 
     with Sinks(spark, pace) as sinks:
-        sinks.update(totals, "update", table, store_changes, LARGE_STATE)
+        sinks.update(timely, "append", windows, recount)
         sinks.append(trips.where(~is_timely), f"{folder}/untimely_trips")
-    return table.read().drop(PICKUP_DATE)
+    return windows.read().drop(PICKUP_DATE)
 
 
 def stream_fare_center(

@@ -1,4 +1,4 @@
-"""Scoring the feed, watching the errors of the model and of outside quotes, and refitting."""
+"""Scoring the feed with the fare line, watching its errors, and refitting it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,6 @@ from meterline.columns import (
     PICKUP_DATE,
     PICKUP_TIME,
     PREDICTION,
-    QUOTE_ID,
-    QUOTED_AT,
-    QUOTED_FARE,
     RECEIVED_AT,
     RECEIVED_DATE,
     RESIDUAL,
@@ -21,20 +18,16 @@ from meterline.columns import (
 )
 from meterline.functions import lines
 from meterline.functions.accuracy import accuracy_measures
-from meterline.functions.times import date_of, follows_within
+from meterline.functions.times import date_of
 from meterline.functions.trips import has_standard_rate
-from meterline.functions.values import is_finite
 from meterline.models.fare_line import MODEL_INPUT, FareLine, ModellingSet
-from meterline.operators.cleaning import charted_trips, valid_trips
+from meterline.operators.cleaning import charted_trips
 from meterline.operators.relations import accumulate_line_moments
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
-from meterline.sources.tables import FARE_QUOTES, TRIP_FEED, read_trips
+from meterline.sources.tables import TRIP_FEED, read_trips
 from meterline.sources.workspace import output_folder
-from meterline.streaming.repeats import drop_repeats, watermark_column
-from meterline.streaming.sinks import LARGE_STATE, SMALL_STATE, Sinks, read_appended
-
-QUOTE_VALID_HOURS = 24
+from meterline.streaming.sinks import SMALL_STATE, Sinks, read_appended
 
 
 def _stored_fare_line(spark: SparkSession, source: str, folder: str) -> FareLine:
@@ -116,39 +109,3 @@ def stream_model_refresh(
     with Sinks(spark, pace) as sinks:
         sinks.update(days, "complete", table, publish, SMALL_STATE)
     return table.read()
-
-
-def stream_quote_errors(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Match quotes with trips that arrive within a day, and append their errors to ``quote_errors``.
-
-    Every valid version of a trip can match. The time limit lets Spark forget a row once the
-    slower of the two streams has passed it, so either may run ahead.
-    """
-    quotes = read_stream(spark, source, FARE_QUOTES, pace)
-    priced = quotes.where(F.isnotnull(TRIP_ID) & is_finite(QUOTED_FARE)).select(
-        QUOTE_ID, F.col(TRIP_ID).alias("quoted_trip"), QUOTED_AT, QUOTED_FARE
-    )
-    feed = read_stream(spark, source, TRIP_FEED, pace)
-    metered = valid_trips(feed).select(TRIP_ID, RECEIVED_AT, FARE)
-
-    # The watermarked times bound the state; they are cut to seconds, so the exact ones decide.
-    is_match = (
-        (F.col("quoted_trip") == F.col(TRIP_ID))
-        & follows_within(*map(watermark_column, (RECEIVED_AT, QUOTED_AT)), QUOTE_VALID_HOURS)
-        & follows_within(RECEIVED_AT, QUOTED_AT, QUOTE_VALID_HOURS)
-    )
-    residual = (F.col(FARE) - F.col(QUOTED_FARE)).alias(RESIDUAL)
-    errors = (
-        drop_repeats(priced, [QUOTE_ID], QUOTED_AT, pace.disorder_hours)
-        .join(
-            drop_repeats(metered, [TRIP_ID, RECEIVED_AT], RECEIVED_AT, pace.disorder_hours),
-            is_match,
-        )
-        .select(QUOTE_ID, RECEIVED_AT, TRIP_ID, QUOTED_FARE, FARE, residual)
-    )
-    path = f"{output_folder(spark, output)}/quote_errors"
-    with Sinks(spark, pace) as sinks:
-        sinks.append(errors, path, LARGE_STATE)
-    return read_appended(errors, path)

@@ -6,7 +6,6 @@ from meterline.plans.shared_sql import (
     IN_FENCES,
     IS_CHARTED,
     IS_STANDARD,
-    IS_VALID,
     LINE,
     MODEL_TABLES,
     PREDICTION,
@@ -34,10 +33,3 @@ FROM (SELECT DISTINCT received_at::DATE AS received_date FROM trips)
 JOIN trips ON received_at::DATE <= received_date
 GROUP BY received_date
 """
-
-STREAM_QUOTE_ERRORS = f"""
-SELECT DISTINCT quote_id, received_at, trip_id, quoted_fare, fare_amount,
-    fare_amount - quoted_fare AS residual
-FROM (SELECT * FROM trip_feed WHERE {IS_VALID}) JOIN fare_quotes USING (trip_id)
-WHERE isfinite(quoted_fare) AND received_at BETWEEN quoted_at AND quoted_at + INTERVAL 24 HOUR
-"""

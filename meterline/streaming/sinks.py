@@ -1,13 +1,13 @@
 """Starting streams into stored results, and waiting for them."""
 
-import contextlib
-import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.sources.frames import empty_frame
+from meterline.session import configured
+from meterline.sources.frames import small_frame
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import Pace
 
@@ -16,20 +16,8 @@ Settings = Mapping[str, str]
 # For state with a row per hour or day: more state partitions would only add commits.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
-# For state with a row per trip or quote, which must not be limited by executor memory.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for the watermark, so old state can be cleared along with the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 _POLL_SECONDS = 1
 
-_log = logging.getLogger(__name__)
-
 
 class Sinks:
     """The running queries of one job. Leaving the ``with`` block waits for them all to end."""
@@ -40,7 +28,7 @@ class Sinks:
         self._queries: list[StreamingQuery] = []
         self._when_done: list[Callable[[], None]] = []
 
-    def __enter__(self) -> "Sinks":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -51,9 +39,9 @@ class Sinks:
             for query in self._queries:
                 query.stop()
 
-    def append(self, stream: DataFrame, path: str, state: Settings | None = None) -> None:
+    def append(self, stream: DataFrame, path: str) -> None:
         """Append the stream to a Parquet table, exactly once. Read it with ``read_appended``."""
-        self._start(stream.writeStream.format("parquet").option("path", path), path, state)
+        self._start(stream.writeStream.format("parquet").option("path", path), path)
 
     def update(
         self,
@@ -70,24 +58,22 @@ class Sinks:
 
         def create_if_nothing_came() -> None:
             if not table.exists:
-                write(empty_frame(self._spark, stream.schema))
+                write(small_frame(self._spark, [], stream.schema))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch))
         self._start(writer, table.path, state)
         self._when_done.append(create_if_nothing_came)
 
-    def _start(self, writer: DataStreamWriter, path: str, state: Settings | None) -> None:
+    def _start(self, writer: DataStreamWriter, path: str, state: Settings | None = None) -> None:
         every = self._pace.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _overridden(self._spark, state or {}):
+        with configured(self._spark, state or {}):
             self._queries.append(writer.option("checkpointLocation", f"{path}_checkpoint").start())
 
     def _wait(self) -> None:
         running = list(self._queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        for query in self._queries:
-            _warn_of_dropped_rows(query)
         for finish in self._when_done:
             finish()
 
@@ -95,41 +81,3 @@ class Sinks:
 def read_appended(stream: DataFrame, path: str) -> DataFrame:
     """The committed rows that ``Sinks.append`` has written for ``stream``."""
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
-@contextlib.contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is read several times, so that its state is updated only once."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
-@contextlib.contextmanager
-def _overridden(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    """Apply settings while a query starts. The query keeps its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        _log.warning(
-            "%d rows arrived too far out of order and were left out; raise disorder_hours", dropped
-        )

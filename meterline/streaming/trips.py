@@ -8,12 +8,12 @@ from meterline.functions.trips import is_valid
 from meterline.operators.cleaning import clean
 from meterline.operators.combining import latest_per_key, union_all
 from meterline.operators.imputation import FillValues
-from meterline.operators.upserts import ID_BUCKET, upsert, with_id_bucket
+from meterline.operators.upserts import ID_BUCKET, insert_new, stored_matches, upsert, with_id_bucket
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import TRIP_FEED, read_trips
 from meterline.sources.workspace import output_folder
-from meterline.streaming.sinks import Sinks, cached, read_appended
+from meterline.streaming.sinks import Sinks, read_appended
 
 VERSION_COUNT = "version_count"
 
@@ -53,24 +53,16 @@ def stream_latest_trips(
     versions = StoredTable(spark, f"{folder}/trip_versions", [ID_BUCKET])
 
     def absorb(batch: DataFrame) -> None:
-        stamps = _with_stored_rows(batch.select(TRIP_ID, RECEIVED_AT), versions)
-        with cached(stamps.distinct()) as seen:
-            upsert(versions, seen, [TRIP_ID, RECEIVED_AT])
-            counts = seen.groupBy(TRIP_ID).agg(F.count("*").alias(VERSION_COUNT))
-            latest = latest_per_key(_with_stored_rows(batch, current), [TRIP_ID], [RECEIVED_AT])
-            with cached(latest.join(counts, TRIP_ID)) as changed:
-                upsert(current, changed, [TRIP_ID])
+        stamps = with_id_bucket(batch.select(TRIP_ID, RECEIVED_AT), versions)
+        seen = union_all([stamps, stored_matches(versions, stamps, [TRIP_ID])]).distinct()
+        counts = seen.groupBy(TRIP_ID).agg(F.count("*").alias(VERSION_COUNT))
+        records = with_id_bucket(batch, current)
+        earlier = stored_matches(current, records, [TRIP_ID]).drop(VERSION_COUNT)
+        latest = latest_per_key(union_all([records, earlier]), [TRIP_ID], [RECEIVED_AT])
+        upsert(current, latest.join(counts, TRIP_ID), [TRIP_ID])
+        insert_new(versions, stamps.distinct(), [TRIP_ID, RECEIVED_AT])
 
     with Sinks(spark, pace) as sinks:
         sinks.update(read_stream(spark, source, TRIP_FEED, pace), "append", current, absorb)
     shown = (TRIP_ID, RECEIVED_AT, PICKUP_TIME, PICKUP_ZONE, DISTANCE, FARE)
     return current.read().select(*shown, is_valid().alias("is_valid"), VERSION_COUNT)
-
-
-def _with_stored_rows(batch: DataFrame, table: StoredTable) -> DataFrame:
-    """The batch's rows, together with those that ``table`` holds for the same trips."""
-    batch = with_id_bucket(batch, table)
-    if not table.exists:
-        return batch
-    stored = table.read(table.partitions_of(batch)).select(*batch.columns)
-    return union_all([batch, stored.join(batch.select(TRIP_ID).distinct(), TRIP_ID, "left_semi")])

@@ -7,9 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from meterline.session import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING, session_builder
+from meterline.session import (
+    BROADCAST_ROWS_SETTING,
+    SLICE_ROWS_SETTING,
+    configured,
+    session_builder,
+)
 from tests import samples
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")

@@ -3,17 +3,18 @@
 import contextlib
 import importlib
 import importlib.util
-import io
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame
 
 from meterline.catalog import Job, jobs
+from meterline.sources.files import Journal
 from tests.samples import SCHEMAS
 
 
@@ -87,22 +88,21 @@ def column(rows: DataFrame, name: str) -> list:
 
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextlib.contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def stopped_at_commit_of(table: str) -> Iterator[None]:
+    """Stop the job in the block when the table's files are written but not yet published."""
+    append = Journal.append
+
+    def stop_or_append(journal: Journal, document: dict) -> None:
+        if f"/{table}/" in journal.folder:
+            raise RuntimeError("stopped by the test")
+        append(journal, document)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Journal, "append", stop_or_append)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -1,6 +1,5 @@
 """Stored results end up the same when work is split over runs, repeated or interrupted."""
 
-import contextlib
 import random
 from datetime import timedelta
 
@@ -12,30 +11,17 @@ from meterline.operators.deliveries import CombinedTrips
 from meterline.plans import full_analysis, loading
 from meterline.plans.shared_sql import IS_VALID
 from meterline.sources import csv_export
-from meterline.sources.files import Journal
 from meterline.sources.stored_table import StoredTable
 from tests import samples
 from tests.samples import NOON, frame, trip
-from tests.support import assert_matches_sql, assert_same_rows, column, jobs_with_sql, run_sql
-
-
-class Stopped(Exception):
-    """Stands for the job being killed."""
-
-
-@contextlib.contextmanager
-def stopped_at_commit_of(table):
-    """Stop the job when the table's files are written but not yet published."""
-    append = Journal.append
-
-    def stop_or_append(journal, document):
-        if f"/{table}/" in journal._folder:
-            raise Stopped
-        append(journal, document)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Journal, "append", stop_or_append)
-        yield
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    jobs_with_sql,
+    run_sql,
+    stopped_at_commit_of,
+)
 
 
 def amendment(amendment_id, trip_id, is_void=False, **changes):

@@ -17,10 +17,10 @@ from meterline.operators.outliers import exact_fences, trim
 from meterline.operators.tally import Tally
 from meterline.plans import outliers
 from meterline.plans.shared_sql import IS_STANDARD
-from meterline.session import SLICE_ROWS_SETTING
+from meterline.session import SLICE_ROWS_SETTING, configured
 from meterline.sources.frames import small_frame
 from tests import samples
-from tests.support import arrays, column, configured
+from tests.support import arrays, column
 
 FRACTIONS = {"low": Fraction(1, 20), "q1": Fraction(1, 4), "high": Fraction(19, 20)}
 

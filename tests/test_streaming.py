@@ -1,6 +1,5 @@
 """Streams reach the same result however their input is cut up, and after stops and replays."""
 
-import logging
 import os
 import time
 from datetime import timedelta
@@ -12,18 +11,25 @@ import pytest
 
 from meterline.errors import InputError
 from meterline.sources.streams import Pace
-from meterline.streaming import demand, models, trips
+from meterline.streaming import demand, models, quotes, trips
 from meterline.streaming.demand_sql import UNTIMELY_TRIPS
 from tests import samples
 from tests.samples import NOON, trip
-from tests.support import assert_matches_sql, assert_same_rows, column, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    run_sql,
+    stopped_at_commit_of,
+)
 
-ONE_BY_ONE = Pace(files_per_batch=1, disorder_hours=0)
+ONE_BY_ONE = Pace(files_per_batch=1)
 
-IN_ANY_ORDER = [
+FEED_JOBS = [
     trips.stream_clean_trips,
     trips.stream_latest_trips,
     demand.stream_hourly_demand,
+    demand.stream_zone_windows,
     demand.stream_fare_center,
     models.stream_score_trips,
     models.stream_model_monitor,
@@ -82,7 +88,7 @@ def inbox(tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "stamp"),
-    [*((job, None) for job in IN_ANY_ORDER), (demand.stream_zone_windows, "received_at")],
+    [*((job, None) for job in FEED_JOBS), (demand.stream_zone_windows, "received_at")],
 )
 def test_batches_restart_and_replay_change_nothing(spark, inbox, job, stamp):
     first, *rest = in_thirds(inbox.tables["trip_feed"], stamp)
@@ -96,7 +102,7 @@ def test_batches_restart_and_replay_change_nothing(spark, inbox, job, stamp):
 
 @pytest.mark.parametrize("ahead", ["fare_quotes", "trip_feed"])
 def test_quotes_match_whichever_stream_runs_ahead(spark, inbox, ahead):
-    job = models.stream_quote_errors
+    job = quotes.stream_quote_errors
     batches = {
         "fare_quotes": in_thirds(inbox.tables["fare_quotes"], "quoted_at"),
         "trip_feed": in_thirds(inbox.tables["trip_feed"], "received_at"),
@@ -111,6 +117,27 @@ def test_quotes_match_whichever_stream_runs_ahead(spark, inbox, ahead):
     assert_matches_sql(inbox.run(spark, job), job, inbox.source)
 
 
+@pytest.mark.parametrize(
+    ("job", "second_table"),
+    [
+        (quotes.stream_quote_errors, "quotes_and_trips"),
+        (demand.stream_zone_windows, "zone_windows"),
+        (trips.stream_latest_trips, "trip_versions"),
+    ],
+)
+def test_a_stop_between_two_tables_of_one_batch_changes_nothing(spark, inbox, job, second_table):
+    feed, requests = (in_thirds(inbox.tables[name]) for name in ("trip_feed", "fare_quotes"))
+    inbox.deliver("trip_feed", feed[0])
+    inbox.deliver("fare_quotes", requests[0])
+    inbox.run(spark, job)
+
+    inbox.deliver("trip_feed", *feed[1:])
+    inbox.deliver("fare_quotes", *requests[1:])
+    with stopped_at_commit_of(second_table):
+        inbox.run(spark, job)
+    assert_matches_sql(inbox.run(spark, job), job, inbox.source)
+
+
 def test_fast_clocks_and_day_old_trips_lose_no_timely_row(spark, inbox):
     def received(trip_id, pickup):
         return [trip(trip_id, received_at=NOON, tpep_pickup_datetime=pickup)]
@@ -126,17 +153,6 @@ def test_fast_clocks_and_day_old_trips_lose_no_timely_row(spark, inbox):
     assert_same_rows(set_aside, run_sql(UNTIMELY_TRIPS, inbox.source))
 
 
-def test_rows_delivered_too_far_out_of_order_are_reported(spark, inbox, caplog):
-    times = [NOON, NOON, NOON - timedelta(days=3)]
-    inbox.deliver(
-        "trip_feed",
-        *([trip(n, received_at=at, tpep_pickup_datetime=at)] for n, at in enumerate(times)),
-    )
-    with caplog.at_level(logging.WARNING):
-        inbox.run(spark, demand.stream_zone_windows)
-    assert "1 rows arrived too far out of order" in caplog.text
-
-
 @pytest.mark.parametrize(
     ("job", "name"),
     [(models.stream_score_trips, "prediction"), (trips.stream_clean_trips, "tip_amount")],
@@ -150,9 +166,7 @@ def test_a_restart_keeps_what_was_learned_from_history(spark, inbox, job, name):
     assert first == second
 
 
-@pytest.mark.parametrize(
-    "job", [*IN_ANY_ORDER, demand.stream_zone_windows, models.stream_quote_errors]
-)
+@pytest.mark.parametrize("job", [*FEED_JOBS, quotes.stream_quote_errors])
 def test_result_is_empty_before_the_first_file(spark, inbox, job):
     before = spark.conf.getAll
     assert inbox.run(spark, job).collect() == []

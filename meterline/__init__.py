@@ -1,5 +1,11 @@
 """Taxi trip cleaning, fare analytics and fare models on Apache Spark.
 
+The main steps work on DataFrames and can be imported from here::
+
+    cleaned = clean(read_trips(spark, "trips/2022-01.parquet"))
+    charts.hourly_profile(cleaned).show()
+    train(cleaned).summary().show()
+
 The package is layered; each layer imports only from those listed before it:
 
 - ``functions``: column expressions.
@@ -8,3 +14,13 @@ The package is layered; each layer imports only from those listed before it:
 - ``models``: fitting and scoring.
 - ``plans`` and ``streaming``: runnable batch and streaming jobs.
 """
+
+from meterline.models.training import train
+from meterline.operators import charts
+from meterline.operators.cleaning import clean
+from meterline.operators.outliers import trim
+from meterline.sources.csv_export import write_csv
+from meterline.sources.stored_table import read_stored
+from meterline.sources.tables import read_trips
+
+__all__ = ["charts", "clean", "read_stored", "read_trips", "train", "trim", "write_csv"]

@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--rows", type=int, default=settings.PREVIEW_ROWS, help="result rows to print"
         )
+        command.add_argument("--web-ui", action="store_true", help="serve Spark's web page")
         if _takes(job, "pace"):
             _add_pace_options(command)
     return parser
@@ -56,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(message)s", stream=sys.stdout)
     logging.getLogger("meterline").setLevel(logging.INFO)
-    spark = session_builder(f"meterline {job.__name__}").getOrCreate()
+    spark = session_builder(f"meterline {job.__name__}", arguments.web_ui).getOrCreate()
     try:
         result = job(spark, arguments.source, **options)
         if arguments.output and "output" not in options:

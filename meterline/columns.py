@@ -24,6 +24,7 @@ AIRPORT_FEE = "airport_fee"
 
 QUOTE_ID = "quote_id"
 QUOTED_AT = "quoted_at"
+ESTIMATOR = "estimator"
 QUOTED_FARE = "quoted_fare"
 PLANNED_DISTANCE = "planned_distance"
 

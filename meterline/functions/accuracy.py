@@ -24,10 +24,31 @@ def accuracy_measures(actual: ColumnOrName, residual: ColumnOrName) -> list[Colu
     value is constant. Rows where both arguments are null are left out.
     """
     residual = as_column(residual)
-    squared_error = F.avg(residual * residual)
-    r2 = F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(squared_error, F.var_pop(actual)))
+    return _measures(actual, F.avg(residual), F.avg(residual * residual), F.var_pop(actual))
+
+
+def pooled_accuracy_measures(actual: str, count: str, mean: str, variance: str) -> list[Column]:
+    """Like ``accuracy_measures``, for rows that each stand for several predictions of one value.
+
+    A row's predictions are described by their ``count``, ``mean`` and population ``variance``.
+    """
+
+    def average(value: Column) -> Column:
+        return F.sum(F.col(count) * value) / F.sum(count)
+
+    value = F.col(actual)
+    residual = value - F.col(mean)
+    squared_error = average(residual * residual + F.col(variance))
+    actual_variance = average(value * value) - average(value) ** 2
+    return _measures(actual, average(residual), squared_error, actual_variance)
+
+
+def _measures(
+    actual: ColumnOrName, mean_residual: Column, squared_error: Column, actual_variance: Column
+) -> list[Column]:
+    r2 = F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(squared_error, actual_variance))
     return [
-        F.avg(residual).alias("mean_residual"),
+        mean_residual.alias("mean_residual"),
         F.sqrt(squared_error).alias("rmse"),
         r2.alias("r2"),
         verdict(r2).alias("verdict"),

@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame
 
 from meterline.columns import PREDICTION
 from meterline.models.elastic_net import Setting
+from meterline.operators.tally import WEIGHT, Tally
 
 FEATURES = "features"
 
 
 def fit_mllib_model(
-    rows: DataFrame, features: Sequence[str], label: str, setting: Setting
+    tally: Tally, features: Sequence[str], label: str, setting: Setting
 ) -> PipelineModel:
-    """Assemble the non-null ``features`` into a vector and fit MLlib's regression on it."""
+    """Assemble the non-null ``features`` into a vector and fit MLlib's regression on it.
+
+    Weighting the tally's entries gives the same model as fitting the rows behind them.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     regression = LinearRegression(
         featuresCol=FEATURES,
         labelCol=label,
+        weightCol=WEIGHT,
         predictionCol=PREDICTION,
         regParam=setting.reg_param,
         elasticNetParam=setting.elastic_net_param,
         maxIter=setting.max_iter,
     )
-    return Pipeline(stages=[assembler, regression]).fit(rows.select(*features, label))
+    return Pipeline(stages=[assembler, regression]).fit(tally.entries)

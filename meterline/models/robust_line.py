@@ -26,7 +26,7 @@ _GOLDEN = (math.sqrt(5) - 1) / 2
 def least_absolute_line(
     tally: Tally, moments: Moments, x: str, y: str, tolerance: float = 1e-4
 ) -> tuple[Line, float] | None:
-    """A line whose mean absolute error is within relative ``tolerance`` of the least, and that error.
+    """A line and its mean absolute error, which is within relative ``tolerance`` of the least.
 
     ``moments`` are those of the tally. Returns None unless ``x`` varies.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, FARE, PREDICTION, RESIDUAL
-from meterline.functions.draws import RECORD_KEY, training_fold
+from meterline.functions.draws import CONTENT_KEY, training_fold
 from meterline.functions.trips import has_standard_rate
 from meterline.models.elastic_net import LinearModel, Setting, tune, tuning_grid
 from meterline.models.fare_line import ModellingSet
@@ -55,9 +55,13 @@ class TrainedModel:
         row = (*quartiles, *counts, *self.setting, *self.line, *errors)
         return small_frame(self.modelling_set.rows.sparkSession, [row], _SUMMARY_SCHEMA)
 
-    def training_trips(self) -> DataFrame:
-        """The trips that the model was tuned and fitted on."""
-        return self.modelling_set.rows.where(F.isnotnull(FOLD))
+    def training_tally(self) -> Tally:
+        """The tally of the trips that the model was tuned and fitted on."""
+        return self.modelling_set.tally.where(F.isnotnull(FOLD))
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Any ``trips`` with the ``prediction`` for their distance."""
+        return trips.withColumn(PREDICTION, self.line.at(DISTANCE))
 
     def test_trips(self) -> DataFrame:
         """Distance and fare of every held-out trip, after its id if the trips have one."""
@@ -66,7 +70,7 @@ class TrainedModel:
 
     def test_predictions(self) -> DataFrame:
         """``test_trips`` with the model's ``prediction``."""
-        return self.test_trips().withColumn(PREDICTION, self.line.at(DISTANCE))
+        return self.predict(self.test_trips())
 
     def test_residuals(self) -> Tally:
         """The tally of the held-out trips, with their ``residual``."""
@@ -90,7 +94,7 @@ def fold_moments(modelling_set: ModellingSet) -> dict[int | None, Moments]:
 
 
 def train(
-    cleaned: DataFrame, key: Sequence[str] = RECORD_KEY, grid: Sequence[Setting] | None = None
+    cleaned: DataFrame, key: Sequence[str] = CONTENT_KEY, grid: Sequence[Setting] | None = None
 ) -> TrainedModel:
     """Select, trim and split cleaned trips, tune on the training part and test on the rest.
 

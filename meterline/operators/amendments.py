@@ -1,14 +1,22 @@
 """Applying vendors' corrections and cancellations to trips and to summaries of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.columns import PICKUP_DATE, PICKUP_HOUR, PICKUP_TIME, REQUIRED, TRIP_COUNT, TRIP_ID
+from meterline.columns import (
+    FARE,
+    PICKUP_DATE,
+    PICKUP_HOUR,
+    PICKUP_TIME,
+    REQUIRED,
+    TRIP_COUNT,
+    TRIP_ID,
+)
 from meterline.functions.times import date_of
 from meterline.operators.cleaning import valid_trips
 from meterline.operators.combining import broadcast_if_small, latest_per_key, union_all
 from meterline.operators.demand import AVG_FARE, demand
-from meterline.operators.upserts import ID_BUCKET, stored_matches, upsert, with_id_bucket
+from meterline.operators.upserts import ID_BUCKET, with_id_bucket, without_keys
 from meterline.session import shuffle_partitions
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.workspace import materialize
@@ -18,6 +26,7 @@ AMENDED_AT = "amended_at"
 IS_VOID = "is_void"
 AMENDMENT_COLUMNS = (TRIP_ID, AMENDMENT_ID, AMENDED_AT, IS_VOID)
 
+_HOUR = (PICKUP_DATE, PICKUP_HOUR)
 _ORIGINAL_COUNT = "original_count"
 
 
@@ -47,10 +56,14 @@ class AmendableTrips:
 
     def merge(self, amendments: DataFrame) -> None:
         """Update, insert and cancel trips, rewriting only the buckets that hold amended ones."""
-        incoming, _ = materialize(with_id_bucket(winning_amendments(amendments), self.table))
-        stored = stored_matches(self.table, incoming, [TRIP_ID])
-        contenders = union_all([stored.where(F.isnotnull(AMENDMENT_ID)), incoming])
-        upsert(self.table, winning_amendments(contenders), [TRIP_ID])
+        incoming, size = materialize(with_id_bucket(winning_amendments(amendments), self.table))
+        touched = self.table.partitions_of(incoming)
+        if not touched:
+            return
+        stored, is_original = self.table.read(touched), F.isnull(AMENDMENT_ID)
+        kept = without_keys(self.table, stored.where(is_original), incoming.select(TRIP_ID), size)
+        winners = winning_amendments(union_all([stored.where(~is_original), incoming]))
+        self.table.replace_partitions(union_all([kept, self.table.clustered(winners)]))
 
     def read(self) -> DataFrame:
         """The trips that are not cancelled, each with whether it was ``amended``."""
@@ -67,38 +80,20 @@ class DemandSummary:
 
     def create(self, trips: DataFrame) -> None:
         """Summarise the unamended ``trips``."""
-        summary = _demand_by_date_and_hour(_dated(trips))
-        summary = summary.withColumn(_ORIGINAL_COUNT, F.col(TRIP_COUNT))
+        summary = demand(_by_hour(trips), *_HOUR).withColumn(_ORIGINAL_COUNT, F.col(TRIP_COUNT))
         self.table.replace(_one_file_per_date(summary))
 
     def refresh(self, trips: DataFrame, amendments: DataFrame) -> None:
-        """Recount the dates that amended trips leave or enter, given all amendments so far.
+        """Rewrite the dates that amended trips leave or enter, given all amendments so far.
 
-        Those dates are counted afresh rather than adjusted, so no change can be applied twice.
-        Dates named by superseded amendments are included: an earlier refresh may have used them.
+        Finding the amended trips takes a scan of ``trips``, which also counts those that stay. A
+        touched date thus gets fresh figures rather than an adjustment: no change can be applied
+        twice, and taking out an absurd fare leaves no rounding error behind.
         """
-        trips = trips.select(TRIP_ID, *REQUIRED)
-        amendments = amendments.select(*AMENDMENT_COLUMNS, *REQUIRED)
-        winners, size = materialize(winning_amendments(amendments))
-        amended_ids = broadcast_if_small(winners.select(TRIP_ID), size)
-        replaced = trips.join(amended_ids, TRIP_ID, "left_semi")
-        touched = self.table.partitions_of(_dated(union_all([replaced, amendments])))
-        if not touched:
-            return
-
-        kept = trips.join(amended_ids, TRIP_ID, "left_anti")
-        current = _dated(union_all([kept, winners.where(~F.col(IS_VOID))]))
-        dates = ", ".join(f"DATE '{date}'" for date in sorted(touched))
-        recounted = _demand_by_date_and_hour(current.where(f"{PICKUP_DATE} IN ({dates})"))
-        original = (
-            self.table.read(touched)
-            .where(F.col(_ORIGINAL_COUNT) > 0)
-            .select(PICKUP_DATE, PICKUP_HOUR, _ORIGINAL_COUNT)
-        )
-        summary = recounted.join(original, [PICKUP_DATE, PICKUP_HOUR], "full").fillna(
-            {TRIP_COUNT: 0, _ORIGINAL_COUNT: 0}
-        )
-        self.table.replace_partitions(_one_file_per_date(summary), emptied=touched)
+        hours, _ = materialize(_hours_of_touched_dates(trips, amendments))
+        if touched := self.table.partitions_of(hours):
+            occupied = hours.where((F.col(TRIP_COUNT) > 0) | (F.col(_ORIGINAL_COUNT) > 0))
+            self.table.replace_partitions(_one_file_per_date(occupied), emptied=touched)
 
     def read(self) -> DataFrame:
         """The summary, with each hour's ``count_change`` against the unamended trips."""
@@ -108,12 +103,41 @@ class DemandSummary:
         )
 
 
-def _dated(trips: DataFrame) -> DataFrame:
-    return valid_trips(trips).withColumn(PICKUP_DATE, date_of(PICKUP_TIME))
+def _by_hour(trips: DataFrame) -> DataFrame:
+    hour = {PICKUP_DATE: date_of(PICKUP_TIME), PICKUP_HOUR: F.hour(PICKUP_TIME)}
+    return valid_trips(trips).withColumns(hour)
+
 
+def _hours_of_touched_dates(trips: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Demand after and before the amendments, on each date where the two can differ.
 
-def _demand_by_date_and_hour(dated: DataFrame) -> DataFrame:
-    return demand(dated, PICKUP_DATE, F.hour(PICKUP_TIME).alias(PICKUP_HOUR))
+    Every record is marked with whether it counts before and after. An amendment that has been
+    superseded counts on neither side but still touches its date: an earlier refresh may have
+    applied it.
+    """
+    amendments = amendments.select(*AMENDMENT_COLUMNS, *REQUIRED)
+    winners, size = materialize(winning_amendments(amendments))
+    amended = broadcast_if_small(winners.select(TRIP_ID, AMENDMENT_ID), size)
+    originals = trips.select(TRIP_ID, *REQUIRED).join(amended, TRIP_ID, "left")
+    records = [
+        originals.withColumns({"before": F.lit(True), "after": F.isnull(AMENDMENT_ID)}),
+        winners.withColumns({"before": F.lit(False), "after": ~F.col(IS_VOID)}),
+        amendments.withColumns({"before": F.lit(False), "after": F.lit(False)}),
+    ]
+    before, after = F.col("before"), F.col("after")
+    return (
+        _by_hour(union_all(records))
+        .groupBy(*_HOUR)
+        .agg(
+            F.count_if(after).alias(TRIP_COUNT),
+            F.avg(F.when(after, F.col(FARE))).alias(AVG_FARE),
+            F.count_if(before).alias(_ORIGINAL_COUNT),
+            F.bool_or(~(before & after)).alias("touched"),
+        )
+        .withColumn("touched", F.max("touched").over(Window.partitionBy(PICKUP_DATE)))
+        .where("touched")
+        .drop("touched")
+    )
 
 
 def _one_file_per_date(summary: DataFrame) -> DataFrame:

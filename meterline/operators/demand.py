@@ -35,6 +35,6 @@ def with_zone_attribute(
 
 
 def with_district(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the pickup zone's ``district``, which is 'unknown' if the zone has none or is unlisted."""
+    """Add the pickup zone's ``district``: 'unknown' if the zone has none or is unlisted."""
     located = with_zone_attribute(rows, zones, PICKUP_ZONE, DISTRICT, DISTRICT)
     return located.fillna({DISTRICT: "unknown"})

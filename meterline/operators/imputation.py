@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
 from typing import Self
 
@@ -14,7 +14,7 @@ from meterline.columns import DROPPED, MODE_FILLED, PASSENGERS, REQUIRED, TRIP_I
 from meterline.functions.values import as_column, finite, is_finite, within_int_range
 from meterline.operators.combining import broadcast_if_small, join_null_safe
 from meterline.operators.order_statistics import mode
-from meterline.operators.tally import WEIGHT
+from meterline.operators.tally import WEIGHT, Tally
 from meterline.sources.files import Journal
 from meterline.sources.workspace import materialize
 
@@ -38,6 +38,13 @@ def numeric_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def fillable_columns(trips: DataFrame) -> tuple[list[str], list[str]]:
+    """The columns that cleaning fills with their mode, and those it fills with their mean."""
+    optional = numeric_columns(trips, without=(TRIP_ID, *REQUIRED, *DROPPED))
+    modes = [name for name in optional if name.lower() in MODE_FILLED]
+    return modes, [name for name in optional if name not in modes]
+
+
 def commonest(rows: DataFrame, name: str) -> Number | None:
     """The mode of a single column's finite values, the smallest on ties; None without any."""
     counts = rows.where(is_finite(name)).groupBy(name).count()
@@ -45,38 +52,67 @@ def commonest(rows: DataFrame, name: str) -> Number | None:
     return None if top is None else top[0]
 
 
-def fill_statistics(
-    rows: DataFrame,
-    modes: Sequence[str],
-    means: Sequence[str],
-    by: Sequence[str] = (),
-    known: KnownValue = finite,
-) -> DataFrame:
-    """Per group, the mode or mean of each named column's known values, all from one scan.
+@dataclass(frozen=True)
+class FillCounts:
+    """All that filling needs to know about some rows, from one scan.
 
-    Rows are first reduced to combinations of the mode columns, and the counts per value follow
-    from those. Unlike the built-in ``mode``, no task has to hold a column's distinct values.
+    ``entries`` has a row per combination of values in the mode columns, with its number of rows
+    and the sum and count of every mean column. Unlike with the built-in ``mode``, no task has to
+    hold a column's distinct values. ``modes`` and ``means`` give each column's name in ``entries``.
     """
-    codes = [f"_code{index}" for index in range(len(modes))]
-    amounts = [f"_amount{index}" for index in range(len(means))]
-    values = rows.select(*by, *map(known, [*modes, *means])).toDF(*by, *codes, *amounts)
-
-    partial = {WEIGHT: "count(*)"}
-    for name in amounts:
-        partial |= {f"{name}_sum": f"sum(double({name}))", f"{name}_count": f"count({name})"}
-    counts = values.groupBy(*by, *codes).agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in partial.items())
-    )
-    if len(codes) > 1:
-        # Each set repeats all sums and counts, which leaves their ratios as they are.
-        counts = counts.groupingSets([[*by, code] for code in codes], *by, *codes).agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in partial)
+
+    entries: DataFrame
+    modes: dict[str, str]
+    means: dict[str, str]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        modes: Sequence[str],
+        means: Sequence[str],
+        by: Sequence[str] = (),
+        known: KnownValue = finite,
+    ) -> Self:
+        """Count the known values of ``rows``, keeping the groups of ``by`` apart."""
+        codes = {name: f"_code{index}" for index, name in enumerate(modes)}
+        amounts = {name: f"_amount{index}" for index, name in enumerate(means)}
+        values = rows.select(*by, *map(known, [*codes, *amounts]))
+        entries = (
+            values.toDF(*by, *codes.values(), *amounts.values())
+            .groupBy(*by, *codes.values())
+            .agg(
+                F.expr(f"count(*) AS {WEIGHT}"),
+                *(F.expr(f"sum(double({name})) AS {name}_sum") for name in amounts.values()),
+                *(F.expr(f"count({name}) AS {name}_count") for name in amounts.values()),
+            )
+        )
+        return cls(entries, codes, amounts)
+
+    def stored(self) -> Self:
+        """The same counts, computed now so that they can be used more than once."""
+        return replace(self, entries=Tally.from_counts(self.entries).entries)
+
+    def statistics(self, by: Sequence[str] = ()) -> DataFrame:
+        """Per group, each column's mode or mean. A tie for the mode goes to the smallest value."""
+        counts, codes, amounts = self.entries, self.modes.values(), self.means.values()
+        if codes:
+            # Each set repeats all sums and counts, which leaves their ratios as they are.
+            totals = [WEIGHT, *(f"{name}_{part}" for name in amounts for part in ("sum", "count"))]
+            counts = counts.groupingSets([[*by, code] for code in codes], *by, *codes).agg(
+                *(F.expr(f"sum({name}) AS {name}") for name in totals)
+            )
+        statistics = counts.groupBy(*by).agg(
+            *map(mode, codes),
+            *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count))") for name in amounts),
         )
-    statistics = counts.groupBy(*by).agg(
-        *map(mode, codes),
-        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count))") for name in amounts),
-    )
-    return statistics.toDF(*by, *modes, *means)
+        return statistics.toDF(*by, *self.modes, *self.means)
+
+    def gaps(self, name: str) -> Column:
+        """How many of an entry's rows lack a value in the named column."""
+        if name in self.modes:
+            return F.expr(f"if({self.modes[name]} IS NULL, {WEIGHT}, 0)")
+        return F.expr(f"{WEIGHT} - {self.means[name]}_count")
 
 
 @dataclass(frozen=True)
@@ -87,36 +123,33 @@ class FillValues:
     means: dict[str, Number | None]
 
     @classmethod
-    def learn(
-        cls,
-        rows: DataFrame,
-        modes: Sequence[str] = (),
-        means: Sequence[str] = (),
-        known: KnownValue = finite,
-    ) -> Self:
-        """Learn from all ``rows``. A tie for the mode goes to the smallest value."""
-        if not modes and not means:
+    def from_counts(cls, counts: FillCounts) -> Self:
+        """The modes and means of all the rows behind ``counts``."""
+        if not counts.modes and not counts.means:
             return cls({}, {})
-        [learned] = fill_statistics(rows, modes, means, known=known).collect()
+        [learned] = counts.statistics().collect()
         plain = {
             name: float(value) if isinstance(value, Decimal) else value
             for name, value in learned.asDict().items()
         }
         return cls(
-            {name.lower(): plain[name] for name in modes},
-            {name.lower(): plain[name] for name in means},
+            {name.lower(): plain[name] for name in counts.modes},
+            {name.lower(): plain[name] for name in counts.means},
         )
 
+    @classmethod
+    def learn(cls, rows: DataFrame, modes: Sequence[str] = (), means: Sequence[str] = ()) -> Self:
+        """Learn the modes and means of the named columns from their finite values."""
+        return cls.from_counts(FillCounts.of(rows, modes, means))
+
     @classmethod
     def for_cleaning(cls, trips: DataFrame) -> Self:
         """Learn modes for the coded columns and means for all other optional numbers.
 
         Pass the raw trips: rows that cleaning rejects count as well.
         """
-        fillable = numeric_columns(trips, without=(TRIP_ID, *REQUIRED, *DROPPED))
-        modes = [name for name in fillable if name.lower() in MODE_FILLED]
-        means = [name for name in fillable if name not in modes]
-        return cls.learn(trips, modes, means, known_for_cleaning)
+        modes, means = fillable_columns(trips)
+        return cls.from_counts(FillCounts.of(trips, modes, means, known=known_for_cleaning))
 
     def fill(self, rows: DataFrame, known: KnownValue = finite) -> DataFrame:
         """Fill the gaps of the numeric columns that have a fill value, keeping their types.
@@ -155,13 +188,13 @@ def fill_by_group(
 
     A group without any known value falls back on the statistic of all of ``history``.
     """
+    counts = FillCounts.of(history, modes, means, by).stored()
     own = {name: f"_fill{index}" for index, name in enumerate([*modes, *means])}
-    statistics = materialize(fill_statistics(history, modes, means, by).toDF(*by, *own.values()))
+    statistics = materialize(counts.statistics(by).toDF(*by, *own.values()))
     joined = join_null_safe(rows, broadcast_if_small(*statistics), by, "left")
     types = rows.select(*map(as_column, own)).schema
     filled = {
         name: F.coalesce(finite(name), F.col(own[name]).try_cast(field.dataType))
         for name, field in zip(own, types, strict=True)
     }
-    overall = FillValues.learn(history, modes, means)
-    return overall.fill(joined.withColumns(filled).drop(*own.values()))
+    return FillValues.from_counts(counts).fill(joined.withColumns(filled).drop(*own.values()))

@@ -63,19 +63,35 @@ def _finite_sql(rows: DataFrame, name: str) -> str:
 
 
 def _per_column(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str, str], str]
+    rows: DataFrame,
+    columns: Sequence[str],
+    prepare: Callable[[str], str],
+    measures: Callable[[str, str], str],
 ) -> DataFrame:
     """One row of aggregates per column, from one scan.
 
-    ``measures`` is given SQL for the stored column and for its finite values, and returns a SQL
-    list of named aggregates.
+    ``prepare`` turns SQL for a column's finite values into SQL for the values to aggregate. Doing
+    that in a step of its own lets Spark compile it, which it cannot do inside a sketch.
+    ``measures`` gives a SQL list of named aggregates of the stored and the prepared column.
     """
-    structs = [f"struct({measures(quoted(name), _finite_sql(rows, name))})" for name in columns]
-    by_name = F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.expr, structs)))
-    entries = rows.agg(by_name.alias("by_name")).select(F.explode("by_name"))
+    inputs, structs = [], []
+    for index, name in enumerate(columns):
+        stored, value = f"stored{index}", f"value{index}"
+        inputs += [f"{quoted(name)} AS {stored}", f"{prepare(_finite_sql(rows, name))} AS {value}"]
+        structs.append(F.expr(f"struct({measures(stored, value)})"))
+    by_name = F.map_from_arrays(F.lit(list(columns)), F.array(*structs))
+    entries = rows.selectExpr(*inputs).agg(by_name.alias("by_name")).select(F.explode("by_name"))
     return entries.select(F.col("key").alias(COLUMN_NAME), "value.*")
 
 
+def _as_double_sql(value: str) -> str:
+    return f"double({value})"
+
+
+def _hashed_sql(value: str) -> str:
+    return f"if({value} IS NULL, NULL, xxhash64({value}))"
+
+
 def _profile_sql(stored: str, value: str) -> str:
     return f"""
         count(*) - count({stored}) AS null_count,
@@ -83,9 +99,9 @@ def _profile_sql(stored: str, value: str) -> str:
         count({value}) AS finite_count,
         count_if({value} = 0) AS zero_count,
         count_if({value} < 0) AS negative_count,
-        double(min({value})) AS min_value,
-        double(max({value})) AS max_value,
-        avg(double({value})) AS mean_value,
+        min({value}) AS min_value,
+        max({value}) AS max_value,
+        avg({value}) AS mean_value,
         stddev_samp({value}) AS stddev_value"""
 
 
@@ -95,7 +111,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The columns are taken a few at a time. Each scan reads only its own, so no byte is read twice.
     """
     groups = itertools.batched(columns, _PROFILED_PER_SCAN)
-    return union_all(_per_column(rows, group, _profile_sql) for group in groups)
+    return union_all(_per_column(rows, group, _as_double_sql, _profile_sql) for group in groups)
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -106,11 +122,11 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(
         rows,
         columns,
+        _hashed_sql,
         lambda _, value: f"""
             count({value}) AS value_count,
-            hll_sketch_estimate(hll_sketch_agg(
-                if({value} IS NULL, NULL, xxhash64({value})), {_DISTINCT_SKETCH_BITS}
-            )) AS distinct_estimate""",
+            hll_sketch_estimate(hll_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}))
+                AS distinct_estimate""",
     )
 
 
@@ -124,9 +140,10 @@ def estimate_frequent(rows: DataFrame, columns: Sequence[str], share: float) ->
     sketches = _per_column(
         rows,
         columns,
+        _as_double_sql,
         lambda _, value: f"""
             count({value}) AS value_count,
-            approx_top_k(double({value}), {listed}, {tracked}) AS candidates""",
+            approx_top_k({value}, {listed}, {tracked}) AS candidates""",
     )
     candidates = sketches.select(
         COLUMN_NAME, "value_count", F.inline("candidates").alias("value", "count_estimate")

@@ -57,7 +57,7 @@ class Tally:
     def from_counts(cls, counts: DataFrame) -> Self:
         """Store rows that already carry weights.
 
-        They are read back in no more tasks than slices, so passes over a small tally need no shuffle.
+        They are read back in one task per slice, so passes over a small tally need no shuffle.
         """
         entries, size = materialize(counts)
         return cls(entries.coalesce(_slice_count(counts.sparkSession, size)), size)
@@ -71,8 +71,15 @@ class Tally:
         return type(self)(self.entries.withColumns(columns), self.size)
 
     def regroup(self, *columns: str) -> Self:
-        """The tally of ``columns`` alone."""
+        """The tally of ``columns`` alone.
+
+        That of a large tally is stored and measured, as it is often small enough for one slice.
+        """
+        if set(self.entries.columns) == {*columns, WEIGHT}:
+            return self
         merged = self.entries.groupBy(*columns).agg(F.expr(f"sum({WEIGHT}) AS {WEIGHT}"))
+        if _slice_count(merged.sparkSession, self.size) > 1:
+            return self.from_counts(merged)
         return type(self)(merged, self.size)
 
     def running_totals(

@@ -44,19 +44,24 @@ def stored_matches(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> D
     return join_null_safe(table.read(touched), keys, key, "left_semi")
 
 
+def without_keys(table: StoredTable, stored: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """Rows ``stored`` in ``table`` that match none of the ``size`` keys, ready to be written back.
+
+    Against few keys they are copied file by file; only a join that shuffles them scatters them.
+    """
+    kept = join_null_safe(stored, broadcast_if_small(keys, size), keys.columns, "left_anti")
+    return table.clustered(kept) if size > broadcast_rows(table.spark) else kept
+
+
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Store ``rows``, whose keys are distinct, in place of all stored rows with the same keys."""
     if not table.exists:
         table.replace(table.clustered(rows))
         return
     with cached(rows):
-        touched = table.partitions_of(rows)
-        size = sum(touched.values())
-        keys = broadcast_if_small(rows.select(*key), size)
-        unchanged = join_null_safe(table.read(touched), keys, key, "left_anti")
-        if size > broadcast_rows(table.spark):
-            unchanged = table.clustered(unchanged)
-        if touched:
+        if touched := table.partitions_of(rows):
+            size = sum(touched.values())
+            unchanged = without_keys(table, table.read(touched), rows.select(*key), size)
             table.replace_partitions(union_all([unchanged, table.clustered(rows)]))
 
 

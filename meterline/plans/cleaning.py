@@ -25,8 +25,14 @@ from meterline.functions.times import date_of, hours
 from meterline.functions.trips import is_valid
 from meterline.functions.values import all_of, is_finite
 from meterline.operators.cleaning import clean, rejected_trips, valid_trips
-from meterline.operators.imputation import FillValues, fill_by_group, known_for_cleaning
-from meterline.operators.profiling import quick_preview
+from meterline.operators.imputation import (
+    FillCounts,
+    FillValues,
+    fill_by_group,
+    fillable_columns,
+    known_for_cleaning,
+)
+from meterline.operators.profiling import quick_preview, stable_preview
 from meterline.session import concurrently
 from meterline.sources import csv_export
 from meterline.sources.frames import small_frame
@@ -49,6 +55,11 @@ def clean_trips(spark: SparkSession, source: str, output: str | None = None) ->
     return cleaned
 
 
+def preview_cleaned_trips(spark: SparkSession, source: str) -> DataFrame:
+    """Show the 20 cleaned trips with the lowest ids, to compare with the preview of raw records."""
+    return stable_preview(clean(read_trips(spark, source)))
+
+
 def export_cleaned_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export all cleaned trips to ``cleaned_trips_csv`` and return them as read from there."""
     cleaned = clean(read_trips(spark, source))
@@ -70,14 +81,15 @@ def fill_values(spark: SparkSession, source: str, output: str | None = None) ->
 
     ``missing_count`` is a column's gaps among all raw trips, ``filled_count`` among valid ones.
     """
-    trips = read_trips(spark, source)
-    fills = FillValues.for_cleaning(trips)
+    trips = read_trips(spark, source).withColumn("_valid", is_valid())
+    counts = FillCounts.of(trips, *fillable_columns(trips), ["_valid"], known_for_cleaning).stored()
+    fills = FillValues.from_counts(counts)
     fills.save(spark, f"{output_folder(spark, output)}/fill_values")
 
-    learned = [(name, "mode", value) for name, value in fills.modes.items()]
-    learned += [(name, "mean", value) for name, value in fills.means.items()]
-    gaps = [F.count_if(F.isnull(known_for_cleaning(name))) for name, _, _ in learned]
-    by_validity = dict(trips.groupBy(is_valid()).agg(F.array(*gaps)).collect())
+    learned = [(name, "mode", fills.modes[name.lower()]) for name in counts.modes]
+    learned += [(name, "mean", fills.means[name.lower()]) for name in counts.means]
+    gaps = F.array(*(F.sum(counts.gaps(name)) for name, _, _ in learned))
+    by_validity = dict(counts.entries.groupBy("_valid").agg(gaps).collect())
     valid, invalid = (by_validity.get(side, [0] * len(learned)) for side in (True, False))
     rows = [
         (name, method, None if value is None else float(value), filled + rejected, filled)

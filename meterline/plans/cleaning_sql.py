@@ -14,6 +14,8 @@ from meterline.plans.shared_sql import (
 
 CLEAN_TRIPS = f"SELECT trip_id, {CLEANED_RECORD} FROM raw_trips WHERE {IS_VALID}"
 
+PREVIEW_CLEANED_TRIPS = f"{CLEAN_TRIPS} ORDER BY ALL NULLS FIRST LIMIT 20"
+
 EXPORT_CLEANED_CSV = CLEAN_TRIPS
 
 _LATER_CHARGES = (

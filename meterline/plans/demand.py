@@ -14,6 +14,7 @@ from meterline.columns import (
     ROUTE,
     TRIP_COUNT,
 )
+from meterline.operators import charts
 from meterline.operators.cleaning import valid_trips, with_time_features
 from meterline.operators.combining import top_per_group
 from meterline.operators.demand import (
@@ -22,7 +23,6 @@ from meterline.operators.demand import (
     ZONE_ID,
     ZONE_NAME,
     demand,
-    demand_by_hour_of_day,
     with_district,
     with_zone_attribute,
 )
@@ -37,8 +37,7 @@ def _timed_trips(spark: SparkSession, source: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, source: str) -> DataFrame:
     """Count trips and average their fare for each hour of the day, in order of hour."""
-    hourly = demand_by_hour_of_day(valid_trips(read_trips(spark, source)))
-    return hourly.orderBy(PICKUP_HOUR)
+    return charts.hourly_profile(valid_trips(read_trips(spark, source)))
 
 
 def weekday_hour_demand(spark: SparkSession, source: str) -> DataFrame:

@@ -18,31 +18,26 @@ from meterline.columns import (
 from meterline.functions.draws import RECORD_KEY, is_sampled
 from meterline.functions.trips import has_charted_fare
 from meterline.functions.values import finite
+from meterline.operators import charts
 from meterline.operators.cleaning import charted_trips, valid_trips, with_time_features
-from meterline.operators.distributions import distribution_shift, histogram, histograms
+from meterline.operators.distributions import distribution_shift, histograms
 from meterline.operators.order_statistics import ROWS, fare_center, sketched_quantiles
 from meterline.operators.tally import Tally
 from meterline.sources.tables import LATER_TRIPS, TRIP_FEED, read_table, read_trips
 
+SAMPLE_COUNT = "sample_count"
 HISTOGRAM_MEASURES = (DISTANCE, DURATION, TIP, TOTAL)
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def _trips_with_charted_fares(spark: SparkSession, source: str) -> DataFrame:
-    return valid_trips(read_trips(spark, source)).where(has_charted_fare())
-
-
-def _histogram_with_center(trips: DataFrame, count_name: str) -> DataFrame:
-    fares = Tally.of(trips, FARE)
-    [center] = fare_center(fares).drop(TRIP_COUNT).collect()
-    markers = {name: F.lit(value).cast("double") for name, value in center.asDict().items()}
-    return histogram(fares, FARE, settings.HISTOGRAM_BINS, count_name).withColumns(markers)
+def _sampled_trips(spark: SparkSession, source: str) -> DataFrame:
+    drawn = is_sampled(RECORD_KEY, settings.HISTOGRAM_SEED)
+    return valid_trips(read_trips(spark, source)).where(drawn)
 
 
 def fare_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Give the 50-bin histogram of the fares of all valid trips."""
-    fares = Tally.of(valid_trips(read_trips(spark, source)), FARE)
-    return histogram(fares, FARE, settings.HISTOGRAM_BINS, TRIP_COUNT)
+    return charts.fare_distribution(valid_trips(read_trips(spark, source)))
 
 
 def fare_histogram_0_100(spark: SparkSession, source: str) -> DataFrame:
@@ -50,14 +45,19 @@ def fare_histogram_0_100(spark: SparkSession, source: str) -> DataFrame:
 
     The bins span the fares that occur, not the whole range from 0 to 100.
     """
-    return _histogram_with_center(_trips_with_charted_fares(spark, source), TRIP_COUNT)
+    return charts.charted_fare_distribution(valid_trips(read_trips(spark, source)))
+
+
+def sampled_all_fares_histogram(spark: SparkSession, source: str) -> DataFrame:
+    """Give the 50-bin histogram of fares of any size for a seeded 10% sample."""
+    bins = charts.fare_distribution(_sampled_trips(spark, source))
+    return bins.withColumnRenamed(TRIP_COUNT, SAMPLE_COUNT)
 
 
 def sampled_fare_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Give the histogram of fares up to 100 dollars, and their centre, for a seeded 10% sample."""
-    drawn = is_sampled(RECORD_KEY, settings.HISTOGRAM_SEED)
-    sample = _trips_with_charted_fares(spark, source).where(drawn)
-    return _histogram_with_center(sample, "sample_count")
+    bins = charts.charted_fare_distribution(_sampled_trips(spark, source))
+    return bins.withColumnRenamed(TRIP_COUNT, SAMPLE_COUNT)
 
 
 def numeric_histograms(spark: SparkSession, source: str) -> DataFrame:
@@ -74,8 +74,8 @@ def numeric_histograms(spark: SparkSession, source: str) -> DataFrame:
 
 def fare_center_by_zone(spark: SparkSession, source: str) -> DataFrame:
     """Give the exact mean, median and mode of fares up to 100 dollars for every pickup zone."""
-    fares = Tally.of(_trips_with_charted_fares(spark, source), PICKUP_ZONE, FARE)
-    return fare_center(fares, [PICKUP_ZONE])
+    trips = valid_trips(read_trips(spark, source)).where(has_charted_fare())
+    return fare_center(Tally.of(trips, PICKUP_ZONE, FARE), [PICKUP_ZONE])
 
 
 def approx_fare_percentiles(spark: SparkSession, source: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterline import settings
 from meterline.columns import (
     DISTANCE,
+    ESTIMATOR,
     FARE,
     PICKUP_DATE,
     PICKUP_HOUR,
@@ -30,7 +31,7 @@ from meterline.columns import (
 )
 from meterline.errors import ModelError
 from meterline.functions import lines
-from meterline.functions.accuracy import accuracy_measures
+from meterline.functions.accuracy import accuracy_measures, pooled_accuracy_measures
 from meterline.functions.times import date_of
 from meterline.functions.trips import has_charted_fare, is_charted, is_valid
 from meterline.functions.values import is_finite, is_positive
@@ -82,7 +83,7 @@ def score_fare_requests(spark: SparkSession, source: str, output: str | None = N
 
 
 def later_period_evaluation(spark: SparkSession, source: str) -> DataFrame:
-    """Grade the line on each later delivery, with and without its fences, to show when to retrain."""
+    """Grade the line on each later delivery, with and without fences, to show when to retrain."""
     deliveries = {
         name: read_table(spark, source, name, MODEL_INPUT) for name in (TRIP_FEED, LATER_TRIPS)
     }
@@ -104,7 +105,7 @@ def later_period_evaluation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def model_error_by_segment(spark: SparkSession, source: str) -> DataFrame:
-    """Show the line's bias and error on fenced feed trips by hour, by weekday and by pickup zone."""
+    """Show the line's bias and error on fenced feed trips by hour, weekday and pickup zone."""
     feed = read_table(spark, source, TRIP_FEED, MODEL_INPUT)
     scored = with_time_features(_fare_line(spark, source).score_fenced(feed))
     cells = scored.groupBy(*(F.col(name).cast("bigint").alias(name) for name in SEGMENTS)).agg(
@@ -216,22 +217,27 @@ def quote_accuracy(spark: SparkSession, source: str) -> DataFrame:
     """Grade each booking app estimator against the metered fares, like the fare model.
 
     Every distinct quote counts once, against the latest version of its trip if that is valid and
-    costs at most 100 dollars. Quotes are summed per trip before the join, so both sides have one
-    row per trip however often a trip was quoted or re-sent.
+    costs at most 100 dollars. Quotes are summed per trip and estimator before the join, so a trip
+    that was quoted or re-sent very often weighs no more on its task than any other.
     """
     feed = read_table(spark, source, TRIP_FEED, (TRIP_ID, RECEIVED_AT, *REQUIRED))
     gradable = F.when(is_valid() & has_charted_fare(), F.col(FARE))
     versions = feed.select(TRIP_ID, RECEIVED_AT, gradable.alias(FARE))
     fares = latest_per_key(versions, [TRIP_ID], [RECEIVED_AT]).where(F.isnotnull(FARE))
 
-    needed = (QUOTE_ID, TRIP_ID, "estimator", QUOTED_FARE)
+    needed = (QUOTE_ID, TRIP_ID, ESTIMATOR, QUOTED_FARE)
     quotes = read_table(spark, source, FARE_QUOTES, needed).select(*needed)
     priced = quotes.where(F.isnotnull(TRIP_ID) & is_finite(QUOTED_FARE)).distinct()
+    per_trip = priced.groupBy(TRIP_ID, ESTIMATOR).agg(
+        F.count("*").alias("quotes"),
+        F.avg(QUOTED_FARE).alias("mean_quote"),
+        F.var_pop(QUOTED_FARE).alias("quote_variance"),
+    )
     return (
-        priced.join(fares, TRIP_ID)
-        .groupBy("estimator")
+        per_trip.join(fares, TRIP_ID)
+        .groupBy(ESTIMATOR)
         .agg(
-            F.count("*").alias("quote_count"),
-            *accuracy_measures(FARE, F.col(FARE) - F.col(QUOTED_FARE)),
+            F.sum("quotes").alias("quote_count"),
+            *pooled_accuracy_measures(FARE, "quotes", "mean_quote", "quote_variance"),
         )
     )

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from meterline.columns import TRIP_COUNT
 from meterline.errors import OutputError
+from meterline.functions.draws import RECORD_KEY
 from meterline.models.fare_line import MODEL_INPUT
 from meterline.models.training import train
+from meterline.operators import charts
 from meterline.operators.cleaning import clean
 from meterline.operators.combining import union_labelled
 from meterline.operators.profiling import quick_preview
-from meterline.plans.demand import hourly_demand
-from meterline.plans.distributions import fare_histogram, fare_histogram_0_100
 from meterline.plans.inspection import inspect_trips
-from meterline.plans.relations import distance_fare_relation
 from meterline.session import concurrently
 from meterline.sources import csv_export
 from meterline.sources.files import Journal
@@ -24,7 +23,12 @@ from meterline.sources.stored_table import StoredTable
 from meterline.sources.tables import read_trips
 from meterline.sources.workspace import output_folder
 
-_CHARTS = (fare_histogram, fare_histogram_0_100, hourly_demand, distance_fare_relation)
+_CHARTS = {
+    "fare_histogram": charts.fare_distribution,
+    "fare_histogram_0_100": charts.charted_fare_distribution,
+    "hourly_demand": charts.hourly_profile,
+    "distance_fare_relation": charts.trend_line,
+}
 
 
 def full_analysis_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -38,24 +42,28 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
     folder = output_folder(spark, output)
     _claim_folder(spark, folder, source)
 
-    schema, cleaned = concurrently(
+    schema, cleaned_table = concurrently(
         spark,
         partial(_stage, spark, f"{folder}/inspect_trips", inspect_trips, spark, source, folder),
         partial(_stage, spark, f"{folder}/clean_trips", clean, trips),
     )
-    model, _, *charts = concurrently(
+    cleaned = cleaned_table.read()
+    model, _, *chart_tables = concurrently(
         spark,
         partial(_training_stage, cleaned, folder),
         partial(_deliver_cleaned, cleaned, folder),
-        *(partial(_chart_stage, chart, cleaned, folder) for chart in _CHARTS),
+        *(
+            partial(_stage, spark, f"{folder}/{name}", chart, cleaned)
+            for name, chart in _CHARTS.items()
+        ),
     )
 
     covered = {
         "inspect_trips": schema.read().agg(F.max("row_count")),
-        "clean_trips": cleaned.read().groupBy().count(),
+        "clean_trips": cleaned.groupBy().count(),
         **{
-            chart.__name__: table.read().agg(F.sum(TRIP_COUNT))
-            for chart, table in zip(_CHARTS, charts, strict=True)
+            name: table.read().agg(F.sum(TRIP_COUNT))
+            for name, table in zip(_CHARTS, chart_tables, strict=True)
         },
         "train_fare_model": model.read().select(F.lit(model.properties["standard_rows"])),
     }
@@ -83,23 +91,18 @@ def _stage(
     return table
 
 
-def _chart_stage(chart: Callable[..., DataFrame], cleaned: StoredTable, folder: str) -> StoredTable:
-    spark = cleaned.spark
-    return _stage(spark, f"{folder}/{chart.__name__}", chart, spark, cleaned.path)
-
-
-def _deliver_cleaned(cleaned: StoredTable, folder: str) -> None:
+def _deliver_cleaned(cleaned: DataFrame, folder: str) -> None:
     """Store the preview and the CSV export of the cleaned trips."""
-    _stage(cleaned.spark, f"{folder}/cleaned_preview", quick_preview, cleaned.read())
-    if not csv_export.is_exported(cleaned.spark, f"{folder}/cleaned_trips_csv"):
-        csv_export.write_csv(cleaned.read(), f"{folder}/cleaned_trips_csv")
+    _stage(cleaned.sparkSession, f"{folder}/cleaned_preview", quick_preview, cleaned)
+    if not csv_export.is_exported(cleaned.sparkSession, f"{folder}/cleaned_trips_csv"):
+        csv_export.write_csv(cleaned, f"{folder}/cleaned_trips_csv")
 
 
-def _training_stage(cleaned: StoredTable, folder: str) -> StoredTable:
+def _training_stage(cleaned: DataFrame, folder: str) -> StoredTable:
     """Train and export the predictions. The result is stored last, as it marks the stage done."""
-    result = StoredTable(cleaned.spark, f"{folder}/train_fare_model")
+    result = StoredTable(cleaned.sparkSession, f"{folder}/train_fare_model")
     if not result.exists:
-        trained = train(cleaned.read())
+        trained = train(cleaned, RECORD_KEY)
         csv_export.write_csv(trained.test_predictions(), f"{folder}/predictions_csv")
         result.properties["standard_rows"] = trained.standard_rows
         result.replace(trained.summary())

@@ -23,7 +23,7 @@ def _standard_trips(spark: SparkSession, source: str) -> DataFrame:
 
 
 def outlier_fences(spark: SparkSession, source: str) -> DataFrame:
-    """Find the fare and then the distance fences from approximate quartiles, with what each keeps."""
+    """Find fare and then distance fences from approximate quartiles, and count what each keeps."""
     trips = _standard_trips(spark, source)
     fences = outliers.sketched_fences(trips, FENCED)
     kept = [fence.rows_in for fence in fences[1:]] + [trips.where(outliers.inside(fences)).count()]

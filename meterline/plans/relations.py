@@ -1,6 +1,6 @@
 """How the fare depends on distance and other measures, over the trips in the charted range."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import settings
@@ -17,13 +17,17 @@ from meterline.columns import (
     TRIP_COUNT,
 )
 from meterline.functions import lines
-from meterline.functions.draws import CONTENT_KEY, is_sampled
 from meterline.functions.trips import rate_code
-from meterline.operators.cleaning import charted_trips, default_rate_code, with_time_features
+from meterline.operators import charts
+from meterline.operators.cleaning import (
+    charted_trips,
+    default_rate_code,
+    valid_trips,
+    with_time_features,
+)
 from meterline.operators.demand import AVG_FARE
-from meterline.operators.relations import confidence_band, pairwise_correlations
-from meterline.operators.tally import Tally
-from meterline.sources.tables import identity_columns, read_trips
+from meterline.operators.relations import pairwise_correlations
+from meterline.sources.tables import read_trips
 
 STORED_MEASURES = (FARE, PASSENGERS, TIP, TOLLS, TOTAL, DISTANCE)
 GRID_CELLS = 50
@@ -31,15 +35,7 @@ GRID_CELLS = 50
 
 def distance_fare_relation(spark: SparkSession, source: str) -> DataFrame:
     """Give the correlation of distance and fare, and the trend line with its two ends."""
-    trips = charted_trips(read_trips(spark, source))
-    moments = F.col("moments")
-    return trips.agg(lines.line_moments(DISTANCE, FARE).alias("moments")).select(
-        moments.n.alias(TRIP_COUNT),
-        lines.correlation(moments).alias("correlation"),
-        *lines.fitted_line(moments),
-        moments.min_x.alias("min_distance"),
-        moments.max_x.alias("max_distance"),
-    )
+    return charts.trend_line(valid_trips(read_trips(spark, source)))
 
 
 def trend_by_rate_code(spark: SparkSession, source: str) -> DataFrame:
@@ -58,33 +54,31 @@ def trend_by_rate_code(spark: SparkSession, source: str) -> DataFrame:
 
 def trend_confidence_band(spark: SparkSession, source: str) -> DataFrame:
     """Give the trend line of fare on distance with its 95% confidence band, at 100 distances."""
-    points = Tally.of(charted_trips(read_trips(spark, source)), DISTANCE, FARE)
-    band = confidence_band(points, DISTANCE, FARE, settings.BAND_POINTS)
-    return band.withColumnsRenamed({"x": "distance", "fitted": "fitted_fare"})
+    return charts.trend_band(valid_trips(read_trips(spark, source)))
 
 
 def scatter_sample(spark: SparkSession, source: str) -> DataFrame:
     """Draw 10% of the trips as points for the scatter chart, the same for any file layout."""
-    trips = charted_trips(read_trips(spark, source))
-    identity = identity_columns(trips)
-    drawn = is_sampled([*identity, *CONTENT_KEY], settings.SCATTER_SEED)
-    return trips.where(drawn).select(*identity, DISTANCE, FARE)
+    return charts.scatter_points(valid_trips(read_trips(spark, source)))
+
+
+def sampled_trend_band(spark: SparkSession, source: str) -> DataFrame:
+    """Give the trend line and 95% band of exactly the points that the scatter chart shows."""
+    return charts.trend_band(scatter_sample(spark, source))
+
+
+def _grid_cell(name: str, limit: float) -> Column:
+    """Which of the equal cells from 0 to ``limit`` a value is in; the last includes the limit."""
+    return F.least((F.col(name) / (limit / GRID_CELLS)).cast("int"), F.lit(GRID_CELLS - 1))
 
 
 def distance_fare_grid(spark: SparkSession, source: str) -> DataFrame:
     """Count trips in cells of one mile by two dollars, where points would be too many to draw."""
-    limits = {
-        "distance_bin": (DISTANCE, settings.CHARTED_DISTANCE_LIMIT),
-        "fare_bin": (FARE, settings.CHARTED_FARE_LIMIT),
-    }
-    cell = [
-        F.least((F.col(column) / (limit / GRID_CELLS)).cast("int"), F.lit(GRID_CELLS - 1)).alias(
-            name
-        )
-        for name, (column, limit) in limits.items()
-    ]
-    trips = charted_trips(read_trips(spark, source))
-    counts = trips.groupBy(*cell).agg(F.count("*").alias(TRIP_COUNT))
+    cells = charted_trips(read_trips(spark, source)).groupBy(
+        _grid_cell(DISTANCE, settings.CHARTED_DISTANCE_LIMIT).alias("distance_bin"),
+        _grid_cell(FARE, settings.CHARTED_FARE_LIMIT).alias("fare_bin"),
+    )
+    counts = cells.agg(F.count("*").alias(TRIP_COUNT))
     at_distance = F.sum(TRIP_COUNT).over(Window.partitionBy("distance_bin"))
     return counts.withColumn("distance_share", F.col(TRIP_COUNT) / at_distance)
 

@@ -18,6 +18,7 @@ from meterline.columns import (
     TRIP_ID,
 )
 from meterline.functions import lines
+from meterline.functions.draws import RECORD_KEY
 from meterline.functions.trips import is_charted
 from meterline.models.fare_line import MODEL_INPUT, ModellingSet, require_line
 from meterline.models.multi_feature import CATEGORIES, MEASURES, MultiFeatureModel, feature_rows
@@ -47,7 +48,9 @@ def zone_fare_models(spark: SparkSession, source: str) -> DataFrame:
     modelling_set = ModellingSet.of(read_trips(spark, source, MODEL_INPUT))
     city_slope, city_intercept = map(F.lit, require_line(modelling_set.moments()))
     zone = F.col("zone")
-    own_line, own_slope = (zone.n >= MIN_ZONE_TRIPS) & lines.determines_line(zone), lines.slope(zone)
+    own_line = (zone.n >= MIN_ZONE_TRIPS) & lines.determines_line(zone)
+    own_slope = lines.slope(zone)
+    own_intercept = lines.intercept(zone, own_slope)
     chosen = (
         modelling_set.rows.groupBy(PICKUP_ZONE)
         .agg(lines.line_moments(DISTANCE, FARE).alias("zone"))
@@ -56,9 +59,7 @@ def zone_fare_models(spark: SparkSession, source: str) -> DataFrame:
                 TRIP_COUNT: zone.n,
                 "own_line": own_line,
                 "slope": F.when(own_line, own_slope).otherwise(city_slope),
-                "intercept": F.when(own_line, lines.intercept(zone, own_slope)).otherwise(
-                    city_intercept
-                ),
+                "intercept": F.when(own_line, own_intercept).otherwise(city_intercept),
             }
         )
     )
@@ -116,7 +117,7 @@ def multi_feature_fare_model(
     trips = read_trips(spark, source, needed)
     feed = read_table(spark, source, TRIP_FEED, (TRIP_ID, RECEIVED_AT, *needed))
     fills = FillValues.learn(trips, modes=[RATE_CODE, PASSENGERS])
-    tuned = MultiFeatureModel.tune(feature_rows(trips, fills))
+    tuned = MultiFeatureModel.tune(feature_rows(trips, fills), RECORD_KEY)
 
     report = tuned.setting._asdict() | asdict(tuned.model)
     Journal(spark, f"{output_folder(spark, output)}/multi_feature_model").append(report)

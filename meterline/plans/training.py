@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.columns import DISTANCE, FARE, PREDICTION, REQUIRED, RESIDUAL, TRIP_COUNT, TRIP_ID
+from meterline.errors import OutputError
 from meterline.functions.accuracy import verdict
 from meterline.functions.draws import RECORD_KEY, fold, training_fold
 from meterline.models import elastic_net
@@ -17,8 +18,8 @@ from meterline.models.training import FOLD, TrainedModel, fold_moments, train
 from meterline.operators.cleaning import clean, valid_trips
 from meterline.operators.distributions import density, histogram
 from meterline.operators.relations import Line
-from meterline.sources import csv_export
-from meterline.sources.files import Journal
+from meterline.operators.tally import WEIGHT
+from meterline.sources import csv_export, files
 from meterline.sources.frames import small_frame
 from meterline.sources.tables import identity_columns, read_trips
 from meterline.sources.workspace import output_folder
@@ -29,7 +30,7 @@ _log = logging.getLogger(__name__)
 def _train(spark: SparkSession, source: str) -> TrainedModel:
     # Cleaning only the columns that training uses spares learning fill values for the others.
     trips = read_trips(spark, source, MODEL_INPUT)
-    return train(clean(trips.select(*identity_columns(trips), *MODEL_INPUT)))
+    return train(clean(trips.select(*identity_columns(trips), *MODEL_INPUT)), RECORD_KEY)
 
 
 def train_test_split(spark: SparkSession, source: str) -> DataFrame:
@@ -114,9 +115,8 @@ def fare_model_report(spark: SparkSession, source: str, output: str | None = Non
     [measures] = report.collect()
     examples = trained.test_predictions().take(settings.REPORT_EXAMPLES)
     details = trained.line._asdict() | {"examples": [example.asDict() for example in examples]}
-    Journal(spark, f"{output_folder(spark, output)}/model_report").append(
-        measures.asDict() | details
-    )
+    reports = files.Journal(spark, f"{output_folder(spark, output)}/model_report")
+    reports.append(measures.asDict() | details)
     _log.info(_report_text(measures, trained.line, examples))
     return report
 
@@ -165,12 +165,28 @@ def held_out_residual_density(spark: SparkSession, source: str) -> DataFrame:
     return curve.withColumn("trips_per_bin", F.col("density") * bar_scale)
 
 
+def prediction_fit_grid(spark: SparkSession, source: str) -> DataFrame:
+    """Count held-out trips by actual and by predicted fare, each rounded down to whole dollars.
+
+    This is the actual-against-predicted scatter for any number of trips. A good model keeps them
+    near the diagonal, and a bend away from it shows fares that a line cannot follow.
+    """
+    trained = _train(spark, source)
+    cells = trained.test_residuals().entries.groupBy(
+        F.floor(FARE).alias("actual_dollars"),
+        F.floor(trained.line.at(DISTANCE)).alias("predicted_dollars"),
+    )
+    return cells.agg(F.sum(WEIGHT).alias(TRIP_COUNT))
+
+
 def export_mllib_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Refit the tuned setting in MLlib, save it as ``mllib_model`` and score the held-out trips.
 
     Scoring uses the model as loaded from storage. An existing model is not replaced.
     """
-    trained = _train(spark, source)
     path = f"{output_folder(spark, output)}/mllib_model"
-    fit_mllib_model(trained.training_trips(), [DISTANCE], FARE, trained.setting).save(path)
+    if files.exists(spark, path):
+        raise OutputError(f"{path} already holds a model, which may be in use; use a new folder")
+    trained = _train(spark, source)
+    fit_mllib_model(trained.training_tally(), [DISTANCE], FARE, trained.setting).save(path)
     return PipelineModel.load(path).transform(trained.test_trips()).drop(FEATURES)

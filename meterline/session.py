@@ -1,4 +1,4 @@
-"""Session set-up, and the size limits that operators read from the session."""
+"""Session set-up, and the limits that operators read from the session."""
 
 import contextlib
 from collections.abc import Callable, Iterator, Mapping
@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.meterline.broadcastRows"
+KEEP_SUPERSEDED_SETTING = "spark.meterline.keepSupersededSeconds"
 
 
-def session_builder(app_name: str = "meterline") -> SparkSession.Builder:
+def session_builder(app_name: str = "meterline", web_ui: bool = False) -> SparkSession.Builder:
     """A builder with the settings the command line uses. Jobs run in any other session too."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", web_ui)
         # Recording the Python call site of every column expression slows plan building fourfold.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -56,6 +58,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
 
 
+def keep_superseded_seconds(spark: SparkSession) -> float:
+    """How long a reader may take over a stored table that a running job keeps rewriting."""
+    return float(spark.conf.get(KEEP_SUPERSEDED_SETTING, "3600"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The shuffle width that the cluster is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

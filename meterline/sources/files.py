@@ -44,6 +44,12 @@ def new_scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made, under a fresh name, earlier in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 class Journal:
     """A folder of numbered JSON documents, of which the latest is the current one.
 

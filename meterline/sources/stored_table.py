@@ -2,9 +2,13 @@
 
 Overwriting Parquet in place loses the old rows before the new ones are complete. Here every write
 goes to a new ``commit=...`` folder, and a small journal entry then names the folders that make up
-the table. A job that stops earlier leaves the previous table readable, and nothing is deleted.
+the table. A job that stops earlier leaves the previous table readable.
+
+A long-running job removes the folders that it wrote itself, some time after it superseded them.
+Those of other runs are never removed; ``unused_folders`` lists them.
 """
 
+import time
 import uuid
 from collections.abc import Collection, Sequence
 from typing import Any
@@ -16,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from meterline.errors import InputError
 from meterline.functions.values import quoted
+from meterline.session import keep_superseded_seconds
 from meterline.sources import files
 from meterline.sources.frames import small_frame
 
@@ -41,6 +46,8 @@ class StoredTable:
         self._schema: dict[str, Any] | None = entry.get("schema")
         self._folders: dict[str, list[str]] = entry.get("folders", {})
         self.properties: dict[str, Any] = entry.get("properties", {})
+        self._own_in_use: set[str] = set()
+        self._own_superseded_at: dict[str, float] = {}
 
     @property
     def exists(self) -> bool:
@@ -98,13 +105,16 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to remove."""
-        used = {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
+        used = self._commits_in_use()
         return [
             f"{self.path}/{name}"
             for name in files.list_names(self.spark, self.path)
             if name.startswith(_COMMIT_PREFIX) and name not in used
         ]
 
+    def _commits_in_use(self) -> set[str]:
+        return {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
+
     def _folders_without(self, partitions: Collection[str]) -> dict[str, list[str]]:
         return {name: folders for name, folders in self._folders.items() if name not in partitions}
 
@@ -112,6 +122,7 @@ class StoredTable:
         """Write ``rows`` to a new folder, and return where each of their partitions went."""
         commit = f"{_COMMIT_PREFIX}{uuid.uuid4()}"
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit}")
+        self._own_in_use.add(commit)
         if not self._partition_by:
             return {"": [commit]}
         prefix = f"{self._partition_by[0]}="
@@ -125,6 +136,22 @@ class StoredTable:
         entry = {"folders": folders, "properties": self.properties, "schema": schema.jsonValue()}
         self._journal.append(entry)
         self._folders, self._schema = folders, entry["schema"]
+        self._remove_own_superseded()
+
+    def _remove_own_superseded(self) -> None:
+        """Remove this object's own writes once readers have had time to finish with them."""
+        now, superseded = time.monotonic(), self._own_in_use - self._commits_in_use()
+        self._own_in_use -= superseded
+        self._own_superseded_at |= dict.fromkeys(superseded, now)
+        expiry = now - keep_superseded_seconds(self.spark)
+        for commit in [name for name, at in self._own_superseded_at.items() if at <= expiry]:
+            files.remove_own_folder(self.spark, f"{self.path}/{commit}")
+            del self._own_superseded_at[commit]
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that a job stored at ``path``."""
+    return StoredTable(spark, path).read()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -66,9 +66,10 @@ class Sinks:
 
     def _start(self, writer: DataStreamWriter, path: str, state: Settings | None = None) -> None:
         every = self._pace.every
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{path}_checkpoint")
         with configured(self._spark, state or {}):
-            self._queries.append(writer.option("checkpointLocation", f"{path}_checkpoint").start())
+            self._queries.append(writer.start())
 
     def _wait(self) -> None:
         running = list(self._queries)

@@ -8,7 +8,13 @@ from meterline.functions.trips import is_valid
 from meterline.operators.cleaning import clean
 from meterline.operators.combining import latest_per_key, union_all
 from meterline.operators.imputation import FillValues
-from meterline.operators.upserts import ID_BUCKET, insert_new, stored_matches, upsert, with_id_bucket
+from meterline.operators.upserts import (
+    ID_BUCKET,
+    insert_new,
+    stored_matches,
+    upsert,
+    with_id_bucket,
+)
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import TRIP_FEED, read_trips

@@ -15,13 +15,19 @@ from meterline.session import (
 )
 from tests import samples
 
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a zone with clock changes, which no result may depend on."""
+    """A local session that retries a failed task once, in a time zone with clock changes."""
     session = (
         session_builder("meterline tests")
-        .master("local[*]")
+        .master("local[*,2]")
+        # Hundreds of tiny queries never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -52,6 +58,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def lopsided(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Awkward tables in which one trip holds a third of the rows of each."""
+    return samples.write_tables(tmp_path_factory.mktemp("lopsided"), **samples.lopsided_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without any rows."""

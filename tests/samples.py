@@ -157,11 +157,13 @@ _ODD_VALUES = {
 
 def _awkward_trip(draw: random.Random, trip_id: int) -> dict:
     """A trip in which each column has a chance of an odd value. One route has a third of them."""
-    pickup = NOON + timedelta(seconds=draw.randrange(35 * 86400), milliseconds=draw.choice((0, 900)))
+    pickup = NOON + timedelta(seconds=draw.randrange(35 * 86400))
+    pickup += timedelta(milliseconds=draw.choice((0, 900)))
     if draw.random() < 0.05:
         pickup = draw.choice(_ODD_PICKUPS)
     distance = round(0.3 + draw.expovariate(0.5), 1)
-    minutes = distance * draw.uniform(2, 6) if draw.random() < 0.9 else draw.choice((0, -3, 180, 1440))
+    is_plausible = draw.random() < 0.9
+    minutes = distance * draw.uniform(2, 6) if is_plausible else draw.choice((0, -3, 180, 1440))
     rate = draw.choice((1, 1, 1, 1, 1, 1, 1, 2, 5))
     route = (1, 2) if draw.random() < 1 / 3 else (draw.randint(1, 7), draw.randint(1, 7))
     metered = 2.5 + 1.7 * distance + 0.4 * min(abs(minutes), 40) + 0.2 * route[0]
@@ -263,3 +265,27 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for number, (district, name) in enumerate(places, start=1)
         ],
     }
+
+
+def lopsided_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The awkward tables with half as many rows again, all of which belong to one trip.
+
+    Half of the added rows differ from each other, and the rest are copies of one of them.
+    """
+    draw, tables, hot_id = random.Random(seed), awkward_tables(seed), 830
+
+    def version(number: int) -> dict:
+        return _awkward_trip(draw, hot_id) | {"received_at": NOON + timedelta(hours=number)}
+
+    makers = {
+        "raw_trips": version,
+        "trip_feed": version,
+        "trip_amendments": lambda number: _amendment(draw, 1000 + number),
+        "fare_quotes": lambda number: _quote(draw, 1000 + number, version(number)),
+    }
+    for name, make in makers.items():
+        added = [make(number) | {"trip_id": hot_id} for number in range(len(tables[name]) // 4)]
+        tables[name] += added + added[-1:] * len(added)
+        draw.shuffle(tables[name])
+    tables["trip_feed"].append(trip(hot_id, received_at=NOON + timedelta(days=30)))
+    return tables

@@ -89,7 +89,9 @@ def test_absent_required_columns_are_named(spark):
         clean(frame(spark, [trip()]).drop("fare_amount", "pulocationid"))
 
 
-@pytest.mark.parametrize(("codes", "standard"), [([1, 1, 2, None], 3), ([1, 2, 2, None], 1), ([None], 0)])
+@pytest.mark.parametrize(
+    ("codes", "standard"), [([1, 1, 2, None], 3), ([1, 2, 2, None], 1), ([None], 0)]
+)
 def test_missing_rate_codes_follow_the_commonest(spark, codes, standard):
     trips = frame(spark, [trip(ratecodeid=code) for code in codes])
     assert standard_trips(trips, default_rate_code(trips)).count() == standard

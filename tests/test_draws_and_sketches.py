@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from meterline.functions.draws import RECORD_KEY, is_sampled
+from meterline.operators.cleaning import valid_trips
 from meterline.plans import distributions, inspection, outliers, relations, training
 from meterline.plans.shared_sql import IS_CHARTED, IS_STANDARD, IS_VALID, PICKUP_HOUR
+from meterline.sources.tables import read_trips
 from tests import samples
-from tests.support import arrays, assert_same_rows, run_sql
+from tests.support import arrays, assert_matches_sql, assert_same_rows, column, run_sql
 
 POINTS = "SELECT trip_id, trip_distance, fare_amount FROM raw_trips"
 
@@ -92,6 +95,37 @@ def test_sampled_histogram_resembles_the_full_one_and_repeats(spark, source):
     assert_same_rows(distributions.sampled_fare_histogram(spark, source), sampled)
 
 
+def test_histogram_of_all_sampled_fares_equals_numpy(spark, source):
+    trips = valid_trips(read_trips(spark, source))
+    fares = column(trips.where(is_sampled(RECORD_KEY, seed=36)), "fare_amount")
+    counts, edges = np.histogram(fares, bins=50)
+
+    bins = distributions.sampled_all_fares_histogram(spark, source).orderBy("bin").toPandas()
+    assert bins.sample_count.tolist() == counts.tolist()
+    assert np.allclose(bins.bin_low, edges[:-1]) and np.allclose(bins.bin_high, edges[1:])
+
+
+def test_band_of_the_scatter_points_is_what_resampling_them_gives(spark, medium):
+    points = relations.scatter_sample(spark, medium).toPandas()
+    x, y = points.trip_distance.to_numpy(), points.fare_amount.to_numpy()
+    grid = np.linspace(x.min(), x.max(), 100)
+    resamples = np.random.default_rng(5).integers(len(x), size=(1000, len(x)))
+    refits = [np.polyval(np.polyfit(x[rows], y[rows], 1), grid) for rows in resamples]
+    low, high = np.percentile(refits, [2.5, 97.5], axis=0)
+
+    band = relations.sampled_trend_band(spark, medium).orderBy("point").toPandas()
+    assert np.allclose(band.distance, grid)
+    assert np.allclose(band.fitted_fare, np.polyval(np.polyfit(x, y, 1), grid))
+    assert np.allclose(band.band_high - band.band_low, high - low, rtol=0.15)
+
+
+def test_band_of_awkward_scatter_points_is_that_of_a_table_of_them(spark, awkward, tmp_path):
+    points = [row[1:] for row in relations.scatter_sample(spark, awkward).collect()]
+    only_these = samples.write_tables(tmp_path, raw_trips=samples.priced_trips(points))
+    band = relations.sampled_trend_band(spark, awkward)
+    assert_matches_sql(band, relations.trend_confidence_band, only_these)
+
+
 def test_sketched_fences_have_close_quartiles_and_exact_counts(spark, source):
     rows = run_sql(f"SELECT * FROM raw_trips WHERE {IS_STANDARD}", source).to_pandas()
     steps = outliers.outlier_fences(spark, source).orderBy("step").collect()
@@ -152,6 +186,8 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, source):
     [
         training.train_test_split,
         relations.scatter_sample,
+        relations.sampled_trend_band,
+        distributions.sampled_all_fares_histogram,
         distributions.sampled_fare_histogram,
         distributions.approx_fare_percentiles,
         inspection.approx_frequent_values,

@@ -3,8 +3,11 @@
 import pytest
 
 from meterline.errors import ModelError
-from meterline.plans import evaluation, full_analysis, richer_models
+from meterline.plans import evaluation, full_analysis, loading, outliers, richer_models
+from meterline.streaming import demand as demand_streams
 from meterline.streaming import models as model_streams
+from meterline.streaming import quotes as quote_streams
+from meterline.streaming import trips as trip_streams
 from tests import samples
 from tests.support import assert_matches_sql, jobs_with_sql
 
@@ -21,6 +24,18 @@ NEEDS_A_LINE = {
     model_streams.stream_model_monitor,
 }
 
+WORKS_BY_KEY = [
+    evaluation.quote_accuracy,
+    evaluation.score_fare_requests,
+    evaluation.worst_predictions,
+    loading.merge_amendments,
+    loading.refresh_demand_after_amendments,
+    outliers.route_fare_outliers,
+    demand_streams.stream_zone_windows,
+    quote_streams.stream_quote_errors,
+    trip_streams.stream_latest_trips,
+]
+
 
 @pytest.fixture(scope="module")
 def monotonous(tmp_path_factory):
@@ -46,6 +61,12 @@ def test_with_sliced_sorts_and_shuffled_joins(spark, awkward, job):
     assert_matches_sql(job(spark, awkward), job, awkward)
 
 
+@pytest.mark.parametrize("job", WORKS_BY_KEY)
+@pytest.mark.usefixtures("as_if_huge")
+def test_with_a_third_of_all_rows_in_one_trip(spark, lopsided, job):
+    assert_matches_sql(job(spark, lopsided), job, lopsided)
+
+
 @each_job
 def test_on_identical_trips(spark, monotonous, job):
     if job in NEEDS_A_LINE:

@@ -58,7 +58,8 @@ def test_daily_load_in_several_interrupted_runs(spark, awkward, tmp_path):
 def test_amendments_in_several_interrupted_runs(spark, awkward, tmp_path, job, table):
     output = f"{tmp_path}/out"
     tables = samples.awkward_tables()
-    early = samples.write_tables(tmp_path, **tables | {"trip_amendments": tables["trip_amendments"][:90]})
+    del tables["trip_amendments"][90:]
+    early = samples.write_tables(tmp_path, **tables)
     assert_matches_sql(job(spark, early, output), job, early)
     before = StoredTable(spark, f"{output}/{table}").read()
 
@@ -107,6 +108,14 @@ def test_refresh_rewrites_only_dates_that_a_trip_leaves_or_enters(spark, tmp_pat
     assert str(days[0].date()) in untouched
 
 
+def test_cancelling_an_absurd_fare_leaves_the_exact_average(spark, tmp_path):
+    trips = frame(spark, [trip(1, fare_amount=7.3), trip(2, fare_amount=1e18)])
+    summary = DemandSummary(spark, str(tmp_path))
+    summary.create(trips)
+    summary.refresh(trips, frame(spark, [amendment(1, 2, is_void=True)], "trip_amendments"))
+    assert summary.read().collect() == [(NOON.date(), 12, 1, 7.3, -1)]
+
+
 def test_loading_a_source_again_replaces_only_its_rows(spark, tmp_path):
     combined = CombinedTrips(spark, str(tmp_path))
     stray = trip(2, tpep_pickup_datetime=NOON.replace(year=2003))
@@ -145,7 +154,8 @@ def test_full_analysis_skips_finished_stages_and_redoes_unfinished_ones(spark, s
     stages = job(spark, small, output)
     assert_matches_sql(stages, job, small)
     assert len(list(tmp_path.glob("clean_trips/commit=*"))) == 1
-    assert_same_rows(csv_export.read_csv(spark, f"{output}/cleaned_trips_csv", cleaned.schema), cleaned)
+    exported = csv_export.read_csv(spark, f"{output}/cleaned_trips_csv", cleaned.schema)
+    assert_same_rows(exported, cleaned)
     for stage_job in jobs_with_sql():
         if stage_job.__name__ in column(stages, "stage"):
             stored = StoredTable(spark, f"{output}/{stage_job.__name__}").read()

@@ -14,7 +14,7 @@ from meterline.plans import richer_models, shared_sql
 from meterline.plans.shared_sql import DURATION, IS_CHARTED, IS_STANDARD, MODEL_TABLES
 from meterline.sources.tables import read_trips
 from tests import samples
-from tests.support import arrays, run_sql
+from tests.support import arrays, column, run_sql
 
 USABLE = f"{IS_CHARTED} AND {DURATION} > 0 AND {DURATION} <= 180"
 
@@ -74,7 +74,8 @@ def test_robust_line_on_degenerate_points(spark, tmp_path, points):
 
 
 def test_robust_line_needs_two_distances(spark, tmp_path, empty):
-    source = samples.write_tables(tmp_path, raw_trips=samples.priced_trips([(2.0, 5.0), (2.0, 9.0)]))
+    trips = samples.priced_trips([(2.0, 5.0), (2.0, 9.0)])
+    source = samples.write_tables(tmp_path, raw_trips=trips)
     assert richer_models.robust_fare_line(spark, source).collect() == [(2, None, None, None)]
     assert richer_models.robust_fare_line(spark, empty).collect() == [(0, None, None, None)]
 
@@ -159,8 +160,9 @@ def test_zone_effects_for_more_zones_than_one_system_holds(spark, awkward):
 def scored_feed(scored, source, usable):
     """The scored rows' errors, after checking that exactly the usable feed rows were scored."""
     rows = scored.collect()
-    expected = run_sql(f"SELECT trip_id, received_at, fare_amount FROM trip_feed WHERE {usable}", source)
-    assert sorted(row[:3] for row in rows) == sorted(tuple(r.values()) for r in expected.to_pylist())
+    sql = f"SELECT trip_id, received_at, fare_amount FROM trip_feed WHERE {usable}"
+    expected = [tuple(row.values()) for row in run_sql(sql, source).to_pylist()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     errors = np.array([row.fare_amount - row.prediction for row in rows])
     assert np.isfinite(errors).all()
     return errors
@@ -217,7 +219,7 @@ def test_all_rates_model_prices_unseen_codes_and_zones(spark, tmp_path):
     history = samples.priced_trips([(float(n), 3.0 + 2 * n) for n in range(1, 30)])
     feed = [samples.trip(1, ratecodeid=77, pulocationid=999), samples.trip(2, ratecodeid=None)]
     source = samples.write_tables(tmp_path, raw_trips=history, trip_feed=feed)
-    predictions = [row.prediction for row in richer_models.all_rates_fare_model(spark, source).collect()]
+    predictions = column(richer_models.all_rates_fare_model(spark, source), "prediction")
     assert predictions == pytest.approx([7.0, 7.0], abs=1e-3)
 
 

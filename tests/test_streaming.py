@@ -72,7 +72,7 @@ class Inbox:
 
 
 def in_thirds(rows: list[dict], stamp: str | None = None) -> list[list[dict]]:
-    """Three batches; by rising ``stamp`` if given, with copies of one row on both sides of a cut."""
+    """Three batches; by rising ``stamp`` if given, with copies of a row on both sides of a cut."""
     if stamp is None:
         return [rows[start::3] for start in range(3)]
     rows = sorted(rows, key=lambda row: row[stamp])

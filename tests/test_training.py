@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from meterline.errors import ModelError
+from meterline.errors import ModelError, OutputError
 from meterline.functions.accuracy import accuracy_measures, verdict
 from meterline.models import elastic_net
 from meterline.models.elastic_net import Setting
@@ -20,6 +20,7 @@ from meterline.models.mllib import fit_mllib_model
 from meterline.models.training import train
 from meterline.operators.cleaning import clean
 from meterline.operators.moments import collect_moments, moments_by_group
+from meterline.operators.tally import Tally
 from meterline.plans import training
 from meterline.plans.outliers_sql import TRIM_OUTLIERS
 from meterline.plans.shared_sql import MODEL_TABLES
@@ -95,6 +96,15 @@ def test_saved_mllib_model_predicts_like_the_tuned_line(spark, small, tmp_path):
     through_mllib = sorted(training.export_mllib_model(spark, small, str(tmp_path)).collect())
     direct = sorted(training.export_predictions_csv(spark, small).collect())
     assert np.allclose(through_mllib, direct, rtol=0, atol=1e-5)
+    with pytest.raises(OutputError, match="already holds a model"):
+        training.export_mllib_model(spark, small, str(tmp_path))
+
+
+def test_fit_grid_counts_every_exported_prediction(spark, source):
+    exported = training.export_predictions_csv(spark, source).collect()
+    cells = Counter((math.floor(row.fare_amount), math.floor(row.prediction)) for row in exported)
+    grid = training.prediction_fit_grid(spark, source).collect()
+    assert sorted(grid) == sorted((*cell, count) for cell, count in cells.items())
 
 
 def test_residual_histogram_and_curve_describe_all_test_rows(spark, source):
@@ -119,8 +129,8 @@ def test_residual_histogram_and_curve_describe_all_test_rows(spark, source):
 def test_report_states_the_measures_line_and_examples(spark, small, tmp_path):
     [model] = training.train_fare_model(spark, small).collect()
     [report] = training.fare_model_report(spark, small, str(tmp_path)).collect()
-    rounded = round(model.rmse, 4), round(model.rmse, 2), round(model.r2, 4), round(model.r2 * 100, 2)
-    assert tuple(report) == (*rounded, "good")
+    errors = round(model.rmse, 4), round(model.rmse, 2)
+    assert tuple(report) == (*errors, round(model.r2, 4), round(model.r2 * 100, 2), "good")
 
     [document] = (tmp_path / "model_report").glob("*.json")
     stored = json.loads(document.read_text())
@@ -135,8 +145,9 @@ def test_cross_validation_scores_are_near_the_full_fits(spark, source):
     full = {(fit["reg_param"], fit["elastic_net_param"]): fit["rmse"] for fit in fits}
 
     assert len({score[:3] for score in scores}) == 18
+    tolerance = 1e-5 + 80 / fits[0]["model_rows"]
     for score in scores:
-        assert score.mean_rmse == pytest.approx(full[score[:2]], rel=1e-5 + 80 / fits[0]["model_rows"])
+        assert score.mean_rmse == pytest.approx(full[score[:2]], rel=tolerance)
     lowest = min(scores, key=lambda score: (score.mean_rmse, score[:3]))
     assert [score for score in scores if score.is_best] == [lowest]
 
@@ -171,7 +182,8 @@ def test_training_without_standard_trips_is_a_clear_error(spark, tmp_path):
 
 def test_a_constant_fare_has_no_r2_and_is_graded_poor(spark, tmp_path):
     flat = samples.priced_trips([(1 + n / 100, 7.3) for n in range(100)])
-    [report] = training.fare_model_report(spark, samples.write_tables(tmp_path, raw_trips=flat)).collect()
+    source = samples.write_tables(tmp_path, raw_trips=flat)
+    [report] = training.fare_model_report(spark, source).collect()
     assert tuple(report) == (0.0, 0.0, None, None, "poor")
 
 
@@ -181,7 +193,8 @@ def test_fit_from_moments_equals_mllib(correlated, penalty):
     moments = collect_moments(correlated, ["constant", *features, "label"])
     model = elastic_net.fit(moments, "label", setting)
     # MLlib takes the rounding error in a constant's variance for signal, so it is not given that.
-    expected = fit_mllib_model(correlated, features, "label", setting).stages[-1]
+    tally = Tally.of(correlated, *features, "label")
+    expected = fit_mllib_model(tally, features, "label", setting).stages[-1]
 
     constant, *coefficients = model.coefficients.values()
     assert constant == 0
@@ -218,6 +231,7 @@ def test_accuracy_measures_equal_mllib(correlated):
 
 
 def test_verdict_thresholds(spark):
-    values = spark.createDataFrame([(r2,) for r2 in (0.7, 0.5, 0.499, -1.0, math.nan, None)], ["r2"])
+    scores = (0.7, 0.5, 0.499, -1.0, math.nan, None)
+    values = spark.createDataFrame([(r2,) for r2 in scores], ["r2"])
     verdicts = column(values.select(verdict("r2").alias("verdict")), "verdict")
     assert verdicts == ["good", "acceptable", "poor", "poor", "poor", "poor"]

@@ -32,7 +32,7 @@ def is_positive_sql(name: str) -> str:
 def is_finite_sql(name: str) -> str:
     """SQL that is true for a number that is not null, NaN or infinite, and false otherwise."""
     value = quoted(name)
-    return f"({value} IS NOT NULL AND {value} > double('-inf') AND {value} < double('inf'))"
+    return f"({value} IS NOT NULL AND abs(double({value})) < double('inf'))"
 
 
 def as_column(value: ColumnOrName) -> Column:

@@ -29,6 +29,9 @@ _COMMIT_PREFIX = "commit="
 # A partition that has been appended to this often is rewritten as one, to keep files few.
 _MOST_FOLDERS = 16
 
+# Most updates fall into one or two partitions, which would otherwise be written by as few tasks.
+_WRITERS_PER_PARTITION = 8
+
 
 class StoredTable:
     """A Parquet table that is replaced, wholly or by partition, or appended to in one step.
@@ -80,7 +83,9 @@ class StoredTable:
 
         Use it on rows that come out of a shuffle, where every task holds some of every partition.
         """
-        return rows.hint("rebalance", *self._partition_by)
+        writer = F.pmod(F.hash(rows[0]), _WRITERS_PER_PARTITION)
+        spread = rows.withColumn("_writer", writer)
+        return spread.hint("rebalance", *self._partition_by, "_writer").drop("_writer")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

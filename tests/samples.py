@@ -289,3 +289,40 @@ def lopsided_tables(seed: int = 7) -> dict[str, list[dict]]:
         draw.shuffle(tables[name])
     tables["trip_feed"].append(trip(hot_id, received_at=NOON + timedelta(days=30)))
     return tables
+
+
+_LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
+_EXTREME_TIMES = (datetime(1, 1, 8, 0, 0, 0, 1), datetime(1582, 10, 10), datetime(9999, 12, 30, 23))
+_EXTREME_VALUES = {
+    "trip_id": (_LEAST_ID, -1, _GREATEST_ID),
+    "vendorid": (_LEAST_ID,),
+    "tpep_pickup_datetime": _EXTREME_TIMES,
+    "tpep_dropoff_datetime": _EXTREME_TIMES,
+    "received_at": _EXTREME_TIMES,
+    "passenger_count": (2.0**31 - 1, 2.0**31, -(2.0**31), 1e18),
+    "trip_distance": (5e-324, 1e-9, 1e15),
+    "ratecodeid": (-0.0, 0.0, 1e18),
+    "pulocationid": (_LEAST_ID,),
+    "dolocationid": (_GREATEST_ID,),
+    "payment_type": (_LEAST_ID,),
+    "fare_amount": (5e-324, 1e-9, 1e15),
+    "tip_amount": (-1e15, 1e30),
+}
+
+
+def extreme_tables() -> dict[str, list[dict]]:
+    """The awkward tables with a trip, an amendment and a quote for each extreme value."""
+    tables = awkward_tables()
+    changes = [{name: value} for name, values in _EXTREME_VALUES.items() for value in values]
+    for number, change in enumerate(changes, start=5000):
+        record = trip(number) | change
+        stamp = record["received_at"]
+        tables["raw_trips"].append(record)
+        tables["trip_feed"].append(record)
+        tables["trip_amendments"].append(
+            record | {"amendment_id": number, "amended_at": stamp, "is_void": False}
+        )
+        tables["fare_quotes"].append(
+            record | {"quote_id": number, "quoted_at": stamp, "quoted_fare": 9.0}
+        )
+    return tables

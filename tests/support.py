@@ -4,19 +4,48 @@ import contextlib
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterline.catalog import Job, jobs
+from meterline.session import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING, configured
 from meterline.sources.files import Journal
 from tests.samples import SCHEMAS
 
+# Limits so low that small inputs take the paths meant for very large ones.
+AS_IF_HUGE = {
+    SLICE_ROWS_SETTING: "10",
+    BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+Rows = DataFrame | pa.Table
+
+
+def run_side_by_side(
+    spark: SparkSession, selected: Iterable[Job], source: str, settings: dict[str, str]
+) -> dict[Job, Future[pa.Table]]:
+    """Run jobs to their end on a few threads, each of which has a session of its own."""
+    thread = threading.local()
+
+    def open_session() -> None:
+        thread.session = spark.newSession()
+
+    def run(job: Job) -> pa.Table:
+        with configured(thread.session, settings):
+            return job(thread.session, source).toArrow()
+
+    with ThreadPoolExecutor(6, initializer=open_session) as pool:
+        return {job: pool.submit(run, job) for job in selected}
+
 
 def stated_sql(job: Job) -> str | None:
     """The SQL beside ``job`` that states its result, if there is any."""
@@ -64,10 +93,11 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Assert equal columns, types and rows in any order, with doubles equal to nine digits."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     assert [(field.name, field.type) for field in found.schema] == [
         (field.name, field.type) for field in wanted.schema
     ]
@@ -76,7 +106,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert all(map(_same, row, wanted_row)), f"{row} != {wanted_row}"
 
 
-def assert_matches_sql(actual: DataFrame, job: Job, source: str) -> None:
+def assert_matches_sql(actual: Rows, job: Job, source: str) -> None:
     """Assert that ``actual`` is the result stated for ``job`` on ``source``."""
     assert_same_rows(actual, run_sql(stated_sql(job), source))
 

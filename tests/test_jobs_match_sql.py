@@ -9,9 +9,9 @@ from meterline.streaming import models as model_streams
 from meterline.streaming import quotes as quote_streams
 from meterline.streaming import trips as trip_streams
 from tests import samples
-from tests.support import assert_matches_sql, jobs_with_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, jobs_with_sql, run_side_by_side
 
-each_job = pytest.mark.parametrize("job", jobs_with_sql(), ids=lambda job: job.__name__)
+each_job = pytest.mark.parametrize("job", jobs_with_sql())
 
 NEEDS_A_LINE = {
     evaluation.score_fare_requests,
@@ -45,41 +45,74 @@ def monotonous(tmp_path_factory):
     return samples.write_tables(folder, raw_trips=trips, trip_feed=trips, later_trips=trips)
 
 
+@pytest.fixture(scope="module")
+def extreme(tmp_path_factory):
+    """Awkward tables with some ids, times and amounts far outside their usual ranges."""
+    return samples.write_tables(tmp_path_factory.mktemp("extreme"), **samples.extreme_tables())
+
+
+@pytest.fixture(scope="module")
+def runs():
+    """The finished runs of each test function, by job."""
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, runs, job):
+    """Gives the job's result on a source, or raises its error.
+
+    One tiny job leaves most cores idle, so the first case of a test runs the jobs of all its cases.
+    """
+
+    def result(source, settings=None):
+        test = request.function
+        if test not in runs:
+            cases = [case for case in request.session.items if case.function is test]
+            selected = [case.callspec.params["job"] for case in cases]
+            runs[test] = run_side_by_side(spark, selected, source, settings or {})
+        return runs[test][job].result()
+
+    return result
+
+
+@each_job
+def test_on_realistic_tables(result_on, medium, job):
+    assert_matches_sql(result_on(medium), job, medium)
+
+
 @each_job
-def test_on_realistic_tables(spark, medium, job):
-    assert_matches_sql(job(spark, medium), job, medium)
+def test_on_awkward_tables(result_on, awkward, job):
+    assert_matches_sql(result_on(awkward), job, awkward)
 
 
 @each_job
-def test_on_awkward_tables(spark, awkward, job):
-    assert_matches_sql(job(spark, awkward), job, awkward)
+def test_on_extreme_values(result_on, extreme, job):
+    assert_matches_sql(result_on(extreme), job, extreme)
 
 
 @each_job
-@pytest.mark.usefixtures("as_if_huge")
-def test_with_sliced_sorts_and_shuffled_joins(spark, awkward, job):
-    assert_matches_sql(job(spark, awkward), job, awkward)
+def test_with_sliced_sorts_and_shuffled_joins(result_on, awkward, job):
+    assert_matches_sql(result_on(awkward, AS_IF_HUGE), job, awkward)
 
 
 @pytest.mark.parametrize("job", WORKS_BY_KEY)
-@pytest.mark.usefixtures("as_if_huge")
-def test_with_a_third_of_all_rows_in_one_trip(spark, lopsided, job):
-    assert_matches_sql(job(spark, lopsided), job, lopsided)
+def test_with_a_third_of_all_rows_in_one_trip(result_on, lopsided, job):
+    assert_matches_sql(result_on(lopsided, AS_IF_HUGE), job, lopsided)
 
 
 @each_job
-def test_on_identical_trips(spark, monotonous, job):
+def test_on_identical_trips(result_on, monotonous, job):
     if job in NEEDS_A_LINE:
         with pytest.raises(ModelError, match="fewer than two distinct distances"):
-            job(spark, monotonous)
+            result_on(monotonous)
     else:
-        assert_matches_sql(job(spark, monotonous), job, monotonous)
+        assert_matches_sql(result_on(monotonous), job, monotonous)
 
 
 @each_job
-def test_on_empty_tables(spark, empty, job):
+def test_on_empty_tables(result_on, empty, job):
     if job in NEEDS_A_LINE or job is full_analysis.full_analysis_run:
         with pytest.raises(ModelError, match="Cannot"):
-            job(spark, empty)
+            result_on(empty)
     else:
-        assert_matches_sql(job(spark, empty), job, empty)
+        assert_matches_sql(result_on(empty), job, empty)

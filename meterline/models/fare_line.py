@@ -4,12 +4,15 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, FARE, PREDICTION, RATE_CODE, REQUIRED, RESIDUAL
 from meterline.errors import ModelError
-from meterline.functions.values import ColumnOrName
-from meterline.operators.cleaning import default_rate_code, standard_trips
+from meterline.functions.trips import has_standard_rate, is_valid
+from meterline.functions.values import finite
+from meterline.operators.cleaning import standard_trips
 from meterline.operators.moments import Moments, collect_moments
+from meterline.operators.order_statistics import mode_of
 from meterline.operators.outliers import Fence, exact_fences, inside
 from meterline.operators.relations import Line
 from meterline.operators.tally import WEIGHT, Tally
@@ -21,34 +24,59 @@ MODEL_INPUT = (*REQUIRED, RATE_CODE)
 FENCED = (FARE, DISTANCE)
 
 
+@dataclass(frozen=True)
+class StandardSet:
+    """Valid, standard-rate trips, and a tally of their fares and distances.
+
+    Trips without a rate code count as having ``default_rate``.
+    """
+
+    rows: DataFrame
+    tally: Tally
+    default_rate: float | None = None
+
+    @classmethod
+    def of(cls, trips: DataFrame, *also_tally: str) -> Self:
+        """Select from raw trips, taking their commonest rate code as the default.
+
+        That code is known only once all trips have been counted. So that one scan suffices, all
+        are tallied by their code, and those that may turn out to be standard by their values too.
+        """
+        code = finite(RATE_CODE)
+        may_be_standard = is_valid() & (has_standard_rate() | code.isNull())
+        values = [
+            F.when(may_be_standard, F.col(name)).alias(name) for name in (*FENCED, *also_tally)
+        ]
+        tally = Tally.of(trips, code.alias(RATE_CODE), *values)
+        default_rate = mode_of(tally, RATE_CODE)
+        standard = tally.where(F.isnotnull(FARE) & has_standard_rate(default_rate))
+        return cls(standard_trips(trips, default_rate), standard, default_rate)
+
+
 @dataclass(frozen=True)
 class ModellingSet:
-    """Valid, standard-rate trips inside the fare and distance fences.
+    """Standard-rate trips inside the fare and distance fences.
 
     Trimming uses the fare itself, so errors measured on this set describe typical trips and are
-    lower than errors on all trips. Trips without a rate code count as having the commonest one.
+    lower than errors on all trips.
     """
 
-    default_rate: float | None
-    fences: list[Fence]
     rows: DataFrame
     tally: Tally
+    default_rate: float | None
+    fences: list[Fence]
 
     @classmethod
-    def of(cls, trips: DataFrame, *also_tally: ColumnOrName) -> Self:
-        """Select from raw or cleaned trips. ``tally`` holds fare, distance and ``also_tally``."""
-        default_rate = default_rate_code(trips)
-        return cls.trimming(standard_trips(trips, default_rate), default_rate, *also_tally)
+    def of(cls, trips: DataFrame, *also_tally: str) -> Self:
+        """Select from raw trips in one scan. ``tally`` holds fare, distance and ``also_tally``."""
+        return cls.trimming(StandardSet.of(trips, *also_tally))
 
     @classmethod
-    def trimming(
-        cls, standard: DataFrame, default_rate: float | None, *also_tally: ColumnOrName
-    ) -> Self:
-        """Like ``of``, for trips that are already known to be valid and standard-rate."""
-        tally = Tally.of(standard, *FENCED, *also_tally)
-        fences = exact_fences(tally, FENCED)
-        kept = inside(fences)
-        return cls(default_rate, fences, standard.where(kept), tally.where(kept))
+    def trimming(cls, standard: StandardSet) -> Self:
+        """Remove the outliers from ``standard``."""
+        fences = exact_fences(standard.tally, FENCED)
+        rows, tally = standard.rows.where(inside(fences)), standard.tally.where(inside(fences))
+        return cls(rows, tally, standard.default_rate, fences)
 
     def moments(self) -> Moments:
         """The moments of distance and fare."""

@@ -10,7 +10,7 @@ from meterline.columns import DISTANCE, FARE, PREDICTION, RESIDUAL
 from meterline.functions.draws import CONTENT_KEY, training_fold
 from meterline.functions.trips import has_standard_rate
 from meterline.models.elastic_net import LinearModel, Setting, tune, tuning_grid
-from meterline.models.fare_line import ModellingSet
+from meterline.models.fare_line import FENCED, ModellingSet, StandardSet
 from meterline.operators.moments import Moments, moments_by_group
 from meterline.operators.relations import Line
 from meterline.operators.tally import WEIGHT, Tally
@@ -102,7 +102,7 @@ def train(
     fences, so one scan tallies fare, distance and fold, and every later step reads that tally.
     """
     standard = cleaned.where(has_standard_rate()).withColumn(FOLD, training_fold(key))
-    modelling_set = ModellingSet.trimming(standard, None, FOLD)
+    modelling_set = ModellingSet.trimming(StandardSet(standard, Tally.of(standard, *FENCED, FOLD)))
     parts = fold_moments(modelling_set)
     test = parts.pop(None, Moments.pool([DISTANCE, FARE], []))
     folds = [parts[fold] for fold in sorted(parts)]

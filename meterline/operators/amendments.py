@@ -52,7 +52,8 @@ class AmendableTrips:
             AMENDED_AT: F.lit(None).cast("timestamp_ntz"),
             IS_VOID: F.lit(False),
         }
-        self.table.replace(with_id_bucket(trips.withColumns(unamended), self.table))
+        rows = with_id_bucket(trips.withColumns(unamended), self.table)
+        self.table.replace(self.table.clustered(rows) if self.table.is_scattered(rows) else rows)
 
     def merge(self, amendments: DataFrame) -> None:
         """Update, insert and cancel trips, rewriting only the buckets that hold amended ones."""

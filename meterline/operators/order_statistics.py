@@ -60,6 +60,12 @@ def sketched_quantiles(
     return F.percentile_approx(value, list(map(float, fractions)), math.ceil(2 / rank_error))
 
 
+def mode_of(tally: Tally, value: str) -> int | float | None:
+    """The commonest non-null value of a column, the smallest on ties; None without any."""
+    [(commonest,)] = tally.regroup(value).entries.agg(mode(value)).collect()
+    return commonest
+
+
 def quantiles(
     tally: Tally, value: str, fractions: Mapping[str, Fraction], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterline import settings
-from meterline.functions.values import all_of, is_between
+from meterline.functions.values import all_of, is_between, is_finite
 from meterline.operators.combining import broadcast_if_small
 from meterline.operators.order_statistics import ROWS, quantiles, sketched_quantiles
 from meterline.operators.tally import Tally
@@ -49,7 +49,7 @@ def inside(fences: Sequence[Fence]) -> Column:
 
 
 def _measure(tally: Tally, column: str) -> tuple[Fence, Row]:
-    [found] = quantiles(tally, column, QUARTILES).collect()
+    [found] = quantiles(tally.where(is_finite(column)), column, QUARTILES).collect()
     return Fence(column, found[ROWS], found.q1, found.q3), found
 
 
@@ -80,7 +80,10 @@ def sketched_fences(
 
 
 def trim(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove outliers from finite columns, one column after another, using exact quartiles."""
+    """Remove outliers one column after another, using exact quartiles.
+
+    A missing value counts towards no quartile and lies inside no fence.
+    """
     return rows.where(inside(exact_fences(Tally.of(rows, *columns), columns)))
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.columns import DISTANCE, FARE, ROUTE
+from meterline.columns import DISTANCE, FARE, RATE_CODE, ROUTE
 from meterline.functions.trips import has_positive_amounts, has_standard_rate, is_complete
 from meterline.functions.values import finite
-from meterline.models.fare_line import FENCED, MODEL_INPUT
+from meterline.models.fare_line import FENCED, MODEL_INPUT, ModellingSet, StandardSet
 from meterline.operators import outliers
 from meterline.operators.cleaning import default_rate_code, standard_trips, valid_trips
-from meterline.operators.order_statistics import mean, row_count
+from meterline.operators.order_statistics import mean, mode_of, row_count
 from meterline.operators.tally import Tally
 from meterline.sources.frames import small_frame
 from meterline.sources.tables import identity_columns, read_trips
@@ -17,14 +17,10 @@ from meterline.sources.tables import identity_columns, read_trips
 MIN_ROUTE_TRIPS = 10
 
 
-def _standard_trips(spark: SparkSession, source: str) -> DataFrame:
-    trips = read_trips(spark, source, MODEL_INPUT)
-    return standard_trips(trips, default_rate_code(trips))
-
-
 def outlier_fences(spark: SparkSession, source: str) -> DataFrame:
     """Find fare and then distance fences from approximate quartiles, and count what each keeps."""
-    trips = _standard_trips(spark, source)
+    raw = read_trips(spark, source, MODEL_INPUT)
+    trips = standard_trips(raw, default_rate_code(raw))
     fences = outliers.sketched_fences(trips, FENCED)
     kept = [fence.rows_in for fence in fences[1:]] + [trips.where(outliers.inside(fences)).count()]
     rows = [
@@ -41,8 +37,8 @@ def outlier_fences(spark: SparkSession, source: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, source: str) -> DataFrame:
     """List the modelling set: standard-rate trips inside the exact fare and distance fences."""
-    trips = _standard_trips(spark, source)
-    return outliers.trim(trips, FENCED).select(*identity_columns(trips), FARE, DISTANCE)
+    trips = ModellingSet.of(read_trips(spark, source, MODEL_INPUT)).rows
+    return trips.select(*identity_columns(trips), FARE, DISTANCE)
 
 
 def trim_until_stable(spark: SparkSession, source: str) -> DataFrame:
@@ -50,7 +46,7 @@ def trim_until_stable(spark: SparkSession, source: str) -> DataFrame:
 
     The trips are scanned once; all passes work on their tally.
     """
-    tally = Tally.of(_standard_trips(spark, source), *FENCED)
+    tally = StandardSet.of(read_trips(spark, source, MODEL_INPUT)).tally
     passes = list(outliers.repeated_fences(tally, FENCED))
     entering = [fare.rows_in for fare, _ in passes]
     leaving = entering[1:] + entering[-1:]
@@ -69,25 +65,21 @@ def trim_until_stable(spark: SparkSession, source: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Show how many trips each step from raw file to modelling set removes, and the fare left.
 
-    One scan tallies the trips by how many of the row-by-row rules they pass.
+    One scan tallies the trips by all that the steps look at.
     """
+    values = [finite(name).alias(name) for name in (RATE_CODE, FARE, DISTANCE)]
     trips = read_trips(spark, source, MODEL_INPUT)
-    rules_passed = (
-        F.when(~has_positive_amounts(), 0)
-        .when(~is_complete(), 1)
-        .when(has_standard_rate(default_rate_code(trips)), 3)
-        .otherwise(2)
-    )
-    tally = Tally.of(trips, rules_passed.alias("passed"), finite(FARE).alias(FARE), DISTANCE)
-    passed = F.col("passed")
-    fences = outliers.exact_fences(tally.where(passed == 3), FENCED)
+    tally = Tally.of(trips, is_complete().alias("is_complete"), *values)
+    complete = has_positive_amounts() & F.col("is_complete")
+    standard = complete & has_standard_rate(mode_of(tally, RATE_CODE))
+    fences = outliers.exact_fences(tally.where(standard), FENCED)
     stages = {
-        "raw": passed >= 0,
-        "positive": passed >= 1,
-        "complete": passed >= 2,
-        "standard_rate": passed == 3,
-        "fare_fences": (passed == 3) & outliers.inside(fences[:1]),
-        "distance_fences": (passed == 3) & outliers.inside(fences),
+        "raw": F.lit(True),
+        "positive": has_positive_amounts(),
+        "complete": complete,
+        "standard_rate": standard,
+        "fare_fences": standard & outliers.inside(fences[:1]),
+        "distance_fences": standard & outliers.inside(fences),
     }
     [left] = tally.entries.agg(
         *(

@@ -20,14 +20,13 @@ from meterline.columns import (
 from meterline.functions import lines
 from meterline.functions.draws import RECORD_KEY
 from meterline.functions.trips import is_charted
-from meterline.models.fare_line import MODEL_INPUT, ModellingSet, require_line
+from meterline.models.fare_line import MODEL_INPUT, ModellingSet, StandardSet, require_line
 from meterline.models.multi_feature import CATEGORIES, MEASURES, MultiFeatureModel, feature_rows
 from meterline.models.robust_line import least_absolute_line
 from meterline.models.selection import forward_selection
 from meterline.models.tariffs import TariffModel, tariff_rows
 from meterline.models.zone_effects import fit_zone_effects
-from meterline.operators.cleaning import default_rate_code, standard_trips
-from meterline.operators.imputation import FillValues
+from meterline.operators.imputation import FillValues, known_for_cleaning
 from meterline.operators.moments import collect_moments
 from meterline.operators.tally import WEIGHT, Tally
 from meterline.sources.files import Journal
@@ -81,9 +80,7 @@ def robust_fare_line(spark: SparkSession, source: str) -> DataFrame:
 
     It is fitted to all charted standard-rate trips.
     """
-    trips = read_trips(spark, source, MODEL_INPUT)
-    charted = standard_trips(trips, default_rate_code(trips)).where(is_charted())
-    points = Tally.of(charted, DISTANCE, FARE)
+    points = StandardSet.of(read_trips(spark, source, MODEL_INPUT)).tally.where(is_charted())
     moments = collect_moments(points.entries, [DISTANCE, FARE], WEIGHT)
     line, error = least_absolute_line(points, moments, DISTANCE, FARE) or ((None, None), None)
     return small_frame(
@@ -113,8 +110,8 @@ def multi_feature_fare_model(
     It learns from the raw trips only. The chosen setting and the coefficients are logged and
     stored as ``multi_feature_model``.
     """
-    needed = (*MODEL_INPUT, PASSENGERS)
-    trips = read_trips(spark, source, needed)
+    needed, plausible = (*MODEL_INPUT, PASSENGERS), {PASSENGERS: known_for_cleaning(PASSENGERS)}
+    trips = read_trips(spark, source, needed).withColumns(plausible)
     feed = read_table(spark, source, TRIP_FEED, (TRIP_ID, RECEIVED_AT, *needed))
     fills = FillValues.learn(trips, modes=[RATE_CODE, PASSENGERS])
     tuned = MultiFeatureModel.tune(feature_rows(trips, fills), RECORD_KEY)
@@ -122,8 +119,8 @@ def multi_feature_fare_model(
     report = tuned.setting._asdict() | asdict(tuned.model)
     Journal(spark, f"{output_folder(spark, output)}/multi_feature_model").append(report)
     _log.info("Multi-feature fare model: %s", report)
-    prediction = tuned.prediction().alias(PREDICTION)
-    return feature_rows(feed, fills).select(TRIP_ID, RECEIVED_AT, FARE, prediction)
+    unseen = feature_rows(feed.withColumns(plausible), fills)
+    return unseen.select(TRIP_ID, RECEIVED_AT, FARE, tuned.prediction().alias(PREDICTION))
 
 
 def all_rates_fare_model(spark: SparkSession, source: str) -> DataFrame:

@@ -32,6 +32,9 @@ _MOST_FOLDERS = 16
 # Most updates fall into one or two partitions, which would otherwise be written by as few tasks.
 _WRITERS_PER_PARTITION = 8
 
+# Beyond this, small files cost later readers more than a shuffle costs the writer.
+_MOST_FILES_PER_TASK = 16
+
 
 class StoredTable:
     """A Parquet table that is replaced, wholly or by partition, or appended to in one step.
@@ -87,6 +90,12 @@ class StoredTable:
         spread = rows.withColumn("_writer", writer)
         return spread.hint("rebalance", *self._partition_by, "_writer").drop("_writer")
 
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` need to be ``clustered``, as each task holds many partitions' worth."""
+        pieces = rows.select(F.spark_partition_id().alias("task"), *self._partition_by).distinct()
+        [(per_task,)] = pieces.groupBy("task").count().agg(F.avg("count")).collect()
+        return (per_task or 0) > _MOST_FILES_PER_TASK
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._publish(self._write(rows), rows.schema)

@@ -1,6 +1,7 @@
 """The shared folder in which jobs keep intermediate tables and unnamed outputs."""
 
 import contextlib
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from meterline.sources import files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 class Materialized(NamedTuple):
     """A stored intermediate result and an upper bound on its number of rows."""
@@ -46,7 +49,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output``, or a new folder in the shared folder when the caller names none."""
     if output:
         return output.rstrip("/")
-    return f"{_application_folder(spark)}/output-{uuid.uuid4().hex}"
+    folder = f"{_application_folder(spark)}/output-{uuid.uuid4().hex}"
+    _log.info("No output folder was named; storing results in %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> Materialized:

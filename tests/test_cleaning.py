@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.errors import InputError
+from meterline.models.fare_line import StandardSet
 from meterline.operators.cleaning import clean, default_rate_code, standard_trips
 from meterline.operators.imputation import FillValues
 from meterline.plans import cleaning, demand, inspection
@@ -95,6 +96,15 @@ def test_absent_required_columns_are_named(spark):
 def test_missing_rate_codes_follow_the_commonest(spark, codes, standard):
     trips = frame(spark, [trip(ratecodeid=code) for code in codes])
     assert standard_trips(trips, default_rate_code(trips)).count() == standard
+    from_one_scan = StandardSet.of(trips)
+    assert from_one_scan.rows.count() == standard
+    assert sum(column(from_one_scan.tally.entries, "weight")) == standard
+
+
+def test_rejected_trips_count_towards_the_commonest_rate_code(spark):
+    rejected = [trip(ratecodeid=2, fare_amount=0), trip(ratecodeid=2, pulocationid=None)]
+    standard = StandardSet.of(frame(spark, [trip(1), trip(2, ratecodeid=None), *rejected]))
+    assert (standard.default_rate, column(standard.rows, "trip_id")) == (2, [1])
 
 
 def test_stored_fill_values_clean_like_fresh_ones(spark, awkward, tmp_path):

@@ -90,6 +90,14 @@ def test_merge_rewrites_only_buckets_with_amended_trips(spark, tmp_path):
     assert len(before & set(trips.read().inputFiles())) == 1
 
 
+def test_scattered_ids_make_no_file_per_task_and_bucket(spark, tmp_path):
+    ids = spark.range(0, 4000, numPartitions=8).selectExpr("xxhash64(id) AS trip_id")
+    trips = AmendableTrips(spark, str(tmp_path))
+    trips.create(ids)
+    assert trips.read().count() == 4000
+    assert len(trips.read().inputFiles()) == trips.table.properties["id_buckets"]
+
+
 def test_refresh_rewrites_only_dates_that_a_trip_leaves_or_enters(spark, tmp_path):
     days = [NOON + timedelta(days=offset) for offset in range(3)]
     trips = frame(spark, [trip(1), trip(2, tpep_pickup_datetime=days[1])])

@@ -209,6 +209,14 @@ def test_multi_feature_model_learns_hours_and_weekdays_as_categories(spark, tmp_
     assert np.abs(errors).max() < 0.05
 
 
+def test_absurd_passenger_counts_do_not_spoil_the_multi_feature_model(spark, tmp_path):
+    trips = samples.priced_trips([(float(n), 3.0 + 2 * n) for n in range(1, 30)])
+    trips[0]["passenger_count"] = 1e308
+    source = samples.write_tables(tmp_path, raw_trips=trips, trip_feed=trips)
+    errors = scored_feed(richer_models.multi_feature_fare_model(spark, source), source, "true")
+    assert np.abs(errors).max() < 0.05
+
+
 def test_all_rates_model_clearly_beats_the_distance_line(spark, source):
     errors = scored_feed(richer_models.all_rates_fare_model(spark, source), source, USABLE)
     baseline = baseline_errors(source, USABLE, "trip_distance")

@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterline.errors import InputError
+from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import Pace
 from meterline.streaming import demand, models, quotes, trips
 from meterline.streaming.demand_sql import UNTIMELY_TRIPS
@@ -56,9 +58,10 @@ class Inbox:
     def deliver(self, name: str, *batches: list[dict]) -> None:
         for rows in batches:
             self._clock += 1
-            path = self._folder / f"{name}.parquet" / f"{self._clock}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows, samples.SCHEMAS[name]), path)
-            os.utime(path, (self._clock, self._clock))
+            draft = self._folder / f"{self._clock}.parquet"
+            pq.write_table(pa.Table.from_pylist(rows, samples.SCHEMAS[name]), draft)
+            os.utime(draft, (self._clock, self._clock))
+            draft.rename(self._folder / f"{name}.parquet" / draft.name)
 
     def run(self, spark, job):
         return job(spark, self.source, self.output, ONE_BY_ONE)
@@ -174,6 +177,26 @@ def test_result_is_empty_before_the_first_file(spark, inbox, job):
     assert not spark.streams.active
 
 
+def test_a_polling_stream_publishes_each_file_until_it_is_stopped(spark, inbox):
+    def published_trips() -> int:
+        table = StoredTable(spark, f"{inbox.output}/feed_hourly_demand")
+        return sum(column(table.read(), "trip_count")) if table.exists else 0
+
+    job, deadline = demand.stream_hourly_demand, time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, inbox.source, inbox.output, Pace(every="1 second"))
+        try:
+            for count in (1, 2):
+                inbox.deliver("trip_feed", [trip(count)])
+                while published_trips() < count:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().collect() == [(12, 2, 8.0)]
+
+
 def test_absent_feed_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="trip_feed.parquet does not exist"):
         demand.stream_hourly_demand(spark, str(tmp_path))

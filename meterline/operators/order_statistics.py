@@ -14,6 +14,9 @@ from meterline.operators.tally import WEIGHT, Tally, running, total
 
 ROWS = "rows"
 
+# About a cent or a hundredth of a mile, and exact in binary. It affects speed, never a result.
+_ROUNDING_STEP = 2.0**-7
+
 
 def row_count(weight: str = WEIGHT, condition: Column | None = None) -> Column:
     """Aggregate over tally entries: the number of rows they stand for, 0 if there are none."""
@@ -69,13 +72,34 @@ def mode_of(tally: Tally, value: str) -> int | float | None:
 def quantiles(
     tally: Tally, value: str, fractions: Mapping[str, Fraction], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: ``rows``, ``least``, ``greatest`` and the named quantiles of a non-null column."""
+    """Per group: ``rows``, ``least``, ``greatest`` and the named quantiles of a finite column."""
+    if tally.is_large and not by:
+        tally = _narrowed(tally, value, fractions)
+    return _sorted_quantiles(tally, value, fractions, by)
+
+
+def _sorted_quantiles(
+    tally: Tally, value: str, fractions: Mapping[str, Fraction], by: Sequence[str] = ()
+) -> DataFrame:
     totals = tally.regroup(*by, value).running_totals([value], by)
     ranked = [quantile(value, fraction) for fraction in fractions.values()]
     found = totals.groupBy(*by).agg(row_count(), F.min(value), F.max(value), *ranked)
     return found.toDF(*by, ROWS, "least", "greatest", *fractions)
 
 
+def _narrowed(tally: Tally, value: str, fractions: Mapping[str, Fraction]) -> Tally:
+    """A far smaller tally with exactly the same number of rows, extremes and quantiles.
+
+    Rounding keeps values in order, so the quantile of the rounded values is the rounded quantile.
+    Only the values that round to one of those need to stay as they are.
+    """
+    rounded = F.rint(F.col(value) / _ROUNDING_STEP) * _ROUNDING_STEP
+    coarse = tally.regroup(rounded.alias(value))
+    [(_, *wanted)] = _sorted_quantiles(coarse, value, fractions).collect()
+    kept = F.when(rounded.isin(wanted), F.col(value)).otherwise(rounded)
+    return tally.regroup(kept.alias(value))
+
+
 def central_tendency(tally: Tally, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``rows``, ``mean``, ``median`` and ``mode`` of a non-null column."""
     totals = tally.regroup(*by, value).running_totals([value], by)

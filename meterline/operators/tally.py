@@ -62,6 +62,11 @@ class Tally:
         entries, size = materialize(counts)
         return cls(entries.coalesce(_slice_count(counts.sparkSession, size)), size)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether there may be more entries than one task should sort."""
+        return self.size > slice_rows(self.entries.sparkSession)
+
     def where(self, condition: Column) -> Self:
         """The entries that meet ``condition``."""
         return type(self)(self.entries.where(condition), self.size)
@@ -70,17 +75,16 @@ class Tally:
         """The same entries with derived columns added."""
         return type(self)(self.entries.withColumns(columns), self.size)
 
-    def regroup(self, *columns: str) -> Self:
+    def regroup(self, *columns: ColumnOrName) -> Self:
         """The tally of ``columns`` alone.
 
         That of a large tally is stored and measured, as it is often small enough for one slice.
         """
-        if set(self.entries.columns) == {*columns, WEIGHT}:
+        names = [column if isinstance(column, str) else None for column in columns]
+        if {*names, WEIGHT} == set(self.entries.columns):
             return self
         merged = self.entries.groupBy(*columns).agg(F.expr(f"sum({WEIGHT}) AS {WEIGHT}"))
-        if _slice_count(merged.sparkSession, self.size) > 1:
-            return self.from_counts(merged)
-        return type(self)(merged, self.size)
+        return self.from_counts(merged) if self.is_large else type(self)(merged, self.size)
 
     def running_totals(
         self,
@@ -94,19 +98,21 @@ class Tally:
         similar size, so a group too large for one task is summed in pieces, and each piece is
         then offset by the pieces before it.
         """
-        slices = _slice_count(self.entries.sparkSession, self.size)
         piece = Window.partitionBy(_SLICE, *by).orderBy(*order)
-        sums = {running(name): F.sum(name).over(_up_to_row(piece)) for name in weights}
-        if slices == 1:
-            sums |= {total(name): F.sum(name).over(_whole(piece)) for name in weights}
-            return _numbered(self.entries.coalesce(slices)).withColumns(sums).drop(_SLICE)
+        up_to_entry = {running(name): F.sum(name).over(_up_to_row(piece)) for name in weights}
+        of_piece = {total(name): F.sum(name).over(_whole(piece)) for name in weights}
+        if not self.is_large:
+            whole = _numbered(self.entries.coalesce(1))
+            return whole.withColumns(up_to_entry | of_piece).drop(_SLICE)
 
+        slices = _slice_count(self.entries.sparkSession, self.size)
         # Slice bounds come from a sample; storing the slices makes both uses below agree on them.
         sliced, _ = materialize(_numbered(self.entries.repartitionByRange(slices, *by, *order)))
-        offsets = _piece_offsets(sliced, by, weights)
-        joined = join_null_safe(sliced, offsets, [_SLICE, *by])
-        shifted = {name: within + F.col(name) for name, within in sums.items()}
-        return joined.withColumns(shifted).drop(_SLICE)
+        offsets = F.broadcast(_offsets_of_cut_groups(sliced, by, weights))
+        pieces = sliced.repartitionById(slices, _SLICE)
+        sums = {name: own + F.zeroifnull(name) for name, own in up_to_entry.items()}
+        sums |= {name: F.coalesce(name, own) for name, own in of_piece.items()}
+        return join_null_safe(pieces, offsets, [_SLICE, *by], "left").withColumns(sums).drop(_SLICE)
 
 
 def _slice_count(spark: SparkSession, size: int) -> int:
@@ -126,10 +132,16 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _piece_offsets(sliced: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """For each slice of each group: the ``running`` weight before it, and the group's ``total``."""
+def _offsets_of_cut_groups(
+    sliced: DataFrame, by: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    """For each piece of a group that spans slices: the ``running`` weight before it, and ``total``.
+
+    Only the first and last group of a slice can be cut, so there are at most two rows per slice.
+    """
     pieces = sliced.groupBy(_SLICE, *by).agg(*(F.sum(name).alias(name) for name in weights))
     group = Window.partitionBy(*by).orderBy(_SLICE)
     offsets = {running(name): F.sum(name).over(_up_to_row(group)) - F.col(name) for name in weights}
     offsets |= {total(name): F.sum(name).over(_whole(group)) for name in weights}
-    return pieces.withColumns(offsets).drop(*weights)
+    offsets["_is_cut"] = F.count("*").over(_whole(group)) > 1
+    return pieces.withColumns(offsets).where("_is_cut").drop("_is_cut", *weights)

@@ -57,6 +57,15 @@ def test_order_statistics_equal_sorting(spark, rows, slice_rows):
         assert centres[key].mean == pytest.approx(statistics.fmean(values), abs=1e-6)
 
 
+@pytest.mark.parametrize("scale", [1e-6, 0.02, 5.0, 4e307])
+def test_quantiles_of_values_that_never_repeat_are_exact(spark, scale):
+    values = sorted((np.random.default_rng(4).normal(size=500) * scale).tolist())
+    with configured(spark, {SLICE_ROWS_SETTING: "100"}):
+        [found] = quantiles(Tally.of(numbers(spark, values), "x"), "x", FRACTIONS).collect()
+    ranked = [values[math.ceil(fraction * 500) - 1] for fraction in FRACTIONS.values()]
+    assert found == (500, values[0], values[-1], *ranked)
+
+
 def test_second_fence_ignores_rows_outside_the_first(spark):
     points = zip([5, 6, 7, 8, 9, 10, 100, 200], [1, 2, 2, 2, 3, 6, 20, 30], strict=True)
     rows = small_frame(spark, points, "fare double, miles double")

@@ -40,6 +40,9 @@ COLUMN_NAME = "column_name"
 
 ROUTE = (PICKUP_ZONE, DROPOFF_ZONE)
 
+# One version of a trip in the feed. Rows that are equal in both are copies.
+VERSION = (TRIP_ID, RECEIVED_AT)
+
 # How cleaning treats each column. Numeric columns not named here are filled with their mean.
 REQUIRED = (PICKUP_TIME, DROPOFF_TIME, PICKUP_ZONE, DROPOFF_ZONE, FARE, DISTANCE)
 DROPPED = (VENDOR, FORWARD_FLAG)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
 
 from meterline.columns import PREDICTION
 from meterline.models.elastic_net import Setting

@@ -74,16 +74,19 @@ def sketched_fences(
     fences: list[Fence] = []
     for column in columns:
         sketch = sketched_quantiles(column, QUARTILES.values(), rank_error)
-        [(rows_in, quartiles)] = rows.where(inside(fences)).agg(F.count(column), sketch).collect()
+        entering = rows.where(inside(fences) & is_finite(column))
+        [(rows_in, quartiles)] = entering.agg(F.count("*"), sketch).collect()
         fences.append(Fence(column, rows_in, *(quartiles or (None, None))))
     return fences
 
 
-def trim(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove outliers one column after another, using exact quartiles.
+def trim(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+    """Remove outliers one column after another. Quartiles are exact unless given a ``rank_error``.
 
     A missing value counts towards no quartile and lies inside no fence.
     """
+    if rank_error:
+        return rows.where(inside(sketched_fences(rows, columns, rank_error)))
     return rows.where(inside(exact_fences(Tally.of(rows, *columns), columns)))
 
 

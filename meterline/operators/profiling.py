@@ -37,7 +37,7 @@ def quick_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFr
 
     Fetching stops at the first file that has enough; writing a ``limit`` would open every file.
     """
-    return small_frame(rows.sparkSession, rows.take(count), rows.schema).coalesce(1)
+    return small_frame(rows.sparkSession, rows.take(count), rows.schema)
 
 
 def stable_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:

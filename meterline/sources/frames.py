@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
-    """``rows`` as a DataFrame whose size the optimizer knows.
+    """``rows`` as a DataFrame whose size the optimizer knows, and which is stored as one file.
 
     Going through Arrow avoids starting Python workers on the executors just to read the rows.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     columns = [[field.toInternal(row[at]) for row in rows] for at, field in enumerate(fields)]
-    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
+    table = pa.table(columns, schema=to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.columns import FARE, PICKUP_DATE, PICKUP_TIME, PICKUP_ZONE, RECEIVED_AT, TRIP_ID
+from meterline.columns import FARE, PICKUP_DATE, PICKUP_TIME, PICKUP_ZONE, RECEIVED_AT, VERSION
 from meterline.functions.times import date_of, follows_within, hour_start
 from meterline.functions.trips import has_charted_fare
 from meterline.operators.cleaning import valid_trips
@@ -57,13 +57,13 @@ def stream_zone_windows(
     timely = (
         trips.where(is_timely)
         .withColumns({WINDOW_START: hour_start(PICKUP_TIME), PICKUP_DATE: date_of(PICKUP_TIME)})
-        .select(TRIP_ID, RECEIVED_AT, WINDOW_START, PICKUP_ZONE, FARE, PICKUP_DATE)
+        .select(*VERSION, WINDOW_START, PICKUP_ZONE, FARE, PICKUP_DATE)
     )
     records = StoredTable(spark, f"{folder}/timely_trips", [PICKUP_DATE])
     windows = StoredTable(spark, f"{folder}/zone_windows", [PICKUP_DATE])
 
     def recount(batch: DataFrame) -> None:
-        insert_new(records, batch.distinct(), [TRIP_ID, RECEIVED_AT])
+        insert_new(records, batch.distinct(), VERSION)
         touched = records.read(records.partitions_of(batch) if windows.exists else None)
         totals = demand(touched, PICKUP_DATE, WINDOW_START, PICKUP_ZONE)
         windows.replace_partitions(windows.clustered(totals))

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.columns import DISTANCE, FARE, PICKUP_TIME, PICKUP_ZONE, RECEIVED_AT, TRIP_ID
+from meterline.columns import (
+    DISTANCE,
+    FARE,
+    PICKUP_TIME,
+    PICKUP_ZONE,
+    RECEIVED_AT,
+    TRIP_ID,
+    VERSION,
+)
 from meterline.functions.trips import is_valid
 from meterline.operators.cleaning import clean
 from meterline.operators.combining import latest_per_key, union_all
 from meterline.operators.imputation import FillValues
 from meterline.operators.upserts import (
     ID_BUCKET,
-    insert_new,
+    not_yet_stored,
     stored_matches,
     upsert,
     with_id_bucket,
@@ -18,7 +26,7 @@ from meterline.operators.upserts import (
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import TRIP_FEED, read_trips
-from meterline.sources.workspace import output_folder
+from meterline.sources.workspace import cached, output_folder
 from meterline.streaming.sinks import Sinks, read_appended
 
 VERSION_COUNT = "version_count"
@@ -59,16 +67,17 @@ def stream_latest_trips(
     versions = StoredTable(spark, f"{folder}/trip_versions", [ID_BUCKET])
 
     def absorb(batch: DataFrame) -> None:
-        stamps = with_id_bucket(batch.select(TRIP_ID, RECEIVED_AT), versions)
-        seen = union_all([stamps, stored_matches(versions, stamps, [TRIP_ID])]).distinct()
-        counts = seen.groupBy(TRIP_ID).agg(F.count("*").alias(VERSION_COUNT))
         records = with_id_bucket(batch, current)
         earlier = stored_matches(current, records, [TRIP_ID]).drop(VERSION_COUNT)
         latest = latest_per_key(union_all([records, earlier]), [TRIP_ID], [RECEIVED_AT])
-        upsert(current, latest.join(counts, TRIP_ID), [TRIP_ID])
-        insert_new(versions, stamps.distinct(), [TRIP_ID, RECEIVED_AT])
+        stamps = with_id_bucket(batch.select(*VERSION), versions)
+        with cached(not_yet_stored(versions, stamps.distinct(), VERSION)) as fresh:
+            seen = union_all([fresh, stored_matches(versions, stamps, [TRIP_ID])])
+            counts = seen.groupBy(TRIP_ID).agg(F.count("*").alias(VERSION_COUNT))
+            upsert(current, latest.join(counts, TRIP_ID), [TRIP_ID])
+            versions.append(versions.clustered(fresh))
 
     with Sinks(spark, pace) as sinks:
         sinks.update(read_stream(spark, source, TRIP_FEED, pace), "append", current, absorb)
-    shown = (TRIP_ID, RECEIVED_AT, PICKUP_TIME, PICKUP_ZONE, DISTANCE, FARE)
+    shown = (*VERSION, PICKUP_TIME, PICKUP_ZONE, DISTANCE, FARE)
     return current.read().select(*shown, is_valid().alias("is_valid"), VERSION_COUNT)

@@ -5,7 +5,7 @@ import importlib
 import importlib.util
 import math
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -31,20 +31,20 @@ Rows = DataFrame | pa.Table
 
 
 def run_side_by_side(
-    spark: SparkSession, selected: Iterable[Job], source: str, settings: dict[str, str]
+    spark: SparkSession, sources: dict[Job, str], settings: dict[str, str] | None = None
 ) -> dict[Job, Future[pa.Table]]:
-    """Run jobs to their end on a few threads, each of which has a session of its own."""
+    """Run each job on its source. A few threads do so, each with a session of its own."""
     thread = threading.local()
 
     def open_session() -> None:
         thread.session = spark.newSession()
 
     def run(job: Job) -> pa.Table:
-        with configured(thread.session, settings):
-            return job(thread.session, source).toArrow()
+        with configured(thread.session, settings or {}):
+            return job(thread.session, sources[job]).toArrow()
 
     with ThreadPoolExecutor(6, initializer=open_session) as pool:
-        return {job: pool.submit(run, job) for job in selected}
+        return {job: pool.submit(run, job) for job in sources}
 
 
 def stated_sql(job: Job) -> str | None:

@@ -8,8 +8,8 @@ import pytest
 from meterline.catalog import jobs
 from meterline.cli import main
 from meterline.plans import demand
-from meterline.sources.stored_table import StoredTable
-from tests.support import assert_matches_sql
+from meterline.sources.stored_table import read_stored
+from tests.support import assert_matches_sql, column
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,10 +51,15 @@ def test_full_analysis_of_a_single_file(published_file, tmp_path, capsys):
 
 def test_output_stores_the_result(spark, small, tmp_path):
     assert main(["hourly_demand", small, "--output", str(tmp_path)]) == 0
-    stored = StoredTable(spark, f"{tmp_path}/hourly_demand").read()
+    stored = read_stored(spark, f"{tmp_path}/hourly_demand")
     assert_matches_sql(stored, demand.hourly_demand, small)
 
 
+def test_a_stored_histogram_keeps_its_bins_in_order(spark, small, tmp_path):
+    assert main(["fare_histogram", small, "--output", str(tmp_path)]) == 0
+    assert column(read_stored(spark, f"{tmp_path}/fare_histogram"), "bin") == list(range(50))
+
+
 def test_absent_input_ends_with_a_message(tmp_path, capsys):
     assert main(["fare_model_report", f"{tmp_path}/nothing.parquet"]) == 1
     assert f"error: Input {tmp_path}/nothing.parquet does not exist" in capsys.readouterr().err

@@ -68,8 +68,8 @@ def result_on(request, spark, runs, job):
         test = request.function
         if test not in runs:
             cases = [case for case in request.session.items if case.function is test]
-            selected = [case.callspec.params["job"] for case in cases]
-            runs[test] = run_side_by_side(spark, selected, source, settings or {})
+            sources = {case.callspec.params["job"]: source for case in cases}
+            runs[test] = run_side_by_side(spark, sources, settings)
         return runs[test][job].result()
 
     return result

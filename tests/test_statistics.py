@@ -74,9 +74,10 @@ def test_second_fence_ignores_rows_outside_the_first(spark):
     assert column(trim(rows, ["fare", "miles"]), "fare") == [5, 6, 7, 8, 9]
 
 
-def test_missing_values_move_no_fence(spark):
+@pytest.mark.parametrize("rank_error", [0, 0.01])
+def test_missing_values_move_no_fence(spark, rank_error):
     values = [1, 2, 3, 4, 50, *[None, math.nan, math.inf] * 4]
-    assert column(trim(numbers(spark, values), ["x"]), "x") == [1, 2, 3, 4]
+    assert column(trim(numbers(spark, values), ["x"], rank_error), "x") == [1, 2, 3, 4]
 
 
 def test_equal_quartiles_keep_only_that_value(spark):

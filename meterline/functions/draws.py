@@ -7,18 +7,25 @@ so samples and splits need no cache, sort or shuffle. Rows with equal keys are d
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.columns import DISTANCE, DROPOFF_TIME, FARE, PICKUP_TIME
+from meterline.functions.trips import identity_columns
 
-# Identifies a trip by what the meter recorded, whatever file it is in and with or without an id.
-CONTENT_KEY = (PICKUP_TIME, DROPOFF_TIME, FARE, DISTANCE)
 
-# Also tells exact repeats apart, so that a mass of copies cannot tip the share of a draw.
-# Available on rows read from Parquet.
-RECORD_KEY = (*CONTENT_KEY, "_metadata.row_index")
+def content_key(trips: DataFrame) -> list[str]:
+    """Identifies a trip by its id, if it has one, and by what the meter recorded."""
+    return [*identity_columns(trips), PICKUP_TIME, DROPOFF_TIME, FARE, DISTANCE]
+
+
+def record_key(trips: DataFrame) -> list[str]:
+    """Also tells exact repeats apart, so that a mass of copies cannot tip the share of a draw.
+
+    It uses a row's position in its file, so the trips must come straight from Parquet.
+    """
+    return [*content_key(trips), "_metadata.row_index"]
 
 
 def uniform_draw(purpose: str, seed: int, key: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, DURATION, FARE, PASSENGERS, PICKUP_HOUR, PICKUP_WEEKDAY
-from meterline.functions.draws import CONTENT_KEY, fold
+from meterline.functions.draws import fold
 from meterline.functions.trips import has_plausible_duration, has_standard_rate
 from meterline.models.elastic_net import LinearModel, Setting, tune, tuning_grid
 from meterline.operators.cleaning import charted_trips, with_time_features
@@ -45,8 +45,8 @@ class MultiFeatureModel:
     passenger_range: tuple[float, float]
 
     @classmethod
-    def tune(cls, rows: DataFrame, key: Sequence[str] = CONTENT_KEY) -> Self:
-        """Cross-validate the penalties on ``feature_rows`` and refit the best.
+    def tune(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Cross-validate the penalties on ``feature_rows``, folded by ``key``, and refit the best.
 
         Hour and weekday are not expanded into indicator columns row by row. Spark sums the
         measures per fold, hour and weekday, at most 504 cells, and within a cell every indicator

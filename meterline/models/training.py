@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, FARE, PREDICTION, RESIDUAL
-from meterline.functions.draws import CONTENT_KEY, training_fold
-from meterline.functions.trips import has_standard_rate
+from meterline.functions.draws import content_key, training_fold
+from meterline.functions.trips import has_standard_rate, identity_columns
 from meterline.models.elastic_net import LinearModel, Setting, tune, tuning_grid
 from meterline.models.fare_line import FENCED, ModellingSet, StandardSet
 from meterline.operators.moments import Moments, moments_by_group
 from meterline.operators.relations import Line
 from meterline.operators.tally import WEIGHT, Tally
 from meterline.sources.frames import small_frame
-from meterline.sources.tables import identity_columns
 
 FOLD = "fold"
 
@@ -94,14 +93,16 @@ def fold_moments(modelling_set: ModellingSet) -> dict[int | None, Moments]:
 
 
 def train(
-    cleaned: DataFrame, key: Sequence[str] = CONTENT_KEY, grid: Sequence[Setting] | None = None
+    cleaned: DataFrame, key: Sequence[str] | None = None, grid: Sequence[Setting] | None = None
 ) -> TrainedModel:
     """Select, trim and split cleaned trips, tune on the training part and test on the rest.
 
-    ``key`` decides which side and fold a trip is drawn into. The draw does not depend on the
-    fences, so one scan tallies fare, distance and fold, and every later step reads that tally.
+    ``key`` decides which side and fold a trip is drawn into; by default, copies stay together. The
+    draw does not depend on the fences, so one scan tallies fare, distance and fold, and every
+    later step reads that tally.
     """
-    standard = cleaned.where(has_standard_rate()).withColumn(FOLD, training_fold(key))
+    draw = training_fold(key or content_key(cleaned))
+    standard = cleaned.where(has_standard_rate()).withColumn(FOLD, draw)
     modelling_set = ModellingSet.trimming(StandardSet(standard, Tally.of(standard, *FENCED, FOLD)))
     parts = fold_moments(modelling_set)
     test = parts.pop(None, Moments.pool([DISTANCE, FARE], []))

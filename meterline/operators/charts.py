@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from meterline import settings
 from meterline.columns import DISTANCE, FARE, PICKUP_HOUR, TRIP_COUNT
 from meterline.functions import lines
-from meterline.functions.draws import CONTENT_KEY, is_sampled
-from meterline.functions.trips import has_charted_fare, is_charted
+from meterline.functions.draws import content_key, is_sampled
+from meterline.functions.trips import has_charted_fare, identity_columns, is_charted
 from meterline.operators.demand import demand_by_hour_of_day
 from meterline.operators.distributions import histogram
 from meterline.operators.order_statistics import fare_center
 from meterline.operators.relations import confidence_band
 from meterline.operators.tally import Tally
-from meterline.sources.tables import identity_columns
 
 
 def fare_distribution(trips: DataFrame, bins: int = settings.HISTOGRAM_BINS) -> DataFrame:
@@ -65,6 +64,5 @@ def scatter_points(
     trips: DataFrame, fraction: float = settings.SAMPLE_FRACTION, seed: int = settings.SCATTER_SEED
 ) -> DataFrame:
     """Distance and fare of a sample of the charted trips, the same for any file layout."""
-    identity = identity_columns(trips)
-    drawn = is_sampled([*identity, *CONTENT_KEY], seed, fraction)
-    return trips.where(is_charted() & drawn).select(*identity, DISTANCE, FARE)
+    drawn = is_sampled(content_key(trips), seed, fraction)
+    return trips.where(is_charted() & drawn).select(*identity_columns(trips), DISTANCE, FARE)

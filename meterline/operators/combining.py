@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from meterline.functions.values import ColumnOrName, all_of
 from meterline.session import broadcast_rows
 
+_MOST_MERGED_TASKS = 8192
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name. A column that a frame lacks is null."""
@@ -20,6 +22,15 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def with_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """All of ``rows`` in a few thousand tasks at most, without a shuffle.
+
+    Use it before a sketch or a top list. Every task's result is merged in one place, and with a
+    task per file split, a large archive would send hundreds of thousands of them there.
+    """
+    return rows.coalesce(_MOST_MERGED_TASKS)
+
+
 def broadcast_if_small(lookup: DataFrame, size: int) -> DataFrame:
     """Mark a narrow ``lookup`` of at most ``size`` rows for broadcast if that is small enough.
 

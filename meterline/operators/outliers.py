@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.functions.values import all_of, is_between, is_finite
-from meterline.operators.combining import broadcast_if_small
+from meterline.operators.combining import broadcast_if_small, with_bounded_tasks
 from meterline.operators.order_statistics import ROWS, quantiles, sketched_quantiles
 from meterline.operators.tally import Tally
 from meterline.sources.workspace import materialize
@@ -74,7 +74,7 @@ def sketched_fences(
     fences: list[Fence] = []
     for column in columns:
         sketch = sketched_quantiles(column, QUARTILES.values(), rank_error)
-        entering = rows.where(inside(fences) & is_finite(column))
+        entering = with_bounded_tasks(rows.where(inside(fences) & is_finite(column)))
         [(rows_in, quartiles)] = entering.agg(F.count("*"), sketch).collect()
         fences.append(Fence(column, rows_in, *(quartiles or (None, None))))
     return fences

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline import settings
 from meterline.columns import COLUMN_NAME
 from meterline.functions.values import as_column, finite, is_finite_sql, quoted
-from meterline.operators.combining import union_all
+from meterline.operators.combining import union_all, with_bounded_tasks
 from meterline.operators.order_statistics import ROWS
 from meterline.operators.tally import WEIGHT, Tally, running
 from meterline.sources.frames import small_frame
@@ -40,17 +40,22 @@ def quick_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFr
     return small_frame(rows.sparkSession, rows.take(count), rows.schema)
 
 
+def first_in_order(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:
+    """The first rows when sorted by all columns in table order, whatever the file layout."""
+    return with_bounded_tasks(rows).orderBy(*map(as_column, rows.columns)).limit(count)
+
+
 def stable_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:
-    """The first rows when sorted by all columns in table order, whatever the file layout.
+    """``first_in_order`` for a wide table that starts with an id.
 
-    A scan of the first column alone finds where the preview ends. That bound is pushed into the
-    full-width scan, which can then skip nearly every row group.
+    A scan of the id alone finds where the preview ends. That bound is pushed into the full-width
+    scan, which can then skip nearly every row group.
     """
-    order = [as_column(name) for name in rows.columns]
-    leading = rows.select(order[0]).orderBy(order[0]).limit(count).collect()
+    first = as_column(rows.columns[0])
+    leading = first_in_order(rows.select(first), count).collect()
     if leading and isinstance(last := leading[-1][0], int):
-        rows = rows.where(order[0].isNull() | (order[0] <= last))
-    return rows.orderBy(*order).limit(count)
+        rows = rows.where(first.isNull() | (first <= last))
+    return first_in_order(rows, count)
 
 
 def _finite_sql(rows: DataFrame, name: str) -> str:
@@ -120,7 +125,7 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Nulls and non-finite numbers are not values. Hashing first lets one sketch serve every type.
     """
     return _per_column(
-        rows,
+        with_bounded_tasks(rows),
         columns,
         _hashed_sql,
         lambda _, value: f"""
@@ -138,7 +143,7 @@ def estimate_frequent(rows: DataFrame, columns: Sequence[str], share: float) ->
     """
     listed, tracked = math.ceil(2 / share) + 1, math.ceil(15 / share)
     sketches = _per_column(
-        rows,
+        with_bounded_tasks(rows),
         columns,
         _as_double_sql,
         lambda _, value: f"""

@@ -15,11 +15,12 @@ from meterline.columns import (
     TOTAL,
     TRIP_COUNT,
 )
-from meterline.functions.draws import RECORD_KEY, is_sampled
+from meterline.functions.draws import is_sampled, record_key
 from meterline.functions.trips import has_charted_fare
 from meterline.functions.values import finite
 from meterline.operators import charts
 from meterline.operators.cleaning import charted_trips, valid_trips, with_time_features
+from meterline.operators.combining import with_bounded_tasks
 from meterline.operators.distributions import distribution_shift, histograms
 from meterline.operators.order_statistics import ROWS, fare_center, sketched_quantiles
 from meterline.operators.tally import Tally
@@ -31,8 +32,8 @@ PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def _sampled_trips(spark: SparkSession, source: str) -> DataFrame:
-    drawn = is_sampled(RECORD_KEY, settings.HISTOGRAM_SEED)
-    return valid_trips(read_trips(spark, source)).where(drawn)
+    trips = valid_trips(read_trips(spark, source))
+    return trips.where(is_sampled(record_key(trips), settings.HISTOGRAM_SEED))
 
 
 def fare_histogram(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +82,7 @@ def fare_center_by_zone(spark: SparkSession, source: str) -> DataFrame:
 def approx_fare_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate five fare percentiles for every pickup zone and hour, to within 1% in rank."""
     trips = with_time_features(valid_trips(read_trips(spark, source)))
-    sketched = trips.groupBy(PICKUP_ZONE, PICKUP_HOUR).agg(
+    sketched = with_bounded_tasks(trips).groupBy(PICKUP_ZONE, PICKUP_HOUR).agg(
         F.count("*").alias(TRIP_COUNT),
         sketched_quantiles(FARE, PERCENTILES.values()).alias("fares"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.columns import TRIP_COUNT
 from meterline.errors import OutputError
-from meterline.functions.draws import RECORD_KEY
+from meterline.functions.draws import record_key
 from meterline.models.fare_line import MODEL_INPUT
 from meterline.models.training import train
 from meterline.operators import charts
@@ -102,7 +102,7 @@ def _training_stage(cleaned: DataFrame, folder: str) -> StoredTable:
     """Train and export the predictions. The result is stored last, as it marks the stage done."""
     result = StoredTable(cleaned.sparkSession, f"{folder}/train_fare_model")
     if not result.exists:
-        trained = train(cleaned, RECORD_KEY)
+        trained = train(cleaned, record_key(cleaned))
         csv_export.write_csv(trained.test_predictions(), f"{folder}/predictions_csv")
         result.properties["standard_rows"] = trained.standard_rows
         result.replace(trained.summary())

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, FARE, RATE_CODE, ROUTE
-from meterline.functions.trips import has_positive_amounts, has_standard_rate, is_complete
+from meterline.functions.trips import (
+    has_positive_amounts,
+    has_standard_rate,
+    identity_columns,
+    is_complete,
+)
 from meterline.functions.values import finite
 from meterline.models.fare_line import FENCED, MODEL_INPUT, ModellingSet, StandardSet
 from meterline.operators import outliers
@@ -12,7 +17,7 @@ from meterline.operators.cleaning import default_rate_code, standard_trips, vali
 from meterline.operators.order_statistics import mean, mode_of, row_count
 from meterline.operators.tally import Tally
 from meterline.sources.frames import small_frame
-from meterline.sources.tables import identity_columns, read_trips
+from meterline.sources.tables import read_trips
 
 MIN_ROUTE_TRIPS = 10
 

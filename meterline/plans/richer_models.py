@@ -18,7 +18,7 @@ from meterline.columns import (
     TRIP_ID,
 )
 from meterline.functions import lines
-from meterline.functions.draws import RECORD_KEY
+from meterline.functions.draws import record_key
 from meterline.functions.trips import is_charted
 from meterline.models.fare_line import MODEL_INPUT, ModellingSet, StandardSet, require_line
 from meterline.models.multi_feature import CATEGORIES, MEASURES, MultiFeatureModel, feature_rows
@@ -114,7 +114,7 @@ def multi_feature_fare_model(
     trips = read_trips(spark, source, needed).withColumns(plausible)
     feed = read_table(spark, source, TRIP_FEED, (TRIP_ID, RECEIVED_AT, *needed))
     fills = FillValues.learn(trips, modes=[RATE_CODE, PASSENGERS])
-    tuned = MultiFeatureModel.tune(feature_rows(trips, fills), RECORD_KEY)
+    tuned = MultiFeatureModel.tune(feature_rows(trips, fills), record_key(trips))
 
     report = tuned.setting._asdict() | asdict(tuned.model)
     Journal(spark, f"{output_folder(spark, output)}/multi_feature_model").append(report)

@@ -10,18 +10,20 @@ from meterline import settings
 from meterline.columns import DISTANCE, FARE, PREDICTION, REQUIRED, RESIDUAL, TRIP_COUNT, TRIP_ID
 from meterline.errors import OutputError
 from meterline.functions.accuracy import verdict
-from meterline.functions.draws import RECORD_KEY, fold, training_fold
+from meterline.functions.draws import fold, record_key, training_fold
+from meterline.functions.trips import identity_columns
 from meterline.models import elastic_net
 from meterline.models.fare_line import MODEL_INPUT, ModellingSet
 from meterline.models.mllib import FEATURES, fit_mllib_model
 from meterline.models.training import FOLD, TrainedModel, fold_moments, train
 from meterline.operators.cleaning import clean, valid_trips
 from meterline.operators.distributions import density, histogram
+from meterline.operators.profiling import first_in_order
 from meterline.operators.relations import Line
 from meterline.operators.tally import WEIGHT
 from meterline.sources import csv_export, files
 from meterline.sources.frames import small_frame
-from meterline.sources.tables import identity_columns, read_trips
+from meterline.sources.tables import read_trips
 from meterline.sources.workspace import output_folder
 
 _log = logging.getLogger(__name__)
@@ -30,7 +32,7 @@ _log = logging.getLogger(__name__)
 def _train(spark: SparkSession, source: str) -> TrainedModel:
     # Cleaning only the columns that training uses spares learning fill values for the others.
     trips = read_trips(spark, source, MODEL_INPUT)
-    return train(clean(trips.select(*identity_columns(trips), *MODEL_INPUT)), RECORD_KEY)
+    return train(clean(trips.select(*identity_columns(trips), *MODEL_INPUT)), record_key(trips))
 
 
 def train_test_split(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +67,7 @@ def elastic_net_grid_fits(spark: SparkSession, source: str) -> DataFrame:
 def cross_validation_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score all 18 tuning settings by 3-fold cross-validation on the modelling set."""
     trips = read_trips(spark, source, MODEL_INPUT)
-    folds = fold_moments(ModellingSet.of(trips.withColumn(FOLD, fold(RECORD_KEY)), FOLD))
+    folds = fold_moments(ModellingSet.of(trips.withColumn(FOLD, fold(record_key(trips))), FOLD))
     in_order = [folds[number] for number in sorted(folds)]
     scores = elastic_net.cross_validate(in_order, FARE, elastic_net.tuning_grid())
     best = elastic_net.best_setting(scores)
@@ -95,8 +97,7 @@ def export_predictions_csv(
 
 def preview_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Compare actual and predicted fares for the 20 held-out trips with the lowest ids."""
-    predictions = _train(spark, source).test_predictions()
-    return predictions.orderBy(*predictions.columns).limit(settings.PREVIEW_ROWS)
+    return first_in_order(_train(spark, source).test_predictions())
 
 
 def fare_model_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -27,11 +27,8 @@ _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
 }
 _COMPLETION_MARK = "_SUCCESS"
-
-
-def _belongs_to_export(name: str) -> bool:
-    is_part = name.startswith("part-") and name.endswith(".csv")
-    return is_part or name.startswith(("_", "."))
+# What Spark leaves in the folder of a finished or an interrupted export.
+_EXPORT_FILES = "{part-*.csv,_SUCCESS,.*.crc,_temporary,__magic*,.spark-staging-*}"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -39,7 +36,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     A folder that holds anything but an export is refused, so a mistyped path destroys nothing.
     """
-    if not all(map(_belongs_to_export, files.list_names(rows.sparkSession, folder))):
+    if not files.holds_only(rows.sparkSession, folder, _EXPORT_FILES):
         raise OutputError(f"{folder} holds something other than a CSV export; not replacing it")
     try:
         rows.write.mode("overwrite").options(**_DIALECT, **_TIME_FORMATS).csv(folder)

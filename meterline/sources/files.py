@@ -1,7 +1,9 @@
 """Small-file access through Hadoop, so that paths mean the same here as in Spark's readers."""
 
 import json
+import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +17,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    """The entries of ``folder`` whose names match a glob pattern, in order of name."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
@@ -35,6 +44,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` is absent or all its entries match a glob pattern, however many it has."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return True
+    return len(file_system.listStatus(location)) == len(_matching(spark, folder, pattern))
+
+
 def new_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name in ``parent`` that lasts until the application ends."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"
@@ -60,9 +77,8 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.folder = folder
-        file_system, pattern = _locate(spark, f"{folder}/*.json")
-        in_name_order = file_system.globStatus(pattern)
-        latest = in_name_order[len(in_name_order) - 1].getPath().getName() if in_name_order else "0"
+        documents = _matching(spark, folder, "*.json")
+        latest = documents[len(documents) - 1].getPath().getName() if documents else "0"
         self._number = int(latest.removesuffix(".json"))
 
     def _path(self, number: int) -> str:

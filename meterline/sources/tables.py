@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.columns import REQUIRED, TRIP_ID
+from meterline.columns import REQUIRED
 from meterline.errors import InputError
 from meterline.sources import files
 from meterline.sources.stored_table import StoredTable
@@ -30,11 +30,6 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str = "The i
         raise InputError(f"{what} lacks required columns: {', '.join(absent)}")
 
 
-def identity_columns(trips: DataFrame) -> list[str]:
-    """The trip id column, or nothing for a delivery that has not been given ids."""
-    return [name for name in trips.columns if name.lower() == TRIP_ID]
-
-
 def table_path(source: str, table: str) -> str:
     """Where ``source`` keeps the named table."""
     return f"{source.rstrip('/')}/{table}.parquet"

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from meterline.functions.draws import RECORD_KEY, is_sampled
+from meterline.functions.draws import is_sampled, record_key
 from meterline.operators.cleaning import valid_trips
 from meterline.plans import distributions, inspection, outliers, relations, training
 from meterline.plans.shared_sql import IS_CHARTED, IS_STANDARD, IS_VALID, PICKUP_HOUR
@@ -97,7 +97,7 @@ def test_sampled_histogram_resembles_the_full_one_and_repeats(spark, source):
 
 def test_histogram_of_all_sampled_fares_equals_numpy(spark, source):
     trips = valid_trips(read_trips(spark, source))
-    fares = column(trips.where(is_sampled(RECORD_KEY, seed=36)), "fare_amount")
+    fares = column(trips.where(is_sampled(record_key(trips), seed=36)), "fare_amount")
     counts, edges = np.histogram(fares, bins=50)
 
     bins = distributions.sampled_all_fares_histogram(spark, source).orderBy("bin").toPandas()

@@ -174,6 +174,16 @@ def test_a_mass_of_copies_does_not_tip_the_split(spark, tmp_path):
     assert model.test_rows / 6000 == pytest.approx(0.2, abs=2 / math.sqrt(6000))
 
 
+def test_files_of_like_trips_with_other_ids_are_split_independently(spark, tmp_path):
+    points = [(1 + n % 30 / 10, 5 + n % 30 / 4) for n in range(300)]
+    trips = samples.frame(spark, samples.priced_trips(points)).coalesce(1)
+    for offset in (0, 1000):
+        renumbered = trips.withColumn("trip_id", trips.trip_id + offset)
+        renumbered.write.mode("append").parquet(f"{tmp_path}/raw_trips.parquet")
+    held_out = column(training.export_predictions_csv(spark, str(tmp_path)), "trip_id")
+    assert len({trip_id % 1000 for trip_id in held_out}) > 0.75 * len(held_out)
+
+
 def test_training_without_standard_trips_is_a_clear_error(spark, tmp_path):
     source = samples.write_tables(tmp_path, raw_trips=[samples.trip(ratecodeid=2)])
     with pytest.raises(ModelError, match="no usable trips"):

@@ -26,7 +26,7 @@ def with_id_bucket(trips: DataFrame, table: StoredTable) -> DataFrame:
     """Add the partition column for a table that is updated by trip id.
 
     Blocks of about a million consecutive ids are dealt to the buckets in turn. Ids are issued in
-    sequence, so a day's changes touch few buckets, while scattered ids cannot create more of them.
+    sequence, so recent trips share few buckets, while scattered ids cannot create more of them.
     The number of buckets follows the cluster's size when the table is made, and then stays.
     """
     buckets = table.properties.setdefault(

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.columns import QUOTE_ID, QUOTED_AT, QUOTED_FARE, REQUIRED, TRIP_ID, VERSION
 from meterline.errors import InputError
 from meterline.sources import files
-from meterline.sources.tables import FARE_QUOTES, TRIP_FEED, table_path
+from meterline.sources.tables import FARE_QUOTES, TRIP_FEED, read_parquet, table_path
 
 SCHEMAS = {
     TRIP_FEED: """
@@ -21,6 +22,11 @@ SCHEMAS = {
         quote_id bigint, trip_id bigint, quoted_at timestamp_ntz, estimator string,
         pulocationid bigint, dolocationid bigint, planned_distance double, quoted_fare double""",
 }
+_REQUIRED = {
+    TRIP_FEED: (*VERSION, *REQUIRED),
+    FARE_QUOTES: (QUOTE_ID, TRIP_ID, QUOTED_AT, QUOTED_FARE),
+}
+_HIDDEN_FILES = "[_.]*"
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,16 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, source: str, table: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Read one of the tables of ``source`` as a stream with its declared schema."""
+    """Read one of the tables of ``source`` as a stream with its declared schema.
+
+    A column that the files lack would be read as null and get every row rejected in silence, so
+    the layout of what has already arrived is checked first.
+    """
     path = table_path(source, table)
     if not files.exists(spark, path):
         raise InputError(f"Input {path} does not exist")
+    if not files.holds_only(spark, path, _HIDDEN_FILES):
+        read_parquet(spark, path, _REQUIRED[table])
     reader = spark.readStream.schema(SCHEMAS[table])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)

@@ -200,3 +200,10 @@ def test_a_polling_stream_publishes_each_file_until_it_is_stopped(spark, inbox):
 def test_absent_feed_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="trip_feed.parquet does not exist"):
         demand.stream_hourly_demand(spark, str(tmp_path))
+
+
+def test_a_feed_without_fares_is_refused(spark, small, tmp_path):
+    feed = pq.read_table(f"{small}/trip_feed.parquet").drop_columns("fare_amount")
+    pq.write_table(feed, tmp_path / "trip_feed.parquet")
+    with pytest.raises(InputError, match="lacks required columns: fare_amount"):
+        demand.stream_hourly_demand(spark, str(tmp_path))

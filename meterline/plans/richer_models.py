@@ -110,7 +110,8 @@ def multi_feature_fare_model(
     It learns from the raw trips only. The chosen setting and the coefficients are logged and
     stored as ``multi_feature_model``.
     """
-    needed, plausible = (*MODEL_INPUT, PASSENGERS), {PASSENGERS: known_for_cleaning(PASSENGERS)}
+    needed = (*MODEL_INPUT, PASSENGERS)
+    plausible = {PASSENGERS: known_for_cleaning(PASSENGERS)}
     trips = read_trips(spark, source, needed).withColumns(plausible)
     feed = read_table(spark, source, TRIP_FEED, (TRIP_ID, RECEIVED_AT, *needed))
     fills = FillValues.learn(trips, modes=[RATE_CODE, PASSENGERS])

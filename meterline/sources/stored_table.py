@@ -61,7 +61,7 @@ class StoredTable:
         return self._schema is not None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or the given ones. Later writes do not affect it."""
+        """The rows as they are now, of all partitions or the given ones."""
         if self._schema is None:
             raise InputError(f"No completed table at {self.path}")
         schema = StructType.fromJson(self._schema)

@@ -74,7 +74,7 @@ def stream_model_monitor(
     )
     table = StoredTable(spark, f"{folder}/model_grades")
     with Sinks(spark, pace) as sinks:
-        sinks.update(grades, "complete", table, table.replace)
+        sinks.update(grades, "complete", table, table.replace, SMALL_STATE)
     return table.read()
 
 

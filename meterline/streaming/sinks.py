@@ -13,7 +13,7 @@ from meterline.sources.streams import Pace
 
 Settings = Mapping[str, str]
 
-# For state with a row per hour or day: more state partitions would only add commits.
+# For state with a few rows per hour or day: more state partitions would only add commits.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 _POLL_SECONDS = 1

@@ -65,6 +65,25 @@ def test_scatter_sample_is_an_unbiased_tenth(spark, source):
         assert k == pytest.approx(n / 10, abs=1.6 * math.sqrt(n) + 2)
 
 
+def ids_by_month(condition, source):
+    sql = f"""SELECT list(trip_id) FROM raw_trips WHERE {condition}
+        GROUP BY date_trunc('month', tpep_pickup_datetime)"""
+    return run_sql(sql, source)[0].to_pylist()
+
+
+def test_every_month_gets_its_share_of_the_sample_and_the_split(spark, medium):
+    drawn = set(column(relations.scatter_sample(spark, medium), "trip_id"))
+    for ids in ids_by_month(IS_CHARTED, medium):
+        count = sum(trip_id in drawn for trip_id in ids)
+        assert count == pytest.approx(len(ids) / 10, abs=1.6 * math.sqrt(len(ids)) + 2)
+
+    folds = dict(training.train_test_split(spark, medium).select("trip_id", "fold").collect())
+    for ids in map(set, ids_by_month(IS_VALID, medium)):
+        sizes, root = Counter(folds[trip_id] for trip_id in ids), math.sqrt(len(ids))
+        assert sizes.pop(None, 0) == pytest.approx(len(ids) / 5, abs=2 * root)
+        assert all(abs(sizes[fold] - sizes.total() / 3) <= 2.4 * root for fold in range(3))
+
+
 @pytest.mark.parametrize(
     "job", [training.train_test_split, relations.scatter_sample, inspection.preview_trips]
 )

@@ -56,7 +56,7 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
 _MAIN_NAMES = frozenset("article content entry main post story".split())
 
 _NO_MARK, _MAIN_MARK, _ARTICLE_MARK = range(3)
-_WRAPPER_WORDS = 25
+_LEAST_BODY_WORDS = 25
 
 
 class Features(NamedTuple):
@@ -64,8 +64,9 @@ class Features(NamedTuple):
 
     Besides the word counts and link densities of Kohlschütter and others (2010), it knows what the
     markup says: whether the block is in page furniture; whether it is marked as the main part (1)
-    or as an article (2); by how much the page's best mark is better; whether it is the headline;
-    and how much text its container has, in percent of the page's leading container.
+    or as an article (2); by how much the page's best mark is better; whether it is the headline,
+    or lies outside a large container that has the headline; and how much text its container has,
+    in percent of the page's leading container.
     """
 
     words: int
@@ -78,6 +79,7 @@ class Features(NamedTuple):
     mark: int
     mark_deficit: int
     is_headline: bool
+    away_from_headline: bool
     container_percent: int
 
 
@@ -89,6 +91,7 @@ class _Element:
     container: object = None
     mark: int = _NO_MARK
     furniture: bool = False
+    heads_article: bool = False
     hidden: bool = False
     linked: bool = False
     holds_headline: bool = False
@@ -119,6 +122,7 @@ def _describe(tag: str, written: str, parent: _Element) -> _Element:
         element.block = element
         element.holds_headline = tag in ("h1", "main")
         element.furniture = tag in _LANDMARK_TAGS or tag == "form" or bool(names & _FURNITURE_NAMES)
+        element.heads_article = parent.mark > _NO_MARK and "header" in {tag, *names}
         if tag == "article":
             element.mark = _ARTICLE_MARK
         elif tag == "main" or names & _MAIN_NAMES:
@@ -204,6 +208,7 @@ def _spread_furniture(page: _Page) -> None:
     """Pass the furniture mark down, except from elements that wrap the page's own text.
 
     Sites put whole pages in a form, or in a layout element with a name such as "with-sidebar".
+    Of an article's own header, the headline is no furniture.
     """
     root, *elements = page.elements
     for block in page.blocks:
@@ -212,9 +217,24 @@ def _spread_furniture(page: _Page) -> None:
         element.parent.plain_words += element.plain_words
         element.parent.holds_headline |= element.holds_headline
     for element in elements:
-        is_large = element.plain_words >= max(_WRAPPER_WORDS, root.plain_words / 2)
+        is_large = element.plain_words >= max(_LEAST_BODY_WORDS, root.plain_words / 2)
         wraps = is_large and element.holds_headline and element.tag not in _LANDMARK_TAGS
         element.furniture = element.parent.furniture or (element.furniture and not wraps)
+        if element.parent.furniture:
+            element.heads_article = element.parent.heads_article
+        if element.heads_article and element.tag == "h1":
+            element.furniture = False
+
+
+def _away_from_headline(page: _Page, candidates: list[_Block]) -> set[_Element]:
+    """The elements outside those that hold a headline and a quarter of the text, if any do."""
+    least_words = max(_LEAST_BODY_WORDS, sum(map(_plain_words, candidates)) / 4)
+    headed = (block.element.parent for block in candidates if block.element.tag == "h1")
+    inside = {element for element in headed if element.plain_words >= least_words}
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    return set(page.elements) - inside if inside else set()
 
 
 def text_blocks(markup: str) -> list[tuple[str, Features]]:
@@ -228,6 +248,7 @@ def text_blocks(markup: str) -> list[tuple[str, Features]]:
         sizes[block.element.container] += _plain_words(block)
     best_marked = (block.element for block in candidates if block.element.mark == best_mark)
     leading = max((sizes[element.container] for element in best_marked), default=0) or 1
+    away = _away_from_headline(page, candidates)
 
     edge = _Block("", 0, 0.0, None)
     padded = [edge, *page.blocks, edge]
@@ -245,6 +266,7 @@ def text_blocks(markup: str) -> list[tuple[str, Features]]:
                 block.element.mark,
                 best_mark - block.element.mark,
                 block.element.tag == "h1",
+                block.element in away,
                 min(100, math.ceil(100 * sizes[block.element.container] / leading)),
             ),
         )

@@ -13,20 +13,17 @@ from meterline.llm.html_blocks import Features, text_blocks
 _MAIN, _OTHER = "story", "other"
 
 _LAYOUTS = (
-    "<nav>{menu}</nav><div class=ad>{blurb}</div><article>{title}{prose}</article>"
-    "<footer>{blurb}</footer>",
-    "{notice}<header><h1>{label}</h1>{menu}</header><main><article><header>{title}</header>{prose}"
-    "<div class=advert>{blurb}</div>{prose}<p class=promo>{note}</p><footer>{label}</footer>"
-    "</article><section id=comments>{remarks}</section></main><aside>{blurb}{menu}</aside>",
+    "{top}<article>{title}{prose}</article>{bottom}",
+    "{top}<main><article><header>{title}<p>{label}</p></header>{prose}{advert}{prose}"
+    "<footer>{label}</footer></article><section id=comments>{remarks}</section></main>{bottom}",
     "<div>{menu}</div><div>{blurb}</div><article>{title}{prose}{table}<div>{prose}</div></article>"
     "<div>{remarks}</div><div>{blurb}</div>",
     "<main><div>{label}</div><article>{title}<section>{prose}</section><section>{prose}</section>"
     "<div>{menu}</div></article><div>{remarks}</div></main>",
-    "{notice}<div id=header><h1>{label}</h1></div><div class=menu>{menu}</div>{notice}"
-    "<div id=content>{title}<div class=text>{prose}{long}{table}"
-    "</div></div><div class=comments>{remarks}</div><div>{blurb}</div>",
-    "<div>{menu}</div><div>{blurb}</div><main>{title}{prose}<p class=notice>{note}</p>"
-    "<div>{menu}</div></main><form>{blurb}<button>{label}</button></form><div>{remarks}</div>",
+    "{top}<div id=content>{title}<div class=text>{prose}{advert}{long}{table}</div></div>{bottom}"
+    "<div>{blurb}</div>",
+    "<div>{menu}</div><div>{blurb}</div><main>{title}{prose}{advert}<div>{menu}</div></main>"
+    "<div>{remarks}</div>",
     "<div>{menu}</div><div>{note}</div><div>{title}{prose}{long}{prose}</div><div>{menu}</div>"
     "<div>{note}</div>",
     "<div class=a>{label}{menu}</div><div class=b>{title}<div class=c>{long}{prose}</div></div>"
@@ -35,19 +32,46 @@ _LAYOUTS = (
     "<tr><td>{note}</table>",
     "<div>{links}</div><div>{title}<div>{long}</div><div>{long}</div><div>{long}</div></div>"
     "<div>{links}</div><div>{note}</div>",
-    "{menu}{title}{prose}{long}<p>{links}</p><p class=copyright>{note}</p>",
-    "{notice}<header><h1>{label}</h1></header><div>{title}{long}<div class=ad>{note}</div>{long}"
-    "{prose}</div><div class=sidebar>{blurb}</div><div class=comments>{remarks}</div>",
+    "{menu}{title}{prose}{long}<p>{links}</p>{advert}",
+    "{top}<div>{title}{long}{advert}{prose}</div>{bottom}",
+    "<div>{menu}</div><div>{headline}{long}{prose}</div><div>{label}{remarks}{remarks}</div>",
+    "{top}<article><div>{title}{long}</div><div>{prose}</div></article>{bottom}",
     "{prose}",
 )
 
+# Furniture that the markup names as such, by the slot that takes a few pieces of it.
+_FURNITURE = {
+    "top": (
+        "<nav>{menu}</nav>",
+        "<header><h1>{label}</h1></header>",
+        "<div class=cookie>{blurb}</div>",
+        "<div class=ad>{blurb}</div>",
+    ),
+    "advert": ("<div class=advert>{blurb}</div>", "<p class=promo>{note}</p>"),
+    "bottom": (
+        "<footer>{blurb}</footer>",
+        "<aside><article><h1>{label}</h1>{blurb}</article></aside>",
+        "<div class=comments>{remarks}</div>",
+        "<form>{blurb}<button>{label}</button></form>",
+    ),
+}
+
 
 class _Writer:
-    """Fills the slots of a layout; each public method writes the slot of its name."""
+    """Writes pages. A slot takes named furniture, or else what the method of its name writes."""
 
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
 
+    def fill(self, layout: str) -> str:
+        return re.sub(r"\{(\w+)\}", lambda slot: self._slot(slot[1]), layout)
+
+    def _slot(self, name: str) -> str:
+        if name not in _FURNITURE:
+            return getattr(self, name)()
+        pieces = _FURNITURE[name]
+        return self.fill("".join(self._random.sample(pieces, self._random.randint(1, len(pieces)))))
+
     def _words(self, word: str, least: int, most: int) -> str:
         return f"{word} " * round(least * (most / least) ** self._random.random())
 
@@ -57,19 +81,19 @@ class _Writer:
     def _paragraph(self) -> str:
         tag = self._random.choice(["p"] * 6 + ["h2", "blockquote", "pre", "li"])
         link = self._link(_MAIN) + self._words(_MAIN, 2, 20) if self._random.random() < 0.2 else ""
-        return f"<{tag}>{self._words(_MAIN, 1, 200)}{link}</{tag}>"
+        return f"<{tag}>{self._words(_MAIN, 1, 300)}{link}</{tag}>"
 
-    def title(self) -> str:
-        return f"<h1>{self._words(_MAIN, 1, 16)}</h1>" if self._random.random() < 0.7 else ""
+    def headline(self) -> str:
+        return f"<h1>{self._words(_MAIN, 1, 16)}</h1>"
 
-    def notice(self) -> str:
-        return f"<div class=cookie>{self.blurb()}</div>" if self._random.random() < 0.5 else ""
+    def title(self) -> str:
+        return self.headline() if self._random.random() < 0.7 else ""
 
     def prose(self) -> str:
         return "".join(self._paragraph() for _ in range(self._random.randint(1, 6)))
 
     def long(self) -> str:
-        return f"<p>{self._words(_MAIN, 40, 300)}</p>"
+        return f"<p>{self._words(_MAIN, 30, 200)}</p>"
 
     def table(self) -> str:
         return f"<table><tr><td>{self._words(_MAIN, 1, 9)}<td>{self._words(_MAIN, 1, 9)}</table>"
@@ -81,7 +105,7 @@ class _Writer:
         return self._words(_OTHER, 2, 30)
 
     def blurb(self) -> str:
-        return f"<p>{self._words(_OTHER, 1, 120)}</p>"
+        return f"<p>{self._words(_OTHER, 3, 200)}</p>"
 
     def remarks(self) -> str:
         return "".join(f"<div>{self.blurb()}</div>" for _ in range(self._random.randint(1, 4)))
@@ -94,11 +118,7 @@ class _Writer:
         return f"<ul>{''.join(entries)}</ul>"
 
 
-def labelled_blocks(pages_per_layout: int = 20, seed: int = 42) -> list[tuple[Features, bool]]:
+def labelled_blocks(pages_per_layout: int = 30, seed: int = 42) -> list[tuple[Features, bool]]:
     """The features of a few thousand blocks, and whether each is main text."""
-    writer = _Writer(seed)
-    pages = (
-        re.sub(r"\{(\w+)\}", lambda slot: getattr(writer, slot[1])(), layout)
-        for layout in _LAYOUTS * pages_per_layout
-    )
+    pages = map(_Writer(seed).fill, _LAYOUTS * pages_per_layout)
     return [(features, _MAIN in text) for page in pages for text, features in text_blocks(page)]

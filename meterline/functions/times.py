@@ -4,6 +4,8 @@ Times without a zone are treated as wall-clock readings: none of these expressio
 through the session time zone, so results are the same on every cluster and across clock changes.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,34 @@ def date_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def day_number(time: str) -> Column:
+    """The whole days from 1970 to the named time."""
+    return F.unix_date(date_of(time))
+
+
+def minute_number(time: str) -> Column:
+    """The whole minutes from 1970 to the named time.
+
+    Spark skips Parquet row groups by bounds on such a number, but not on a time without a zone.
+    """
+    return (day_number(time).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
+
+
+def is_on_days(time: str, days: Collection[int]) -> Column:
+    """True where the time's ``day_number`` is among ``days``, as plain ranges of the time."""
+
+    def in_any(runs: Sequence[tuple[int, int]]) -> Column:
+        if len(runs) > 1:
+            return in_any(runs[::2]) | in_any(runs[1::2])
+        start, end = (F.date_from_unix_date(F.lit(day)) for day in runs[0])
+        return (F.col(time) >= start) & (F.col(time) < end)
+
+    listed = set(days)
+    starts = sorted(day for day in listed if day - 1 not in listed)
+    ends = sorted(day + 1 for day in listed if day + 1 not in listed)
+    return in_any(list(zip(starts, ends, strict=True))) if listed else F.lit(False)
+
+
 def hour_start(time: str) -> Column:
     """The named time cut to the hour."""
     return date_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -1,6 +1,10 @@
-"""Applying vendors' corrections and cancellations to trips and to summaries of them."""
+"""Applying vendors' corrections and cancellations to trips and to summaries of them.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A trip's winning amendment is its latest; of simultaneous ones, that with the greatest id. Winners
+are stored, cancellations included, so amendments may come in any order and batches, or twice.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.columns import (
@@ -12,14 +16,14 @@ from meterline.columns import (
     TRIP_COUNT,
     TRIP_ID,
 )
-from meterline.functions.times import date_of
+from meterline.functions.times import date_of, day_number, is_on_days
 from meterline.operators.cleaning import valid_trips
-from meterline.operators.combining import broadcast_if_small, latest_per_key, union_all
+from meterline.operators.combining import broadcast_if_small, union_all
 from meterline.operators.demand import AVG_FARE, demand
-from meterline.operators.upserts import ID_BUCKET, with_id_bucket, without_keys
+from meterline.operators.upserts import KeyedTable, within_bounds_of
 from meterline.session import shuffle_partitions
 from meterline.sources.stored_table import StoredTable
-from meterline.sources.workspace import materialize
+from meterline.sources.workspace import Materialized, materialize
 
 AMENDMENT_ID = "amendment_id"
 AMENDED_AT = "amended_at"
@@ -30,54 +34,67 @@ _HOUR = (PICKUP_DATE, PICKUP_HOUR)
 _ORIGINAL_COUNT = "original_count"
 
 
-def winning_amendments(amendments: DataFrame) -> DataFrame:
-    """Each trip's latest amendment; of simultaneous ones, that with the greatest id."""
-    return latest_per_key(amendments, [TRIP_ID], [AMENDED_AT, AMENDMENT_ID])
+def _winner_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/amendments", [TRIP_ID], [AMENDED_AT, AMENDMENT_ID])
+
+
+def _new_winners(winners: KeyedTable, amendments: DataFrame) -> tuple[Materialized, DataFrame]:
+    """Those of ``amendments`` that beat what is stored, and the stored winners that they beat."""
+    offered = materialize(winners.current(amendments))
+    if not winners.table.exists:
+        return offered, offered.rows.limit(0)
+    rivals, _ = materialize(winners.current(_of_trips(winners.table.read(), offered, "left_semi")))
+    best = winners.current(union_all([offered.rows, rivals]))
+    new = materialize(best.join(rivals, AMENDMENT_ID, "left_anti").select(best.columns))
+    return new, _of_trips(rivals, new, "left_semi")
+
+
+def _of_trips(rows: DataFrame, listed: Materialized, how: str) -> DataFrame:
+    return rows.join(broadcast_if_small(listed.rows.select(TRIP_ID), listed.size), TRIP_ID, how)
 
 
 class AmendableTrips:
     """A stored trip table into which amendments are merged.
 
-    An amended trip remembers which amendment it came from, and a cancelled one stays as a hidden
-    row. Amendments can therefore be merged in any order, in any number of batches, or twice.
+    The original trips are written once. A merge stores only its new winners beside them, and
+    reading puts those in the place of the trips that they amend.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, [ID_BUCKET])
+        self.originals = StoredTable(spark, f"{path}/originals")
+        self.winners = _winner_table(spark, path)
 
     def create(self, trips: DataFrame) -> None:
         """Store ``trips`` as not yet amended."""
-        unamended = {
-            AMENDMENT_ID: F.lit(None).cast("bigint"),
-            AMENDED_AT: F.lit(None).cast("timestamp_ntz"),
-            IS_VOID: F.lit(False),
-        }
-        rows = with_id_bucket(trips.withColumns(unamended), self.table)
-        self.table.replace(self.table.clustered(rows) if self.table.is_scattered(rows) else rows)
+        self.originals.replace(trips)
 
     def merge(self, amendments: DataFrame) -> None:
-        """Update, insert and cancel trips, rewriting only the buckets that hold amended ones."""
-        incoming, size = materialize(with_id_bucket(winning_amendments(amendments), self.table))
-        touched = self.table.partitions_of(incoming)
-        if not touched:
-            return
-        stored, is_original = self.table.read(touched), F.isnull(AMENDMENT_ID)
-        kept = without_keys(self.table, stored.where(is_original), incoming.select(TRIP_ID), size)
-        winners = winning_amendments(union_all([stored.where(~is_original), incoming]))
-        self.table.replace_partitions(union_all([kept, self.table.clustered(winners)]))
+        """Update, insert and cancel trips."""
+        new, _ = _new_winners(self.winners, amendments)
+        if new.size:
+            self.winners.upsert(new.rows)
 
     def read(self) -> DataFrame:
         """The trips that are not cancelled, each with whether it was ``amended``."""
-        current = self.table.read().where(~F.col(IS_VOID))
-        marked = current.withColumn("amended", F.isnotnull(AMENDMENT_ID))
-        return marked.drop(AMENDMENT_ID, AMENDED_AT, IS_VOID, ID_BUCKET)
+        originals = self.originals.read().withColumn("amended", F.lit(False))
+        if not self.winners.table.exists:
+            return originals
+        stored = self.winners.table.read()
+        unamended = _of_trips(originals, Materialized(stored, stored.count()), "left_anti")
+        corrected = self.winners.read().where(~F.col(IS_VOID)).withColumn("amended", F.lit(True))
+        return union_all([unamended, corrected.drop(AMENDMENT_ID, AMENDED_AT, IS_VOID)])
 
 
 class DemandSummary:
-    """Stored demand by pickup date and hour, which amendments refresh one date at a time."""
+    """Stored demand by pickup date and hour, which amendments refresh one date at a time.
+
+    New winners are stored first, with the dates they touch, and the summary then records that it
+    has caught up. A refresh that stops in between is completed by the next one.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, [PICKUP_DATE])
+        self._winners = _winner_table(spark, path)
 
     def create(self, trips: DataFrame) -> None:
         """Summarise the unamended ``trips``."""
@@ -85,16 +102,20 @@ class DemandSummary:
         self.table.replace(_one_file_per_date(summary))
 
     def refresh(self, trips: DataFrame, amendments: DataFrame) -> None:
-        """Rewrite the dates that amended trips leave or enter, given all amendments so far.
+        """Rewrite the dates that trips leave or enter through new winners among ``amendments``.
 
-        Finding the amended trips takes a scan of ``trips``, which also counts those that stay. A
-        touched date thus gets fresh figures rather than an adjustment: no change can be applied
-        twice, and taking out an absurd fare leaves no rounding error behind.
+        A touched date is recounted rather than adjusted: no change can be applied twice, and
+        taking out an absurd fare leaves no rounding error behind.
         """
-        hours, _ = materialize(_hours_of_touched_dates(trips, amendments))
-        if touched := self.table.partitions_of(hours):
-            occupied = hours.where((F.col(TRIP_COUNT) > 0) | (F.col(_ORIGINAL_COUNT) > 0))
-            self.table.replace_partitions(_one_file_per_date(occupied), emptied=touched)
+        self._catch_up(trips)
+        new, beaten = _new_winners(self._winners, amendments.select(*AMENDMENT_COLUMNS, *REQUIRED))
+        if new.size:
+            self._winners.table.properties = {
+                "batches": self.table.properties.get("batches", 0) + 1,
+                "touched": _touched_dates(trips, new, beaten),
+            }
+            self._winners.upsert(new.rows)
+            self._catch_up(trips)
 
     def read(self) -> DataFrame:
         """The summary, with each hour's ``count_change`` against the unamended trips."""
@@ -103,41 +124,49 @@ class DemandSummary:
             PICKUP_DATE, PICKUP_HOUR, TRIP_COUNT, AVG_FARE, change.alias("count_change")
         )
 
+    def _catch_up(self, trips: DataFrame) -> None:
+        last = self._winners.table.properties
+        if last.get("batches") == self.table.properties.get("batches"):
+            return
+        stored = self._winners.table.read()
+        amended = stored.select(TRIP_ID, F.lit(False).alias("after")).distinct()
+        on_dates = is_on_days(PICKUP_TIME, last["touched"].values())
+        originals = (
+            trips.where(on_dates)
+            .select(TRIP_ID, *REQUIRED)
+            .join(broadcast_if_small(*materialize(amended)), TRIP_ID, "left")
+            .withColumns({"before": F.lit(True), "after": F.isnull("after")})
+        )
+        corrected = self._winners.read().where(on_dates & ~F.col(IS_VOID))
+        hours = _recount(union_all([originals, corrected.withColumn("after", F.lit(True))]))
+        self.table.properties["batches"] = last["batches"]
+        self.table.replace_partitions(_one_file_per_date(hours), emptied=last["touched"])
+
 
 def _by_hour(trips: DataFrame) -> DataFrame:
     hour = {PICKUP_DATE: date_of(PICKUP_TIME), PICKUP_HOUR: F.hour(PICKUP_TIME)}
     return valid_trips(trips).withColumns(hour)
 
 
-def _hours_of_touched_dates(trips: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Demand after and before the amendments, on each date where the two can differ.
+def _touched_dates(trips: DataFrame, new: Materialized, beaten: DataFrame) -> dict[str, int]:
+    """The dates, with their day numbers, that trips leave or enter through the ``new`` winners.
 
-    Every record is marked with whether it counts before and after. An amendment that has been
-    superseded counts on neither side but still touches its date: an earlier refresh may have
-    applied it.
+    Of the original trips only ids and pickup times are read, and only for first amendments.
     """
-    amendments = amendments.select(*AMENDMENT_COLUMNS, *REQUIRED)
-    winners, size = materialize(winning_amendments(amendments))
-    amended = broadcast_if_small(winners.select(TRIP_ID, AMENDMENT_ID), size)
-    originals = trips.select(TRIP_ID, *REQUIRED).join(amended, TRIP_ID, "left")
-    records = [
-        originals.withColumns({"before": F.lit(True), "after": F.isnull(AMENDMENT_ID)}),
-        winners.withColumns({"before": F.lit(False), "after": ~F.col(IS_VOID)}),
-        amendments.withColumns({"before": F.lit(False), "after": F.lit(False)}),
-    ]
-    before, after = F.col("before"), F.col("after")
-    return (
-        _by_hour(union_all(records))
-        .groupBy(*_HOUR)
-        .agg(
-            F.count_if(after).alias(TRIP_COUNT),
-            F.avg(F.when(after, F.col(FARE))).alias(AVG_FARE),
-            F.count_if(before).alias(_ORIGINAL_COUNT),
-            F.bool_or(~(before & after)).alias("touched"),
-        )
-        .withColumn("touched", F.max("touched").over(Window.partitionBy(PICKUP_DATE)))
-        .where("touched")
-        .drop("touched")
+    first = materialize(new.rows.select(TRIP_ID).join(beaten, TRIP_ID, "left_anti"))
+    originals = _of_trips(trips.where(within_bounds_of(first.rows, [TRIP_ID])), first, "left_semi")
+    corrections = valid_trips(union_all([new.rows, beaten])).where(~F.col(IS_VOID))
+    pickups = union_all(rows.select(PICKUP_TIME) for rows in (originals, corrections)).dropna()
+    dates = pickups.select(date_of(PICKUP_TIME).cast("string"), day_number(PICKUP_TIME))
+    return dict(dates.distinct().collect())
+
+
+def _recount(records: DataFrame) -> DataFrame:
+    """Demand by hour, from records marked with whether they count ``before`` and ``after``."""
+    return _by_hour(records).groupBy(*_HOUR).agg(
+        F.count_if("after").alias(TRIP_COUNT),
+        F.avg(F.when(F.col("after"), F.col(FARE))).alias(AVG_FARE),
+        F.count_if("before").alias(_ORIGINAL_COUNT),
     )
 
 

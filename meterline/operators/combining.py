@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.values import ColumnOrName, all_of
-from meterline.session import broadcast_rows
-
-_MOST_MERGED_TASKS = 8192
+from meterline.session import broadcast_rows, merged_tasks
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,12 +21,12 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def with_bounded_tasks(rows: DataFrame) -> DataFrame:
-    """All of ``rows`` in a few thousand tasks at most, without a shuffle.
+    """All of ``rows`` in no more than ``merged_tasks`` tasks, without a shuffle.
 
     Use it before a sketch or a top list. Every task's result is merged in one place, and with a
     task per file split, a large archive would send hundreds of thousands of them there.
     """
-    return rows.coalesce(_MOST_MERGED_TASKS)
+    return rows.coalesce(merged_tasks(rows.sparkSession))
 
 
 def broadcast_if_small(lookup: DataFrame, size: int) -> DataFrame:

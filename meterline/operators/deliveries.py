@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.columns import FARE, PICKUP_TIME, RECEIVED_AT, RECEIVED_DATE
-from meterline.functions.times import date_of
+from meterline.functions.times import date_of, day_number, is_on_days
 from meterline.functions.trips import is_valid
 from meterline.operators.cleaning import valid_trips
 from meterline.operators.combining import union_all
@@ -60,12 +60,10 @@ class DailyLoad:
         self.ledger = StoredTable(spark, ledger_path)
 
     def append(self, feed: DataFrame) -> None:
-        """Load the deliveries in ``feed`` that the ledger does not list."""
-        pending = feed.withColumn(RECEIVED_DATE, date_of(RECEIVED_AT))
+        """Load the deliveries that the ledger does not list, from ``feed`` as read from files."""
         done = [self.ledger.read()] if self.ledger.exists else []
-        for lines in done:
-            # The ledger has one line per calendar day, so it is small enough to broadcast.
-            pending = pending.join(F.broadcast(lines), RECEIVED_DATE, "left_anti")
+        pending = _not_in_ledger(feed, *done) if done else feed
+        pending = pending.withColumn(RECEIVED_DATE, date_of(RECEIVED_AT))
         offered, deliveries = materialize(
             pending.groupBy(RECEIVED_DATE).agg(
                 F.count("*").alias("rows_read"), F.count_if(~is_valid()).alias("rows_rejected")
@@ -78,6 +76,19 @@ class DailyLoad:
         self.ledger.replace(union_all([*done, _ledger_lines(offered, self.trips.read(days))]))
 
 
+def _not_in_ledger(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of days that the ``ledger``, which has a line per calendar day, does not list.
+
+    Spark cannot skip Parquet row groups by a time without a zone. So a scan of that one column
+    finds the oldest file with such a row, and all older files are left out of the full scans.
+    """
+    loaded = [day for (day,) in ledger.select(day_number(RECEIVED_DATE)).dropna().collect()]
+    pending = feed.where(~is_on_days(RECEIVED_AT, loaded))
+    written = F.unix_micros("_metadata.file_modification_time")
+    [(oldest,)] = pending.agg(F.min(written)).collect()
+    return pending.where(written >= F.lit(oldest))
+
+
 def _ledger_lines(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """What was offered on each day, next to what the stored table really holds for it."""
     loaded = stored.groupBy(RECEIVED_DATE).agg(

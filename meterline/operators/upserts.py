@@ -1,89 +1,78 @@
-"""Updating stored tables by key, touching only the partitions that change.
+"""Updating stored tables by key, at a cost that follows the change and not the table.
 
-A key must determine its row's partition. Every update can be repeated without further effect,
-which is what makes reruns and replayed stream batches safe.
+Every update can be repeated without further effect, which is what makes reruns and replayed stream
+batches safe.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.columns import TRIP_ID
-from meterline.operators.combining import broadcast_if_small, join_null_safe, union_all
-from meterline.session import broadcast_rows, shuffle_partitions
-from meterline.sources.frames import small_frame
+from meterline.functions.values import all_of
+from meterline.operators.combining import broadcast_if_small, join_null_safe, latest_per_key
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.workspace import cached
 
-ID_BUCKET = "id_bucket"
 
-_ID_BLOCK_BITS = 20
-_LEAST_BUCKETS = 32
+class KeyedTable:
+    """A stored table with one current row per ``key``: the last by ``order``.
 
-
-def with_id_bucket(trips: DataFrame, table: StoredTable) -> DataFrame:
-    """Add the partition column for a table that is updated by trip id.
-
-    Blocks of about a million consecutive ids are dealt to the buckets in turn. Ids are issued in
-    sequence, so recent trips share few buckets, while scattered ids cannot create more of them.
-    The number of buckets follows the cluster's size when the table is made, and then stays.
+    An update only appends its own rows. Superseded ones are hidden on reading, and dropped for
+    good whenever appends are merged. Rows tied in key and order must be copies.
     """
-    buckets = table.properties.setdefault(
-        "id_buckets", max(_LEAST_BUCKETS, shuffle_partitions(table.spark))
-    )
-    return trips.withColumn(ID_BUCKET, F.pmod(F.shiftright(TRIP_ID, _ID_BLOCK_BITS), buckets))
-
 
-def stored_matches(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with one of ``rows``."""
-    if not table.exists:
-        return small_frame(table.spark, [], rows.schema)
-    touched = table.partitions_of(rows)
-    keys = broadcast_if_small(rows.select(*key).distinct(), sum(touched.values()))
-    return join_null_safe(table.read(touched), keys, key, "left_semi")
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str]
+    ) -> None:
+        self.table = StoredTable(spark, f"{path}/versions")
+        self._key, self._order = key, order
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The last of each key among ``rows``."""
+        return latest_per_key(rows, self._key, self._order)
 
-def without_keys(table: StoredTable, stored: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """Rows ``stored`` in ``table`` that match none of the ``size`` keys, ready to be written back.
+    def upsert(self, rows: DataFrame) -> None:
+        """Make each of ``rows`` the current one of its key, unless a later one is stored."""
+        self.table.append(self.current(rows), compact=self.current)
 
-    Against few keys they are copied file by file; only a join that shuffles them scatters them.
-    """
-    kept = join_null_safe(stored, broadcast_if_small(keys, size), keys.columns, "left_anti")
-    return table.clustered(kept) if size > broadcast_rows(table.spark) else kept
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.current(self.table.read())
 
 
-def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store ``rows``, whose keys are distinct, in place of all stored rows with the same keys."""
-    if not table.exists:
-        table.replace(table.clustered(rows))
-        return
-    with cached(rows):
-        if touched := table.partitions_of(rows):
-            size = sum(touched.values())
-            unchanged = without_keys(table, table.read(touched), rows.select(*key), size)
-            table.replace_partitions(union_all([unchanged, table.clustered(rows)]))
+def within_bounds_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for scans: each of the whole-number ``columns`` is within its range in ``rows``."""
+    if not columns:
+        return F.lit(True)
+    [ranges] = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).collect()
+    return all_of(F.col(name).between(*ends) for name, ends in zip(columns, ranges, strict=True))
 
 
-def not_yet_stored(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def not_yet_stored(
+    table: StoredTable, rows: DataFrame, key: Sequence[str], bounded: Sequence[str] = ()
+) -> DataFrame:
     """Those of ``rows`` whose keys the table lacks. Keys must be distinct on both sides.
 
-    The stored keys are first narrowed to those in ``rows``, so that a small batch never causes
-    the stored partitions to be shuffled.
+    A key must determine its row's partition and its non-null ``bounded`` columns, by which the
+    scan of the table is narrowed. The stored keys are then cut down to those in ``rows``, so that
+    a small batch never causes them to be shuffled.
     """
     if not table.exists:
         return rows
     touched = table.partitions_of(rows)
     size = sum(touched.values())
-    stored = table.read(touched).select(*key)
+    stored = table.read(touched).where(within_bounds_of(rows, bounded)).select(*key)
     known = join_null_safe(stored, broadcast_if_small(rows.select(*key), size), key, "left_semi")
     return join_null_safe(rows, broadcast_if_small(known, size), key, "left_anti")
 
 
-def insert_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append those of ``rows``, whose keys are distinct, that are not stored yet."""
+def insert_new(
+    table: StoredTable, rows: DataFrame, key: Sequence[str], bounded: Sequence[str] = ()
+) -> None:
+    """Append those of ``rows``, whose keys are distinct, that are ``not_yet_stored``."""
     if not table.exists:
         table.replace(table.clustered(rows))
         return
     with cached(rows):
-        table.append(table.clustered(not_yet_stored(table, rows, key)))
+        table.append(table.clustered(not_yet_stored(table, rows, key, bounded)))

@@ -51,11 +51,12 @@ def load_feed_by_day(spark: SparkSession, source: str, output: str | None = None
 def merge_amendments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge vendors' corrections, cancellations and missed trips into ``amended_trips``.
 
-    The first run makes that table from the raw trips, which themselves are never changed.
+    The first run makes that table from the raw trips, which themselves are never changed. Later
+    runs write only the amendments that are new. Read it with ``AmendableTrips.read``.
     """
     amendments = read_table(spark, source, TRIP_AMENDMENTS, AMENDMENT_COLUMNS)
     trips = AmendableTrips(spark, f"{output_folder(spark, output)}/amended_trips")
-    if not trips.table.exists:
+    if not trips.originals.exists:
         trips.create(read_trips(spark, source, [TRIP_ID]))
     trips.merge(amendments)
     return trips.read()

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.meterline.broadcastRows"
+MERGED_TASKS_SETTING = "spark.meterline.mergedTasks"
 KEEP_SUPERSEDED_SETTING = "spark.meterline.keepSupersededSeconds"
 
 
@@ -58,6 +59,12 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
 
 
+def merged_tasks(spark: SparkSession) -> int:
+    """The number of tasks whose sketches or top lists may be merged in one place."""
+    default = max(8192, 4 * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(MERGED_TASKS_SETTING, str(default)))
+
+
 def keep_superseded_seconds(spark: SparkSession) -> float:
     """How long a reader may take over a stored table that a running job keeps rewriting."""
     return float(spark.conf.get(KEEP_SUPERSEDED_SETTING, "3600"))

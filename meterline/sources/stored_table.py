@@ -1,7 +1,7 @@
 """Parquet results that can be updated without ever being left half-written.
 
 Overwriting Parquet in place loses the old rows before the new ones are complete. Here every write
-goes to a new ``commit=...`` folder, and a small journal entry then names the folders that make up
+goes to a new ``commit-...`` folder, and a small journal entry then names the folders that make up
 the table. A job that stops earlier leaves the previous table readable.
 
 A long-running job removes the folders that it wrote itself, some time after it superseded them.
@@ -10,7 +10,7 @@ Those of other runs are never removed; ``unused_folders`` lists them.
 
 import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -24,16 +24,15 @@ from meterline.session import keep_superseded_seconds
 from meterline.sources import files
 from meterline.sources.frames import small_frame
 
-_COMMIT_PREFIX = "commit="
+# Not a partition name, so that a plain Parquet read fails instead of adding up superseded writes.
+_COMMIT_PREFIX = "commit-"
 
-# A partition that has been appended to this often is rewritten as one, to keep files few.
+# This many appends to a partition are merged into one folder, as many of those again, and so on.
 _MOST_FOLDERS = 16
 
 # Most updates fall into one or two partitions, which would otherwise be written by as few tasks.
 _WRITERS_PER_PARTITION = 8
-
-# Beyond this, small files cost later readers more than a shuffle costs the writer.
-_MOST_FILES_PER_TASK = 16
+_HASHED_COLUMNS = 3
 
 
 class StoredTable:
@@ -51,6 +50,7 @@ class StoredTable:
         entry = self._journal.latest() or {}
         self._schema: dict[str, Any] | None = entry.get("schema")
         self._folders: dict[str, list[str]] = entry.get("folders", {})
+        self._merges: dict[str, int] = entry.get("merges", {})
         self.properties: dict[str, Any] = entry.get("properties", {})
         self._own_in_use: set[str] = set()
         self._own_superseded_at: dict[str, float] = {}
@@ -64,17 +64,8 @@ class StoredTable:
         """The rows as they are now, of all partitions or the given ones."""
         if self._schema is None:
             raise InputError(f"No completed table at {self.path}")
-        schema = StructType.fromJson(self._schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in self._folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*map(quoted, schema.names))
+        wanted = [name for name in self._folders if partitions is None or name in partitions]
+        return self._read_folders([folder for name in wanted for folder in self._folders[name]])
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong to, each with its number of those rows."""
@@ -86,16 +77,11 @@ class StoredTable:
 
         Use it on rows that come out of a shuffle, where every task holds some of every partition.
         """
-        writer = F.pmod(F.hash(rows[0]), _WRITERS_PER_PARTITION)
+        varying = map(quoted, rows.drop(*self._partition_by).columns[:_HASHED_COLUMNS])
+        writer = F.pmod(F.hash(*varying), _WRITERS_PER_PARTITION)
         spread = rows.withColumn("_writer", writer)
         return spread.hint("rebalance", *self._partition_by, "_writer").drop("_writer")
 
-    def is_scattered(self, rows: DataFrame) -> bool:
-        """Whether ``rows`` need to be ``clustered``, as each task holds many partitions' worth."""
-        pieces = rows.select(F.spark_partition_id().alias("task"), *self._partition_by).distinct()
-        [(per_task,)] = pieces.groupBy("task").count().agg(F.avg("count")).collect()
-        return (per_task or 0) > _MOST_FILES_PER_TASK
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._publish(self._write(rows), rows.schema)
@@ -107,14 +93,26 @@ class StoredTable:
         """
         self._publish(self._folders_without(emptied) | self._write(rows), rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        crowded = [name for name, folders in self._folders.items() if len(folders) >= _MOST_FOLDERS]
-        if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        folders = self._folders_without(crowded)
+    def append(
+        self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows`` to the table.
+
+        Now and then they are merged with earlier appends of similar age, through ``compact`` if
+        that is given. A row is thus rewritten once for each sixteenfold growth in appends.
+        """
+        due = {name: self._due_for_merging(listed) for name, listed in self._folders.items()}
+        merged = {folder for tiers in due.values() for tier in tiers for folder in tier}
+        if merged:
+            rows = rows.unionByName(self._read_folders(sorted(merged)))
+            rows = compact(rows) if compact else rows
+        folders = {
+            name: [folder for folder in listed if folder not in merged]
+            for name, listed in self._folders.items()
+        }
         for partition, added in self._write(rows).items():
             folders[partition] = folders.get(partition, []) + added
+            self._merges |= dict.fromkeys(added, len(due.get(partition, ())))
         self._publish(folders, rows.schema)
 
     def unused_folders(self) -> list[str]:
@@ -126,6 +124,23 @@ class StoredTable:
             if name.startswith(_COMMIT_PREFIX) and name not in used
         ]
 
+    def _due_for_merging(self, folders: Sequence[str]) -> list[list[str]]:
+        """The folders never merged if there are enough, likewise those merged once, and so on."""
+        tiers: list[list[str]] = []
+        while True:
+            tier = [folder for folder in folders if self._merges.get(folder, 0) == len(tiers)]
+            if len(tier) < _MOST_FOLDERS:
+                return tiers
+            tiers.append(tier)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._schema)
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        rows = reader.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*map(quoted, schema.names))
+
     def _commits_in_use(self) -> set[str]:
         return {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
 
@@ -147,9 +162,11 @@ class StoredTable:
         }
 
     def _publish(self, folders: dict[str, list[str]], schema: StructType) -> None:
-        entry = {"folders": folders, "properties": self.properties, "schema": schema.jsonValue()}
-        self._journal.append(entry)
-        self._folders, self._schema = folders, entry["schema"]
+        in_use = {folder for listed in folders.values() for folder in listed}
+        merges = {folder: times for folder, times in self._merges.items() if folder in in_use}
+        entry = {"folders": folders, "merges": merges, "schema": schema.jsonValue()}
+        self._journal.append(entry | {"properties": self.properties})
+        self._folders, self._merges, self._schema = folders, merges, entry["schema"]
         self._remove_own_superseded()
 
     def _remove_own_superseded(self) -> None:

@@ -28,6 +28,9 @@ _REQUIRED = {
 }
 _HIDDEN_FILES = "[_.]*"
 
+# Spark would skip a new file dated over a week before the newest one, such as a moved backlog.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -59,7 +62,7 @@ def read_stream(spark: SparkSession, source: str, table: str, pace: Pace = CATCH
         raise InputError(f"Input {path} does not exist")
     if not files.holds_only(spark, path, _HIDDEN_FILES):
         read_parquet(spark, path, _REQUIRED[table])
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:

@@ -1,6 +1,7 @@
 """The shared folder in which jobs keep intermediate tables and unnamed outputs."""
 
 import contextlib
+import functools
 import logging
 import tempfile
 import uuid
@@ -37,8 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise OutputError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="meterline-")
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -3,20 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.columns import FARE, PICKUP_DATE, PICKUP_TIME, PICKUP_ZONE, RECEIVED_AT, VERSION
-from meterline.functions.times import date_of, follows_within, hour_start
+from meterline.columns import (
+    FARE,
+    PICKUP_DATE,
+    PICKUP_TIME,
+    PICKUP_ZONE,
+    RECEIVED_AT,
+    RECEIVED_DATE,
+    TRIP_COUNT,
+    TRIP_ID,
+    VERSION,
+)
+from meterline.functions.times import date_of, follows_within, hour_start, minute_number
 from meterline.functions.trips import has_charted_fare
 from meterline.operators.cleaning import valid_trips
+from meterline.operators.combining import union_all
 from meterline.operators.demand import (
+    AVG_FARE,
     DISTRICT,
     ZONE_ID,
-    demand,
     demand_by_hour_of_day,
     with_district,
 )
 from meterline.operators.order_statistics import fare_center
 from meterline.operators.tally import WEIGHT, Tally
-from meterline.operators.upserts import insert_new
+from meterline.operators.upserts import insert_new, not_yet_stored
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import TRIP_FEED, ZONES, read_table
@@ -26,6 +37,8 @@ from meterline.streaming.sinks import SMALL_STATE, Sinks
 TIMELY_HOURS = 24
 WINDOW_START = "window_start"
 
+_FARE_TOTAL, _MINUTE = "fare_total", "received_minute"
+
 
 def stream_hourly_demand(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -47,31 +60,53 @@ def stream_zone_windows(
     """Count trips per pickup zone and one-hour window in ``zone_windows``, each record once.
 
     Records that arrive before their pickup, or over a day after it, go to ``untimely_trips``.
-    The others are listed in ``timely_trips``, and each batch recounts the pickup dates it touches.
+    The others are listed in ``timely_trips``, and a batch adds those not listed yet to the totals.
     There is no watermark, so neither a fast meter clock nor files out of order can lose a row, and
     windows that are still open are included.
     """
     folder = output_folder(spark, output)
     trips = valid_trips(read_stream(spark, source, TRIP_FEED, pace))
     is_timely = follows_within(RECEIVED_AT, PICKUP_TIME, TIMELY_HOURS)
-    timely = (
-        trips.where(is_timely)
-        .withColumns({WINDOW_START: hour_start(PICKUP_TIME), PICKUP_DATE: date_of(PICKUP_TIME)})
-        .select(*VERSION, WINDOW_START, PICKUP_ZONE, FARE, PICKUP_DATE)
-    )
-    records = StoredTable(spark, f"{folder}/timely_trips", [PICKUP_DATE])
+    set_aside = StoredTable(spark, f"{folder}/untimely_trips", [RECEIVED_DATE])
+    listed = StoredTable(spark, f"{folder}/timely_trips", [RECEIVED_DATE])
     windows = StoredTable(spark, f"{folder}/zone_windows", [PICKUP_DATE])
 
-    def recount(batch: DataFrame) -> None:
-        insert_new(records, batch.distinct(), VERSION)
-        touched = records.read(records.partitions_of(batch) if windows.exists else None)
-        totals = demand(touched, PICKUP_DATE, WINDOW_START, PICKUP_ZONE)
-        windows.replace_partitions(windows.clustered(totals))
+    def absorb(batch: DataFrame) -> None:
+        batch = batch.withColumn(RECEIVED_DATE, date_of(RECEIVED_AT))
+        insert_new(set_aside, batch.where(~is_timely).dropDuplicates(VERSION), VERSION, [TRIP_ID])
+        stamp = (*VERSION, RECEIVED_DATE, minute_number(RECEIVED_AT).alias(_MINUTE))
+        timely = batch.where(is_timely).select(*stamp, PICKUP_TIME, PICKUP_ZONE, FARE).distinct()
+        number = listed.properties.get("batches", 0) + 1
+        with cached(not_yet_stored(listed, timely, VERSION, [TRIP_ID, _MINUTE])) as fresh:
+            # After a stop between the two writes, the same rows are fresh but counted already.
+            if windows.properties.get("batches") != number:
+                windows.properties["batches"] = number
+                _add_to_windows(windows, fresh)
+            listed.properties["batches"] = number
+            listed.append(listed.clustered(fresh.drop(PICKUP_TIME, PICKUP_ZONE, FARE)))
 
     with Sinks(spark, pace) as sinks:
-        sinks.update(timely, "append", windows, recount)
-        sinks.append(trips.where(~is_timely), f"{folder}/untimely_trips")
-    return windows.read().drop(PICKUP_DATE)
+        sinks.update(trips, "append", windows, absorb)
+    return windows.read().select(WINDOW_START, PICKUP_ZONE, TRIP_COUNT, AVG_FARE)
+
+
+def _add_to_windows(windows: StoredTable, trips: DataFrame) -> None:
+    """Add ``trips`` to the stored totals of their dates, which have a row per hour and zone."""
+    added = trips.select(
+        hour_start(PICKUP_TIME).alias(WINDOW_START),
+        PICKUP_ZONE,
+        date_of(PICKUP_TIME).alias(PICKUP_DATE),
+        F.lit(1).alias(TRIP_COUNT),
+        F.col(FARE).alias(_FARE_TOTAL),
+    )
+    so_far = [windows.read(windows.partitions_of(added))] if windows.exists else []
+    totals = (
+        union_all([added, *so_far])
+        .groupBy(WINDOW_START, PICKUP_ZONE, PICKUP_DATE)
+        .agg(*(F.sum(name).alias(name) for name in (TRIP_COUNT, _FARE_TOTAL)))
+        .withColumn(AVG_FARE, F.col(_FARE_TOTAL) / F.col(TRIP_COUNT))
+    )
+    windows.replace_partitions(windows.clustered(totals))
 
 
 def stream_fare_center(

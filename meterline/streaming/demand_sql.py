@@ -16,7 +16,7 @@ SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, pulocationid,
 FROM (SELECT DISTINCT * FROM trip_feed) WHERE {IS_VALID} AND {_IS_TIMELY} GROUP BY ALL
 """
 
-UNTIMELY_TRIPS = f"SELECT * FROM trip_feed WHERE {IS_VALID} AND NOT {_IS_TIMELY}"
+UNTIMELY_TRIPS = f"SELECT DISTINCT * FROM trip_feed WHERE {IS_VALID} AND NOT {_IS_TIMELY}"
 
 STREAM_FARE_CENTER = fare_center(
     "district",

@@ -1,8 +1,9 @@
 """Matching the stream of fare quotes with the stream of finished trips.
 
-Both streams are merged into one, and each batch is joined with the stored rows of the days around
-it. Compared with Spark's stream-stream join this is many times faster on a backlog, spreads a
-much-quoted trip over several tasks, and needs no watermark that could drop a row.
+Both streams are merged into one, and each side of a batch is joined with the stored rows of the
+other side that lie within its reach in time and trip id. Compared with Spark's stream-stream join
+this is many times faster on a backlog, spreads a much-quoted trip over several tasks, and needs no
+watermark that could drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from meterline.columns import (
     RESIDUAL,
     TRIP_ID,
 )
-from meterline.functions.times import date_of, follows_within
+from meterline.functions.times import date_of, follows_within, minute_number
 from meterline.functions.values import is_finite
 from meterline.operators.cleaning import valid_trips
-from meterline.operators.combining import broadcast_if_small, union_all
-from meterline.operators.upserts import insert_new, not_yet_stored
+from meterline.operators.combining import broadcast_if_small, union_all, union_labelled
+from meterline.operators.upserts import insert_new, not_yet_stored, within_bounds_of
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import FARE_QUOTES, TRIP_FEED
@@ -31,8 +32,9 @@ from meterline.streaming.sinks import Sinks
 QUOTE_VALID_HOURS = 24
 
 # Quotes and trips share one layout, in which a trip is a row without a quote id.
-_TIME, _AMOUNT, _DAY = "time", "amount", "day"
+_TIME, _AMOUNT, _DAY, _MINUTE, _SIDE = "time", "amount", "day", "minute", "side"
 _EVENT_KEY = (TRIP_ID, QUOTE_ID, _TIME)
+_BOUNDED = (TRIP_ID, _MINUTE)
 
 
 def stream_quote_errors(
@@ -41,16 +43,16 @@ def stream_quote_errors(
     """Append each quote's error to ``quote_errors`` when its trip arrives within a day of it.
 
     Every valid version of a trip can match, and repeats count once. Either stream may run ahead.
-    What has arrived so far is kept by day in ``quotes_and_trips``.
+    What has arrived so far is kept by day and side in ``quotes_and_trips``.
     """
     folder = output_folder(spark, output)
-    seen = StoredTable(spark, f"{folder}/quotes_and_trips", [_DAY])
+    seen = StoredTable(spark, f"{folder}/quotes_and_trips", [_DAY, _SIDE])
     errors = StoredTable(spark, f"{folder}/quote_errors", [_DAY])
 
     def match(batch: DataFrame) -> None:
-        with cached(not_yet_stored(seen, batch.distinct(), _EVENT_KEY)) as fresh:
+        with cached(not_yet_stored(seen, batch.distinct(), _EVENT_KEY, _BOUNDED)) as fresh:
             # Matches are stored first: until its rows are marked as seen, a batch is tried again.
-            insert_new(errors, _new_matches(fresh, seen), [QUOTE_ID, RECEIVED_AT])
+            insert_new(errors, _new_matches(fresh, seen), [QUOTE_ID, RECEIVED_AT], [TRIP_ID])
             seen.append(seen.clustered(fresh))
 
     with Sinks(spark, pace) as sinks:
@@ -71,24 +73,36 @@ def _events(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
         .select(TRIP_ID, RECEIVED_AT, FARE)
         .toDF(TRIP_ID, _TIME, _AMOUNT)
     )
-    return union_all([quotes, trips]).withColumn(_DAY, date_of(_TIME))
+    events = union_labelled({"quote": quotes, "trip": trips}, _SIDE)
+    return events.withColumns({_DAY: date_of(_TIME), _MINUTE: minute_number(_TIME)})
 
 
 def _new_matches(fresh: DataFrame, seen: StoredTable) -> DataFrame:
     """The matches in which the quote, the trip or both are fresh."""
     if not seen.exists:
         return _pair(_quotes(fresh), _trips(fresh))
-    around = F.sequence(F.date_sub(_DAY, 1), F.date_add(_DAY, 1))
-    nearby_days = seen.partitions_of(fresh.select(F.explode(around).alias(_DAY)))
-    earlier, size = seen.read(nearby_days), sum(nearby_days.values())
-    by_quote = _pair(broadcast_if_small(_quotes(fresh), size), _trips(union_all([earlier, fresh])))
-    by_trip = _pair(_quotes(earlier), broadcast_if_small(_trips(fresh), size))
+    later, quote_count = _within_reach(seen, fresh.where(F.col(_SIDE) == "quote"), 1)
+    earlier, trip_count = _within_reach(seen, fresh.where(F.col(_SIDE) == "trip"), -1)
+    new_quotes = broadcast_if_small(_quotes(fresh), quote_count)
+    by_quote = _pair(new_quotes, _trips(union_all([later, fresh])))
+    by_trip = _pair(_quotes(earlier), broadcast_if_small(_trips(fresh), trip_count))
     return union_all([by_quote, by_trip])
 
 
+def _within_reach(seen: StoredTable, events: DataFrame, direction: int) -> tuple[DataFrame, int]:
+    """The stored rows up to a day after (1) or before (-1) ``events``, and twice their number."""
+    shifted = {
+        _DAY: F.date_add(_DAY, direction),
+        _MINUTE: F.col(_MINUTE) + direction * QUOTE_VALID_HOURS * 60,
+    }
+    reach = union_all([events, events.withColumns(shifted)])
+    days = seen.partitions_of(reach)
+    return seen.read(days).where(within_bounds_of(reach, _BOUNDED)), sum(days.values())
+
+
 def _quotes(events: DataFrame) -> DataFrame:
     """Each quote under both days on which its trip may arrive."""
-    return events.where(F.isnotnull(QUOTE_ID)).select(
+    return events.where(F.col(_SIDE) == "quote").select(
         QUOTE_ID,
         TRIP_ID,
         F.col(_TIME).alias(QUOTED_AT),
@@ -98,7 +112,7 @@ def _quotes(events: DataFrame) -> DataFrame:
 
 
 def _trips(events: DataFrame) -> DataFrame:
-    return events.where(F.isnull(QUOTE_ID)).select(
+    return events.where(F.col(_SIDE) == "trip").select(
         TRIP_ID, F.col(_TIME).alias(RECEIVED_AT), F.col(_AMOUNT).alias(FARE), _DAY
     )
 

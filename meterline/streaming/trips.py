@@ -14,19 +14,12 @@ from meterline.columns import (
 )
 from meterline.functions.trips import is_valid
 from meterline.operators.cleaning import clean
-from meterline.operators.combining import latest_per_key, union_all
 from meterline.operators.imputation import FillValues
-from meterline.operators.upserts import (
-    ID_BUCKET,
-    not_yet_stored,
-    stored_matches,
-    upsert,
-    with_id_bucket,
-)
+from meterline.operators.upserts import KeyedTable
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.streams import CATCH_UP, Pace, read_stream
 from meterline.sources.tables import TRIP_FEED, read_trips
-from meterline.sources.workspace import cached, output_folder
+from meterline.sources.workspace import output_folder
 from meterline.streaming.sinks import Sinks, read_appended
 
 VERSION_COUNT = "version_count"
@@ -59,25 +52,19 @@ def stream_latest_trips(
     """Keep each trip's latest version in ``current_trips``, valid or not, in any order of arrival.
 
     A new version may come at any time, so no stream state is kept that would have to grow for
-    ever. Each batch is merged with the stored rows of its own trips instead. The narrow table
-    ``trip_versions`` lists the versions seen, which makes their count immune to repeats.
+    ever. Each batch is upserted into that ``KeyedTable`` instead, without reading it. The narrow
+    table ``trip_versions`` lists the versions seen, which makes their count immune to repeats.
     """
     folder = output_folder(spark, output)
-    current = StoredTable(spark, f"{folder}/current_trips", [ID_BUCKET])
-    versions = StoredTable(spark, f"{folder}/trip_versions", [ID_BUCKET])
+    current = KeyedTable(spark, f"{folder}/current_trips", [TRIP_ID], [RECEIVED_AT])
+    versions = StoredTable(spark, f"{folder}/trip_versions")
 
     def absorb(batch: DataFrame) -> None:
-        records = with_id_bucket(batch, current)
-        earlier = stored_matches(current, records, [TRIP_ID]).drop(VERSION_COUNT)
-        latest = latest_per_key(union_all([records, earlier]), [TRIP_ID], [RECEIVED_AT])
-        stamps = with_id_bucket(batch.select(*VERSION), versions)
-        with cached(not_yet_stored(versions, stamps.distinct(), VERSION)) as fresh:
-            seen = union_all([fresh, stored_matches(versions, stamps, [TRIP_ID])])
-            counts = seen.groupBy(TRIP_ID).agg(F.count("*").alias(VERSION_COUNT))
-            upsert(current, latest.join(counts, TRIP_ID), [TRIP_ID])
-            versions.append(versions.clustered(fresh))
+        current.upsert(batch)
+        versions.append(batch.select(*VERSION), compact=lambda stamps: stamps.distinct())
 
     with Sinks(spark, pace) as sinks:
-        sinks.update(read_stream(spark, source, TRIP_FEED, pace), "append", current, absorb)
-    shown = (*VERSION, PICKUP_TIME, PICKUP_ZONE, DISTANCE, FARE)
-    return current.read().select(*shown, is_valid().alias("is_valid"), VERSION_COUNT)
+        sinks.update(read_stream(spark, source, TRIP_FEED, pace), "append", versions, absorb)
+    counts = versions.read().distinct().groupBy(TRIP_ID).agg(F.count("*").alias(VERSION_COUNT))
+    shown = (*VERSION, PICKUP_TIME, PICKUP_ZONE, DISTANCE, FARE, is_valid().alias("is_valid"))
+    return current.read().select(*shown).join(counts, TRIP_ID)

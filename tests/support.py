@@ -4,16 +4,19 @@ import contextlib
 import importlib
 import importlib.util
 import math
+import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from meterline.catalog import Job, jobs
 from meterline.session import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING, configured
@@ -122,13 +125,46 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextlib.contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all that is collected, counted or written in the block."""
+    recorded: list[str] = []
+
+    def record(owner: type, action: str, frame_of: Callable[..., DataFrame]) -> None:
+        original = getattr(owner, action)
+
+        def recording(self, *arguments, **options):
+            recorded.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        patch.setattr(owner, action, recording)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("collect", "toArrow"):
+            record(ClassicDataFrame, action, lambda frame: frame)
+        record(ClassicDataFrame, "count", lambda frame: frame.groupBy().count())
+        for action in ("parquet", "csv"):
+            record(DataFrameWriter, action, lambda writer: writer._df)
+        yield recorded
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    """The filters and columns of every scan in ``plans`` of a location that names ``table``."""
+    return re.findall(rf"Location: .*/{table}.*\n((?:.+\n)*?ReadSchema: .*)", "\n".join(plans))
+
+
+def rows_in_files(folder: Path) -> int:
+    """The rows of all Parquet files in ``folder``, superseded or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 @contextlib.contextmanager
 def stopped_at_commit_of(table: str) -> Iterator[None]:
     """Stop the job in the block when the table's files are written but not yet published."""
     append = Journal.append
 
     def stop_or_append(journal: Journal, document: dict) -> None:
-        if f"/{table}/" in journal.folder:
+        if journal.folder.removesuffix("/_journal").endswith(f"/{table}"):
             raise RuntimeError("stopped by the test")
         append(journal, document)
 

@@ -1,6 +1,8 @@
 """Stored results end up the same when work is split over runs, repeated or interrupted."""
 
+import os
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -10,16 +12,22 @@ from meterline.operators.amendments import AmendableTrips, DemandSummary
 from meterline.operators.deliveries import CombinedTrips
 from meterline.plans import full_analysis, loading
 from meterline.plans.shared_sql import IS_VALID
+from meterline.session import configured
 from meterline.sources import csv_export
 from meterline.sources.stored_table import StoredTable
 from tests import samples
 from tests.samples import NOON, frame, trip
 from tests.support import (
+    AS_IF_HUGE,
     assert_matches_sql,
     assert_same_rows,
     column,
     jobs_with_sql,
+    plan_of,
+    recorded_plans,
+    rows_in_files,
     run_sql,
+    scans_of,
     stopped_at_commit_of,
 )
 
@@ -51,7 +59,8 @@ def test_daily_load_in_several_interrupted_runs(spark, awkward, tmp_path):
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        (loading.merge_amendments, "amended_trips"),
+        (loading.merge_amendments, "amended_trips/amendments/versions"),
+        (loading.refresh_demand_after_amendments, "demand_by_date/amendments/versions"),
         (loading.refresh_demand_after_amendments, "demand_by_date"),
     ],
 )
@@ -81,21 +90,92 @@ def test_amendments_can_be_merged_in_any_order(spark, awkward, tmp_path):
     assert_matches_sql(trips.read(), loading.merge_amendments, awkward)
 
 
-def test_merge_rewrites_only_buckets_with_amended_trips(spark, tmp_path):
-    trips = AmendableTrips(spark, str(tmp_path))
-    trips.create(frame(spark, [trip(1), trip(5_000_000)]))
-    before = set(trips.read().inputFiles())
-    trips.merge(frame(spark, [amendment(1, 1, is_void=True)], "trip_amendments"))
-    assert column(trips.read(), "trip_id") == [5_000_000]
-    assert len(before & set(trips.read().inputFiles())) == 1
+def test_a_later_load_reads_whole_records_only_from_new_files(spark, tmp_path):
+    def deliver(day):
+        records = [trip(day, received_at=NOON + timedelta(days=day))]
+        frame(spark, records, "trip_feed").write.mode("append").parquet(str(feed))
+
+    feed = tmp_path / "trip_feed.parquet"
+    deliver(0)
+    for file in feed.iterdir():
+        os.utime(file, (1000, 1000))
+    loading.load_feed_by_day(spark, str(tmp_path), f"{tmp_path}/out")
+    deliver(1)
+    with recorded_plans() as plans:
+        ledger = loading.load_feed_by_day(spark, str(tmp_path), f"{tmp_path}/out")
+
+    assert column(ledger, "rows_loaded") == [1, 1]
+    search, *loads = scans_of("trip_feed", plans)
+    assert search.endswith("struct<received_at:timestamp_ntz>")
+    assert loads and all("GreaterThanOrEqual(received_at,2022-03-02" in scan for scan in loads)
+    assert sum("file_modification_time" in plan for plan in plans) == 1 + len(loads)
 
 
-def test_scattered_ids_make_no_file_per_task_and_bucket(spark, tmp_path):
-    ids = spark.range(0, 4000, numPartitions=8).selectExpr("xxhash64(id) AS trip_id")
+@pytest.mark.parametrize("stored", [100, 1000])
+def test_a_merge_writes_only_its_new_winners(spark, tmp_path, stored):
     trips = AmendableTrips(spark, str(tmp_path))
-    trips.create(ids)
-    assert trips.read().count() == 4000
-    assert len(trips.read().inputFiles()) == trips.table.properties["id_buckets"]
+    trips.create(frame(spark, [trip(number) for number in range(stored)]))
+    amendments = [amendment(number, number, fare_amount=9.0) for number in range(0, stored, 2)]
+    trips.merge(frame(spark, amendments, "trip_amendments"))
+    before = rows_in_files(tmp_path)
+    for _ in range(2):
+        trips.merge(frame(spark, [*amendments, amendment(-1, 1, True)], "trip_amendments"))
+        assert rows_in_files(tmp_path) == before + 1
+    assert trips.read().count() == stored - 1
+
+
+def test_original_trips_are_shuffled_once_at_most(spark, awkward, tmp_path):
+    with configured(spark, AS_IF_HUGE), recorded_plans() as plans:
+        reading = plan_of(loading.merge_amendments(spark, awkward, str(tmp_path)))
+    assert not scans_of("originals", plans)
+    assert not [plan for plan in plans if "raw_trips" in plan and "Exchange" in plan]
+    shuffled = re.findall(r"\) Exchange\nInput.*", reading)
+    assert sum("fare_amount" in row and "is_void" not in row for row in shuffled) == 1
+
+
+def test_refresh_takes_batches_and_ignores_what_changes_nothing(spark, tmp_path):
+    tomorrow = NOON + timedelta(days=1)
+    trips = frame(spark, [trip(1), trip(2), trip(3), trip(4, tpep_pickup_datetime=tomorrow)])
+    summary = DemandSummary(spark, str(tmp_path))
+    summary.create(trips)
+    [untouched] = summary.table.read({str(tomorrow.date())}).inputFiles()
+    losing = amendment(1, 1, tpep_pickup_datetime=tomorrow)
+    batches = [[losing, amendment(2, 1, is_void=True)], [amendment(3, 2, is_void=True)]]
+    for batch in batches:
+        summary.refresh(trips, frame(spark, batch, "trip_amendments"))
+    assert sorted(summary.read().collect())[0] == (NOON.date(), 12, 1, 8.0, -2)
+    assert untouched in summary.read().inputFiles()
+
+    written = set(tmp_path.rglob("*"))
+    for batch in (*batches, [losing]):
+        DemandSummary(spark, str(tmp_path)).refresh(trips, frame(spark, batch, "trip_amendments"))
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_stopped_refresh_is_completed_before_the_trip_moves_on(spark, tmp_path):
+    def refresh(amendment_id):
+        moved = amendment(amendment_id, 1, tpep_pickup_datetime=NOON.replace(day=amendment_id))
+        DemandSummary(spark, path).refresh(trips, frame(spark, [moved], "trip_amendments"))
+
+    path, trips = f"{tmp_path}/summary", frame(spark, [trip(1)])
+    DemandSummary(spark, path).create(trips)
+    with stopped_at_commit_of("summary"):
+        refresh(2)
+    refresh(3)
+    found = sorted(DemandSummary(spark, path).read().collect())
+    assert [(row.pickup_date.day, row.trip_count) for row in found] == [(1, 0), (3, 1)]
+
+
+def test_refresh_bounds_its_scans_of_the_trips(spark, tmp_path):
+    source = samples.write_tables(tmp_path, raw_trips=[trip(1), trip(2)])
+    trips = spark.read.parquet(f"{source}/raw_trips.parquet")
+    summary = DemandSummary(spark, f"{tmp_path}/summary")
+    summary.create(trips)
+    with recorded_plans() as plans:
+        summary.refresh(trips, frame(spark, [amendment(1, 2, is_void=True)], "trip_amendments"))
+    search, recount = scans_of("raw_trips", plans)
+    assert "GreaterThanOrEqual(trip_id,2)" in search and "fare_amount" not in search
+    assert "LessThan(tpep_pickup_datetime,2022-03-02" in recount
 
 
 def test_refresh_rewrites_only_dates_that_a_trip_leaves_or_enters(spark, tmp_path):
@@ -161,7 +241,7 @@ def test_full_analysis_skips_finished_stages_and_redoes_unfinished_ones(spark, s
 
     stages = job(spark, small, output)
     assert_matches_sql(stages, job, small)
-    assert len(list(tmp_path.glob("clean_trips/commit=*"))) == 1
+    assert len(list(tmp_path.glob("clean_trips/commit-*"))) == 1
     exported = csv_export.read_csv(spark, f"{output}/cleaned_trips_csv", cleaned.schema)
     assert_same_rows(exported, cleaned)
     for stage_job in jobs_with_sql():

@@ -1,6 +1,7 @@
 """Streams reach the same result however their input is cut up, and after stops and replays."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -21,7 +22,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     column,
+    recorded_plans,
+    rows_in_files,
     run_sql,
+    scans_of,
     stopped_at_commit_of,
 )
 
@@ -55,12 +59,12 @@ class Inbox:
         table = pa.Table.from_pylist(rows, samples.SCHEMAS[name])
         pq.write_table(table, self._folder / f"{name}.parquet")
 
-    def deliver(self, name: str, *batches: list[dict]) -> None:
+    def deliver(self, name: str, *batches: list[dict], days_old: int = 0) -> None:
         for rows in batches:
             self._clock += 1
             draft = self._folder / f"{self._clock}.parquet"
             pq.write_table(pa.Table.from_pylist(rows, samples.SCHEMAS[name]), draft)
-            os.utime(draft, (self._clock, self._clock))
+            os.utime(draft, (self._clock, self._clock - days_old * 86_400))
             draft.rename(self._folder / f"{name}.parquet" / draft.name)
 
     def run(self, spark, job):
@@ -103,6 +107,47 @@ def test_batches_restart_and_replay_change_nothing(spark, inbox, job, stamp):
     assert_matches_sql(inbox.run(spark, job), job, inbox.source)
 
 
+@pytest.mark.parametrize("job", [*FEED_JOBS, quotes.stream_quote_errors])
+def test_a_file_dated_long_before_the_others_is_taken_in(spark, inbox, job):
+    for half, days_old in enumerate([0, 30]):
+        for name in ("trip_feed", "fare_quotes"):
+            inbox.deliver(name, inbox.tables[name][half::2], days_old=days_old)
+        result = inbox.run(spark, job)
+    assert_matches_sql(result, job, inbox.source)
+
+
+@pytest.mark.parametrize("stored", [100, 1000])
+def test_a_new_version_costs_the_same_in_any_table(spark, inbox, stored):
+    inbox.deliver("trip_feed", [trip(number) for number in range(stored)])
+    inbox.run(spark, trips.stream_latest_trips)
+    inbox.deliver("trip_feed", [trip(1, received_at=NOON + timedelta(days=1))])
+    with recorded_plans() as plans:
+        inbox.run(spark, trips.stream_latest_trips)
+    assert rows_in_files(Path(inbox.output, "current_trips")) == stored + 1
+    assert not scans_of("out", plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (demand.stream_zone_windows, "timely_trips"),
+        (quotes.stream_quote_errors, "quotes_and_trips"),
+    ],
+)
+def test_a_batch_reads_history_only_within_its_bounds(spark, inbox, job, history):
+    for number in (1, 2):
+        quote = {"quote_id": number, "trip_id": number, "quoted_at": NOON, "quoted_fare": 7.0}
+        inbox.deliver("trip_feed", [trip(number)])
+        inbox.deliver("fare_quotes", [quote])
+        with recorded_plans() as plans:
+            inbox.run(spark, job)
+    scans = scans_of(history, plans)
+    assert scans
+    for scan in scans:
+        assert "GreaterThanOrEqual(trip_id,2)" in scan
+        assert re.search(r"GreaterThanOrEqual\(\w*minute,", scan)
+
+
 @pytest.mark.parametrize("ahead", ["fare_quotes", "trip_feed"])
 def test_quotes_match_whichever_stream_runs_ahead(spark, inbox, ahead):
     job = quotes.stream_quote_errors
@@ -152,7 +197,10 @@ def test_fast_clocks_and_day_old_trips_lose_no_timely_row(spark, inbox):
 
     windows = inbox.run(spark, demand.stream_zone_windows)
     assert sorted(windows.collect()) == [(day_old, 1, 1, 8.0), (NOON, 1, 2, 8.0)]
-    set_aside = spark.read.parquet(f"{inbox.output}/untimely_trips")
+    inbox.deliver("trip_feed", received(0, far_future) * 2)
+    inbox.run(spark, demand.stream_zone_windows)
+    set_aside = StoredTable(spark, f"{inbox.output}/untimely_trips").read().drop("received_date")
+    assert sorted(column(set_aside, "trip_id")) == [0, 4]
     assert_same_rows(set_aside, run_sql(UNTIMELY_TRIPS, inbox.source))
 
 

@@ -42,7 +42,7 @@ def forward_selection(rows: Moments, label: str) -> Iterator[Step]:
 
     def rmse(covariance: np.ndarray) -> float:
         left = covariance[-1, -1]
-        return math.sqrt(left) if left > _EXPLAINED * variances[-1] else 0.0
+        return 0.0 if left <= _EXPLAINED * variances[-1] else math.sqrt(left)
 
     while candidates:
         trials = {name: after_adding(unexplained, position[name]) for name in candidates}

@@ -21,8 +21,9 @@ from meterline.sources.workspace import materialize
 
 CHARGES = ("base_fare", "per_mile", "per_minute")
 
-# A tariff with fewer trips is priced with the charges fitted to all tariffs together.
-MIN_TARIFF_TRIPS = 10
+# Each tariff is fitted as if it also had this many trips, spread like those of all tariffs. They
+# settle what its own trips leave open, and matter less and less as it gets more of them.
+POOLED_TRIPS = 0.1
 
 # Added to the variances of distance and duration, so that constant or collinear ones still solve.
 _RIDGE = 1e-4
@@ -57,7 +58,7 @@ def _with_charges(sums: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TariffModel:
-    """A table of charges by rate code, and pooled charges for codes that are rare or unseen."""
+    """A table of charges by rate code, and pooled charges for unseen codes."""
 
     tariffs: DataFrame
     size: int
@@ -76,13 +77,15 @@ class TariffModel:
         if not size:
             raise ModelError("Cannot train a fare model: no usable trips remain for training")
         overall = sums.agg(*(F.sum(name).alias(name) for name in (TRIP_COUNT, *_SUMS)))
-        tariffs = _with_charges(sums.where(F.col(TRIP_COUNT) >= MIN_TARIFF_TRIPS))
-        [pooled] = _with_charges(overall).select(*CHARGES).collect()
-        return cls(tariffs.select(RATE_CODE, TRIP_COUNT, *CHARGES), size, pooled)
+        [pooled] = _with_charges(overall).collect()
+        share = POOLED_TRIPS / pooled[TRIP_COUNT]
+        shrunk = {name: F.col(name) + share * pooled[name] for name in (TRIP_COUNT, *_SUMS)}
+        tariffs = _with_charges(sums.withColumns(shrunk))
+        return cls(tariffs.select(RATE_CODE, *CHARGES), size, pooled)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``tariff_rows`` with a ``prediction``, held to the range of fares that was learned."""
-        charges = broadcast_if_small(self.tariffs.select(RATE_CODE, *CHARGES), self.size)
+        charges = broadcast_if_small(self.tariffs, self.size)
         priced = join_null_safe(rows, charges, [RATE_CODE], "left")
         return priced.withColumn(PREDICTION, self._prediction()).drop(*CHARGES)
 

@@ -8,34 +8,27 @@ the effects are penalised. Eliminating intercept and slope leaves one equation p
 
 ``miles`` is the zone's summed deviation from the mean distance, ``excess`` its summed residual
 from the plain distance line, N the number of trips and S their summed squared deviation in
-distance. One scan yields these sums per route. A city's few hundred zones are then solved
-directly; any larger number by conjugate gradients on the distributed route table.
+distance. One scan yields these sums per route, and conjugate gradients solve the equations on the
+distributed route table.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.columns import DISTANCE, DROPOFF_ZONE, FARE, PICKUP_ZONE, ROUTE, TRIP_COUNT
-from meterline.errors import ModelError
 from meterline.models.fare_line import require_line
-from meterline.operators.combining import broadcast_if_small
+from meterline.operators.combining import broadcast_if_small, union_all
 from meterline.operators.demand import ZONE_ID
 from meterline.operators.moments import Moments
-from meterline.sources.frames import small_frame
 from meterline.sources.workspace import materialize
 
 PENALTY_PER_TRIP = 0.001
 
-# Effects up to this number are solved as one dense system, from at most 512 ** 2 routes.
-DIRECT_SOLVE_LIMIT = 1024
-
 _SIDES = {"pickup": PICKUP_ZONE, "dropoff": DROPOFF_ZONE}
 _LEVEL = ["side", ZONE_ID]
 _EFFECT_TOLERANCE = 1e-5
-_MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -48,9 +41,7 @@ class _Equations:
     penalty: float
 
 
-def fit_zone_effects(
-    rows: DataFrame, moments: Moments, direct_solve_limit: int = DIRECT_SOLVE_LIMIT
-) -> DataFrame:
+def fit_zone_effects(rows: DataFrame, moments: Moments) -> DataFrame:
     """Fit the effects to ``rows``, whose distance and fare have the given ``moments``.
 
     Gives ``side``, ``locationid``, ``trip_count`` and ``effect``, with the model's ``slope`` and
@@ -74,8 +65,7 @@ def fit_zone_effects(
         spread=moments.variance(DISTANCE) * moments.count,
         penalty=PENALTY_PER_TRIP * moments.count,
     )
-    is_small = equations.level_count <= direct_solve_limit
-    effects = _solve_directly(equations) if is_small else _solve_iteratively(equations)
+    effects = _solve(equations)
 
     [(by_trips, by_miles)] = effects.selectExpr(
         "sum(trips * effect)", "sum(miles * effect)"
@@ -91,67 +81,55 @@ def fit_zone_effects(
     )
 
 
-def _solve_directly(equations: _Equations) -> DataFrame:
-    sides, zones, trips, miles, excess = zip(*equations.levels.collect(), strict=True)
-    position = {level: index for index, level in enumerate(zip(sides, zones, strict=True))}
-    counts = np.array(trips, dtype=float)
-    matrix = np.diag(counts + equations.penalty)
-    for pickup, dropoff, shared in equations.routes.select(*ROUTE, "trips").collect():
-        start, end = position["pickup", pickup], position["dropoff", dropoff]
-        matrix[start, end] = matrix[end, start] = shared
-    matrix -= np.outer(counts, counts) / equations.trips + np.outer(miles, miles) / equations.spread
-    effects = np.linalg.solve(matrix, excess).tolist()
-    return small_frame(
-        equations.levels.sparkSession,
-        zip(sides, zones, trips, miles, effects, strict=True),
-        f"side string, {ZONE_ID} bigint, trips bigint, miles double, effect double",
-    )
-
-
-def _solve_iteratively(equations: _Equations) -> DataFrame:
+def _solve(equations: _Equations) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal. ``excess`` becomes the residual.
 
-    No eigenvalue is below the penalty, so the residual bounds the error of every effect.
+    This is the form of Chronopoulos and Gear (1989), with one join and one sum per iteration. No
+    eigenvalue is below the penalty, so the residual bounds the error of every effect. None is over
+    2,001 times the penalty, so the iterations do not grow with the trips or the zones.
     """
-    trips, miles, excess, direction = map(F.col, ("trips", "miles", "excess", "direction"))
-    diagonal = trips + equations.penalty
-    state = equations.levels.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    previous = float("inf")
-    for _ in range(_MAX_ITERATIONS):
-        [(unmet, current)] = state.agg(
-            F.sqrt(F.sum(excess * excess)), F.sum(excess * excess / diagonal)
-        ).collect()
-        if unmet <= _EFFECT_TOLERANCE * equations.penalty:
-            return state
-        state = state.withColumn("direction", excess / diagonal + direction * (current / previous))
+    trips, miles, excess, guess = map(F.col, ("trips", "miles", "excess", "guess"))
+    guessed = {"guess": excess / (trips + equations.penalty)}
+    zeros = dict.fromkeys(("effect", "direction", "response"), F.lit(0.0))
+    state, previous, step = equations.levels.withColumns(zeros | guessed), float("inf"), 1.0
+    while True:
         # Storing each iteration keeps plans short and lets a lost executor cost one step at most.
-        state, _ = materialize(state.join(_pull_of_other_ends(equations, state), _LEVEL))
-        local = diagonal * direction + F.col("pull")
-        [(along, by_trips, by_miles)] = state.agg(
-            F.sum(direction * local), F.sum(direction * trips), F.sum(direction * miles)
+        state, _ = materialize(_with_pull_of_other_ends(equations, state))
+        [(unmet, current, pulled, by_trips, by_miles)] = state.agg(
+            F.sqrt(F.sum(excess * excess)),
+            *(F.sum(guess * other) for other in (excess, F.col("pull"), trips, miles)),
         ).collect()
+        if not unmet > _EFFECT_TOLERANCE * equations.penalty:
+            return state
         level, tilt = by_trips / equations.trips, by_miles / equations.spread
-        step = current / (along - by_trips * level - by_miles * tilt)
+        curvature = current + pulled - by_trips * level - by_miles * tilt
+        carried, previous = current / previous, current
+        step = current / (curvature - carried * current / step)
+        direction = guess + F.col("direction") * carried
+        own_response = excess + F.col("pull") - trips * level - miles * tilt
+        response = own_response + F.col("response") * carried
         moved = {
+            "direction": direction,
+            "response": response,
             "effect": F.col("effect") + direction * step,
-            "excess": excess - (local - trips * level - miles * tilt) * step,
+            "excess": excess - response * step,
         }
-        state, previous = state.withColumns(moved).drop("pull"), current
-    raise ModelError(f"The zone effects did not converge in {_MAX_ITERATIONS} iterations")
-
-
-def _pull_of_other_ends(equations: _Equations, state: DataFrame) -> DataFrame:
-    """Per zone and side, the sum over its routes of trips times the other end's ``direction``."""
-
-    def pull_on(side: str, other: str) -> DataFrame:
-        directions = state.where(F.col("side") == other).select(
-            F.col(ZONE_ID).alias(_SIDES[other]), "direction"
-        )
-        lookup = broadcast_if_small(directions, equations.level_count)
-        return (
-            equations.routes.join(lookup, _SIDES[other])
-            .groupBy(F.lit(side).alias("side"), F.col(_SIDES[side]).alias(ZONE_ID))
-            .agg(F.sum(F.col("trips") * F.col("direction")).alias("pull"))
-        )
-
-    return pull_on("pickup", "dropoff").union(pull_on("dropoff", "pickup"))
+        state = state.withColumns(moved).withColumns(guessed).drop("pull")
+
+
+def _with_pull_of_other_ends(equations: _Equations, state: DataFrame) -> DataFrame:
+    """Add ``pull``: the sum over a zone's routes of their trips times the other end's ``guess``."""
+    ends = [
+        F.struct(F.lit(side).alias("side"), F.col(zone).cast("bigint").alias(ZONE_ID))
+        for side, zone in _SIDES.items()
+    ]
+    both_ways = [F.struct(own.alias("own"), far.alias("far")) for own, far in (ends, ends[::-1])]
+    guesses = state.select(F.struct(_LEVEL).alias("far"), "guess")
+    pulls = (
+        equations.routes.select("trips", F.inline(F.array(both_ways)))
+        .join(broadcast_if_small(guesses, equations.level_count), "far")
+        .select("own.*", (F.col("trips") * F.col("guess")).alias("pull"))
+    )
+    together = union_all([state, pulls])
+    sums = (F.sum(name).alias(name) for name in together.drop(*_LEVEL).columns)
+    return together.groupBy(_LEVEL).agg(*sums)

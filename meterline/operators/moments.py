@@ -14,11 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterline.functions.values import double_sql, quoted
+from meterline.errors import ModelError
+from meterline.functions.values import as_column, double_sql, quoted
 
 # A variance this many times smaller than the squared mean has lost too many digits to cancellation.
 _CANCELLATION_LIMIT = 1e4
 
+# The squares of values up to this size can be summed over any number of rows.
+_SAFE_MAGNITUDE = 1e100
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -32,6 +36,7 @@ class Moments:
     highs: np.ndarray
 
     @classmethod
+    @np.errstate(over="ignore", invalid="ignore")
     def pool(cls, columns: Sequence[str], parts: Iterable[Self]) -> Self:
         """The moments of ``columns`` over the rows of all ``parts`` (Chan, Golub and LeVeque)."""
         parts = [part.select(columns) for part in parts if part.count]
@@ -71,6 +76,11 @@ class Moments:
             np.append(self.highs, values),
         )
 
+    @property
+    def is_finite(self) -> bool:
+        """False if a sum has overflowed."""
+        return bool(np.isfinite(self.scatter).all() and np.isfinite(self.means).all())
+
     def mean(self, column: str) -> float:
         """The mean of a column."""
         return float(self.means[self.columns.index(column)])
@@ -106,6 +116,22 @@ def collect_moments(rows: DataFrame, columns: Sequence[str], weight: str | None
     return Moments.pool(columns, moments_by_group(rows, columns, (), weight).values())
 
 
+def scale_free_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    """Like ``collect_moments``, for uses such as correlation that do not depend on units.
+
+    If a sum overflows, a second pass measures each huge column in units of its largest value.
+    """
+    moments = collect_moments(rows, columns)
+    if not moments.is_finite:
+        largest = {name: max(map(abs, moments.range(name))) for name in columns}
+        huge = [name for name in columns if largest[name] > _SAFE_MAGNITUDE]
+        scaled = rows.withColumns({name: as_column(name) / largest[name] for name in huge})
+        moments = collect_moments(scaled, columns)
+    if not moments.is_finite:
+        raise ModelError(f"Cannot sum {', '.join(columns)}: a value is not finite")
+    return moments
+
+
 def moments_by_group(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], weight: str | None = None
 ) -> dict[tuple, Moments]:
@@ -158,6 +184,7 @@ def _sum_products(
     }
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def _from_sums(columns: Sequence[str], group: Row, origin: np.ndarray) -> Moments:
     sums, lows, highs = (np.array(group[name], dtype=float) for name in ("sums", "lows", "highs"))
     products = np.empty((len(columns), len(columns)))

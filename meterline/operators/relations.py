@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from meterline.functions.values import ColumnOrName, as_column, finite
 from meterline.operators.distributions import evenly_spaced
-from meterline.operators.moments import Moments, collect_moments, moments_by_group
+from meterline.operators.moments import (
+    Moments,
+    collect_moments,
+    moments_by_group,
+    scale_free_moments,
+)
 from meterline.operators.tally import WEIGHT, Tally
 from meterline.sources.frames import small_frame
 
@@ -43,7 +48,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for each pair of a few columns, over the rows where both are finite.
 
     Rows are grouped by which columns they lack, giving at most ``2 ** len(columns)`` groups. A
-    pair then pools the groups that have both of its columns, so one scan serves all pairs.
+    pair then pools the groups that have both of its columns, so one scan serves all pairs. Only a
+    pair whose sums overflow is measured again by itself.
     """
     names = sorted(columns)
     gaps = sum(F.isnull(name).cast("int") * (1 << bit) for bit, name in enumerate(names))
@@ -54,6 +60,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         needed = 1 << names.index(first) | 1 << names.index(second)
         complete = (moments for (lacking,), moments in groups.items() if not lacking & needed)
         pooled = Moments.pool([first, second], complete)
+        if not pooled.is_finite:
+            pooled = scale_free_moments(values.dropna(subset=[first, second]), [first, second])
         return first, second, pooled.count, pooled.correlation(first, second)
 
     return small_frame(

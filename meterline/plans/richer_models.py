@@ -18,7 +18,7 @@ from meterline.columns import (
     TRIP_ID,
 )
 from meterline.functions import lines
-from meterline.functions.draws import record_key
+from meterline.functions.draws import content_key
 from meterline.functions.trips import is_charted
 from meterline.models.fare_line import MODEL_INPUT, ModellingSet, StandardSet, require_line
 from meterline.models.multi_feature import CATEGORIES, MEASURES, MultiFeatureModel, feature_rows
@@ -27,7 +27,7 @@ from meterline.models.selection import forward_selection
 from meterline.models.tariffs import TariffModel, tariff_rows
 from meterline.models.zone_effects import fit_zone_effects
 from meterline.operators.imputation import FillValues, known_for_cleaning
-from meterline.operators.moments import collect_moments
+from meterline.operators.moments import collect_moments, scale_free_moments
 from meterline.operators.tally import WEIGHT
 from meterline.sources.files import Journal
 from meterline.sources.frames import small_frame
@@ -94,7 +94,7 @@ def forward_feature_selection(spark: SparkSession, source: str) -> DataFrame:
     """Add five numeric features one at a time, most useful first, to show what each is worth."""
     trips = read_trips(spark, source, (*MODEL_INPUT, PASSENGERS))
     rows = feature_rows(trips, FillValues.learn(trips, modes=[RATE_CODE, PASSENGERS]))
-    steps = forward_selection(collect_moments(rows, [*MEASURES, *CATEGORIES, FARE]), FARE)
+    steps = forward_selection(scale_free_moments(rows, [*MEASURES, *CATEGORIES, FARE]), FARE)
     return small_frame(
         spark,
         [(number, *step) for number, step in enumerate(steps, start=1)],
@@ -107,17 +107,18 @@ def multi_feature_fare_model(
 ) -> DataFrame:
     """Tune a model on distance, duration, passengers, hour and weekday, and score the feed.
 
-    It learns from the raw trips only. The chosen setting and the coefficients are logged and
-    stored as ``multi_feature_model``.
+    It learns from the raw trips only. The chosen setting and all that is needed to repeat the
+    predictions are logged and stored as ``multi_feature_model``.
     """
     needed = (*MODEL_INPUT, PASSENGERS)
     plausible = {PASSENGERS: known_for_cleaning(PASSENGERS)}
     trips = read_trips(spark, source, needed).withColumns(plausible)
     feed = read_table(spark, source, TRIP_FEED, (TRIP_ID, RECEIVED_AT, *needed))
     fills = FillValues.learn(trips, modes=[RATE_CODE, PASSENGERS])
-    tuned = MultiFeatureModel.tune(feature_rows(trips, fills), record_key(trips))
+    tuned = MultiFeatureModel.tune(feature_rows(trips, fills), content_key(trips))
 
     report = tuned.setting._asdict() | asdict(tuned.model)
+    report |= {"passenger_range": tuned.passenger_range, "fill_values": fills.modes}
     Journal(spark, f"{output_folder(spark, output)}/multi_feature_model").append(report)
     _log.info("Multi-feature fare model: %s", report)
     unseen = feature_rows(feed.withColumns(plausible), fills)

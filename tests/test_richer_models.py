@@ -8,13 +8,11 @@ import numpy as np
 import pytest
 
 from meterline.errors import ModelError
-from meterline.models.fare_line import ModellingSet
-from meterline.models.zone_effects import fit_zone_effects
-from meterline.plans import richer_models, shared_sql
+from meterline.plans import relations, richer_models, shared_sql
 from meterline.plans.shared_sql import DURATION, IS_CHARTED, IS_STANDARD, MODEL_TABLES
-from meterline.sources.tables import read_trips
+from meterline.session import configured
 from tests import samples
-from tests.support import arrays, column, run_sql
+from tests.support import AS_IF_HUGE, arrays, column, run_sql
 
 USABLE = f"{IS_CHARTED} AND {DURATION} > 0 AND {DURATION} <= 180"
 
@@ -151,12 +149,34 @@ def test_zone_effects(spark, source):
     assert_zone_effects_are_the_ridge_solution(found, source)
 
 
-def test_zone_effects_for_more_zones_than_one_system_holds(spark, awkward):
-    trips = ModellingSet.of(read_trips(spark, awkward))
-    found = fit_zone_effects(trips.rows, trips.moments(), direct_solve_limit=0)
+def test_zone_effects_with_shuffled_joins(spark, awkward):
+    with configured(spark, AS_IF_HUGE):
+        found = richer_models.zone_effects_fare_model(spark, awkward)
     assert_zone_effects_are_the_ridge_solution(found, awkward)
 
 
+@pytest.mark.parametrize("huge", [1e200, -1.7e308])
+def test_one_huge_passenger_count_spoils_neither_selection_nor_correlation(spark, tmp_path, huge):
+    numbers = np.arange(200.0)
+    distance, passengers = 1 + numbers % 17, np.append(huge, 1 + numbers[1:] % 4)
+    fare, tip = 3 + 2 * distance + numbers % 5, np.append(math.nan, numbers[1:] % 8)
+    names = ("trip_distance", "fare_amount", "passenger_count", "tip_amount")
+    columns = zip(distance, fare, passengers, tip, strict=True)
+    trips = [samples.trip(**dict(zip(names, values, strict=True))) for values in columns]
+    source, scaled = samples.write_tables(tmp_path, raw_trips=trips), passengers / abs(huge)
+
+    first, second, *_ = sorted(richer_models.forward_feature_selection(spark, source).collect())
+    for step, features in ((first, [distance]), (second, [distance, scaled])):
+        errors = fare - design(*features) @ least_squares(fare, *features)
+        assert step.rmse == pytest.approx(errors.std())
+    assert (first.feature, second.feature) == ("trip_distance", "passenger_count")
+
+    found = {row[:2]: row[3] for row in relations.correlation_matrix(spark, source).collect()}
+    with_fare, with_tip = np.corrcoef(scaled, fare), np.corrcoef(passengers[1:], tip[1:])
+    assert found["fare_amount", "passenger_count"] == pytest.approx(with_fare[0, 1])
+    assert found["passenger_count", "tip_amount"] == pytest.approx(with_tip[0, 1])
+
+
 def scored_feed(scored, source, usable):
     """The scored rows' errors, after checking that exactly the usable feed rows were scored."""
     rows = scored.collect()
@@ -187,6 +207,7 @@ def test_multi_feature_model_is_as_good_as_distance_and_duration(spark, source,
     report = json.loads(document.read_text())
     assert report["reg_param"] in (0.001, 0.01, 0.1)
     assert len(report["coefficients"]) == 3 + 23 + 6
+    assert report["passenger_range"][0] < report["passenger_range"][1]
 
 
 def test_multi_feature_model_learns_hours_and_weekdays_as_categories(spark, tmp_path):
@@ -223,6 +244,17 @@ def test_all_rates_model_clearly_beats_the_distance_line(spark, source):
     assert np.abs(errors).mean() <= 0.75 * np.abs(baseline).mean()
 
 
+@pytest.mark.parametrize("count", [1, 9, 10])
+def test_all_rates_model_learns_a_flat_tariff_from_few_trips(spark, tmp_path, count):
+    metered = samples.priced_trips([(float(n), 3.0 + 2 * n) for n in range(1, 30)])
+    flat = [
+        samples.trip(ratecodeid=2, trip_distance=12.0 + n, fare_amount=70.0) for n in range(count)
+    ]
+    source = samples.write_tables(tmp_path, raw_trips=metered + flat, trip_feed=flat)
+    predictions = column(richer_models.all_rates_fare_model(spark, source), "prediction")
+    assert predictions == pytest.approx([70.0] * count, abs=5 / math.sqrt(count))
+
+
 def test_all_rates_model_prices_unseen_codes_and_zones(spark, tmp_path):
     history = samples.priced_trips([(float(n), 3.0 + 2 * n) for n in range(1, 30)])
     feed = [samples.trip(1, ratecodeid=77, pulocationid=999), samples.trip(2, ratecodeid=None)]

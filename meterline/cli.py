@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from meterline import settings
 from meterline.catalog import Job, jobs
@@ -36,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
             "--rows", type=int, default=settings.PREVIEW_ROWS, help="result rows to print"
         )
         command.add_argument("--web-ui", action="store_true", help="serve Spark's web page")
+        if _takes(job, "model"):
+            command.add_argument("--model", help="folder of the tuned model, trained if absent")
+        if _takes(job, "start"):
+            command.add_argument("--start", type=date.fromisoformat, help="first day, YYYY-MM-DD")
         if _takes(job, "pace"):
             _add_pace_options(command)
     return parser
@@ -49,9 +54,9 @@ def _add_pace_options(command: argparse.ArgumentParser) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, print the start of its result and return the exit status."""
     arguments = _parser().parse_args(argv)
-    job, options = arguments.job, {}
-    if _takes(job, "output"):
-        options["output"] = arguments.output
+    job = arguments.job
+    taken = (name for name in ("output", "model", "start") if _takes(job, name))
+    options = {name: value for name in taken if (value := vars(arguments)[name])}
     if _takes(job, "pace"):
         options["pace"] = Pace(arguments.every, arguments.files_per_batch)
 

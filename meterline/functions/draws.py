@@ -20,14 +20,6 @@ def content_key(trips: DataFrame) -> list[str]:
     return [*identity_columns(trips), PICKUP_TIME, DROPOFF_TIME, FARE, DISTANCE]
 
 
-def record_key(trips: DataFrame) -> list[str]:
-    """Also tells exact repeats apart, so that a mass of copies cannot tip the share of a draw.
-
-    It uses a row's position in its file, so the trips must come straight from Parquet.
-    """
-    return [*content_key(trips), "_metadata.row_index"]
-
-
 def uniform_draw(purpose: str, seed: int, key: Sequence[str]) -> Column:
     """A number in [0, 1) fixed by the key. Different purposes give independent draws."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *key), 11) / float(2**53)

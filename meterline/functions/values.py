@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
+def constant_doubles(values: Mapping[str, float | None]) -> dict[str, Column]:
+    """Columns of type double that have the given value on every row."""
+    return {name: F.lit(value).cast("double") for name, value in values.items()}
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there are none."""
     return functools.reduce(operator.and_, list(conditions) or [F.lit(True)])

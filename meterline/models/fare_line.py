@@ -1,7 +1,7 @@
 """The modelling set, and the least-squares fare line that scoring and monitoring jobs use."""
 
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,11 @@ class ModellingSet:
     @classmethod
     def trimming(cls, standard: StandardSet) -> Self:
         """Remove the outliers from ``standard``."""
-        fences = exact_fences(standard.tally, FENCED)
+        return cls.inside(standard, exact_fences(standard.tally, FENCED))
+
+    @classmethod
+    def inside(cls, standard: StandardSet, fences: list[Fence]) -> Self:
+        """Keep the trips of ``standard`` that lie inside ``fences``."""
         rows, tally = standard.rows.where(inside(fences)), standard.tally.where(inside(fences))
         return cls(rows, tally, standard.default_rate, fences)
 
@@ -123,15 +127,22 @@ class FareLine:
         """Like ``score``, for the trips inside the fences only."""
         return self.score(trips).where(self.is_inside_fences())
 
+    def to_dict(self) -> dict[str, Any]:
+        """The model as plain values."""
+        return asdict(self) | {"line": self.line._asdict()}
+
+    @classmethod
+    def from_dict(cls, stored: dict[str, Any]) -> Self:
+        """The inverse of ``to_dict``."""
+        fences = Fence(**stored["fare_fence"]), Fence(**stored["distance_fence"])
+        return cls(Line(**stored["line"]), *fences, stored["default_rate"])
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in ``folder``, superseding any stored there before."""
-        Journal(spark, folder).append(asdict(self) | {"line": self.line._asdict()})
+        Journal(spark, folder).append(self.to_dict())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self | None:
         """The model last stored in ``folder``, or None."""
         stored = Journal(spark, folder).latest()
-        if stored is None:
-            return None
-        fences = Fence(**stored["fare_fence"]), Fence(**stored["distance_fence"])
-        return cls(Line(**stored["line"]), *fences, stored["default_rate"])
+        return None if stored is None else cls.from_dict(stored)

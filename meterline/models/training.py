@@ -1,19 +1,25 @@
 """Training and testing the tuned fare-from-distance model."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline import settings
 from meterline.columns import DISTANCE, FARE, PREDICTION, RESIDUAL
-from meterline.functions.draws import content_key, training_fold
-from meterline.functions.trips import has_standard_rate, identity_columns
+from meterline.functions.draws import training_fold
+from meterline.functions.trips import identity_columns
 from meterline.models.elastic_net import LinearModel, Setting, tune, tuning_grid
 from meterline.models.fare_line import FENCED, ModellingSet, StandardSet
+from meterline.operators.cleaning import default_rate_code, standard_trips
 from meterline.operators.moments import Moments, moments_by_group
+from meterline.operators.outliers import Fence
+from meterline.operators.profiling import first_in_order
 from meterline.operators.relations import Line
 from meterline.operators.tally import WEIGHT, Tally
+from meterline.sources.files import Journal
 from meterline.sources.frames import small_frame
 
 FOLD = "fold"
@@ -25,11 +31,35 @@ _SUMMARY_SCHEMA = """
     slope double, intercept double, rmse double, r2 double"""
 
 
+class Split(NamedTuple):
+    """How trips are drawn into the test side and the training folds, for any file layout.
+
+    Without a ``key`` every row is drawn by itself, from its id, distance, fare and its number
+    among rows equal in those, so that a mass of copies cannot tip the shares. Numbering shuffles
+    those three columns once. With a key nothing is shuffled, and rows equal in it stay together.
+    """
+
+    key: Sequence[str] | None = None
+    seed: int = settings.SPLIT_SEED
+    train_share: float = settings.TRAIN_SHARE
+    folds: int = settings.FOLDS
+
+    def apply(self, trips: DataFrame, default_rate: float | None) -> StandardSet:
+        """The standard-rate ``trips`` with their ``fold``, by which they are also tallied."""
+        rows, key = standard_trips(trips, default_rate), self.key
+        if key is None:
+            rows = Tally.of(rows, *identity_columns(rows), DISTANCE, FARE).numbered_rows()
+            key = rows.columns
+        rows = rows.withColumn(FOLD, training_fold(key, self.seed, self.train_share, self.folds))
+        return StandardSet(rows, Tally.of(rows, *FENCED, FOLD), default_rate)
+
+
 @dataclass(frozen=True)
 class TrainedModel:
     """A tuned model with the trips it was made from. Test trips are those with a null ``fold``."""
 
     modelling_set: ModellingSet
+    split: Split
     setting: Setting
     model: LinearModel
     train_rows: int
@@ -71,6 +101,10 @@ class TrainedModel:
         """``test_trips`` with the model's ``prediction``."""
         return self.predict(self.test_trips())
 
+    def preview(self) -> DataFrame:
+        """The first 20 ``test_predictions`` by id, distance and fare."""
+        return first_in_order(self.test_predictions())
+
     def test_residuals(self) -> Tally:
         """The tally of the held-out trips, with their ``residual``."""
         held_out = self.modelling_set.tally.where(F.isnull(FOLD))
@@ -85,6 +119,31 @@ class TrainedModel:
         values = [*self.test.range(FARE), *ends]
         return min(values), max(values)
 
+    def save(self, folder: str) -> None:
+        """Store the model in one step, with all that decides which trips it was tested on."""
+        Journal(self.modelling_set.rows.sparkSession, folder).append(
+            {
+                "model": asdict(self.model),
+                "setting": self.setting._asdict(),
+                "split": self.split._asdict(),
+                "default_rate": self.modelling_set.default_rate,
+                "fences": [asdict(fence) for fence in self.modelling_set.fences],
+                "train_rows": self.train_rows,
+            }
+        )
+
+    @classmethod
+    def load(cls, folder: str, trips: DataFrame) -> Self | None:
+        """The model last stored in ``folder``, tested on the ``trips`` it holds out, or None."""
+        stored = Journal(trips.sparkSession, folder).latest()
+        if stored is None:
+            return None
+        split, fences = Split(**stored["split"]), [Fence(**fence) for fence in stored["fences"]]
+        modelling_set = ModellingSet.inside(split.apply(trips, stored["default_rate"]), fences)
+        test = _held_out(fold_moments(modelling_set))
+        fit = Setting(**stored["setting"]), LinearModel(**stored["model"])
+        return cls(modelling_set, split, *fit, stored["train_rows"], test)
+
 
 def fold_moments(modelling_set: ModellingSet) -> dict[int | None, Moments]:
     """The moments of distance and fare in each fold of a set that was tallied by ``fold``."""
@@ -92,20 +151,23 @@ def fold_moments(modelling_set: ModellingSet) -> dict[int | None, Moments]:
     return {fold: moments for (fold,), moments in groups.items()}
 
 
+def _held_out(parts: dict[int | None, Moments]) -> Moments:
+    return parts.get(None, Moments.pool([DISTANCE, FARE], []))
+
+
 def train(
-    cleaned: DataFrame, key: Sequence[str] | None = None, grid: Sequence[Setting] | None = None
+    trips: DataFrame, key: Sequence[str] | None = None, grid: Sequence[Setting] | None = None
 ) -> TrainedModel:
-    """Select, trim and split cleaned trips, tune on the training part and test on the rest.
+    """Select, trim and split trips, tune on the training part and test on the rest.
 
-    ``key`` decides which side and fold a trip is drawn into; by default, copies stay together. The
-    draw does not depend on the fences, so one scan tallies fare, distance and fold, and every
-    later step reads that tally.
+    Invalid trips are rejected and rate codes filled as in cleaning, so raw and cleaned trips give
+    the same model. ``key`` is that of the ``Split``. The draw does not depend on the fences, so
+    fare, distance and fold are tallied once, and every later step reads that tally.
     """
-    draw = training_fold(key or content_key(cleaned))
-    standard = cleaned.where(has_standard_rate()).withColumn(FOLD, draw)
-    modelling_set = ModellingSet.trimming(StandardSet(standard, Tally.of(standard, *FENCED, FOLD)))
+    split = Split(key)
+    modelling_set = ModellingSet.trimming(split.apply(trips, default_rate_code(trips)))
     parts = fold_moments(modelling_set)
-    test = parts.pop(None, Moments.pool([DISTANCE, FARE], []))
-    folds = [parts[fold] for fold in sorted(parts)]
+    folds = [parts[fold] for fold in sorted(parts.keys() - {None})]
     setting, model = tune(folds, FARE, grid or tuning_grid())
-    return TrainedModel(modelling_set, setting, model, sum(fold.count for fold in folds), test)
+    train_rows = sum(fold.count for fold in folds)
+    return TrainedModel(modelling_set, split, setting, model, train_rows, _held_out(parts))

@@ -1,7 +1,7 @@
 """The numbers behind the standard charts, as tables that any plotting tool can draw.
 
-Every function takes valid or cleaned trips and uses all of them. Only ``scatter_points`` gives a
-result that grows with the trips.
+Every function takes valid or cleaned trips and uses all of them. The two histograms can also share
+a tally of fares. Only ``scatter_points`` gives a result that grows with the trips.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from meterline.columns import DISTANCE, FARE, PICKUP_HOUR, TRIP_COUNT
 from meterline.functions import lines
 from meterline.functions.draws import content_key, is_sampled
 from meterline.functions.trips import has_charted_fare, identity_columns, is_charted
+from meterline.functions.values import constant_doubles
 from meterline.operators.demand import demand_by_hour_of_day
 from meterline.operators.distributions import histogram
 from meterline.operators.order_statistics import fare_center
@@ -19,20 +20,25 @@ from meterline.operators.relations import confidence_band
 from meterline.operators.tally import Tally
 
 
-def fare_distribution(trips: DataFrame, bins: int = settings.HISTOGRAM_BINS) -> DataFrame:
+def _fares(trips: DataFrame | Tally) -> Tally:
+    return trips if isinstance(trips, Tally) else Tally.of(trips, FARE)
+
+
+def fare_distribution(trips: DataFrame | Tally, bins: int = settings.HISTOGRAM_BINS) -> DataFrame:
     """The histogram of all fares: ``bin``, ``bin_low``, ``bin_high`` and ``trip_count``."""
-    return histogram(Tally.of(trips, FARE), FARE, bins, TRIP_COUNT)
+    return histogram(_fares(trips), FARE, bins, TRIP_COUNT)
 
 
-def charted_fare_distribution(trips: DataFrame, bins: int = settings.HISTOGRAM_BINS) -> DataFrame:
+def charted_fare_distribution(
+    trips: DataFrame | Tally, bins: int = settings.HISTOGRAM_BINS
+) -> DataFrame:
     """Like ``fare_distribution``, for fares up to 100 dollars.
 
     Every row also has their ``mean_fare``, ``median_fare`` and ``mode_fare``.
     """
-    fares = Tally.of(trips.where(has_charted_fare()), FARE)
+    fares = _fares(trips.where(has_charted_fare()))
     [center] = fare_center(fares).drop(TRIP_COUNT).collect()
-    markers = {name: F.lit(value).cast("double") for name, value in center.asDict().items()}
-    return histogram(fares, FARE, bins, TRIP_COUNT).withColumns(markers)
+    return histogram(fares, FARE, bins, TRIP_COUNT).withColumns(constant_doubles(center.asDict()))
 
 
 def hourly_profile(trips: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def histograms(tally: Tally, columns: Sequence[str], bins: int) -> DataFrame:
             low, high = (low - 0.5, high + 0.5) if low == high else (float(low), float(high))
             bounds = [low + (high - low) * (index / bins) for index in range(bins)] + [high]
             edges += [(name, index, *bounds[index : index + 2]) for index in range(bins)]
-            position = _bin_of(name, low, high, bins)
+            position = bin_of(F.col(name), low, high, bins)
         positions.append(position.cast("int").alias(name))
 
     binned = tally.entries.select(WEIGHT, *positions).unpivot(WEIGHT, None, COLUMN_NAME, "bin")
@@ -46,9 +46,10 @@ def histograms(tally: Tally, columns: Sequence[str], bins: int) -> DataFrame:
     return every_bin.join(F.broadcast(counts), [COLUMN_NAME, "bin"], "left").fillna({ROWS: 0})
 
 
-def _bin_of(name: str, low: float, high: float, bins: int) -> Column:
-    position = F.floor(F.try_divide((F.col(name) - low) * bins, F.lit(high - low)))
-    return F.when(F.isnotnull(name), F.least(position, F.lit(bins - 1)))
+def bin_of(value: Column, low: float, high: float, bins: int) -> Column:
+    """Which of the equal bins from ``low`` to ``high`` a value is in; the last includes its end."""
+    position = F.floor(F.try_divide((value - low) * bins, F.lit(high - low)))
+    return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1))).cast("int")
 
 
 def histogram(tally: Tally, column: str, bins: int, count_name: str = ROWS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from meterline.operators.order_statistics import ROWS
 from meterline.operators.tally import WEIGHT, Tally, running
 from meterline.sources.frames import small_frame
 
+_UNSORTABLE = re.compile(r"\bmap<|\bvariant\b")
+
 # Wider aggregations exceed what Spark compiles into one tight loop and run several times slower.
 _PROFILED_PER_SCAN = 4
 
@@ -32,17 +35,10 @@ def describe_schema(rows: DataFrame) -> DataFrame:
     )
 
 
-def quick_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:
-    """The first rows that can be read, fetched at once.
-
-    Fetching stops at the first file that has enough; writing a ``limit`` would open every file.
-    """
-    return small_frame(rows.sparkSession, rows.take(count), rows.schema)
-
-
 def first_in_order(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:
     """The first rows when sorted by all columns in table order, whatever the file layout."""
-    return with_bounded_tasks(rows).orderBy(*map(as_column, rows.columns)).limit(count)
+    sortable = [as_column(name) for name, kind in rows.dtypes if not _UNSORTABLE.search(kind)]
+    return with_bounded_tasks(rows).orderBy(*sortable or [F.lit(None)]).limit(count)
 
 
 def stable_preview(rows: DataFrame, count: int = settings.PREVIEW_ROWS) -> DataFrame:

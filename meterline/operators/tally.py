@@ -20,6 +20,7 @@ from meterline.session import shuffle_partitions, slice_rows
 from meterline.sources.workspace import materialize
 
 WEIGHT = "weight"
+COPY = "copy"
 
 _SLICE = "_slice"
 _SLICES_PER_SHUFFLE_PARTITION = 8
@@ -86,6 +87,23 @@ class Tally:
         merged = self.entries.groupBy(*columns).agg(F.expr(f"sum({WEIGHT}) AS {WEIGHT}"))
         return self.from_counts(merged) if self.is_large else type(self)(merged, self.size)
 
+    def numbered_rows(self) -> DataFrame:
+        """The rows behind the entries, with a ``copy`` number from 0 that tells equal ones apart.
+
+        Drawing by values and number treats every row independently, whatever the file layout.
+        The later copies of a very common row are dealt out over all tasks.
+        """
+        spark = self.entries.sparkSession
+        step = slice_rows(spark)
+        later = (
+            self.entries.where(F.col(WEIGHT) > step)
+            .withColumn("_first", F.explode(F.expr(f"sequence({step}, {WEIGHT} - 1, {step})")))
+            .repartition(shuffle_partitions(spark))
+        )
+        stretches = self.entries.withColumn("_first", F.lit(0)).union(later)
+        numbers = F.expr(f"sequence(_first, least(_first + {step}, {WEIGHT}) - 1)")
+        return stretches.withColumn(COPY, F.explode(numbers)).drop("_first", WEIGHT)
+
     def running_totals(
         self,
         order: Sequence[ColumnOrName],

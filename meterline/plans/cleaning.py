@@ -32,7 +32,7 @@ from meterline.operators.imputation import (
     fillable_columns,
     known_for_cleaning,
 )
-from meterline.operators.profiling import quick_preview, stable_preview
+from meterline.operators.profiling import stable_preview
 from meterline.session import concurrently
 from meterline.sources import csv_export
 from meterline.sources.frames import small_frame
@@ -47,11 +47,11 @@ def clean_trips(spark: SparkSession, source: str, output: str | None = None) ->
     """Clean the raw trips: reject invalid ones, fill gaps and derive the time features.
 
     The result is stored as ``cleaned_trips``, which chart and model jobs accept as their source,
-    and its first 20 rows as ``cleaned_preview``.
+    and its 20 rows with the lowest ids as ``cleaned_preview``.
     """
     folder = output_folder(spark, output)
     cleaned = store(clean(read_trips(spark, source)), f"{folder}/cleaned_trips")
-    StoredTable(spark, f"{folder}/cleaned_preview").replace(quick_preview(cleaned))
+    StoredTable(spark, f"{folder}/cleaned_preview").replace(stable_preview(cleaned))
     return cleaned
 
 

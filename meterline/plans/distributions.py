@@ -15,7 +15,7 @@ from meterline.columns import (
     TOTAL,
     TRIP_COUNT,
 )
-from meterline.functions.draws import is_sampled, record_key
+from meterline.functions.draws import is_sampled
 from meterline.functions.trips import has_charted_fare
 from meterline.functions.values import finite
 from meterline.operators import charts
@@ -23,7 +23,7 @@ from meterline.operators.cleaning import charted_trips, valid_trips, with_time_f
 from meterline.operators.combining import with_bounded_tasks
 from meterline.operators.distributions import distribution_shift, histograms
 from meterline.operators.order_statistics import ROWS, fare_center, sketched_quantiles
-from meterline.operators.tally import Tally
+from meterline.operators.tally import COPY, Tally
 from meterline.sources.tables import LATER_TRIPS, TRIP_FEED, read_table, read_trips
 
 SAMPLE_COUNT = "sample_count"
@@ -31,9 +31,9 @@ HISTOGRAM_MEASURES = (DISTANCE, DURATION, TIP, TOTAL)
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def _sampled_trips(spark: SparkSession, source: str) -> DataFrame:
-    trips = valid_trips(read_trips(spark, source))
-    return trips.where(is_sampled(record_key(trips), settings.HISTOGRAM_SEED))
+def _sampled_fares(spark: SparkSession, source: str) -> DataFrame:
+    fares = Tally.of(valid_trips(read_trips(spark, source)), FARE).numbered_rows()
+    return fares.where(is_sampled([FARE, COPY], settings.HISTOGRAM_SEED))
 
 
 def fare_histogram(spark: SparkSession, source: str) -> DataFrame:
@@ -51,13 +51,13 @@ def fare_histogram_0_100(spark: SparkSession, source: str) -> DataFrame:
 
 def sampled_all_fares_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Give the 50-bin histogram of fares of any size for a seeded 10% sample."""
-    bins = charts.fare_distribution(_sampled_trips(spark, source))
+    bins = charts.fare_distribution(_sampled_fares(spark, source))
     return bins.withColumnRenamed(TRIP_COUNT, SAMPLE_COUNT)
 
 
 def sampled_fare_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Give the histogram of fares up to 100 dollars, and their centre, for a seeded 10% sample."""
-    bins = charts.charted_fare_distribution(_sampled_trips(spark, source))
+    bins = charts.charted_fare_distribution(_sampled_fares(spark, source))
     return bins.withColumnRenamed(TRIP_COUNT, SAMPLE_COUNT)
 
 

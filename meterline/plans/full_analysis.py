@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.columns import TRIP_COUNT
+from meterline.columns import FARE, TRIP_COUNT
 from meterline.errors import OutputError
-from meterline.functions.draws import record_key
 from meterline.models.fare_line import MODEL_INPUT
 from meterline.models.training import train
 from meterline.operators import charts
 from meterline.operators.cleaning import clean
 from meterline.operators.combining import union_labelled
-from meterline.operators.profiling import quick_preview
+from meterline.operators.profiling import stable_preview
+from meterline.operators.tally import Tally
 from meterline.plans.inspection import inspect_trips
 from meterline.session import concurrently
 from meterline.sources import csv_export
@@ -23,12 +23,11 @@ from meterline.sources.stored_table import StoredTable
 from meterline.sources.tables import read_trips
 from meterline.sources.workspace import output_folder
 
-_CHARTS = {
+_HISTOGRAMS = {
     "fare_histogram": charts.fare_distribution,
     "fare_histogram_0_100": charts.charted_fare_distribution,
-    "hourly_demand": charts.hourly_profile,
-    "distance_fare_relation": charts.trend_line,
 }
+_CHARTS = {"hourly_demand": charts.hourly_profile, "distance_fare_relation": charts.trend_line}
 
 
 def full_analysis_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -48,10 +47,11 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
         partial(_stage, spark, f"{folder}/clean_trips", clean, trips),
     )
     cleaned = cleaned_table.read()
-    model, _, *chart_tables = concurrently(
+    model, _, histograms, *chart_tables = concurrently(
         spark,
         partial(_training_stage, cleaned, folder),
         partial(_deliver_cleaned, cleaned, folder),
+        partial(_histogram_stages, cleaned, folder),
         *(
             partial(_stage, spark, f"{folder}/{name}", chart, cleaned)
             for name, chart in _CHARTS.items()
@@ -63,7 +63,7 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
         "clean_trips": cleaned.groupBy().count(),
         **{
             name: table.read().agg(F.sum(TRIP_COUNT))
-            for name, table in zip(_CHARTS, chart_tables, strict=True)
+            for name, table in zip(_HISTOGRAMS | _CHARTS, histograms + chart_tables, strict=True)
         },
         "train_fare_model": model.read().select(F.lit(model.properties["standard_rows"])),
     }
@@ -91,9 +91,18 @@ def _stage(
     return table
 
 
+def _histogram_stages(cleaned: DataFrame, folder: str) -> list[StoredTable]:
+    """Both fare histograms, from one tally that is made only if one of them is missing."""
+    spark, paths = cleaned.sparkSession, [f"{folder}/{name}" for name in _HISTOGRAMS]
+    is_done = all(StoredTable(spark, path).exists for path in paths)
+    fares = None if is_done else Tally.of(cleaned, FARE)
+    stages = zip(paths, _HISTOGRAMS.values(), strict=True)
+    return concurrently(spark, *(partial(_stage, spark, *stage, fares) for stage in stages))
+
+
 def _deliver_cleaned(cleaned: DataFrame, folder: str) -> None:
     """Store the preview and the CSV export of the cleaned trips."""
-    _stage(cleaned.sparkSession, f"{folder}/cleaned_preview", quick_preview, cleaned)
+    _stage(cleaned.sparkSession, f"{folder}/cleaned_preview", stable_preview, cleaned)
     if not csv_export.is_exported(cleaned.sparkSession, f"{folder}/cleaned_trips_csv"):
         csv_export.write_csv(cleaned, f"{folder}/cleaned_trips_csv")
 
@@ -102,7 +111,7 @@ def _training_stage(cleaned: DataFrame, folder: str) -> StoredTable:
     """Train and export the predictions. The result is stored last, as it marks the stage done."""
     result = StoredTable(cleaned.sparkSession, f"{folder}/train_fare_model")
     if not result.exists:
-        trained = train(cleaned, record_key(cleaned))
+        trained = train(cleaned)
         csv_export.write_csv(trained.test_predictions(), f"{folder}/predictions_csv")
         result.properties["standard_rows"] = trained.standard_rows
         result.replace(trained.summary())

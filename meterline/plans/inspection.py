@@ -19,11 +19,11 @@ def inspect_trips(spark: SparkSession, source: str, output: str | None = None) -
     """List the delivery's columns and types with its number of records.
 
     No column is required, so this works on a delivery of unknown layout. Its first 20 records
-    are stored as ``raw_preview``.
+    in sorted order are stored as ``raw_preview``.
     """
     trips = read_trips(spark, source, required=())
     preview = StoredTable(spark, f"{output_folder(spark, output)}/raw_preview")
-    preview.replace(profiling.quick_preview(trips))
+    preview.replace(profiling.stable_preview(trips))
     return profiling.describe_schema(trips)
 
 

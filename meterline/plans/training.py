@@ -1,38 +1,48 @@
-"""Training the tuned fare-from-distance model, and reporting on its held-out trips."""
+"""Training the tuned fare-from-distance model, and reporting on its held-out trips.
+
+Jobs that take a ``model`` folder use the model stored there without fitting again. If there is
+none yet, they train one and store it there.
+"""
 
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import settings
 from meterline.columns import DISTANCE, FARE, PREDICTION, REQUIRED, RESIDUAL, TRIP_COUNT, TRIP_ID
 from meterline.errors import OutputError
 from meterline.functions.accuracy import verdict
-from meterline.functions.draws import fold, record_key, training_fold
-from meterline.functions.trips import identity_columns
+from meterline.functions.draws import fold, training_fold
+from meterline.functions.values import constant_doubles
 from meterline.models import elastic_net
 from meterline.models.fare_line import MODEL_INPUT, ModellingSet
 from meterline.models.mllib import FEATURES, fit_mllib_model
-from meterline.models.training import FOLD, TrainedModel, fold_moments, train
-from meterline.operators.cleaning import clean, valid_trips
-from meterline.operators.distributions import density, histogram
-from meterline.operators.profiling import first_in_order
+from meterline.models.training import FOLD, TrainedModel, train
+from meterline.operators.cleaning import valid_trips
+from meterline.operators.distributions import bin_of, density, histogram
+from meterline.operators.moments import moments_by_group
 from meterline.operators.relations import Line
 from meterline.operators.tally import WEIGHT
+from meterline.session import concurrently
 from meterline.sources import csv_export, files
 from meterline.sources.frames import small_frame
+from meterline.sources.stored_table import store
 from meterline.sources.tables import read_trips
 from meterline.sources.workspace import output_folder
 
 _log = logging.getLogger(__name__)
 
 
-def _train(spark: SparkSession, source: str) -> TrainedModel:
-    # Cleaning only the columns that training uses spares learning fill values for the others.
+def _tuned(spark: SparkSession, source: str, model: str | None) -> TrainedModel:
     trips = read_trips(spark, source, MODEL_INPUT)
-    return train(clean(trips.select(*identity_columns(trips), *MODEL_INPUT)), record_key(trips))
+    trained = TrainedModel.load(model, trips) if model else None
+    if trained is None:
+        trained = train(trips)
+        if model:
+            trained.save(model)
+    return trained
 
 
 def train_test_split(spark: SparkSession, source: str) -> DataFrame:
@@ -66,8 +76,9 @@ def elastic_net_grid_fits(spark: SparkSession, source: str) -> DataFrame:
 
 def cross_validation_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score all 18 tuning settings by 3-fold cross-validation on the modelling set."""
-    trips = read_trips(spark, source, MODEL_INPUT)
-    folds = fold_moments(ModellingSet.of(trips.withColumn(FOLD, fold(record_key(trips))), FOLD))
+    tally = ModellingSet.of(read_trips(spark, source, MODEL_INPUT)).tally
+    rows = tally.regroup(DISTANCE, FARE).numbered_rows()
+    folds = moments_by_group(rows.withColumn(FOLD, fold(rows.columns)), [DISTANCE, FARE], [FOLD])
     in_order = [folds[number] for number in sorted(folds)]
     scores = elastic_net.cross_validate(in_order, FARE, elastic_net.tuning_grid())
     best = elastic_net.best_setting(scores)
@@ -79,33 +90,40 @@ def cross_validation_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def train_fare_model(spark: SparkSession, source: str) -> DataFrame:
+def train_fare_model(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Clean, trim and split the trips, tune the fare model, and measure it on held-out trips."""
-    return _train(spark, source).summary()
+    return _tuned(spark, source, model).summary()
 
 
 def export_predictions_csv(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Export actual and predicted fares of all held-out trips to ``predictions_csv``.
 
     The rows are returned as read from the export.
     """
-    predictions = _train(spark, source).test_predictions()
+    predictions = _tuned(spark, source, model).test_predictions()
     return csv_export.export(predictions, f"{output_folder(spark, output)}/predictions_csv")
 
 
-def preview_predictions(spark: SparkSession, source: str) -> DataFrame:
+def preview_predictions(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Compare actual and predicted fares for the 20 held-out trips with the lowest ids."""
-    return first_in_order(_train(spark, source).test_predictions())
+    return _tuned(spark, source, model).preview()
 
 
-def fare_model_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def fare_model_report(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Go from raw trips to a verdict: train the model and grade its error on held-out trips.
 
-    The report, with the line and five example trips, is logged and stored as ``model_report``.
+    The report, with the line and the first five trips of the preview as examples, is logged and
+    stored as ``model_report``.
     """
-    trained = _train(spark, source)
+    trained = _tuned(spark, source, model)
+    return _report(trained, trained.preview(), output_folder(spark, output))
+
+
+def _report(trained: TrainedModel, preview: DataFrame, folder: str) -> DataFrame:
     report = trained.summary().select(
         F.round("rmse", 4).alias("rmse"),
         F.round("rmse", 2).alias("error_dollars"),
@@ -114,10 +132,9 @@ def fare_model_report(spark: SparkSession, source: str, output: str | None = Non
         verdict("r2").alias("verdict"),
     )
     [measures] = report.collect()
-    examples = trained.test_predictions().take(settings.REPORT_EXAMPLES)
+    examples = preview.collect()[: settings.REPORT_EXAMPLES]
     details = trained.line._asdict() | {"examples": [example.asDict() for example in examples]}
-    reports = files.Journal(spark, f"{output_folder(spark, output)}/model_report")
-    reports.append(measures.asDict() | details)
+    files.Journal(report.sparkSession, f"{folder}/model_report").append(measures.asDict() | details)
     _log.info(_report_text(measures, trained.line, examples))
     return report
 
@@ -138,27 +155,30 @@ def _report_text(measures: Row, line: Line, examples: list[Row]) -> str:
     )
 
 
-def residual_diagnostics(spark: SparkSession, source: str) -> DataFrame:
+def residual_diagnostics(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Give the 20-bin histogram of the tuned model's residuals on all held-out trips.
 
     Every row also has the model's line, and the ends of the diagonal on which actual fares would
     equal predicted ones.
     """
-    trained = _train(spark, source)
+    return _residual_bins(_tuned(spark, source, model))
+
+
+def _residual_bins(trained: TrainedModel) -> DataFrame:
     low, high = trained.test_range()
     constants = trained.line._asdict() | {"line_low": low, "line_high": high}
     bins = histogram(trained.test_residuals(), RESIDUAL, settings.RESIDUAL_BINS, TRIP_COUNT)
-    return bins.withColumns(
-        {name: F.lit(value).cast("double") for name, value in constants.items()}
-    )
+    return bins.withColumns(constant_doubles(constants))
 
 
-def held_out_residual_density(spark: SparkSession, source: str) -> DataFrame:
+def held_out_residual_density(
+    spark: SparkSession, source: str, model: str | None = None
+) -> DataFrame:
     """Give the smooth curve to draw over the residual histogram of the held-out trips.
 
     ``trips_per_bin`` is the density on the scale of that histogram's bars.
     """
-    trained = _train(spark, source)
+    trained = _tuned(spark, source, model)
     residuals = trained.test_residuals()
     [(span,)] = residuals.entries.agg(F.max(RESIDUAL) - F.min(RESIDUAL)).collect()
     bar_scale = trained.test.count * (span or 0.0) / settings.RESIDUAL_BINS
@@ -166,13 +186,13 @@ def held_out_residual_density(spark: SparkSession, source: str) -> DataFrame:
     return curve.withColumn("trips_per_bin", F.col("density") * bar_scale)
 
 
-def prediction_fit_grid(spark: SparkSession, source: str) -> DataFrame:
+def prediction_fit_grid(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Count held-out trips by actual and by predicted fare, each rounded down to whole dollars.
 
     This is the actual-against-predicted scatter for any number of trips. A good model keeps them
     near the diagonal, and a bend away from it shows fares that a line cannot follow.
     """
-    trained = _train(spark, source)
+    trained = _tuned(spark, source, model)
     cells = trained.test_residuals().entries.groupBy(
         F.floor(FARE).alias("actual_dollars"),
         F.floor(trained.line.at(DISTANCE)).alias("predicted_dollars"),
@@ -180,14 +200,51 @@ def prediction_fit_grid(spark: SparkSession, source: str) -> DataFrame:
     return cells.agg(F.sum(WEIGHT).alias(TRIP_COUNT))
 
 
-def export_mllib_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_mllib_model(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Refit the tuned setting in MLlib, save it as ``mllib_model`` and score the held-out trips.
 
-    Scoring uses the model as loaded from storage. An existing model is not replaced.
+    Scoring uses the model as loaded from storage. It appears there only once it is complete, so a
+    stopped run can be repeated; a complete model is not replaced.
     """
     path = f"{output_folder(spark, output)}/mllib_model"
     if files.exists(spark, path):
         raise OutputError(f"{path} already holds a model, which may be in use; use a new folder")
-    trained = _train(spark, source)
-    fit_mllib_model(trained.training_tally(), [DISTANCE], FARE, trained.setting).save(path)
+    trained = _tuned(spark, source, model)
+    with files.drafted(spark, path) as draft:
+        fit_mllib_model(trained.training_tally(), [DISTANCE], FARE, trained.setting).save(draft)
     return PipelineModel.load(path).transform(trained.test_trips()).drop(FEATURES)
+
+
+def stored_model_outputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Serve report, preview, export and residual histogram from one stored ``tuned_model``.
+
+    The model is fitted only if ``output`` has none yet. Returns every held-out trip with its
+    prediction, its place in the preview, its residual's bin, and the model's line and error.
+    """
+    folder = output_folder(spark, output)
+    trained = _tuned(spark, source, f"{folder}/tuned_model")
+    predictions, order = trained.test_predictions(), trained.test_trips().columns
+    preview, bins, _ = concurrently(
+        spark,
+        lambda: store(trained.preview(), f"{folder}/prediction_preview"),
+        lambda: store(_residual_bins(trained), f"{folder}/residual_histogram"),
+        lambda: csv_export.write_csv(predictions, f"{folder}/predictions_csv"),
+    )
+    _report(trained, preview.orderBy(order), folder)
+
+    # Only rows up to the preview's last can be in it, so no others are shuffled to find them.
+    [(last,)] = preview.agg(F.max(order[0])).collect()
+    is_early = F.coalesce(F.col(order[0]) <= F.lit(last), F.lit(True))
+    ranked = preview.withColumn("preview_rank", F.row_number().over(Window.orderBy(order)))
+    others = predictions.where(is_early).exceptAll(preview).union(predictions.where(~is_early))
+    [ends] = bins.agg(F.zeroifnull(F.min("bin_low")), F.zeroifnull(F.max("bin_high"))).collect()
+    [fit] = trained.summary().select("slope", "intercept", "rmse", "r2").collect()
+    return ranked.unionByName(others, allowMissingColumns=True).withColumns(
+        {
+            "is_example": F.zeroifnull("preview_rank").between(1, settings.REPORT_EXAMPLES),
+            "residual_bin": bin_of(F.col(FARE) - F.col(PREDICTION), *ends, settings.RESIDUAL_BINS),
+            **constant_doubles(fit.asDict()),
+        }
+    )

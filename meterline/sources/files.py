@@ -1,9 +1,10 @@
 """Small-file access through Hadoop, so that paths mean the same here as in Spark's readers."""
 
+import contextlib
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -67,6 +68,16 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+@contextlib.contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A fresh path to write to, which is renamed to the unused ``path`` if the block completes."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    yield draft
+    (file_system, written), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(written, target):
+        raise OutputError(f"Another job wrote {path} at the same time; run again")
+
+
 class Journal:
     """A folder of numbered JSON documents, of which the latest is the current one.
 
@@ -97,13 +108,11 @@ class Journal:
 
     def append(self, document: dict[str, Any]) -> None:
         """Make ``document`` the current one."""
-        file_system, draft = _locate(self._spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft)
-        try:
-            stream.write(json.dumps(document, indent=1).encode())
-        finally:
-            stream.close()
-        _, target = _locate(self._spark, self._path(self._number + 1))
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise OutputError(f"Another job wrote to {self.folder} at the same time; run again")
+        with drafted(self._spark, self._path(self._number + 1)) as draft:
+            file_system, location = _locate(self._spark, draft)
+            stream = file_system.create(location)
+            try:
+                stream.write(json.dumps(document, indent=1).encode())
+            finally:
+                stream.close()
         self._number += 1

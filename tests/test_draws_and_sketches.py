@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from meterline.functions.draws import is_sampled, record_key
+from meterline.functions.draws import is_sampled
 from meterline.operators.cleaning import valid_trips
 from meterline.plans import distributions, inspection, outliers, relations, training
 from meterline.plans.shared_sql import IS_CHARTED, IS_STANDARD, IS_VALID, PICKUP_HOUR
@@ -85,7 +87,14 @@ def test_every_month_gets_its_share_of_the_sample_and_the_split(spark, medium):
 
 
 @pytest.mark.parametrize(
-    "job", [training.train_test_split, relations.scatter_sample, inspection.preview_trips]
+    "job",
+    [
+        training.train_test_split,
+        training.export_predictions_csv,
+        relations.scatter_sample,
+        distributions.sampled_fare_histogram,
+        inspection.preview_trips,
+    ],
 )
 def test_result_does_not_depend_on_file_layout(spark, awkward, tmp_path, job):
     trips = pq.read_table(f"{awkward}/raw_trips.parquet")
@@ -115,8 +124,9 @@ def test_sampled_histogram_resembles_the_full_one_and_repeats(spark, source):
 
 
 def test_histogram_of_all_sampled_fares_equals_numpy(spark, source):
-    trips = valid_trips(read_trips(spark, source))
-    fares = column(trips.where(is_sampled(record_key(trips), seed=36)), "fare_amount")
+    copy = F.row_number().over(Window.partitionBy("fare_amount").orderBy("trip_id")) - 1
+    trips = valid_trips(read_trips(spark, source)).withColumn("copy", copy.cast("bigint"))
+    fares = column(trips.where(is_sampled(["fare_amount", "copy"], seed=36)), "fare_amount")
     counts, edges = np.histogram(fares, bins=50)
 
     bins = distributions.sampled_all_fares_histogram(spark, source).orderBy("bin").toPandas()

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -21,12 +22,14 @@ from meterline.models.training import train
 from meterline.operators.cleaning import clean
 from meterline.operators.moments import collect_moments, moments_by_group
 from meterline.operators.tally import Tally
-from meterline.plans import training
+from meterline.plans import full_analysis, training
 from meterline.plans.outliers_sql import TRIM_OUTLIERS
 from meterline.plans.shared_sql import MODEL_TABLES
 from meterline.plans.training_sql import ELASTIC_NET_GRID_FITS
+from meterline.session import configured
+from meterline.sources.stored_table import read_stored
 from tests import samples
-from tests.support import arrays, column, run_sql
+from tests.support import AS_IF_HUGE, arrays, assert_same_rows, column, run_sql
 
 
 def rmse(residuals):
@@ -135,8 +138,61 @@ def test_report_states_the_measures_line_and_examples(spark, small, tmp_path):
     [document] = (tmp_path / "model_report").glob("*.json")
     stored = json.loads(document.read_text())
     assert (stored["slope"], stored["intercept"]) == pytest.approx((model.slope, model.intercept))
-    assert len(stored["examples"]) == 5
-    assert {"fare_amount", "prediction"} <= stored["examples"][0].keys()
+    preview = training.preview_predictions(spark, small).collect()
+    assert stored["examples"] == [pytest.approx(row.asDict()) for row in preview[:5]]
+
+
+def test_every_entry_point_trains_the_same_model_for_any_layout(spark, awkward, tmp_path):
+    expected = training.train_fare_model(spark, awkward)
+    backwards = samples.awkward_tables()["raw_trips"][::-1]
+    source = samples.write_tables(tmp_path, raw_trips=backwards)
+    full_analysis.full_analysis_run(spark, source, f"{tmp_path}/out")
+
+    assert_same_rows(read_stored(spark, f"{tmp_path}/out/train_fare_model"), expected)
+    assert_same_rows(train(clean(samples.frame(spark, backwards))).summary(), expected)
+    assert_same_rows(*(training.cross_validation_scores(spark, s) for s in (source, awkward)))
+
+
+def test_copies_are_numbered_once_each_however_they_are_spread(spark):
+    rows = spark.range(100).selectExpr("if(id > 1, id % 10 DIV 9, NULL) AS value")
+    with configured(spark, AS_IF_HUGE):
+        numbered = Tally.of(rows, "value").numbered_rows().collect()
+    counts = {None: 2, 0: 88, 1: 10}
+    assert Counter(numbered) == Counter((v, n) for v, count in counts.items() for n in range(count))
+
+
+def test_one_stored_model_serves_every_output(spark, source, tmp_path, monkeypatch):
+    (tmp_path / "tuned_model").mkdir()
+    # A deliberately truncated draft, as a stopped save would leave it.
+    (tmp_path / "tuned_model" / "0000000001.json.1.draft").write_text('{"model": {')
+    [model] = training.train_fare_model(spark, source).collect()
+    first = training.stored_model_outputs(spark, source, str(tmp_path)).toArrow()
+
+    monkeypatch.setattr(elastic_net, "fit", None)
+    assert_same_rows(training.stored_model_outputs(spark, source, str(tmp_path)), first)
+    stored = {"model": f"{tmp_path}/tuned_model"}
+    exported = training.export_predictions_csv(spark, source, **stored)
+    assert_same_rows(first.select(range(4)), exported)
+    assert spark.read.csv(f"{tmp_path}/predictions_csv", header=True).count() == model.test_rows
+
+    rows = first.to_pandas().sort_values(first.column_names[:5])
+    assert rows.preview_rank[:20].tolist() == list(range(1, 21)) and rows.preview_rank.count() == 20
+    assert rows.is_example.tolist() == [True] * 5 + [False] * (len(rows) - 5)
+    assert np.allclose(rows[["slope", "intercept", "rmse", "r2"]], model[-4:], rtol=1e-9)
+    bins = read_stored(spark, f"{tmp_path}/residual_histogram").orderBy("bin")
+    assert np.bincount(rows.residual_bin).tolist() == column(bins, "trip_count")
+    assert_same_rows(bins, training.residual_diagnostics(spark, source, **stored))
+
+
+def test_a_stopped_mllib_export_can_be_run_again(spark, small, tmp_path, monkeypatch):
+    def save_half(model, path):
+        model.stages[0].save(f"{path}/stages/0")
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(PipelineModel, "save", save_half)
+        training.export_mllib_model(spark, small, str(tmp_path))
+    assert not training.export_mllib_model(spark, small, str(tmp_path)).isEmpty()
 
 
 def test_cross_validation_scores_are_near_the_full_fits(spark, source):

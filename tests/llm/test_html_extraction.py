@@ -46,6 +46,8 @@ LAYOUTS = {
         <div class="wrap with-sidebar"><div>{STORY}</div><aside>{SHORT}</aside></div></form>""",
 }
 
+SCRAPS = [*"<>/='\"& x", "<p>", "</p>", "<a href=x>", "</a>", "<li>", "<tr>", "<h1>", "<nav>"]
+
 BLOCKS = {
     "a<b>b</b> c<br>d<p>e</p>f": ["ab c d", "e", "f"],
     "<p> x \n\t y&nbsp;z </p>": ["x y z"],
@@ -74,7 +76,7 @@ def test_only_the_story_remains(layout):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\"& x", "<p>", "</p>", "<a href=x>", "</a>", "<li>", "<tr>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts), default_tree())
     assert text == " ".join(text.split())

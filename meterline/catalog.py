@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from meterline.plans import (
+    auditing,
     cleaning,
     demand,
     distributions,
@@ -17,6 +18,7 @@ from meterline.plans import (
     relations,
     richer_models,
     training,
+    upkeep,
 )
 from meterline.streaming import demand as demand_streams
 from meterline.streaming import models as model_streams
@@ -37,6 +39,8 @@ _JOB_MODULES = (
     training,
     evaluation,
     richer_models,
+    auditing,
+    upkeep,
     trip_streams,
     demand_streams,
     model_streams,

@@ -43,12 +43,23 @@ def day_number(time: str) -> Column:
     return F.unix_date(date_of(time))
 
 
+def hour_number(time: str) -> Column:
+    """The whole hours from 1970 to the named time."""
+    return day_number(time).cast("bigint") * 24 + F.hour(time)
+
+
+def time_of_hour_number(number: Column) -> Column:
+    """The time at which the hour with the given ``hour_number`` starts."""
+    midnight = F.date_from_unix_date(F.floor(number / 24).cast("int")).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.pmod(number, F.lit(24)).cast("int"))
+
+
 def minute_number(time: str) -> Column:
     """The whole minutes from 1970 to the named time.
 
     Spark skips Parquet row groups by bounds on such a number, but not on a time without a zone.
     """
-    return (day_number(time).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return hour_number(time) * 60 + F.minute(time)
 
 
 def is_on_days(time: str, days: Collection[int]) -> Column:

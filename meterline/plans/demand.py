@@ -1,5 +1,8 @@
 """When and where valid trips are taken, and what they cost on average."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from meterline.columns import (
     ROUTE,
     TRIP_COUNT,
 )
-from meterline.operators import charts
+from meterline.functions.times import time_of_hour_number
+from meterline.models import forecast
+from meterline.operators import charts, timeline
 from meterline.operators.cleaning import valid_trips, with_time_features
 from meterline.operators.combining import top_per_group
 from meterline.operators.demand import (
@@ -26,9 +31,16 @@ from meterline.operators.demand import (
     with_district,
     with_zone_attribute,
 )
+from meterline.sources.files import Journal
+from meterline.sources.stored_table import store
 from meterline.sources.tables import ZONES, read_table, read_trips
+from meterline.sources.workspace import output_folder
 
 TOP_ROUTES = 10
+FORECAST_START = date(2022, 3, 18)
+FORECAST_HOURS = 14 * 24
+
+_log = logging.getLogger(__name__)
 
 
 def _timed_trips(spark: SparkSession, source: str) -> DataFrame:
@@ -90,3 +102,47 @@ def top_routes_by_hour(spark: SparkSession, source: str) -> DataFrame:
     return top.select(
         PICKUP_HOUR, "route_rank", *ROUTE, *names.values(), TRIP_COUNT, AVG_FARE, "avg_distance"
     )
+
+
+def demand_disruptions(spark: SparkSession, source: str) -> DataFrame:
+    """Find stretches of hours with unusually low or high demand for their weekday and hour.
+
+    Storms, events and gaps in the data show up here. Hours without trips count on all dates that
+    have pickups within a week on either side.
+    """
+    return timeline.disruptions(valid_trips(read_trips(spark, source)))
+
+
+def trips_in_progress(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many cabs each hour needs: the most trips under way at once, and their minutes.
+
+    A trip is under way from its pickup up to, but not at, its dropoff.
+    """
+    return timeline.trips_under_way(valid_trips(read_trips(spark, source)))
+
+
+def forecast_zone_demand(
+    spark: SparkSession, source: str, output: str | None = None, start: date = FORECAST_START
+) -> DataFrame:
+    """Forecast every zone's hourly pickups for the two weeks from ``start``, beside what happened.
+
+    Only earlier trips are learned from. The rows are stored as ``zone_forecasts``. Their error,
+    and that of the mean of the last four weeks, is logged and stored as ``forecast_report``.
+    """
+    zones = read_table(spark, source, ZONES, [ZONE_ID])
+    pickups = forecast.hourly_pickups(valid_trips(read_trips(spark, source)))
+    folder, first = output_folder(spark, output), forecast.first_hour_of(start)
+    ahead = F.explode(F.sequence(F.lit(first), F.lit(first + FORECAST_HOURS - 1)))
+    hours = zones.select(ZONE_ID, ahead.alias(forecast.HOUR))
+    actual = hours.join(pickups, hours.columns, "left").fillna({TRIP_COUNT: 0})
+    predicted = forecast.DemandForecast.fit(pickups, zones, first).predict(actual)
+
+    begins = time_of_hour_number(F.col(forecast.HOUR)).alias(timeline.HOUR_START)
+    estimates = ("forecast", "baseline")
+    both = forecast.with_baseline(predicted, pickups, first)
+    rows = store(both.select(ZONE_ID, begins, TRIP_COUNT, *estimates), f"{folder}/zone_forecasts")
+    errors = (F.expr(f"sqrt(avg(pow({name} - {TRIP_COUNT}, 2))) {name}_rmse") for name in estimates)
+    report = rows.agg(*errors).first().asDict()
+    Journal(spark, f"{folder}/forecast_report").append({"start": start.isoformat(), **report})
+    _log.info("Zone demand forecast from %s: %s", start, report)
+    return rows.drop("baseline")

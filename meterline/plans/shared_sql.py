@@ -71,6 +71,17 @@ def fences(column: str, table: str) -> str:
             FROM {table})"""
 
 
+def inside_fences(column: str, table: str) -> str:
+    """A subquery for the rows of ``table`` that lie inside its own fences on a column."""
+    low, high = (f"(SELECT {end} FROM ({fences(column, table)}))" for end in ("low", "high"))
+    return f"(SELECT * FROM {table} WHERE {column} >= {low} AND {column} <= {high})"
+
+
+def trimmed(table: str) -> str:
+    """A subquery for the rows of ``table`` inside its fences on fare and then on distance."""
+    return inside_fences("trip_distance", inside_fences("fare_amount", table))
+
+
 FILLED_RATE_CODE = mode_filled("ratecodeid", "raw_trips")
 IS_STANDARD = f"{IS_VALID} AND {FILLED_RATE_CODE} = 1"
 

@@ -3,7 +3,15 @@
 import pytest
 
 from meterline.errors import ModelError
-from meterline.plans import evaluation, full_analysis, loading, outliers, richer_models
+from meterline.plans import (
+    auditing,
+    evaluation,
+    full_analysis,
+    loading,
+    outliers,
+    richer_models,
+    upkeep,
+)
 from meterline.streaming import demand as demand_streams
 from meterline.streaming import models as model_streams
 from meterline.streaming import quotes as quote_streams
@@ -14,6 +22,8 @@ from tests.support import AS_IF_HUGE, assert_matches_sql, jobs_with_sql, run_sid
 each_job = pytest.mark.parametrize("job", jobs_with_sql())
 
 NEEDS_A_LINE = {
+    auditing.meter_unit_faults,
+    upkeep.retrain_and_promote,
     evaluation.score_fare_requests,
     evaluation.later_period_evaluation,
     evaluation.model_error_by_segment,
@@ -25,6 +35,8 @@ NEEDS_A_LINE = {
 }
 
 WORKS_BY_KEY = [
+    auditing.meter_unit_faults,
+    auditing.net_trips,
     evaluation.quote_accuracy,
     evaluation.score_fare_requests,
     evaluation.worst_predictions,

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Every distinct vector lives in one cell of the index and visits its nearest cells, as many as the
-target recall needs. Neighbouring cells form a shard. A task gets the residents of a shard and its
-visitors, verifies them cell by cell in double precision, and returns link counts and a spanning
-forest, never the pairs. A crowded shard is split on both sides, so all tasks stay small.
+target recall needs. ``cell_search`` then verifies the vectors that meet.
+
+Equal vectors are searched once. A large group of near copies is a crowd, whose members are linked
+with each other by proof instead of by comparison, so its cost does not grow with its square.
 """
 
 import math
@@ -17,18 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.components import label_components, spanning_links
-from meterline.llm.multi_index import MultiIndex, either_visits, unit_rows
+from meterline.llm.cell_search import FINDINGS, as_matrix, in_blocks, verified_links
+from meterline.llm.components import label_components
+from meterline.llm.multi_index import Crowds, MultiIndex, either_visits, unit_rows
 from meterline.llm.sampling import bounded_sample
 from meterline.operators.combining import broadcast_if_small
 from meterline.sources.frames import small_frame
 from meterline.sources.workspace import Materialized, materialize
 
-_BLOCK_ROWS = 1024
-_COMPARISONS_PER_STEP = 1 << 19
 _SAMPLE_ROWS_PER_CODEWORD = 16
 _CALIBRATION_ROWS = 2000
-_FINDINGS = "node long, linked long, reaches long"
 
 
 @dataclass(frozen=True)
@@ -73,40 +72,26 @@ def _digest(vector: Column) -> Column:
     return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists as the rows of a matrix, cut or padded with zeros to ``width``."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    if np.all(lengths == width):
-        return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
-    rows = np.zeros((len(lists), width))
-    rows[np.arange(width) < lengths[:, None]] = pc.list_flatten(pc.list_slice(lists, 0, width))
-    return rows
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _BLOCK_ROWS):
-            yield batch.slice(start, _BLOCK_ROWS)
-
-
 def _training_sample(distinct: Materialized, search: Search) -> np.ndarray:
     """A bounded sample of unit vectors of the commonest length."""
     draw = F.xxhash64(F.lit(search.seed), "vector")
     vectors = bounded_sample(distinct, draw, search.sample_rows).toArrow()["vector"]
     lengths = pc.list_value_length(vectors)
     width = pc.mode(lengths)[0]["mode"].as_py()
-    return unit_rows(_matrix(vectors.filter(pc.equal(lengths, width)), width))
+    return unit_rows(as_matrix(vectors.filter(pc.equal(lengths, width)), width))
 
 
-def _with_cells(distinct: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
+def _indexed(distinct: DataFrame, index: MultiIndex, crowds: Crowds, visits: int) -> DataFrame:
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            vectors = unit_rows(_matrix(block["vector"], index.dimensions))
+        for block in in_blocks(batches):
+            vectors = unit_rows(as_matrix(block["vector"], index.dimensions))
+            is_whole = pc.list_value_length(block["vector"]).to_numpy() == index.dimensions
+            block = block.append_column("crowd", np.where(is_whole, crowds.of(vectors), -1))
             cells = index.nearest_cells(vectors, visits).ravel()
             starts = np.arange(len(block) + 1) * visits
             yield block.append_column("cells", pa.ListArray.from_arrays(starts, cells))
 
-    schema = f"{distinct.schema.toDDL()}, cells array<int>"
+    schema = f"{distinct.schema.toDDL()}, crowd int, cells array<int>"
     return materialize(distinct.mapInArrow(traverse, schema)).rows
 
 
@@ -118,9 +103,9 @@ def _measured_recall(
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, found = np.zeros((2, len(audited)), np.int64)
-        for block in _blocks(batches):
-            vectors = unit_rows(_matrix(block["vector"], index.dimensions))
-            cells, close = _matrix(block["cells"], visits), audited @ vectors.T >= threshold
+        for block in in_blocks(batches):
+            vectors = unit_rows(as_matrix(block["vector"], index.dimensions))
+            cells, close = as_matrix(block["cells"], visits), audited @ vectors.T >= threshold
             for query in np.flatnonzero(close.any(axis=1)):
                 others = np.flatnonzero(close[query])
                 others = others[(vectors[others] != audited[query]).any(axis=1)]
@@ -135,151 +120,26 @@ def _measured_recall(
     return recalls.agg(F.round(F.avg("recall"), 9)).first()[0]
 
 
-def _shards(indexed: DataFrame, cells: int, task_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's shard, and into how many parts each shard's residents and visitors are split."""
-    traffic = (
-        indexed.select(F.posexplode("cells").alias("step", "cell"))
-        .groupBy("cell")
-        .agg(F.count_if(F.col("step") == 0).alias("residents"), F.count("*").alias("visitors"))
-        .where(F.col("residents") > 0)
-        .toArrow()
-        .sort_by("cell")
-    )
-    loads = np.column_stack([traffic["residents"], traffic["visitors"]]) / task_rows
-    _, shard = np.unique(np.floor(np.cumsum(loads[:, 1]) - loads[:, 1] / 2), return_inverse=True)
-    totals = np.column_stack([np.bincount(shard, side) for side in loads.T])
-    shard_of_cell = np.full(cells, -1, np.int32)
-    shard_of_cell[traffic["cell"].to_numpy()] = shard
-    return shard_of_cell, np.maximum(np.rint(totals), 1).astype(np.int32)
-
-
-def _to_shards(
-    block: pa.RecordBatch, visits: int, shard_of_cell: np.ndarray, parts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Each vector once as a resident, and once per inhabited shard with its cells there."""
-    cells = _matrix(block["cells"], visits)
-
-    def sent(rows: np.ndarray, shards: np.ndarray, listed: pa.Array, home: bool) -> pa.RecordBatch:
-        vectors = block.drop_columns("cells").take(rows)
-        return pa.record_batch(
-            {
-                **dict(zip(vectors.column_names, vectors.columns)),
-                "cells": listed,
-                "home": cells[rows, 0],
-                "is_resident": np.full(len(rows), home),
-                "shard": shards,
-                "resident_parts": parts[shards, 0],
-                "visitor_parts": parts[shards, 1],
-            }
-        )
-
-    yield sent(np.arange(len(block)), shard_of_cell[cells[:, 0]], block["cells"], True)
-
-    ordered = np.sort(cells, axis=1)
-    rows, steps = np.nonzero(shard_of_cell[ordered] >= 0)
-    visited = ordered[rows, steps]
-    shards = shard_of_cell[visited]
-    starts = np.flatnonzero(np.diff(rows * len(parts) + shards, prepend=-1))
-    listed = pa.ListArray.from_arrays(np.append(starts, len(visited)), visited)
-    yield sent(rows[starts], shards[starts], listed, False)
-
-
-def _tasks(indexed: DataFrame, index: MultiIndex, visits: int, search: Search) -> DataFrame:
-    """The rows of all tasks, in which each part of the residents meets each of the visitors."""
-    task_rows = max(1, search.task_values // index.dimensions)
-    layout = indexed.sparkSession.sparkContext.broadcast(_shards(indexed, index.cells, task_rows))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            yield from _to_shards(block, visits, *layout.value)
-
-    def part(parts: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.hash("node"), parts))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(parts) - 1)))
-
-    added = "home int, is_resident boolean, shard int, resident_parts int, visitor_parts int"
-    return (
-        indexed.mapInArrow(route, f"{indexed.schema.toDDL()}, {added}")
-        .withColumn("resident_part", part("resident_parts", F.col("is_resident")))
-        .withColumn("visitor_part", part("visitor_parts", ~F.col("is_resident")))
-        .withColumn("width", F.size("vector"))
-        .drop("resident_parts", "visitor_parts")
-    )
-
-
-def _links(task: pa.Table, visits: int, threshold: float) -> Iterator[np.ndarray]:
-    """The task's links, in bounded steps, as the rows of visitors above those of residents.
-
-    Where two vectors visit each other's cells, only the visit of the lower node reports the link.
-    """
-    vectors = _matrix(task["vector"], task["width"][0].as_py())
-    node, home = task["node"].to_numpy(), task["home"].to_numpy()
-    is_resident = task["is_resident"].to_numpy()
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
-    own_visits = _matrix(task["cells"].take(residents), visits)
-    wanted = task["cells"].take(visitors).combine_chunks()
-    visitor = visitors[wanted.value_parent_indices().to_numpy()]
-    visited = wanted.flatten().to_numpy()
-
-    for cell in np.unique(home[residents]):
-        lives_here = home[residents] == cell
-        hosts, guests = residents[lives_here], visitor[visited == cell]
-        host_vectors = unit_rows(vectors[hosts])
-        host_visits = (hosts[:, None] << 32) + own_visits[lives_here]
-        steps = len(guests) * len(hosts) // _COMPARISONS_PER_STEP + 1
-        for step in np.array_split(guests, steps):
-            rows, columns = np.nonzero(unit_rows(vectors[step]) @ host_vectors.T >= threshold)
-            guest, host = step[rows], hosts[columns]
-            mutual = np.isin((host << 32) + home[guest], host_visits)
-            yield np.stack([guest, host])[:, ~mutual | (node[guest] < node[host])]
-
-
-def _findings(tasks: DataFrame, visits: int, threshold: float) -> DataFrame:
-    """Per task and ``node``: to how many vectors it is ``linked``, or a node it ``reaches``."""
-
-    def verify(task: pa.Table) -> pa.Table:
-        node, copies = task["node"].to_numpy(), task["copies"].to_numpy()
-        linked, forests = np.zeros(len(task), np.int64), [np.empty((2, 0), np.int64)]
-        for ends in _links(task, visits, threshold):
-            np.add.at(linked, ends.ravel(), copies[ends[::-1]].ravel())
-            forests.append(spanning_links(node[ends]))
-            if sum(forest.shape[1] for forest in forests) > 2 * len(task):
-                forests = [spanning_links(np.hstack(forests))]
-        members, roots = spanning_links(np.hstack(forests))
-        counted = np.flatnonzero(linked)
-        return pa.table(
-            {
-                "node": np.concatenate([node[counted], members]),
-                "linked": np.concatenate([linked[counted], np.zeros_like(members)]),
-                "reaches": np.concatenate([node[counted], roots]),
-            }
-        )
-
-    grouped = tasks.groupBy("shard", "resident_part", "visitor_part", "width")
-    return materialize(grouped.applyInArrow(verify, _FINDINGS)).rows
-
-
 def _search(distinct: Materialized, search: Search) -> tuple[DataFrame, int, float | None]:
     """Index the vectors, widen the traversal until the recall is met, and verify candidates."""
     if not distinct.size:
-        return small_frame(distinct.rows.sparkSession, [], _FINDINGS), 0, None
+        return small_frame(distinct.rows.sparkSession, [], FINDINGS), 0, None
     random = np.random.default_rng(search.seed)
     sample = _training_sample(distinct, search)
     most_codewords = math.ceil(len(sample) / _SAMPLE_ROWS_PER_CODEWORD)
     codewords = min(math.ceil(math.sqrt(distinct.size / search.cell_rows)), most_codewords)
     index = MultiIndex.fit(sample, codewords, random)
-    visits = index.visits_for_recall(
-        sample[:_CALIBRATION_ROWS], search.threshold, search.target_recall, random
-    )
-    audited = sample[: search.audit_rows]
+    few, audited = sample[:_CALIBRATION_ROWS], sample[: search.audit_rows]
+    visits = index.visits_for_recall(few, search.threshold, search.target_recall, random)
+    crowds = Crowds.find(few, search.threshold)
     while True:
-        indexed = _with_cells(distinct.rows, index, visits)
+        indexed = _indexed(distinct.rows, index, crowds, visits)
         recall = _measured_recall(indexed, index, visits, audited, search.threshold)
         if recall is None or recall >= search.target_recall or visits == index.cells:
             break
         visits = min(math.ceil(visits * 1.5), index.cells)
-    tasks = _tasks(indexed, index, visits, search)
-    return _findings(tasks, visits, search.threshold), visits, recall
+    task_rows = max(1, search.task_values // index.dimensions)
+    return verified_links(indexed, visits, search.threshold, task_rows), visits, recall
 
 
 def find_near_duplicates(embeddings: DataFrame, search: Search = Search()) -> NearDuplicates:

@@ -11,6 +11,8 @@ import numpy as np
 
 _KMEANS_STEPS = 10
 _ROWS_PER_STEP = 2048
+_LEAST_CROWD_ROWS = 4
+_ROUNDING_MARGIN = 1e-9
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -48,6 +50,34 @@ def either_visits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one == other[:, :1]).any(axis=1) | (other == one[:, :1]).any(axis=1)
 
 
+class Crowds(NamedTuple):
+    """Balls around large groups of near copies, so small that all vectors in one are linked.
+
+    Two vectors within half the linking angle of a centre are within that angle of each other.
+    """
+
+    centres: np.ndarray
+    least_cosine: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, threshold: float) -> "Crowds":
+        """Centre a ball on each group that shows in a small ``sample``, the largest first."""
+        least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+        close, centres = sample @ sample.T >= least_cosine, []
+        free = np.ones(len(sample), bool)
+        for row in np.argsort(-close.sum(axis=1), kind="stable"):
+            members = close[row] & free
+            if members.sum() >= _LEAST_CROWD_ROWS:
+                centres.append(sample[members].mean(axis=0))
+                free &= ~members
+        return cls(unit_rows(np.reshape(centres, (-1, sample.shape[1]))), least_cosine)
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the nearest ball that holds each vector, or -1."""
+        outside = np.full((len(vectors), 1), self.least_cosine)
+        return np.hstack([outside, vectors @ self.centres.T]).argmax(axis=1).astype(np.int32) - 1
+
+
 class MultiIndex(NamedTuple):
     """The codebooks of the first and the second half."""
 

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from meterline.llm import jobs
+from meterline.llm import cell_search, jobs
 from meterline.llm.embedding_dedup import Search, find_near_duplicates
-from meterline.llm.multi_index import MultiIndex, unit_rows
+from meterline.llm.multi_index import Crowds, MultiIndex, unit_rows
 from meterline.session import configured
 from tests.llm.corpus import SPREAD_OUT, smallest_reachable, table, tuples, with_clashing_columns
 
@@ -67,9 +67,32 @@ def test_traversal_widens_until_the_measured_recall_is_met(spark, monkeypatch):
     assert found.recall == pytest.approx(sum(row[1] for row in rows) / 400) and found.recall >= 0.98
 
 
-def test_a_crowd_of_copies_is_split_over_tasks_and_counted_exactly(spark):
+def test_all_members_of_a_crowd_are_linked():
+    centres = np.repeat(random_vectors(3, seed=9), 40, axis=0)
+    vectors = np.vstack([turned(centres, cosine, 10) for cosine in (0.999, 0.976, 0.973, 0.9)])
+    crowd = Crowds.find(vectors, 0.9).of(vectors)
+    assert min(crowd[:120]) >= 0 and max(crowd[-120:]) == -1
+    assert (vectors @ vectors.T)[(crowd[:, None] == crowd) & (crowd >= 0)].min() >= 0.9
+
+
+def test_members_of_a_crowd_are_never_compared_with_each_other(spark, monkeypatch):
+    def recording(*arguments):
+        routed.append(route(*arguments))
+        return routed[-1]
+
+    routed, route = [], cell_search._tasks
+    monkeypatch.setattr(cell_search, "_tasks", recording)
+    crowd = turned(np.repeat(random_vectors(1, seed=11), 3000, axis=0), 0.999, 12)
+    rows, _ = search(spark, crowd, task_values=32 * 100)
+    assert rows == [(row, 2999, 0, row == 0) for row in range(3000)]
+    assert routed[0].count() == 3000
+
+
+@pytest.mark.parametrize("closeness", [(0.995, 0.98), (0.999, 0.93), (0.96, 0.95)])
+def test_a_mass_of_near_copies_is_split_over_tasks_and_counted_exactly(spark, closeness):
     base = random_vectors(400, seed=7)
-    crowd = turned(np.repeat(base[:1], 250, axis=0), 0.995, 8)
+    centre = np.repeat(base[:1], 125, axis=0)
+    crowd = np.vstack([turned(centre, cosine, 30 + at) for at, cosine in enumerate(closeness)])
     chain = [base[1:2]]
     for step in range(6):
         chain.append(turned(chain[-1], 0.97, 20 + step))

@@ -1,8 +1,15 @@
-"""A small classification tree that tasks can apply to rows they have in hand."""
+"""A small classification tree that becomes a column expression.
 
+MLlib's trees score rows. This one can also score the elements of an array, which spares exploding
+them into rows and shuffling them back together.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 class Split(NamedTuple):
@@ -46,8 +53,9 @@ def grow(features: np.ndarray, labels: np.ndarray, depth: int = 8, least_rows: i
     return low if low == high else Split(feature, threshold, low, high)
 
 
-def predict(tree: Tree, features: tuple[float, ...]) -> bool:
-    """The class of one row."""
-    while not isinstance(tree, bool):
-        tree = tree.low if features[tree.feature] <= tree.threshold else tree.high
-    return tree
+def predict(tree: Tree, features: Sequence[Column]) -> Column:
+    """The class that ``tree`` gives to the ``features``."""
+    if isinstance(tree, bool):
+        return F.lit(tree)
+    is_low = features[tree.feature] <= tree.threshold
+    return F.when(is_low, predict(tree.low, features)).otherwise(predict(tree.high, features))

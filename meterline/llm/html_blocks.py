@@ -1,4 +1,4 @@
-"""Cutting a web page into a flat list of text blocks, each with its shallow features."""
+"""Cutting a web page into a flat list of text blocks."""
 
 import html
 import math
@@ -59,22 +59,17 @@ _NO_MARK, _MAIN_MARK, _ARTICLE_MARK = range(3)
 _LEAST_BODY_WORDS = 25
 
 
-class Features(NamedTuple):
-    """What the classifier knows of a block.
+class Block(NamedTuple):
+    """A run of text between two block-level tags, and what the markup says about it.
 
-    Besides the word counts and link densities of Kohlschütter and others (2010), it knows what the
-    markup says: whether the block is in page furniture; whether it is marked as the main part (1)
-    or as an article (2); by how much the page's best mark is better; whether it is the headline,
-    or lies outside a large container that has the headline; and how much text its container has,
-    in percent of the page's leading container.
+    ``mark`` is 1 in the page's main part and 2 in an article, and ``mark_deficit`` is how much
+    higher the page's best mark is. A block is ``away_from_headline`` outside a large container that
+    has the headline. ``container_percent`` compares its container's text with the leading one's.
     """
 
+    text: str
     words: int
     link_density: float
-    previous_words: int
-    previous_link_density: float
-    next_words: int
-    next_link_density: float
     in_furniture: bool
     mark: int
     mark_deficit: int
@@ -98,11 +93,11 @@ class _Element:
     plain_words: float = 0
 
 
-class _Block(NamedTuple):
+class _Passage(NamedTuple):
     text: str
     words: int
     link_density: float
-    element: _Element | None
+    element: _Element
 
 
 def _describe(tag: str, written: str, parent: _Element) -> _Element:
@@ -144,7 +139,7 @@ class _Page:
         self._runs: list[str] = []
         self._linked_characters = 0
         self.elements = [self._current]
-        self.blocks: list[_Block] = []
+        self.blocks: list[_Passage] = []
         read = 0
         for match in _MARKUP.finditer(markup):
             self._add_text(markup[read : match.start()])
@@ -169,7 +164,7 @@ class _Page:
         if words := "".join(self._runs).split():
             text = " ".join(words)
             density = self._linked_characters / (len(text) - len(words) + 1)
-            self.blocks.append(_Block(text, len(words), density, self._current.block))
+            self.blocks.append(_Passage(text, len(words), density, self._current.block))
         self._runs, self._linked_characters = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -200,7 +195,7 @@ class _Page:
             self._current = self._open[self._current.tag].pop().parent
 
 
-def _plain_words(block: _Block) -> float:
+def _plain_words(block: _Passage) -> float:
     return block.words * (1 - block.link_density)
 
 
@@ -226,7 +221,7 @@ def _spread_furniture(page: _Page) -> None:
             element.furniture = False
 
 
-def _away_from_headline(page: _Page, candidates: list[_Block]) -> set[_Element]:
+def _away_from_headline(page: _Page, candidates: list[_Passage]) -> set[_Element]:
     """The elements outside those that hold a headline and a quarter of the text, if any do."""
     least_words = max(_LEAST_BODY_WORDS, sum(map(_plain_words, candidates)) / 4)
     headed = (block.element.parent for block in candidates if block.element.tag == "h1")
@@ -237,7 +232,7 @@ def _away_from_headline(page: _Page, candidates: list[_Block]) -> set[_Element]:
     return set(page.elements) - inside if inside else set()
 
 
-def text_blocks(markup: str) -> list[tuple[str, Features]]:
+def text_blocks(markup: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     page = _Page(markup.removeprefix("\N{BYTE ORDER MARK}"))
     _spread_furniture(page)
@@ -249,26 +244,17 @@ def text_blocks(markup: str) -> list[tuple[str, Features]]:
     best_marked = (block.element for block in candidates if block.element.mark == best_mark)
     leading = max((sizes[element.container] for element in best_marked), default=0) or 1
     away = _away_from_headline(page, candidates)
-
-    edge = _Block("", 0, 0.0, None)
-    padded = [edge, *page.blocks, edge]
     return [
-        (
-            block.text,
-            Features(
-                block.words,
-                block.link_density,
-                before.words,
-                before.link_density,
-                after.words,
-                after.link_density,
-                block.element.furniture,
-                block.element.mark,
-                best_mark - block.element.mark,
-                block.element.tag == "h1",
-                block.element in away,
-                min(100, math.ceil(100 * sizes[block.element.container] / leading)),
-            ),
+        Block(
+            text,
+            words,
+            link_density,
+            element.furniture,
+            element.mark,
+            best_mark - element.mark,
+            element.tag == "h1",
+            element in away,
+            min(100, math.ceil(100 * sizes[element.container] / leading)),
         )
-        for before, block, after in zip(padded, page.blocks, padded[2:])
+        for text, words, link_density, element in page.blocks
     ]

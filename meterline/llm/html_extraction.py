@@ -1,48 +1,89 @@
-"""The main text of web pages: flat text blocks, classified by a decision tree."""
+"""The main text of web pages: flat text blocks, classified by a decision tree.
 
-import functools
-from collections.abc import Sequence
+Python only cuts each page into blocks. Spark adds the word counts and link densities of each
+block's neighbours (Kohlschütter and others, 2010), applies the tree and joins what it accepts.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from meterline.llm.decision_tree import Tree, grow, predict
-from meterline.llm.html_blocks import Features, text_blocks
-from meterline.llm.page_examples import labelled_blocks
-from meterline.llm.text import text_or_empty
+from meterline.llm.html_blocks import Block, text_blocks
+from meterline.llm.page_examples import MAIN_WORD, example_pages
+from meterline.llm.sampling import bounded_sample
+from meterline.llm.text import let, text_or_empty
+from meterline.sources.frames import small_frame
+from meterline.sources.workspace import materialize
 
+_OWN_FEATURES = Block._fields[1:]
+_NEIGHBOUR_FEATURES = {
+    f"{side}_{name}": (step, name)
+    for side, step in (("previous", -1), ("next", 1))
+    for name in ("words", "link_density")
+}
+FEATURES = (*_OWN_FEATURES, *_NEIGHBOUR_FEATURES)
 
-def train_block_tree(table: Sequence[tuple[Features, bool]]) -> Tree:
-    """Fit a tree to a small table of features from ``text_blocks``, true for main text."""
-    features = np.array([features for features, _ in table], float)
-    return grow(features, np.array([is_main for _, is_main in table], bool))
 
+def _blocks(html: str) -> Column:
+    """The array of a page's blocks, each with its ``text`` and its own features."""
+    fields = {"text": pa.string()} | dict.fromkeys(_OWN_FEATURES, pa.float64())
+    blocks_type = pa.list_(pa.struct(fields))
 
-@functools.cache
-def default_tree() -> Tree:
-    """The tree of the built-in table of labelled blocks."""
-    return train_block_tree(labelled_blocks())
+    @F.arrow_udf(from_arrow_type(blocks_type))
+    def cut(markups: pa.Array) -> pa.Array:
+        pages = (text_blocks(markup.as_py()) for markup in markups)
+        rows = ([(text, *map(float, rest)) for text, *rest in blocks] for blocks in pages)
+        return pa.array(rows, blocks_type)
 
+    return cut(text_or_empty(html))
 
-def main_text(markup: str, tree: Tree) -> str:
-    """The blocks of one page that ``tree`` accepts, joined in page order by a space."""
-    return " ".join(text for text, features in text_blocks(markup) if predict(tree, features))
+
+def _features(blocks: Column, block: Column, at: Column) -> list[Column]:
+    """The ``FEATURES`` of the ``block`` at a place in ``blocks``. A missing neighbour is empty."""
+    around = (F.get(blocks, at + step)[name] for step, name in _NEIGHBOUR_FEATURES.values())
+    return [*(block[name] for name in _OWN_FEATURES), *(F.coalesce(x, F.lit(0.0)) for x in around)]
+
+
+def block_table(pages: DataFrame) -> DataFrame:
+    """A row per block, to be labelled: ``page_id``, ``position``, ``text`` and the ``FEATURES``."""
+    cut = pages.select("page_id", _blocks("html").alias("blocks"))
+    rows = cut.select("*", F.posexplode("blocks").alias("position", "block"))
+    features = _features(F.col("blocks"), F.col("block"), F.col("position"))
+    named = (feature.alias(name) for name, feature in zip(FEATURES, features, strict=True))
+    return rows.select("page_id", "position", "block.text", *named)
+
+
+def example_blocks(spark: SparkSession, seed: int = 42) -> DataFrame:
+    """The built-in labelled table: a ``block_table`` of made-up pages, with ``is_main``."""
+    pages = small_frame(spark, enumerate(example_pages(seed=seed)), "page_id long, html string")
+    return block_table(pages).withColumn("is_main", F.col("text").contains(MAIN_WORD))
+
+
+def train_block_tree(labelled: DataFrame, max_rows: int = 100_000) -> Tree:
+    """Fit a tree to at most ``max_rows`` rows of a ``block_table`` that have an ``is_main``."""
+    known = materialize(labelled.select("page_id", "position", *FEATURES, "is_main").dropna())
+    sample = bounded_sample(known, F.xxhash64("page_id", "position"), max_rows).toArrow()
+    features = np.column_stack([sample[name] for name in FEATURES])
+    return grow(features, sample["is_main"].to_numpy())
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     """Each row's ``page_id``, ``url`` and the main ``text`` of its ``html``, without a shuffle.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    go. A page that is null, empty or without main text gives an empty text. Pages of any length
-    and with broken markup are read whole. Repeated rows and null ids or addresses are returned as
-    they come, other columns are ignored, and an empty table gives no rows.
+    The accepted blocks are joined in page order by a space. With the default tree, menus, headers,
+    footers, sidebars, notices, adverts, forms, scripts, styles and reader comments go.
+
+    A page that is null, empty or without main text gives an empty text. Pages of any length and
+    with broken markup are read whole. Repeated rows and null ids or addresses are returned as they
+    come, other columns are ignored, and an empty table gives no rows.
     """
-    chosen = default_tree() if tree is None else tree
+    chosen = train_block_tree(example_blocks(pages.sparkSession)) if tree is None else tree
 
-    @F.arrow_udf("string")
-    def extract(markups: pa.Array) -> pa.Array:
-        return pa.array((main_text(markup.as_py(), chosen) for markup in markups), pa.string())
+    def accepted(blocks: Column) -> Column:
+        return F.filter(blocks, lambda block, at: predict(chosen, _features(blocks, block, at)))
 
-    return pages.select("page_id", "url", extract(text_or_empty("html")).alias("text"))
+    text = F.array_join(let(_blocks("html"), accepted)["text"], " ")
+    return pages.select("page_id", "url", text.alias("text"))

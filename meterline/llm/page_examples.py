@@ -1,16 +1,14 @@
-"""The labelled table of text blocks that the default extraction tree is trained on.
+"""Made-up pages in common layouts, whose blocks the default extraction tree is trained on.
 
-It is made from made-up pages in common layouts. Their main text consists of one marker word and
-everything else of another, so each block's label is known. Lengths vary widely on both sides, which
-keeps the tree from leaning on length where the markup says more.
+Their main text consists of one marker word and everything else of another, so each block's label
+is known. Lengths vary widely on both sides, which keeps the tree from leaning on length where the
+markup says more.
 """
 
 import random
 import re
 
-from meterline.llm.html_blocks import Features, text_blocks
-
-_MAIN, _OTHER = "story", "other"
+MAIN_WORD, _OTHER_WORD = "story", "other"
 
 _LAYOUTS = (
     "{top}<article>{title}{prose}</article>{bottom}",
@@ -80,11 +78,12 @@ class _Writer:
 
     def _paragraph(self) -> str:
         tag = self._random.choice(["p"] * 6 + ["h2", "blockquote", "pre", "li"])
-        link = self._link(_MAIN) + self._words(_MAIN, 2, 20) if self._random.random() < 0.2 else ""
-        return f"<{tag}>{self._words(_MAIN, 1, 300)}{link}</{tag}>"
+        has_link = self._random.random() < 0.2
+        link = self._link(MAIN_WORD) + self._words(MAIN_WORD, 2, 20) if has_link else ""
+        return f"<{tag}>{self._words(MAIN_WORD, 1, 300)}{link}</{tag}>"
 
     def headline(self) -> str:
-        return f"<h1>{self._words(_MAIN, 1, 16)}</h1>"
+        return f"<h1>{self._words(MAIN_WORD, 1, 16)}</h1>"
 
     def title(self) -> str:
         return self.headline() if self._random.random() < 0.7 else ""
@@ -93,32 +92,32 @@ class _Writer:
         return "".join(self._paragraph() for _ in range(self._random.randint(1, 6)))
 
     def long(self) -> str:
-        return f"<p>{self._words(_MAIN, 30, 200)}</p>"
+        return f"<p>{self._words(MAIN_WORD, 30, 200)}</p>"
 
     def table(self) -> str:
-        return f"<table><tr><td>{self._words(_MAIN, 1, 9)}<td>{self._words(_MAIN, 1, 9)}</table>"
+        cells = (f"<td>{self._words(MAIN_WORD, 1, 9)}" for _ in range(2))
+        return f"<table><tr>{''.join(cells)}</table>"
 
     def label(self) -> str:
-        return self._words(_OTHER, 1, 5)
+        return self._words(_OTHER_WORD, 1, 5)
 
     def note(self) -> str:
-        return self._words(_OTHER, 2, 30)
+        return self._words(_OTHER_WORD, 2, 30)
 
     def blurb(self) -> str:
-        return f"<p>{self._words(_OTHER, 3, 200)}</p>"
+        return f"<p>{self._words(_OTHER_WORD, 3, 200)}</p>"
 
     def remarks(self) -> str:
         return "".join(f"<div>{self.blurb()}</div>" for _ in range(self._random.randint(1, 4)))
 
     def links(self) -> str:
-        return " | ".join(self._link(_OTHER) for _ in range(self._random.randint(2, 8)))
+        return " | ".join(self._link(_OTHER_WORD) for _ in range(self._random.randint(2, 8)))
 
     def menu(self) -> str:
-        entries = (f"<li>{self._link(_OTHER)}" for _ in range(self._random.randint(2, 5)))
+        entries = (f"<li>{self._link(_OTHER_WORD)}" for _ in range(self._random.randint(2, 5)))
         return f"<ul>{''.join(entries)}</ul>"
 
 
-def labelled_blocks(pages_per_layout: int = 30, seed: int = 42) -> list[tuple[Features, bool]]:
-    """The features of a few thousand blocks, and whether each is main text."""
-    pages = map(_Writer(seed).fill, _LAYOUTS * pages_per_layout)
-    return [(features, _MAIN in text) for page in pages for text, features in text_blocks(page)]
+def example_pages(pages_per_layout: int = 30, seed: int = 42) -> list[str]:
+    """Pages with a few thousand blocks in all. Those that hold ``MAIN_WORD`` are main text."""
+    return list(map(_Writer(seed).fill, _LAYOUTS * pages_per_layout))

@@ -7,17 +7,18 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterline.llm import jobs
 from meterline.llm.decision_tree import Split, grow, predict
 from meterline.llm.html_blocks import text_blocks
 from meterline.llm.html_extraction import (
-    default_tree,
+    FEATURES,
+    block_table,
+    example_blocks,
     extract_main_text,
-    main_text,
     train_block_tree,
 )
-from meterline.llm.page_examples import labelled_blocks
 from tests.llm.corpus import prose, table, tuples, with_clashing_columns
 from tests.support import plan_of
 
@@ -60,31 +61,43 @@ BLOCKS = {
 }
 
 
+@pytest.fixture(scope="module")
+def tree(spark):
+    return train_block_tree(example_blocks(spark))
+
+
 @pytest.mark.parametrize("markup", BLOCKS, ids=lambda markup: markup[:20])
 def test_markup_is_cut_into_blocks(markup):
-    assert [text for text, _ in text_blocks(markup)] == BLOCKS[markup]
+    assert [block.text for block in text_blocks(markup)] == BLOCKS[markup]
 
 
-def test_blocks_know_their_neighbours():
+def test_blocks_know_their_neighbours(spark):
     page = "<p><a href=x>go</a></p><p>abc <a href=x>de</a> fgh</p><p>one two</p>"
-    assert text_blocks(page)[1][1][:6] == (3, 0.25, 1, 1.0, 2, 0.0)
+    blocks = block_table(table(spark, [(1, "u", page)], PAGES))
+    shallow = [name for name in FEATURES if name.endswith(("words", "link_density"))]
+    assert tuples(blocks.select("position", *shallow)) == [
+        (0, 1, 1.0, 0, 0.0, 3, 0.25),
+        (1, 3, 0.25, 1, 1.0, 2, 0.0),
+        (2, 2, 0.0, 3, 0.25, 0, 0.0),
+    ]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_story_remains(layout):
-    assert main_text(LAYOUTS[layout], default_tree()) == " ".join(["The headline", *PARAGRAPHS])
+def test_only_the_story_remains(spark, tree, layout):
+    [page] = extract_main_text(table(spark, [(1, "u", LAYOUTS[layout])], PAGES), tree).collect()
+    assert page.text == " ".join(["The headline", *PARAGRAPHS])
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
-    text = main_text("".join(parts), default_tree())
-    assert text == " ".join(text.split())
+    for block in text_blocks("".join(parts)):
+        assert block.text == " ".join(block.text.split()) and 0 <= block.link_density <= 1
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<b>", "<a x='", "<!--", "<", "</i>", "<script "])
 def test_endless_unclosed_markup_takes_linear_time(unit):
-    assert text_blocks(f"<p>start</p>{unit * 100_000}")[0][0] == "start"
+    assert text_blocks(f"<p>start</p>{unit * 100_000}")[0].text == "start"
 
 
 def test_tree_splits_where_the_classes_part():
@@ -93,17 +106,16 @@ def test_tree_splits_where_the_classes_part():
     assert tree == Split(0, 6.5, False, Split(1, 4.5, True, False))
 
 
-def test_tree_is_accurate_on_blocks_it_has_not_seen():
-    unseen = labelled_blocks(seed=7)
-    right = sum(predict(default_tree(), features) == label for features, label in unseen)
-    assert right >= 0.99 * len(unseen)
+def test_tree_is_accurate_on_blocks_it_has_not_seen(spark, tree):
+    is_right = predict(tree, list(map(F.col, FEATURES))) == F.col("is_main")
+    assert example_blocks(spark, seed=7).agg(F.avg(is_right.cast("int"))).first()[0] >= 0.99
 
 
 def test_a_tree_can_be_trained_on_other_labels(spark):
-    page = "<p>plain text</p><p><a href=x>link</a></p>" * 10
-    links_only = train_block_tree([(block, text == "link") for text, block in text_blocks(page)])
-    [row] = extract_main_text(table(spark, [(1, "u", page)], PAGES), links_only).collect()
-    assert row.text == " ".join(["link"] * 10)
+    pages = table(spark, [(1, "u", "<p><a href=x>link</a><p>caption<p>other" * 10)], PAGES)
+    after_links = block_table(pages).withColumn("is_main", F.col("text") == "caption")
+    [page] = extract_main_text(pages, train_block_tree(after_links)).collect()
+    assert page.text == " ".join(["caption"] * 10)
 
 
 def test_odd_rows(spark):

@@ -19,6 +19,7 @@ from meterline.sources.workspace import materialize
 
 _UNKNOWN_ROLE = "unknown"
 _LAST_TURN = 2**63 - 1
+_TURN_ORDER = ["turn", "high", "low"]
 
 
 class Template(NamedTuple):
@@ -31,10 +32,9 @@ class Template(NamedTuple):
     trained_role: str = "assistant"
 
 
-def _turns(log: DataFrame, part_turns: int) -> DataFrame:
+def _turns(log: DataFrame) -> DataFrame:
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.zeroifnull(F.expr(f"turn DIV {part_turns}")).alias("part"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit(_UNKNOWN_ROLE)).alias("role"),
         text_or_empty("text").alias("text"),
@@ -44,18 +44,21 @@ def _turns(log: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
-def _maximal(digests: DataFrame) -> DataFrame:
-    """The ids of the conversations that no other continues; of equal ones, the smallest.
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn, without its text, with the ``length`` and ``hash`` of all before it.
 
-    The hash of a prefix is the sum of an 88-bit term per turn, which depends on the turn's place
-    and content. Being a sum, it can roll across tasks, however long the conversation is.
+    The hash of a prefix is the sum of an 88-bit ``term`` per turn, which depends on the turn's
+    place and content. Being a sum, it can roll across tasks, however long the conversation is.
     """
+    digests = materialize(turns.select("conv_id", *_TURN_ORDER).distinct()).rows
     high = F.xxhash64("length", "high").cast("decimal(20, 0)")
     term = high * 2**24 + F.pmod(F.xxhash64("length", "low"), F.lit(2**24))
-    order = ["part", "turn", "high", "low"]
-    placed = OrderedGroups.of(digests, ["conv_id"], order).with_rank("length")
-    rolled = placed.with_total_before("hash", term).rows
-    prefixes = materialize(rolled.select("conv_id", "length", "hash", term.alias("term"))).rows
+    placed = OrderedGroups.of(digests, ["conv_id"], _TURN_ORDER).with_rank("length")
+    return materialize(placed.with_total_before("hash", term).rows.withColumn("term", term)).rows
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The ids of the conversations that no other continues; of equal ones, the smallest."""
     wholes = prefixes.groupBy("conv_id").agg(
         F.count("*").alias("length"), F.sum("term").alias("hash")
     )
@@ -75,9 +78,7 @@ def _defused(text: Column, template: Template) -> Column:
 def _render(turns: DataFrame, template: Template) -> DataFrame:
     role, text = (_defused(F.col(name), template) for name in ("role", "text"))
     written = F.struct(
-        "turn",
-        "high",
-        "low",
+        *_TURN_ORDER,
         F.concat(F.lit(template.opening), role, F.lit(template.after_role)).alias("head"),
         F.concat(text, F.lit(template.closing)).alias("body"),
         (F.col("role") == template.trained_role).alias("trained"),
@@ -113,16 +114,19 @@ def format_chats(
 
     Conversations are compared by their roles and texts in order, whatever their turn numbers; of
     equal ones the smallest id stays. A row has ``conv_id``, ``part``, ``n_turns``, ``text`` and
-    ``loss_spans``: where the trained role's texts and closing markers lie, in code points. Turn
-    numbers below ``part_turns`` are part 0, so a conversation is one row unless it is very long.
-    Then its parts, in order, add up to the whole. No text is ever cut.
+    ``loss_spans``: where the trained role's texts and closing markers lie, in code points. A
+    conversation is one row, part 0, unless it has over ``part_turns`` turns. Then its parts, in
+    order, add up to the whole. No text is ever cut.
 
     Repeated rows count once. Different rows with one turn number all stay, ordered by a hash. A
-    null turn comes last in part 0, a null role is "unknown", a null text is empty, and a row with a
-    null id is left out. Other columns are ignored, and an empty table gives no rows.
+    null turn comes last, a null role is "unknown", a null text is empty, and a row with a null id
+    is left out. Other columns are ignored, and an empty table gives no rows.
     """
-    turns = _turns(log, part_turns)
-    digests = materialize(turns.drop("role", "text").distinct()).rows
-    parts = digests.select("conv_id", "part").distinct()
-    kept = materialize(parts.join(_maximal(digests), "conv_id"))
-    return _render(turns.join(broadcast_if_small(*kept), parts.columns, "left_semi"), template)
+    turns, identity, part = _turns(log), ["conv_id", *_TURN_ORDER], ["conv_id", "part"]
+    prefixes = _prefixes(turns).withColumn("part", F.expr(f"length DIV {part_turns}"))
+    openings = prefixes.where(F.col("length") % part_turns == 0).select(part)
+    kept = broadcast_if_small(*materialize(openings.join(_maximal(prefixes), "conv_id")))
+    # Few turns lie beyond part 0. Looking up only those leaves one shuffle of the texts.
+    later = broadcast_if_small(*materialize(prefixes.where("part > 0").select(*identity, "part")))
+    parted = turns.join(later, identity, "left").fillna({"part": 0})
+    return _render(parted.join(kept, part, "left_semi"), template)

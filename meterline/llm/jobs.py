@@ -121,3 +121,17 @@ def chat_formatting(spark: SparkSession, source: str) -> DataFrame:
     return format_chats(
         read_table(spark, source, "conversations", ["conv_id", "turn", "role", "text"])
     )
+
+
+JOBS = (
+    html_extraction,
+    url_verdicts,
+    chat_formatting,
+    quality_rules,
+    toxicity_scores,
+    simhash_near_dedup,
+    embedding_near_dedup,
+    token_counts,
+    source_mixing,
+    best_fit_packing,
+)

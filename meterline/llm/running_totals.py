@@ -34,8 +34,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Self:
         """Slice narrow ``rows``, which are read twice. ``order`` must be unique within a group."""
         ranged = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-        stored = materialize(ranged).rows
-        return cls(stored.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE), by, order)
+        return cls(materialize(ranged).rows, by, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -49,7 +48,8 @@ class OrderedGroups:
         carry = F.sum("_total").over(_earlier(self._by, [_SLICE]))
         # Only a slice's first group can have begun earlier, so there is a row per slice at most.
         carried = materialize(totals.select(*key, carry.alias("_carry")).dropna(subset="_carry"))
-        joined = join_null_safe(self._sliced, F.broadcast(carried.rows), key, "left")
+        dealt = self._sliced.repartitionById(shuffle_partitions(totals.sparkSession), _SLICE)
+        joined = join_null_safe(dealt, F.broadcast(carried.rows), key, "left")
         inside = F.sum(amount).over(_earlier(key, self._order))
         total = F.zeroifnull("_carry") + F.zeroifnull(inside)
         return replace(self, _sliced=joined.withColumn(name, total).drop("_carry"))

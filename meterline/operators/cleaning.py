@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.columns import DROPPED, PASSENGERS, RATE_CODE, REQUIRED
 from meterline.functions.times import time_features
-from meterline.functions.trips import has_standard_rate, is_charted, is_valid, rejection_reason
+from meterline.functions.trips import has_standard_rate, is_charted, is_valid
 from meterline.operators.imputation import FillValues, commonest, known_for_cleaning
 from meterline.sources.tables import require_columns
 
@@ -24,11 +24,6 @@ def charted_trips(trips: DataFrame) -> DataFrame:
     return trips.where(is_valid() & is_charted())
 
 
-def rejected_trips(trips: DataFrame) -> DataFrame:
-    """The trips that are not valid, unchanged, with the ``reason`` why."""
-    return trips.where(~is_valid()).withColumn("reason", rejection_reason())
-
-
 def with_time_features(trips: DataFrame) -> DataFrame:
     """Add duration, pickup hour and pickup weekday."""
     return trips.withColumns(time_features())

@@ -22,9 +22,9 @@ from meterline.columns import (
 )
 from meterline.errors import OutputError
 from meterline.functions.times import date_of, hours
-from meterline.functions.trips import is_valid
+from meterline.functions.trips import is_valid, rejection_reason
 from meterline.functions.values import all_of, is_finite
-from meterline.operators.cleaning import clean, rejected_trips, valid_trips
+from meterline.operators.cleaning import clean, valid_trips
 from meterline.operators.imputation import (
     FillCounts,
     FillValues,
@@ -120,20 +120,17 @@ def quarantine_rejected_trips(
 ) -> DataFrame:
     """List the records that cleaning rejects, each with its reason, so that none is lost silently.
 
-    Whole records are stored as ``quarantined_trips`` and ``accepted_trips``, and the job fails
-    unless the two add up to the input.
+    Whole records are stored, in one pass, in the ``quarantined`` and ``accepted`` partitions of
+    ``screened_trips``. The job fails unless the two add up to the input.
     """
     trips = read_trips(spark, source, (TRIP_ID, VENDOR, *REQUIRED))
-    folder = output_folder(spark, output)
-    rejected, accepted, read = concurrently(
-        spark,
-        lambda: store(rejected_trips(trips), f"{folder}/quarantined_trips"),
-        lambda: store(valid_trips(trips), f"{folder}/accepted_trips"),
-        trips.count,
-    )
-    stored = rejected.select().union(accepted.select()).count()
+    screened = StoredTable(spark, f"{output_folder(spark, output)}/screened_trips", ["outcome"])
+    outcome = F.when(is_valid(), "accepted").otherwise("quarantined")
+    screened.replace(trips.withColumns({"reason": rejection_reason(), "outcome": outcome}))
+    read, stored = concurrently(spark, trips.count, screened.read().count)
     if read != stored:
         raise OutputError(f"Read {read} trips but stored {stored} as accepted or quarantined")
+    rejected = screened.read({"quarantined"})
     return rejected.select(TRIP_ID, VENDOR, PICKUP_TIME, FARE, DISTANCE, "reason")
 
 

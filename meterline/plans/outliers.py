@@ -13,7 +13,7 @@ from meterline.functions.trips import (
 from meterline.functions.values import finite
 from meterline.models.fare_line import FENCED, MODEL_INPUT, ModellingSet, StandardSet
 from meterline.operators import outliers
-from meterline.operators.cleaning import default_rate_code, standard_trips, valid_trips
+from meterline.operators.cleaning import valid_trips
 from meterline.operators.order_statistics import mean, mode_of, row_count
 from meterline.operators.tally import Tally
 from meterline.sources.frames import small_frame
@@ -23,11 +23,13 @@ MIN_ROUTE_TRIPS = 10
 
 
 def outlier_fences(spark: SparkSession, source: str) -> DataFrame:
-    """Find fare and then distance fences from approximate quartiles, and count what each keeps."""
-    raw = read_trips(spark, source, MODEL_INPUT)
-    trips = standard_trips(raw, default_rate_code(raw))
-    fences = outliers.sketched_fences(trips, FENCED)
-    kept = [fence.rows_in for fence in fences[1:]] + [trips.where(outliers.inside(fences)).count()]
+    """Find fare and then distance fences, and count what each keeps.
+
+    Quartiles within 1% in rank would do, but exact ones from a tally take one scan, not four.
+    """
+    trips = ModellingSet.of(read_trips(spark, source, MODEL_INPUT))
+    [(inside,)], fences = trips.tally.entries.agg(row_count()).collect(), trips.fences
+    kept = [fence.rows_in for fence in fences[1:]] + [inside]
     rows = [
         (step, fence.column, fence.rows_in, fence.q1, fence.q3, *fence.bounds, rows_kept)
         for step, (fence, rows_kept) in enumerate(zip(fences, kept, strict=True), start=1)

@@ -119,12 +119,14 @@ def test_cleaned_table_serves_as_a_source_and_previews_are_stored(spark, small,
     hourly = demand.hourly_demand(spark, f"{tmp_path}/cleaned_trips")
     assert_matches_sql(hourly, demand.hourly_demand, small)
     assert column(hourly, "pickup_hour") == list(range(24))
-    for preview in ("raw_preview", "cleaned_preview"):
-        assert StoredTable(spark, f"{tmp_path}/{preview}").read().count() == 20
+    previews = {"raw": inspection.preview_trips, "cleaned": cleaning.preview_cleaned_trips}
+    for name, job in previews.items():
+        assert_matches_sql(StoredTable(spark, f"{tmp_path}/{name}_preview").read(), job, small)
 
 
 def test_quarantined_and_accepted_trips_are_exactly_the_input(spark, awkward, tmp_path):
     cleaning.quarantine_rejected_trips(spark, awkward, str(tmp_path))
-    rejected = StoredTable(spark, f"{tmp_path}/quarantined_trips").read()
-    accepted = StoredTable(spark, f"{tmp_path}/accepted_trips").read()
-    assert_same_rows(accepted.union(rejected.drop("reason")), read_trips(spark, awkward))
+    screened = StoredTable(spark, f"{tmp_path}/screened_trips")
+    assert screened.read({"accepted"}).where("reason IS NOT NULL").isEmpty()
+    both = screened.read({"accepted", "quarantined"}).drop("reason", "outcome")
+    assert_same_rows(both, read_trips(spark, awkward))

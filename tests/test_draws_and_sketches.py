@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.draws import is_sampled
 from meterline.operators.cleaning import valid_trips
+from meterline.operators.outliers import sketched_fences
 from meterline.plans import distributions, inspection, outliers, relations, training
 from meterline.plans.shared_sql import IS_CHARTED, IS_STANDARD, IS_VALID, PICKUP_HOUR
 from meterline.sources.tables import read_trips
@@ -155,7 +156,7 @@ def test_band_of_awkward_scatter_points_is_that_of_a_table_of_them(spark, awkwar
     assert_matches_sql(band, relations.trend_confidence_band, only_these)
 
 
-def test_sketched_fences_have_close_quartiles_and_exact_counts(spark, source):
+def test_fences_have_close_quartiles_and_exact_counts(spark, source):
     rows = run_sql(f"SELECT * FROM raw_trips WHERE {IS_STANDARD}", source).to_pandas()
     steps = outliers.outlier_fences(spark, source).orderBy("step").collect()
     assert [step[:2] for step in steps] == [(1, "fare_amount"), (2, "trip_distance")]
@@ -170,7 +171,16 @@ def test_sketched_fences_have_close_quartiles_and_exact_counts(spark, source):
         assert step.rows_kept == len(rows)
 
 
-def test_sketched_fences_without_trips(spark, empty):
+def test_sketched_quartiles_are_within_their_rank_error(spark, source):
+    trips = valid_trips(read_trips(spark, source))
+    [fence] = sketched_fences(trips, ["trip_distance"], rank_error=0.01)
+    distances = np.array(column(trips, "trip_distance"))
+    for quartile, share in ((fence.q1, 0.25), (fence.q3, 0.75)):
+        assert np.mean(distances < quartile) - 0.01 <= share
+        assert np.mean(distances <= quartile) + 0.01 >= share
+
+
+def test_fences_without_trips(spark, empty):
     steps = outliers.outlier_fences(spark, empty).collect()
     assert [step[2:] for step in steps] == [(0, None, None, None, None, 0)] * 2
 

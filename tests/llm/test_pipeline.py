@@ -3,6 +3,8 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterline.sources.workspace import materialize
@@ -69,6 +71,19 @@ def test_run_applies_the_stages_in_order(spark, source, after):
     assert tuples(corpus_pipeline.run(spark, source)) == tuples(after["best_fit_packing"])
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing", "best_fit_packing"])
+def test_tasks_that_fail_midway_change_no_result(spark, source, after, name):
+    @F.udf("boolean")
+    def survives(doc_id):
+        if (doc_id or 0) % 50 == 1 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost by the test")
+        return True
+
+    names = list(after)
+    flaky = after[names[names.index(name) - 1]].where(survives("doc_id"))
+    assert tuples(dict(corpus_pipeline.STAGES)[name](spark, flaky, source)) == tuples(after[name])
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stage_takes_odd_rows_and_an_empty_table(spark, source, stage):
     assert stage(spark, with_clashing_columns(table(spark, odd_rows())), source).collect()

@@ -1,49 +1,81 @@
-"""Resolving the repeats, refunds and rebills of a trip to the one record that was billed."""
+"""Resolving the repeats, refunds and rebills of a trip to the one record that was billed.
 
-from pyspark.sql import DataFrame
+A negative fare is a refund, and cancels the trip's records with exactly the opposite fare. Of the
+valid records left, that with the greatest fare is billed; ties go by the other columns in order.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.columns import FARE, TRIP_ID
 from meterline.functions.trips import is_valid, rejection_reason
 from meterline.functions.values import as_column
 from meterline.operators.combining import broadcast_if_small, top_per_group
+from meterline.sources.stored_table import StoredTable
 from meterline.sources.workspace import materialize
 
 REASON = "reason"
 
-_ROW, _CANCELLED, _BILLED_ROW, _BILLED_FARE = "_row", "_cancelled", "_billed_row", "_billed_fare"
+_OUTCOME = "outcome"
+_BILLED, _UNBILLED, _CONTESTED = "billed", "unbilled", "contested"
+
+
+class BilledTrips:
+    """A stored table that has every record once, as billed or as unbilled with its ``reason``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = StoredTable(spark, path, [_OUTCOME])
+
+    def resolve(self, trips: DataFrame) -> None:
+        """Make ``trips`` the table's records.
+
+        A count of the ids finds the few trips with several records. One pass over whole records
+        settles all the others and sets those aside as contested, and only they are then compared.
+        """
+        counts = trips.groupBy(TRIP_ID).agg(F.count("*").alias("_records"))
+        several = broadcast_if_small(*materialize(counts.where(F.col("_records") > 1)))
+        columns = list(map(as_column, trips.columns))
+        outcome = F.when(F.isnotnull("_records"), _CONTESTED).otherwise(_outcome(_own_fault()))
+        judged = trips.join(several, TRIP_ID, "left").select(*columns, _own_fault(), outcome)
+        self.table.replace(judged.toDF(*trips.columns, REASON, _OUTCOME))
+        settled = _with_reasons(self.table.read({_CONTESTED}).select(columns))
+        settled = settled.withColumn(_OUTCOME, _outcome(F.col(REASON)))
+        self.table.append(settled, emptied={_CONTESTED})
+
+    def billed(self) -> DataFrame:
+        """The billed record of each trip that has one, unchanged."""
+        return self.table.read({_BILLED}).drop(REASON, _OUTCOME)
+
+    def unbilled(self) -> DataFrame:
+        """All other records, each with its ``reason``."""
+        return self.table.read({_UNBILLED}).drop(_OUTCOME)
+
+
+def _own_fault() -> Column:
+    return F.when(F.col(FARE) < 0, "refund").otherwise(rejection_reason())
 
 
-def resolve_billing(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The billed record of each trip, unchanged, and all other records with their ``reason``.
+def _outcome(reason: Column) -> Column:
+    return F.when(reason.isNull(), _BILLED).otherwise(_UNBILLED)
 
-    A negative fare is a refund, and cancels the trip's records with exactly the opposite fare. Of
-    the valid records left, that with the greatest fare is billed; ties go by the other columns.
-    A count of the ids finds the few trips with several records, and only those are compared.
-    """
-    several = trips.groupBy(TRIP_ID).count().where(F.col("count") > 1).select(TRIP_ID)
-    shared_ids = broadcast_if_small(*materialize(several))
-    alone = trips.join(shared_ids, TRIP_ID, "left_anti")
-    together = trips.join(shared_ids, TRIP_ID, "left_semi")
-    contested, size = materialize(together.withColumn(_ROW, F.monotonically_increasing_id()))
 
-    columns = list(map(as_column, trips.columns))
-    refunds = contested.where(F.col(FARE) < 0).select(
-        TRIP_ID, (-F.col(FARE)).alias(FARE), F.lit(True).alias(_CANCELLED)
+def _with_reasons(contested: DataFrame) -> DataFrame:
+    """Add why each record is not billed, or null. No trip's records ever meet in one task."""
+    columns = list(map(as_column, contested.columns))
+    records, _ = materialize(contested.withColumn("_row", F.monotonically_increasing_id()))
+    refunds = records.where(F.col(FARE) < 0).select(
+        TRIP_ID, (-F.col(FARE)).alias(FARE), F.lit(True).alias("_cancelled")
     )
-    marked = contested.join(broadcast_if_small(refunds.distinct(), size), [TRIP_ID, FARE], "left")
-    billable = marked.where(is_valid() & F.isnull(_CANCELLED))
-    winners = materialize(top_per_group(billable, [TRIP_ID], [F.desc(FARE), *columns], 1, "_place"))
-    billed = alone.where(is_valid()).select(columns).union(winners.rows.select(columns))
-
-    invalid = F.when(F.col(FARE) < 0, "refund").otherwise(rejection_reason())
-    outcome = F.coalesce(
-        invalid,
-        F.when(F.col(_CANCELLED), "cancelled"),
-        F.when(F.col(FARE) < F.col(_BILLED_FARE), "rebilled"),
-        F.when(F.col(_ROW) != F.col(_BILLED_ROW), "repeat"),
+    cancelling = broadcast_if_small(*materialize(refunds.distinct()))
+    marked = records.join(cancelling, [TRIP_ID, FARE], "left")
+    billable = marked.where(is_valid() & F.isnull("_cancelled"))
+    winners = top_per_group(billable, [TRIP_ID], [F.desc(FARE), *columns], 1, "_place")
+    chosen = materialize(winners.select(TRIP_ID, "_row", FARE).toDF(TRIP_ID, "_winner", "_billed"))
+    reason = F.coalesce(
+        _own_fault(),
+        F.when(F.col("_cancelled"), "cancelled"),
+        F.when(F.col(FARE) < F.col("_billed"), "rebilled"),
+        F.when(F.col("_row") != F.col("_winner"), "repeat"),
     )
-    chosen = winners.rows.select(TRIP_ID, _ROW, FARE).toDF(TRIP_ID, _BILLED_ROW, _BILLED_FARE)
-    losers = marked.join(broadcast_if_small(chosen, winners.size), TRIP_ID, "left")
-    unbilled = alone.select(*columns, invalid.alias(REASON)).union(losers.select(*columns, outcome))
-    return billed, unbilled.dropna(subset=REASON)
+    compared = marked.join(broadcast_if_small(*chosen), TRIP_ID, "left")
+    return compared.select(*columns, reason.alias(REASON))

@@ -21,14 +21,13 @@ from meterline.functions.trips import has_charted_fare
 from meterline.models.fare_line import MODEL_INPUT, FareLine, ModellingSet
 from meterline.models.summary import TripSummary
 from meterline.operators import charts
-from meterline.operators.billing import resolve_billing
+from meterline.operators.billing import BilledTrips
 from meterline.operators.cleaning import default_rate_code, standard_trips
 from meterline.operators.combining import latest_per_key
 from meterline.operators.order_statistics import ROWS, central_tendency
 from meterline.operators.tally import WEIGHT, Tally
 from meterline.session import concurrently
 from meterline.sources.frames import small_frame
-from meterline.sources.stored_table import store
 from meterline.sources.tables import TRIP_FEED, read_table, read_trips
 from meterline.sources.workspace import output_folder
 
@@ -39,20 +38,20 @@ MIN_FAULT_TRIPS = 10
 def net_trips(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Resolve repeats, refunds and rebills, and show how far they move the charts and the line.
 
-    One billed record per trip is stored as ``net_trips``, and every other record with its reason
-    as ``unbilled_trips``; the job fails unless the two add up to the input. Returns each figure
-    for all valid records (gross) and for the billed ones (net).
+    One billed record per trip, and every other record with its reason, are stored as ``net_trips``,
+    a ``BilledTrips``; the job fails unless the two add up to the input. Returns each figure for all
+    valid records (gross) and for the billed ones (net).
     """
-    trips, folder = read_trips(spark, source, (TRIP_ID, *MODEL_INPUT)), output_folder(spark, output)
-    billed, others = resolve_billing(trips)
-    net, unbilled, gross, default_rate, read = concurrently(
+    trips = read_trips(spark, source, (TRIP_ID, *MODEL_INPUT))
+    billing = BilledTrips(spark, f"{output_folder(spark, output)}/net_trips")
+    _, gross, default_rate, read = concurrently(
         spark,
-        lambda: store(billed, f"{folder}/net_trips"),
-        lambda: store(others, f"{folder}/unbilled_trips"),
+        lambda: billing.resolve(trips),
         lambda: TripSummary.of(trips),
         lambda: default_rate_code(trips),
         trips.count,
     )
+    net, unbilled = billing.billed(), billing.unbilled()
     stored = net.select().union(unbilled.select()).count()
     if read != stored:
         raise OutputError(f"Read {read} records but stored {stored} as billed or unbilled")

@@ -94,21 +94,25 @@ class StoredTable:
         self._publish(self._folders_without(emptied) | self._write(rows), rows.schema)
 
     def append(
-        self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        emptied: Collection[str] = (),
+        compact: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Add ``rows`` to the table.
+        """Add ``rows`` to the table, and in the same step drop the partitions in ``emptied``.
 
         Now and then they are merged with earlier appends of similar age, through ``compact`` if
         that is given. A row is thus rewritten once for each sixteenfold growth in appends.
         """
-        due = {name: self._due_for_merging(listed) for name, listed in self._folders.items()}
+        staying = self._folders_without(emptied)
+        due = {name: self._due_for_merging(listed) for name, listed in staying.items()}
         merged = {folder for tiers in due.values() for tier in tiers for folder in tier}
         if merged:
             rows = rows.unionByName(self._read_folders(sorted(merged)))
             rows = compact(rows) if compact else rows
         folders = {
             name: [folder for folder in listed if folder not in merged]
-            for name, listed in self._folders.items()
+            for name, listed in staying.items()
         }
         for partition, added in self._write(rows).items():
             folders[partition] = folders.get(partition, []) + added

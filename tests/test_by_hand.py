@@ -5,8 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from meterline.operators.billing import BilledTrips
 from meterline.plans import auditing, cleaning, demand, distributions, evaluation, richer_models
-from meterline.sources.stored_table import read_stored
 from tests import samples
 from tests.samples import NAN, NOON, priced_trips, trip
 
@@ -148,10 +148,10 @@ def test_each_unbilled_record_has_its_reason(spark, tmp_path):
     trips += [trip(8, vendorid=1), trip(8, vendorid=None)]
     auditing.net_trips(spark, samples.write_tables(tmp_path, raw_trips=trips), f"{tmp_path}/out")
 
-    net = read_stored(spark, f"{tmp_path}/out/net_trips")
-    billed = sorted(net.select("trip_id", "fare_amount", "vendorid").collect())
+    stored = BilledTrips(spark, f"{tmp_path}/out/net_trips")
+    billed = sorted(stored.billed().select("trip_id", "fare_amount", "vendorid").collect())
     assert billed == [(1, 8, 1), (3, 7, 1), (4, 12, 1), (6, 5, 1), (8, 8, None)]
-    unbilled = read_stored(spark, f"{tmp_path}/out/unbilled_trips").select("trip_id", "reason")
+    unbilled = stored.unbilled().select("trip_id", "reason")
     assert sorted(unbilled.collect()) == [
         *[(1, "repeat")] * 2,
         *[(2, "cancelled")] * 2,

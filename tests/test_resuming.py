@@ -9,8 +9,10 @@ import pytest
 
 from meterline.errors import InputError, OutputError
 from meterline.operators.amendments import AmendableTrips, DemandSummary
+from meterline.operators.billing import BilledTrips
 from meterline.operators.deliveries import CombinedTrips
 from meterline.plans import full_analysis, loading
+from meterline.plans.auditing_sql import BILLED_TRIPS
 from meterline.plans.shared_sql import IS_VALID
 from meterline.session import configured
 from meterline.sources import csv_export
@@ -204,6 +206,13 @@ def test_cancelling_an_absurd_fare_leaves_the_exact_average(spark, tmp_path):
     assert summary.read().collect() == [(NOON.date(), 12, 1, 7.3, -1)]
 
 
+def test_billing_twice_stores_each_billed_record_once_and_unchanged(spark, lopsided, tmp_path):
+    for _ in range(2):
+        billing = BilledTrips(spark, str(tmp_path))
+        billing.resolve(spark.read.parquet(f"{lopsided}/raw_trips.parquet"))
+    assert_same_rows(billing.billed(), run_sql(BILLED_TRIPS, lopsided))
+
+
 def test_loading_a_source_again_replaces_only_its_rows(spark, tmp_path):
     combined = CombinedTrips(spark, str(tmp_path))
     stray = trip(2, tpep_pickup_datetime=NOON.replace(year=2003))

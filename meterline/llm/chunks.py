@@ -1,8 +1,9 @@
 """Tokenizing each distinct word of a corpus once per task.
 
 A byte-level tokenizer first splits a text by a pattern that never joins a visible character to the
-white space after it. Texts can therefore be cut at those places into chunks, most of them a space
-and a word, whose tokens are the same alone as in the text. Nine chunks in ten repeat.
+white space after it, nor a letter to punctuation. Texts can therefore be cut at those places into
+chunks, most of them a space and a word, whose tokens are the same alone as in the text. Over nine
+chunks in ten repeat.
 """
 
 import itertools
@@ -20,13 +21,25 @@ from meterline.errors import InputError
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_CHUNKS = 600_000
-_REMEMBERED_CHARACTERS = 10_000_000
+_REMEMBERED_BYTES = 8 << 20
 
 # The last but one UTF-8 byte of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
+def can_cut(text: bytes | pa.Buffer) -> np.ndarray:
+    """For each offset into UTF-8 ``text``, whether it lies between two chunks."""
+    data = np.frombuffer(text, np.uint8)
+    visible = data > ord(" ")
+    visible[1:] &= ~_WIDE_SPACE_BYTES[data[:-1]]
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    punctuation = (data >= ord("!")) & (data <= ord("/"))
+    inner = np.zeros(len(data) + 1, bool)
+    inner[1:-1] = (visible[:-1] & blank[1:]) | (letter[:-1] & punctuation[1:])
+    return inner
+
+
 def read_byte_level_tokenizer(path: str | None) -> str:
     """The JSON of a byte-level BPE tokenizer, by default the one in ``TOKENIZER_DIR``.
 
@@ -46,7 +59,8 @@ def read_byte_level_tokenizer(path: str | None) -> str:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(token["content"].split() != [token["content"]] for token in added)
+        or any(can_cut(token["content"].encode()).any() for token in added)
+        or any(token["content"] != token["content"].strip() for token in added)
     ):
         raise InputError(f"{file} is not a plain byte-level BPE tokenizer")
     return json.dumps(settings | {"truncation": None, "padding": None})
@@ -57,6 +71,14 @@ def value_offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int64)[values.offset :][: len(values) + 1]
 
 
+def values_between(
+    offsets: np.ndarray, data: pa.Buffer | np.ndarray, large_type: pa.DataType
+) -> pa.Array:
+    """The inverse of ``value_offsets``: the bytes of ``data`` between neighbouring ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(large_type, len(offsets) - 1, buffers)
+
+
 def even_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of a few megabytes of ``column``, which bound a task's working arrays."""
     sizes = pc.binary_length(batch[column]).to_numpy()
@@ -69,35 +91,45 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all ``texts`` in order, and the index of each text's first chunk."""
     texts = texts.cast(pa.large_string())
     offsets = value_offsets(texts)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    visible = data > ord(" ")
-    visible[1:] &= ~_WIDE_SPACE_BYTES[data[:-1]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut = can_cut(texts.buffers()[2][offsets[0] : offsets[-1]])
     is_cut[offsets - offsets[0]] = True
     cuts = np.flatnonzero(is_cut) + offsets[0]
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
-    return chunks, np.searchsorted(cuts, offsets)
+    return values_between(cuts, texts.buffers()[2], texts.type), np.searchsorted(cuts, offsets)
 
 
 class ChunkMemo:
-    """Applies ``compute`` to the chunks of texts, remembering a bounded number of results."""
+    """Applies ``compute`` to the chunks of texts, remembering a bounded amount of results.
+
+    Both are held as Arrow arrays, which take a quarter of the memory of a dictionary.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], dict], result_type: pa.DataType) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> None:
         self._compute = compute
-        self._result_type = result_type
-        self._known: dict = {}
-        self._characters = 0
+        self._known, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
 
     def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A result per chunk, and the bounds between which each text's results lie."""
-        if len(self._known) > _REMEMBERED_CHUNKS or self._characters > _REMEMBERED_CHARACTERS:
-            self._known, self._characters = {}, 0
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            # Common chunks are met early, so the first of them are the ones worth keeping.
+            kept = len(self._known) // 2
+            self._known, self._results = self._known[:kept], self._results[:kept]
         chunks, bounds = _cut(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unseen = list(itertools.filterfalse(self._known.__contains__, distinct))
-        self._known.update(self._compute(unseen))
-        self._characters += sum(map(len, unseen))
-        results = pa.array(list(map(self._known.__getitem__, distinct)), self._result_type)
-        return results.take(coded.indices), bounds
+        # Codes follow first appearance, so known chunks keep theirs and unseen ones come after.
+        seen, coded = len(self._known), pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        computed = self._compute(coded.dictionary[seen:])
+        self._known, self._results = coded.dictionary, pa.concat_arrays([self._results, computed])
+        return self._results.take(coded.indices[seen:]), bounds
+
+
+def with_chunk_results(
+    batches: Iterator[pa.RecordBatch], make_memo: Callable[[], ChunkMemo]
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Slices of a task's rows, each with the results and bounds of the chunks of its ``text``."""
+    memo = None
+    for batch in batches:
+        memo = memo or make_memo()
+        for rows in even_slices(batch, "text"):
+            yield rows, *memo.apply(rows["text"])
+    # The worker outlives the task, and would otherwise hold on to its peak memory.
+    del memo
+    pa.default_memory_pool().release_unused()

@@ -1,6 +1,5 @@
 """Documents as token ids, cut to fit a training sequence."""
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,7 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from meterline.llm.chunks import ChunkMemo, even_slices, read_byte_level_tokenizer, value_offsets
+from meterline.llm.chunks import (
+    ChunkMemo,
+    can_cut,
+    read_byte_level_tokenizer,
+    value_offsets,
+    values_between,
+    with_chunk_results,
+)
 from meterline.llm.text import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -31,27 +37,25 @@ class ChunkEncoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def encode_each(self, chunks: list[str]) -> dict[str, bytes]:
+    def encode_each(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk.
 
-        A call costs more than a word, so chunks that start with a space and end visibly are
-        encoded as one text, whose ids are then parted where the chunks' bytes end.
+        A call costs more than a word, so chunks are encoded together wherever the place between
+        them could be cut. The ids are then parted where the chunks' bytes end.
         """
-        joinable = (chunk for chunk in chunks if chunk[0] in " \n" and not chunk[-1].isspace())
-        found = {}
-        for group in itertools.batched(joinable, _CHUNKS_PER_CALL):
-            ids = self._encode("".join(group))
-            chunk_ends = np.cumsum([0, *map(len, map(str.encode, group))])
-            cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), chunk_ends, side="right")
-            data, spans = ids.tobytes(), itertools.pairwise((cuts * ID_TYPE.itemsize).tolist())
-            found.update(zip(group, [data[start:end] for start, end in spans]))
-        for chunk in itertools.filterfalse(found.__contains__, chunks):
-            found[chunk] = self._encode(chunk).tobytes()
-        return found
-
-
-def _cut(rows: pa.RecordBatch, memo: ChunkMemo, capacity: int, end_id: int) -> pa.RecordBatch:
-    encoded, bounds = memo.apply(rows["text"])
+        offsets = value_offsets(chunks)
+        data, bounds = chunks.buffers()[2][offsets[0] : offsets[-1]], offsets - offsets[0]
+        is_new_call = ~can_cut(data)[bounds]
+        is_new_call[::_CHUNKS_PER_CALL] = True
+        texts = values_between(bounds[is_new_call], data, pa.large_string()).to_pylist()
+        ids = np.concatenate([np.empty(0, ID_TYPE), *map(self._encode, texts)])
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return values_between(cuts * ID_TYPE.itemsize, ids, pa.large_binary())
+
+
+def _cut(
+    rows: pa.RecordBatch, encoded: pa.Array, bounds: np.ndarray, capacity: int, end_id: int
+) -> pa.RecordBatch:
     ends = value_offsets(encoded)[bounds] // ID_TYPE.itemsize
     ids = np.insert(np.frombuffer(encoded.buffers()[2], ID_TYPE, ends[-1]), ends[1:], end_id)
     sizes = np.diff(ends) + 1
@@ -61,14 +65,13 @@ def _cut(rows: pa.RecordBatch, memo: ChunkMemo, capacity: int, end_id: int) -> p
     stop = sizes[row] - (counts[row] - 1 - piece) * capacity
     length = np.minimum(stop, capacity)
     offsets = np.concatenate([[0], np.cumsum(length)]) * ID_TYPE.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"].take(row),
             "piece": piece.astype(np.int32),
             "start": stop - length,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary()),
+            "ids": values_between(offsets, ids, pa.large_binary()).cast(pa.binary()),
         }
     )
 
@@ -87,12 +90,12 @@ def token_pieces(
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_byte_level_tokenizer(tokenizer_path))
 
+    def make_memo() -> ChunkMemo:
+        return ChunkMemo(ChunkEncoder(tokenizer.value).encode_each, pa.large_binary())
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = None
-        for batch in batches:
-            memo = memo or ChunkMemo(ChunkEncoder(tokenizer.value).encode_each, pa.large_binary())
-            for rows in even_slices(batch, "text"):
-                yield _cut(rows, memo, capacity, end_id)
+        for rows, encoded, bounds in with_chunk_results(batches, make_memo):
+            yield _cut(rows, encoded, bounds, capacity, end_id)
 
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     id_type = dict(texts.dtypes)["doc_id"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from meterline.llm.chunks import ChunkMemo, even_slices, read_byte_level_tokenizer
+from meterline.llm.chunks import ChunkMemo, read_byte_level_tokenizer, with_chunk_results
 from meterline.llm.text import text_or_empty
 
 
@@ -66,9 +66,9 @@ class MergeCounter:
                 tokens += len(word) - self.merges(word) if len(word) > 1 else 1
         return tokens
 
-    def count_each(self, texts: list[str]) -> dict[str, int]:
+    def count_each(self, texts: pa.Array) -> pa.Array:
         """The count of each of ``texts``."""
-        return {text: self.count(text) for text in texts}
+        return pa.array(map(self.count, texts.to_numpy(zero_copy_only=False)), pa.int64())
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -81,14 +81,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_byte_level_tokenizer(tokenizer_path))
 
+    def make_memo() -> ChunkMemo:
+        return ChunkMemo(MergeCounter(tokenizer.value).count_each, pa.int64())
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = None
-        for batch in batches:
-            memo = memo or ChunkMemo(MergeCounter(tokenizer.value).count_each, pa.int64())
-            for rows in even_slices(batch, "text"):
-                counts, bounds = memo.apply(rows["text"])
-                totals = np.concatenate([[0], np.cumsum(counts.to_numpy())])[bounds]
-                yield rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(totals)))
+        for rows, counts, bounds in with_chunk_results(batches, make_memo):
+            totals = np.concatenate([[0], np.cumsum(counts.to_numpy())])[bounds]
+            yield rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(totals)))
 
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))

@@ -16,7 +16,7 @@ from meterline.llm.token_counts import MergeCounter, count_tokens
 from tests.llm.corpus import odd_rows, prose, table, token_ids, tuples, with_clashing_columns
 from tests.support import plan_of
 
-TRICKY = [*" \n\t\r\x85\xa0\u1680\u180e\u2003\u205f\u3000'sé1!a", "'ll", "<|endoftext|>", "the"]
+TRICKY = [*" \n\t\r\x85\xa0\u1680\u180e\u2003\u205f\u3000'sé1!.a", "'ll", "<|endoftext|>", "the"]
 texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -50,7 +50,7 @@ def test_lowest_rank_merges_first_and_ties_go_left(word, merges):
 
 
 def test_forgetting_chunks_and_slicing_batches_change_no_count(counter, monkeypatch):
-    monkeypatch.setattr(chunks, "_REMEMBERED_CHUNKS", 10)
+    monkeypatch.setattr(chunks, "_REMEMBERED_BYTES", 200)
     monkeypatch.setattr(chunks, "_SLICE_BYTES", 500)
     batch = pa.record_batch({"text": [prose(20 * seed, seed) for seed in range(12)]})
     memo = ChunkMemo(counter.count_each, pa.int64())

@@ -21,6 +21,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -100,11 +101,16 @@ class _Passage(NamedTuple):
     element: _Element
 
 
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words for what an element is, without those such as "has-sidebar" for what it has."""
+    naming = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
+    return set(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", naming))))
+
+
 def _describe(tag: str, written: str, parent: _Element) -> _Element:
     """A new element, with what its tag and attributes say and what it inherits."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
-    naming = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES) if written else ""
-    names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_PART.findall(naming)))
+    names = _names(attributes) if attributes and tag not in ("html", "body") else set()
     element = _Element(tag, parent, parent.block, parent.container, parent.mark)
     element.linked = parent.linked or (tag == "a" and "href" in attributes)
     element.hidden = (
@@ -202,7 +208,7 @@ def _plain_words(block: _Passage) -> float:
 def _spread_furniture(page: _Page) -> None:
     """Pass the furniture mark down, except from elements that wrap the page's own text.
 
-    Sites put whole pages in a form, or in a layout element with a name such as "with-sidebar".
+    Sites put whole pages in a form, or in a layout element with a name such as "sidebar-left".
     Of an article's own header, the headline is no furniture.
     """
     root, *elements = page.elements
@@ -221,6 +227,20 @@ def _spread_furniture(page: _Page) -> None:
             element.furniture = False
 
 
+def _best_mark(candidates: list[_Passage]) -> int:
+    """The highest mark that covers a quarter of the text, or the headline with its article.
+
+    Teasers and bylines are often marked too, on pages whose own text is not.
+    """
+    for mark, least_body in ((_ARTICLE_MARK, 0), (_MAIN_MARK, _LEAST_BODY_WORDS)):
+        marked = [block for block in candidates if block.element.mark >= mark]
+        words = sum(map(_plain_words, marked))
+        is_headed = words >= least_body and any(block.element.tag == "h1" for block in marked)
+        if is_headed or words > sum(map(_plain_words, candidates)) / 4:
+            return mark
+    return _NO_MARK
+
+
 def _away_from_headline(page: _Page, candidates: list[_Passage]) -> set[_Element]:
     """The elements outside those that hold a headline and a quarter of the text, if any do."""
     least_words = max(_LEAST_BODY_WORDS, sum(map(_plain_words, candidates)) / 4)
@@ -237,11 +257,11 @@ def text_blocks(markup: str) -> list[Block]:
     page = _Page(markup.removeprefix("\N{BYTE ORDER MARK}"))
     _spread_furniture(page)
     candidates = [block for block in page.blocks if not block.element.furniture]
-    best_mark = max((block.element.mark for block in candidates), default=_NO_MARK)
+    best_mark = _best_mark(candidates)
     sizes: Counter[object] = Counter()
     for block in candidates:
         sizes[block.element.container] += _plain_words(block)
-    best_marked = (block.element for block in candidates if block.element.mark == best_mark)
+    best_marked = (block.element for block in candidates if block.element.mark >= best_mark)
     leading = max((sizes[element.container] for element in best_marked), default=0) or 1
     away = _away_from_headline(page, candidates)
     return [
@@ -250,8 +270,8 @@ def text_blocks(markup: str) -> list[Block]:
             words,
             link_density,
             element.furniture,
-            element.mark,
-            best_mark - element.mark,
+            min(element.mark, best_mark),
+            max(best_mark - element.mark, 0),
             element.tag == "h1",
             element in away,
             min(100, math.ceil(100 * sizes[element.container] / leading)),

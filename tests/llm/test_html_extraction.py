@@ -42,6 +42,8 @@ LAYOUTS = {
         <div class="x3">{STORY}</div><div class="x4">{LINKS}</div><div class="x5">{SHORT}</div>""",
     "unnamed comments": f"""<div>{LINKS}</div><div>{STORY}</div><div><h3>Readers say</h3>
         <div><p>{prose(45, 7)}</p></div><div><p>{prose(60, 8)}</p></div></div><div>{SHORT}</div>""",
+    "marked teaser and byline": f"""<nav>{LINKS}</nav><div class="post-meta">By someone</div>
+        <div class="text">{STORY}</div><div><article><p>{SHORT}</p></article></div>""",
     "tables": f"""<TABLE><TR><TD COLSPAN=2>Site<TR><TD>{LINKS}<TD>{STORY}<TR><TD>{SHORT}</TABLE>""",
     "page in a form": f"""<body class="has-sidebar"><form><nav>{LINKS}</nav>
         <div class="wrap with-sidebar"><div>{STORY}</div><aside>{SHORT}</aside></div></form>""",
@@ -71,6 +73,11 @@ def test_markup_is_cut_into_blocks(markup):
     assert [block.text for block in text_blocks(markup)] == BLOCKS[markup]
 
 
+def test_a_name_for_what_an_element_has_makes_it_no_furniture():
+    page = '<div class="page has-sidebar tag-social">a<div class="sideBar">b</div></div>'
+    assert [block.in_furniture for block in text_blocks(page)] == [False, True]
+
+
 def test_blocks_know_their_neighbours(spark):
     page = "<p><a href=x>go</a></p><p>abc <a href=x>de</a> fgh</p><p>one two</p>"
     blocks = block_table(table(spark, [(1, "u", page)], PAGES))

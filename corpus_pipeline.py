@@ -14,6 +14,17 @@ from meterline.llm.simhash import drop_near_duplicates
 from meterline.llm.toxicity import drop_toxic
 from meterline.sources.workspace import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, not 64, unless the session says otherwise.
+
+    Workers keep their peak memory from stage to stage, beside an executor's full heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, as null and empty texts do."""
@@ -22,11 +33,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def filter_by_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents found toxic by a model of the labelled documents in ``sf_dir``."""
+    _use_small_batches(spark)
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, repeats included, its place in a training sequence."""
+    _use_small_batches(spark)
     return jobs.packing_manifest(docs)
 
 

@@ -48,7 +48,8 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _layout(indexed: DataFrame, task_rows: int) -> tuple[np.ndarray, DataFrame]:
     """Each cell's shard or -1, and into how many parts both sides of each shard are split.
 
-    A shard's residents are kept apart by crowd, as ``hosts``, since each has other visitors.
+    A shard's residents are kept apart by crowd, as ``hosts``, since each has other visitors: the
+    outsiders that visit one of its ``homes``.
     """
     traffic = (
         indexed.select("crowd", F.posexplode("cells").alias("step", "cell"))
@@ -68,8 +69,9 @@ def _layout(indexed: DataFrame, task_rows: int) -> tuple[np.ndarray, DataFrame]:
     groups["visitors"] = groups.groupby("shard").visitors.transform("sum") - fellows
     groups = groups.query("residents > 0")
     parts = np.maximum(np.rint(groups[["residents", "visitors"]] / task_rows), 1).astype(int)
-    schema = "shard int, hosts int, resident_parts int, visitor_parts int"
-    rows = np.column_stack([groups.shard, groups.crowd, parts]).tolist()
+    homes = traffic.query("residents > 0").groupby(["shard", "crowd"]).cell.agg(list)
+    schema = "shard int, hosts int, homes array<int>, resident_parts int, visitor_parts int"
+    rows = list(zip(groups.shard, groups.crowd, homes, parts.residents, parts.visitors))
     table = small_frame(indexed.sparkSession, rows, schema)
     return shard_of_cell, broadcast_if_small(table, len(rows))
 
@@ -114,10 +116,11 @@ def _tasks(indexed: DataFrame, visits: int, task_rows: int) -> DataFrame:
         indexed.mapInArrow(route, schema)
         .join(splits, "shard")
         .where("if(is_resident, hosts = crowd, hosts != crowd OR crowd < 0)")
+        .where("hosts < 0 OR arrays_overlap(cells, homes)")
         .withColumn("resident_part", part("resident_parts", F.col("is_resident")))
         .withColumn("visitor_part", part("visitor_parts", ~F.col("is_resident")))
         .withColumn("width", F.size("vector"))
-        .drop("crowd", "resident_parts", "visitor_parts")
+        .drop("crowd", "homes", "resident_parts", "visitor_parts")
     )
 
 

@@ -40,6 +40,7 @@ class Search:
       sixteenth as many words, which bounds the table of cells.
     - ``audit_rows``: how many of those are compared with all vectors to measure the recall.
     - ``cell_rows``: the number of vectors that a cell should hold on average.
+    - ``crowd_rows``: the size from which a group of near copies is worth treating as a crowd.
     - ``task_values``: about the most vector components that one task holds of each side.
     """
 
@@ -48,6 +49,7 @@ class Search:
     sample_rows: int = 16_384
     audit_rows: int = 512
     cell_rows: int = 256
+    crowd_rows: int = 1024
     task_values: int = 8_000_000
     seed: int = 42
 
@@ -131,7 +133,7 @@ def _search(distinct: Materialized, search: Search) -> tuple[DataFrame, int, flo
     index = MultiIndex.fit(sample, codewords, random)
     few, audited = sample[:_CALIBRATION_ROWS], sample[: search.audit_rows]
     visits = index.visits_for_recall(few, search.threshold, search.target_recall, random)
-    crowds = Crowds.find(few, search.threshold)
+    crowds = Crowds.find(few, search.threshold, search.crowd_rows / distinct.size)
     while True:
         indexed = _indexed(distinct.rows, index, crowds, visits)
         recall = _measured_recall(indexed, index, visits, audited, search.threshold)

@@ -60,14 +60,14 @@ class Crowds(NamedTuple):
     least_cosine: float
 
     @classmethod
-    def find(cls, sample: np.ndarray, threshold: float) -> "Crowds":
-        """Centre a ball on each group that shows in a small ``sample``, the largest first."""
+    def find(cls, sample: np.ndarray, threshold: float, least_share: float) -> "Crowds":
+        """Centre a ball on each group with ``least_share`` of a small ``sample``, largest first."""
         least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
         close, centres = sample @ sample.T >= least_cosine, []
         free = np.ones(len(sample), bool)
         for row in np.argsort(-close.sum(axis=1), kind="stable"):
             members = close[row] & free
-            if members.sum() >= _LEAST_CROWD_ROWS:
+            if members.sum() >= max(_LEAST_CROWD_ROWS, least_share * len(sample)):
                 centres.append(sample[members].mean(axis=0))
                 free &= ~members
         return cls(unit_rows(np.reshape(centres, (-1, sample.shape[1]))), least_cosine)

@@ -70,7 +70,7 @@ def test_traversal_widens_until_the_measured_recall_is_met(spark, monkeypatch):
 def test_all_members_of_a_crowd_are_linked():
     centres = np.repeat(random_vectors(3, seed=9), 40, axis=0)
     vectors = np.vstack([turned(centres, cosine, 10) for cosine in (0.999, 0.976, 0.973, 0.9)])
-    crowd = Crowds.find(vectors, 0.9).of(vectors)
+    crowd = Crowds.find(vectors, 0.9, least_share=0.05).of(vectors)
     assert min(crowd[:120]) >= 0 and max(crowd[-120:]) == -1
     assert (vectors @ vectors.T)[(crowd[:, None] == crowd) & (crowd >= 0)].min() >= 0.9
 
@@ -98,7 +98,8 @@ def test_a_mass_of_near_copies_is_split_over_tasks_and_counted_exactly(spark, cl
         chain.append(turned(chain[-1], 0.97, 20 + step))
     vectors = np.vstack([base, crowd, crowd[:40], 3 * base[2:9], *chain])
     with configured(spark, SPREAD_OUT):
-        rows, _ = search(spark, vectors, cell_rows=30, task_values=32 * 100, target_recall=1.0)
+        sizes = {"cell_rows": 30, "crowd_rows": 20, "task_values": 32 * 100}
+        rows, _ = search(spark, vectors, target_recall=1.0, **sizes)
     assert rows == brute_force(vectors)
 
 

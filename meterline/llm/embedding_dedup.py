@@ -83,6 +83,21 @@ def _training_sample(distinct: Materialized, search: Search) -> np.ndarray:
     return unit_rows(as_matrix(vectors.filter(pc.equal(lengths, width)), width))
 
 
+def _tuned_index(sample: np.ndarray, size: int, search: Search) -> tuple[MultiIndex, int]:
+    """An index for ``size`` vectors, and how many cells each must visit for the target recall.
+
+    Vectors that a codebook was fitted on lie nearer to their codewords than others do, and would
+    promise too much. So the visits are found on the first of the sample, kept out of the fit.
+    """
+    random = np.random.default_rng(search.seed)
+    held_out = min(_CALIBRATION_ROWS, len(sample) // 4)
+    most_codewords = math.ceil((len(sample) - held_out) / _SAMPLE_ROWS_PER_CODEWORD)
+    codewords = min(math.ceil(math.sqrt(size / search.cell_rows)), most_codewords)
+    index = MultiIndex.fit(sample[held_out:], codewords, random)
+    unseen = sample[np.arange(_CALIBRATION_ROWS) % max(held_out, 1)]
+    return index, index.visits_for_recall(unseen, search.threshold, search.target_recall, random)
+
+
 def _indexed(distinct: DataFrame, index: MultiIndex, crowds: Crowds, visits: int) -> DataFrame:
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -126,14 +141,10 @@ def _search(distinct: Materialized, search: Search) -> tuple[DataFrame, int, flo
     """Index the vectors, widen the traversal until the recall is met, and verify candidates."""
     if not distinct.size:
         return small_frame(distinct.rows.sparkSession, [], FINDINGS), 0, None
-    random = np.random.default_rng(search.seed)
     sample = _training_sample(distinct, search)
-    most_codewords = math.ceil(len(sample) / _SAMPLE_ROWS_PER_CODEWORD)
-    codewords = min(math.ceil(math.sqrt(distinct.size / search.cell_rows)), most_codewords)
-    index = MultiIndex.fit(sample, codewords, random)
-    few, audited = sample[:_CALIBRATION_ROWS], sample[: search.audit_rows]
-    visits = index.visits_for_recall(few, search.threshold, search.target_recall, random)
-    crowds = Crowds.find(few, search.threshold, search.crowd_rows / distinct.size)
+    index, visits = _tuned_index(sample, distinct.size, search)
+    crowd_share, audited = search.crowd_rows / distinct.size, sample[: search.audit_rows]
+    crowds = Crowds.find(sample[:_CALIBRATION_ROWS], search.threshold, crowd_share)
     while True:
         indexed = _indexed(distinct.rows, index, crowds, visits)
         recall = _measured_recall(indexed, index, visits, audited, search.threshold)

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from meterline.llm import cell_search, jobs
+from meterline.llm import cell_search, embedding_dedup, jobs
 from meterline.llm.embedding_dedup import Search, find_near_duplicates
-from meterline.llm.multi_index import Crowds, MultiIndex, unit_rows
+from meterline.llm.multi_index import Crowds, MultiIndex, either_visits, unit_rows
 from meterline.session import configured
 from tests.llm.corpus import SPREAD_OUT, smallest_reachable, table, tuples, with_clashing_columns
 
@@ -59,6 +59,13 @@ def test_links_at_the_threshold_are_recalled_and_none_below_it(spark):
     assert found.visits < 0.2 * len(vectors) / 8
 
 
+def test_an_index_for_a_huge_table_keeps_its_recall_outside_the_sample():
+    index, visits = embedding_dedup._tuned_index(random_vectors(6000, seed=13), 10**8, Search())
+    unseen = random_vectors(3000, seed=14)
+    ends = (index.nearest_cells(side, visits) for side in (unseen, turned(unseen, 0.9, 15)))
+    assert either_visits(*ends).mean() >= 0.97
+
+
 def test_traversal_widens_until_the_measured_recall_is_met(spark, monkeypatch):
     monkeypatch.setattr(MultiIndex, "visits_for_recall", lambda *_: 2)
     base = random_vectors(200, seed=5)

@@ -20,8 +20,8 @@ from meterline.errors import InputError
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 4 << 20
 
 # The last but one UTF-8 byte of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -130,6 +130,5 @@ def with_chunk_results(
         memo = memo or make_memo()
         for rows in even_slices(batch, "text"):
             yield rows, *memo.apply(rows["text"])
-    # The worker outlives the task, and would otherwise hold on to its peak memory.
-    del memo
-    pa.default_memory_pool().release_unused()
+            # Arrow would otherwise hold on to the working arrays of earlier slices.
+            pa.default_memory_pool().release_unused()

@@ -14,7 +14,8 @@ from meterline.llm.simhash import near_duplicate_groups
 from meterline.llm.token_counts import count_tokens
 from meterline.llm.toxicity import score_toxicity, train_toxicity
 from meterline.llm.toxicity_model import ToxicityModel
-from meterline.llm.url_filters import UrlRule, judge_urls
+from meterline.llm.url_filters import judge_urls
+from meterline.llm.url_rules import UrlRule
 from meterline.sources.tables import read_table
 
 TOKEN_LIMIT = 1024

@@ -8,21 +8,20 @@ of the host and the path.
 import functools
 import math
 import re
-import string
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text import text_or_empty
+from meterline.llm.sampling import bounded_sample
 from meterline.llm.url_examples import LABELLED_URLS
+from meterline.llm.url_rules import UrlRule, host_and_path, with_ruling
 from meterline.sources.workspace import materialize
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST_WORD = 24
 _REMEMBERED_NAMES = 100_000
@@ -33,14 +32,6 @@ _UNKNOWN_RUN_COST = 8.0
 _UNKNOWN_LETTER_COST = 1.7
 
 
-class UrlRule(NamedTuple):
-    """Fits ``host`` and its subdomains where the path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = ""
-
-
 def segment(name: str, costs: Mapping[str, float]) -> list[str]:
     """The likeliest split of ``name`` into words and unknown runs, in time linear in its length."""
     best = [(0.0, 0)]
@@ -114,12 +105,6 @@ class UrlModel(NamedTuple):
         return (1 + math.tanh(log_odds / 2)) / 2
 
 
-def _addresses(pages: DataFrame) -> DataFrame:
-    host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return pages.select("page_id", lower_host.alias("host"), path.alias("path"))
-
-
 def corpus_word_counts(
     pages: DataFrame, least_hosts: int = 3, least_share: float = 1e-6
 ) -> dict[str, int]:
@@ -130,37 +115,34 @@ def corpus_word_counts(
     word = rf"\p{{L}}{{2,{_LONGEST_WORD}}}"
     set_off = rf"(?<=[-_]){word}(?!\p{{L}})|(?<!\p{{L}}){word}(?=[-_])"
     found = F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(set_off), 0)
-    uses = _addresses(pages).select("host", F.explode(found).alias("word")).distinct()
-    counts = materialize(uses.groupBy("word").count()).rows
+    uses = pages.select(host_and_path("url")).select("host", F.explode(found).alias("word"))
+    counts = materialize(uses.distinct().groupBy("word").count()).rows
     total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
     return dict(counts.where(F.col("count") >= max(least_hosts, least_share * total)).collect())
 
 
-def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    """A struct of the ``name`` and ``verdict`` of the rule that decides, or null."""
-
-    def precedence(rule: UrlRule) -> tuple[int, int, bool]:
-        return len(rule.host + rule.path), len(rule.host), rule.verdict == "block"
+def train_url_model(labelled: DataFrame, pages: DataFrame, max_examples: int = 100_000) -> UrlModel:
+    """Learn from rows of ``url`` and ``blocked``, and from the words of all ``pages``.
 
-    def if_it_fits(rule: UrlRule) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        outcome = F.struct(
-            F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
-        )
-        return F.when(on_host & F.col("path").startswith(rule.path), outcome)
-
-    none = F.lit(None).cast("struct<name: string, verdict: string>")
-    return F.coalesce(*map(if_it_fits, sorted(rules, key=precedence, reverse=True)), none)
+    At most ``max_examples`` distinct addresses are drawn, by their hash. Rows without a host or a
+    label are ignored, and an address labelled both ways is blocked.
+    """
+    known = labelled.select(*host_and_path("url"), F.col("blocked").cast("boolean"))
+    address = F.concat("host", "path").alias("address")
+    verdicts = known.where("host != '' AND blocked IS NOT NULL").groupBy(address)
+    distinct = materialize(verdicts.agg(F.max("blocked").alias("blocked")))
+    examples = bounded_sample(distinct, F.xxhash64("address"), max_examples).collect()
+    return UrlModel.fit(examples, corpus_word_counts(pages))
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), model: UrlModel | None = None
+    pages: DataFrame, rules: Sequence[UrlRule] | DataFrame = (), model: UrlModel | None = None
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
-    The longest rule that fits decides; ties go to the longer host and then to blocking. Without a
-    rule, the classifier blocks where its ``block_chance`` for the address's ``words`` is above one
-    half. The default model learns from the built-in examples and the words of ``pages``.
+    The longest of the ``rules``, a list or a table as in ``with_ruling``, that fits decides.
+    Without one, the classifier blocks where its ``block_chance`` for the address's ``words`` is
+    above one half. The default model learns from the built-in examples and the words of ``pages``.
 
     A ``url`` that is null or lacks "://" has an empty host and path, and so the model's prior.
     Addresses of any length are read whole. Repeated rows and null ids are returned as they come,
@@ -178,9 +160,8 @@ def judge_urls(
             words = [_words(host, path, split) for host, path in zip(batch.host, batch.path)]
             yield pd.DataFrame({"block_chance": map(local.block_chance, words), "words": words})
 
-    judged = _addresses(pages).withColumns(
-        {"ruling": _longest_rule(rules), "guess": classify(F.struct("host", "path"))}
-    )
+    ruled = with_ruling(pages.select("page_id", *host_and_path("url")), rules)
+    judged = ruled.withColumn("guess", classify(F.struct("host", "path")))
     guessed = F.when(F.col("guess.block_chance") > 0.5, "block").otherwise("allow")
     verdict = F.coalesce("ruling.verdict", guessed).alias("verdict")
     rule = F.col("ruling.name").alias("rule")

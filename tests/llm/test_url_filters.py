@@ -1,16 +1,27 @@
 """URL rules, word segmentation and the classifier. Every address is made up for the tests."""
 
 import math
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from meterline.errors import InputError
 from meterline.llm import jobs, url_filters
 from meterline.llm.url_examples import LABELLED_URLS
-from meterline.llm.url_filters import UrlModel, UrlRule, corpus_word_counts, judge_urls, segment
-from tests.llm.corpus import table, tuples, with_clashing_columns
-
+from meterline.llm.url_filters import (
+    UrlModel,
+    corpus_word_counts,
+    judge_urls,
+    segment,
+    train_url_model,
+)
+from meterline.llm.url_rules import UrlRule
+from meterline.session import configured
+from tests.llm.corpus import SPREAD_OUT, table, tuples, with_clashing_columns
+
+RULES = "verdict string, host string, path string"
 PAGES = "page_id long, url string"
 COSTS = {"a": 3.0, "ab": 4.0, "bab": 5.5, "cc": 2.0, "abca": 20.0}
 
@@ -72,9 +83,11 @@ def test_naive_bayes_by_hand():
     assert model.block_chance(["bad", "bad", "shop", "new"]) == pytest.approx(odds / (1 + odds))
 
 
-def test_hosts_paths_and_the_longest_rule(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_hosts_paths_and_the_longest_rule(spark, as_table):
+    rules = table(spark, jobs.URL_RULES, RULES) if as_table else jobs.URL_RULES
     rows = [*enumerate(RULED), (0, "http://shop.com/"), (None, None)]
-    judged = judge_urls(with_clashing_columns(table(spark, rows, PAGES)), jobs.URL_RULES)
+    judged = judge_urls(with_clashing_columns(table(spark, rows, PAGES)), rules)
     expected = [(page_id, *RULED[url]) for page_id, url in rows]
     assert tuples(judged.select("page_id", "host", "path", "rule", "verdict")) == tuples(expected)
 
@@ -91,6 +104,57 @@ def test_rules_of_one_length_go_by_host_and_then_block(spark):
     assert tuples(verdicts) == [(1, "allow"), (2, "block")]
 
 
+def test_a_table_of_rules_decides_as_trying_every_rule_does(spark):
+    draw = random.Random(1)
+
+    def place(least):
+        host = ".".join(draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(least, 4)))
+        path = "/" + "".join(draw.choices("xy/🙂", k=draw.randint(0, 4)))
+        return "hot.a" if draw.random() < 1 / 3 else host, path
+
+    rules = [(draw.choice(["allow", "block"]), *place(2)) for _ in range(600)]
+    places = [place(1) for _ in range(900)]
+
+    def longest(host, path):
+        fitting = [
+            (len(domain + prefix), len(domain), verdict == "block", domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting)[-2:] if fitting else (None, "allow")
+
+    pages = table(spark, enumerate(f"http://{host}{path}" for host, path in places), PAGES)
+    with configured(spark, SPREAD_OUT):
+        judged = judge_urls(pages, table(spark, rules, RULES), UrlModel.fit([], {}))
+        verdicts = tuples(judged.select("page_id", "rule", "verdict"))
+    assert verdicts == tuples((number, *longest(*each)) for number, each in enumerate(places))
+    assert 100 < sum(rule is None for _, rule, _ in verdicts) < 800
+
+
+def test_odd_rule_tables(spark):
+    pages, blank = table(spark, [(1, "http://www.x.test")], PAGES), UrlModel.fit([], {})
+
+    def rule_of(rules):
+        return [row.rule for row in judge_urls(pages, table(spark, rules, RULES), blank).collect()]
+
+    assert rule_of([]) == [None]
+    assert rule_of([("block", "X.test", None)] * 2) == ["x.test"]
+    with pytest.raises(InputError, match="3 rules"):
+        rule_of([("deny", "a.test", "/"), (None, "b.test", "/"), ("block", None, "/")])
+
+
+def test_a_labelled_table_teaches_new_words_from_a_bounded_sample(spark):
+    rows = [(f"http://zorp-deals.test/{number}", True) for number in range(50)]
+    rows += [(f"http://wool-deals.test/{number}", False) for number in range(50)]
+    rows += [(None, True), ("http://wool.test/", None), *[("http://wool.test/x", True)] * 200]
+    labelled = with_clashing_columns(table(spark, rows, "url string, blocked boolean"))
+    pages = table(spark, [(1, "http://zorpdeals.test/"), (2, "http://wooldeals.test/")], PAGES)
+    whole, bounded = (train_url_model(labelled, pages, bound) for bound in (1000, 20))
+    verdicts = judge_urls(pages, model=whole).select("page_id", "verdict")
+    assert tuples(verdicts) == [(1, "block"), (2, "allow")]
+    assert 0 < bounded.log_odds["zorp"] < whole.log_odds["zorp"]
+
+
 def test_classifier_reads_run_together_names_it_has_not_seen(spark):
     judged = judge_urls(table(spark, enumerate(UNSEEN), PAGES)).orderBy("page_id").collect()
     assert dict(zip(UNSEEN, (row.verdict for row in judged))) == UNSEEN

@@ -8,7 +8,7 @@ text does not gather evidence just by being long.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterline.llm.sampling import bounded_sample
 from meterline.llm.segments import ExtremeValueLaw
 from meterline.llm.text import let, text_or_empty, windows, words
-from meterline.llm.toxicity_model import Calibration, Lexicon, ToxicityModel, tokenize
+from meterline.llm.toxicity_model import STEM_LETTERS, Calibration, Lexicon, ToxicityModel, tokenize
 from meterline.operators.combining import broadcast_if_small, top_per_group
 from meterline.sources.workspace import materialize
 
@@ -39,7 +39,8 @@ class Training:
     - ``max_examples``: the most labelled documents to learn from, drawn by a hash of their ids.
     - ``prior``: the Dirichlet pseudo-count of each token, shared by the classes by their sizes.
     - ``least_log_odds``: tokens that lean less to the toxic side are pooled with ordinary ones.
-    - ``least_share``: so are tokens rarer than this in toxic text. Its inverse bounds the lexicon.
+    - ``least_stem_log_odds``: the same for stems, which also speak for words never seen.
+    - ``least_share``: so are both if rarer than this in toxic text. Its inverse bounds the lexicon.
     - ``max_expected``: a passage is significant if a clean text of the same length is expected to
       hold at most this many as good.
     - ``folds``: calibration scores each example with a lexicon learned from the other folds.
@@ -48,6 +49,7 @@ class Training:
     max_examples: int = 50_000
     prior: float = 5.0
     least_log_odds: float = 1.0
+    least_stem_log_odds: float = 2.0
     least_share: float = 1e-6
     max_expected: float = 0.05
     folds: int = 5
@@ -80,6 +82,14 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return once.select("text", "toxic", fold.alias("fold"))
 
 
+def _stem_tally(tally: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The ``counts`` of a tally of tokens, summed for each of their stems."""
+    cuts = F.filter(F.lit(list(STEM_LETTERS)), lambda letters: letters < F.length("token"))
+    cut = tally.withColumn("letters", F.explode(cuts))
+    stems = cut.groupBy(F.left("token", "letters").alias("token"))
+    return stems.agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def _lexicons(examples: DataFrame, training: Training) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all examples, and one without each fold. A token counts once per text."""
 
@@ -101,13 +111,19 @@ def _lexicons(examples: DataFrame, training: Training) -> tuple[Lexicon, list[Le
     totals = np.reshape(tally.agg(*(F.zeroifnull(F.sum(name)) for name in cells)).first(), (-1, 2))
     in_toxic = sum(F.col(f"count_{fold}_1") for fold in range(training.folds))
     least = max(2.0, training.least_share * float(totals[:, 1].sum()))
-    frequent = tally.where(in_toxic >= least).toArrow().to_pandas()
-    tokens = frequent["token"].to_numpy()
-    counts = frequent[list(cells)].to_numpy(np.int64).reshape(-1, training.folds, 2)
+    frequent = [
+        counted.where(in_toxic >= least).toArrow().to_pandas().set_index("token")
+        for counted in (tally, _stem_tally(tally, list(cells)))
+    ]
 
     def learned_from(folds: np.ndarray) -> Lexicon:
-        seen, total = counts[:, folds].sum(axis=1), totals[folds].sum(axis=0)
-        return Lexicon.fit(tokens, seen, total, training.prior, training.least_log_odds)
+        tokens, stems = (
+            dict(zip(each.index, each.to_numpy().reshape(-1, training.folds, 2)[:, folds].sum(1)))
+            for each in frequent
+        )
+        seen = totals[folds].sum(axis=0)
+        lexicon = Lexicon.fit(tokens, seen, training.prior, training.least_log_odds)
+        return lexicon.with_stems(tokens, stems, seen, training.prior, training.least_stem_log_odds)
 
     folds = np.arange(training.folds)
     return learned_from(folds), [learned_from(folds[folds != fold]) for fold in folds]

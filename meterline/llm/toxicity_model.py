@@ -1,16 +1,24 @@
 """The parts of a toxicity model, each fitted to counts that Spark has already summed."""
 
+import itertools
 import math
 import re
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 
 from meterline.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 
+STEM_LETTERS = (5, 6, 7, 8)
+
 _TOKEN = re.compile(r"\w+")
 _LEAST_DRIFT = 0.005
 _NEWTON_STEPS = 50
+_CONCLUSIVE_EVIDENCE = 30.0
+
+# The clean and the toxic count of each token or stem.
+Counts = Mapping[str, np.ndarray]
 
 
 def tokenize(text: str) -> list[str]:
@@ -18,36 +26,71 @@ def tokenize(text: str) -> list[str]:
     return list(map(str.lower, _TOKEN.findall(text)))
 
 
+def _markers(counted: Counts, totals: np.ndarray, prior: float, least: float) -> dict[str, float]:
+    """The log-odds of the entries that mark toxic text.
+
+    They must reach ``least``, and the entry's likelihood ratio against being neutral must exceed
+    the number of entries tried, so that about none is listed by chance.
+    """
+    counts = np.reshape(list(counted.values()), (-1, 2))
+    shares = (totals + 1) / (totals + 1).sum()
+    clean, toxic = np.log(counts / shares + prior).T
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
+    log_ratio = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    log_odds = toxic - clean
+    marks = (log_odds >= least) & (log_ratio > math.log(len(counted) + 1))
+    return dict(itertools.compress(zip(counted, log_odds.tolist()), marks))
+
+
 class Lexicon(NamedTuple):
-    """The log-odds of the tokens that mark toxic text, and the negative one of all others."""
+    """The log-odds of the tokens and stems that mark toxic text, and the negative one of the rest.
+
+    The stems of a token are its first ``STEM_LETTERS`` letters, short of the whole. They pool the
+    inflected forms of an insult, each of which may be too rare to be learned by itself.
+    """
 
     log_odds: dict[str, float]
+    stem_log_odds: dict[str, float]
     ordinary: float
 
     @classmethod
-    def fit(
-        cls, tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float, least: float
+    def fit(cls, tokens: Counts, totals: np.ndarray, prior: float, least: float) -> "Lexicon":
+        """Learn from the counts of frequent ``tokens``, and the ``totals`` of all tokens."""
+        log_odds = _markers(tokens, totals, prior, least)
+        clean_rest, toxic_rest = np.log(1 - sum(map(tokens.get, log_odds)) / (totals + 1))
+        return cls(log_odds, {}, min(float(toxic_rest - clean_rest), -_LEAST_DRIFT))
+
+    def with_stems(
+        self, tokens: Counts, stems: Counts, totals: np.ndarray, prior: float, least: float
     ) -> "Lexicon":
-        """Learn from each token's clean and toxic ``counts``, and the ``totals`` of all tokens.
-
-        A token is listed if its log-odds reach ``least`` and its likelihood ratio against being
-        neutral exceeds the number of tokens tried, so that about none is listed by chance.
-        """
-        shares = (totals + 1) / (totals + 1).sum()
-        clean, toxic = np.log(counts / shares + prior).T
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        log_ratio = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        log_odds = toxic - clean
-        marks = (log_odds >= least) & (log_ratio > math.log(len(tokens) + 1))
-        clean_rest, toxic_rest = np.log(1 - counts[marks].sum(axis=0) / (totals + 1))
-        ordinary = min(float(toxic_rest - clean_rest), -_LEAST_DRIFT)
-        return cls(dict(zip(tokens[marks].tolist(), log_odds[marks].tolist())), ordinary)
+        """Learn stems from the unlisted tokens alone, so "worthless" does not taint "worthy"."""
+        unlisted = dict(stems)
+        for token, letters in itertools.product(self.log_odds, STEM_LETTERS):
+            if len(token) > letters:
+                unlisted[token[:letters]] = unlisted[token[:letters]] - tokens[token]
+        return self._replace(stem_log_odds=_markers(unlisted, totals, prior, least))
+
+    def _marked(self, tokens: set[str]) -> dict[str, float]:
+        """The log-odds of the ``tokens`` that are listed, or else of their longest listed stem."""
+        stems = self.stem_log_odds
+        by_stem = {
+            token: stems[stem]
+            for letters in (STEM_LETTERS if stems else ())
+            for token in tokens
+            if len(token) > letters and (stem := token[:letters]) in stems
+        }
+        return by_stem | {token: self.log_odds[token] for token in self.log_odds.keys() & tokens}
 
     def segments(self, tokens: list[str]) -> list[Segment]:
         """The maximal-scoring segments of a text's ``tokens``."""
-        if self.log_odds.keys().isdisjoint(tokens):
+        if not (marked := self._marked(set(tokens))):
             return []
-        return maximal_segments(self.log_odds.get(token, self.ordinary) for token in tokens)
+        return maximal_segments(marked.get(token, self.ordinary) for token in tokens)
+
+
+def _tempered(evidence: float | np.ndarray) -> float | np.ndarray:
+    """Weak evidence as it is and conclusive evidence damped, so that no one text bends a fit."""
+    return _CONCLUSIVE_EVIDENCE * np.log1p(evidence / _CONCLUSIVE_EVIDENCE)
 
 
 class Calibration(NamedTuple):
@@ -65,7 +108,7 @@ class Calibration(NamedTuple):
 
     def probability(self, evidence: float) -> float:
         """The chance that a text with this much evidence in all is toxic."""
-        return (1 + math.tanh((self.intercept + self.slope * math.log1p(evidence)) / 2)) / 2
+        return (1 + math.tanh((self.intercept + self.slope * _tempered(evidence)) / 2)) / 2
 
     def with_curve_through(self, histogram: np.ndarray) -> "Calibration":
         """Fit Platt's curve to rows of evidence, clean count and toxic count. It never falls.
@@ -75,7 +118,7 @@ class Calibration(NamedTuple):
         evidence, clean, toxic = np.vstack([histogram, [0, 1, 0]]).T
         texts = clean + toxic
         hits = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + clean / (clean.sum() + 2)
-        design = np.column_stack([np.ones(len(texts)), np.log1p(evidence)])
+        design = np.column_stack([np.ones(len(texts)), _tempered(evidence)])
         ridge, curve = np.diag([0, 1e-3]), np.zeros(2)
         for _ in range(_NEWTON_STEPS):
             chance = (1 + np.tanh(design @ curve / 2)) / 2

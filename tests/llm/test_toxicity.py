@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterline.llm import jobs
 from meterline.llm.segments import ExtremeValueLaw, maximal_segments
 from meterline.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from meterline.llm.toxicity_model import Calibration
 from tests.llm.corpus import odd_rows, prose, table, tuples, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -74,6 +75,28 @@ def test_only_the_insults_are_learned(model):
     assert model.lexicon.ordinary < 0
 
 
+def test_a_listed_insult_does_not_taint_words_that_begin_alike(model):
+    assert model.judge("grubnest plonkers dreckless " * 5)["evidence"] == 0
+
+
+def test_forms_too_rare_to_learn_are_known_by_their_stem(spark):
+    rows, labels = labelled_corpus()
+    forms = map("".join, itertools.product(["wurgl"], *["abcdefgh"] * 2))
+    for number in range(1000, 1012):
+        rows.append((number, " ".join([prose(80, number), *itertools.islice(forms, 4)]), "s"))
+        labels.append((number, 1))
+    learned = train_toxicity(table(spark, rows), table(spark, labels, LABELS))
+    assert set(learned.lexicon.log_odds) == set(INSULTS)
+    assert learned.judge(f"{prose(80, 1)} Wurglzz, wurglyx and wurglxy wurglwz")["score"] > 0.5
+    assert learned.judge(f"{prose(80, 1)} wurgl wurgzz")["evidence"] == 0
+
+
+def test_one_endless_rant_does_not_move_the_verdicts():
+    histogram = [[0, 500, 2], [5, 6, 0], [15, 0, 20], [30, 0, 20], [1e7, 0, 1]]
+    curve = Calibration(ExtremeValueLaw(1, 1), 0.05).with_curve_through(histogram)
+    assert curve.probability(5) < 0.5 < curve.probability(15)
+
+
 def test_every_passage_is_found_however_deep_in_a_long_text(spark, model):
     text = f"İ🙂 {prose(20_000, 1)} {RANT} {prose(20_000, 2)} {RANT}"
     [judged] = score_toxicity(table(spark, [(1, text, "s")]), model).collect()

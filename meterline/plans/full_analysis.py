@@ -1,13 +1,11 @@
 """The whole analysis from one entry point: inspect, clean, chart and train."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.columns import FARE, TRIP_COUNT
-from meterline.errors import OutputError
 from meterline.models.fare_line import MODEL_INPUT
 from meterline.models.training import train
 from meterline.operators import charts
@@ -18,7 +16,7 @@ from meterline.operators.tally import Tally
 from meterline.plans.inspection import inspect_trips
 from meterline.session import concurrently
 from meterline.sources import csv_export
-from meterline.sources.files import Journal
+from meterline.sources.stages import claim_folder, stored_stage
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.tables import read_trips
 from meterline.sources.workspace import output_folder
@@ -39,12 +37,13 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
     """
     trips = read_trips(spark, source, MODEL_INPUT)
     folder = output_folder(spark, output)
-    _claim_folder(spark, folder, source)
+    claim_folder(spark, folder, source)
+    stage = partial(stored_stage, spark)
 
     schema, cleaned_table = concurrently(
         spark,
-        partial(_stage, spark, f"{folder}/inspect_trips", inspect_trips, spark, source, folder),
-        partial(_stage, spark, f"{folder}/clean_trips", clean, trips),
+        partial(stage, f"{folder}/inspect_trips", inspect_trips, spark, source, folder),
+        partial(stage, f"{folder}/clean_trips", clean, trips),
     )
     cleaned = cleaned_table.read()
     model, _, histograms, *chart_tables = concurrently(
@@ -52,10 +51,7 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
         partial(_training_stage, cleaned, folder),
         partial(_deliver_cleaned, cleaned, folder),
         partial(_histogram_stages, cleaned, folder),
-        *(
-            partial(_stage, spark, f"{folder}/{name}", chart, cleaned)
-            for name, chart in _CHARTS.items()
-        ),
+        *(partial(stage, f"{folder}/{name}", chart, cleaned) for name, chart in _CHARTS.items()),
     )
 
     covered = {
@@ -71,38 +67,18 @@ def full_analysis_run(spark: SparkSession, source: str, output: str | None = Non
     return union_labelled(counts, "stage").fillna(0)
 
 
-def _claim_folder(spark: SparkSession, folder: str, source: str) -> None:
-    """Refuse to resume a run that was started on another input, which would mix their results."""
-    journal, run = Journal(spark, f"{folder}/_run"), {"source": source.rstrip("/")}
-    earlier = journal.latest()
-    if earlier is None:
-        journal.append(run)
-    elif earlier != run:
-        raise OutputError(f"{folder} holds the analysis of {earlier['source']}; use a new folder")
-
-
-def _stage(
-    spark: SparkSession, path: str, compute: Callable[..., DataFrame], *arguments: object
-) -> StoredTable:
-    """The table at ``path``, computed now unless an earlier run completed it."""
-    table = StoredTable(spark, path)
-    if not table.exists:
-        table.replace(compute(*arguments))
-    return table
-
-
 def _histogram_stages(cleaned: DataFrame, folder: str) -> list[StoredTable]:
     """Both fare histograms, from one tally that is made only if one of them is missing."""
     spark, paths = cleaned.sparkSession, [f"{folder}/{name}" for name in _HISTOGRAMS]
     is_done = all(StoredTable(spark, path).exists for path in paths)
     fares = None if is_done else Tally.of(cleaned, FARE)
     stages = zip(paths, _HISTOGRAMS.values(), strict=True)
-    return concurrently(spark, *(partial(_stage, spark, *stage, fares) for stage in stages))
+    return concurrently(spark, *(partial(stored_stage, spark, *stage, fares) for stage in stages))
 
 
 def _deliver_cleaned(cleaned: DataFrame, folder: str) -> None:
     """Store the preview and the CSV export of the cleaned trips."""
-    _stage(cleaned.sparkSession, f"{folder}/cleaned_preview", stable_preview, cleaned)
+    stored_stage(cleaned.sparkSession, f"{folder}/cleaned_preview", stable_preview, cleaned)
     if not csv_export.is_exported(cleaned.sparkSession, f"{folder}/cleaned_trips_csv"):
         csv_export.write_csv(cleaned, f"{folder}/cleaned_trips_csv")
 

@@ -12,6 +12,7 @@ from meterline.llm import jobs
 from meterline.llm.quality import drop_low_quality
 from meterline.llm.simhash import drop_near_duplicates
 from meterline.llm.toxicity import drop_toxic
+from meterline.sources.stages import claim_folder, stored_stage
 from meterline.sources.workspace import materialize
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,9 +64,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, writing each result as Parquet and reading it again.
+
+    With ``output``, each stays there as a stored table of its stage's name, and a stopped run
+    resumes at the first one missing. Without, they are scratch tables in the shared folder.
+    """
     docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir)).rows
+    if output:
+        claim_folder(spark, output, sf_dir)
+    for name, stage in STAGES:
+        if output:
+            docs = stored_stage(spark, f"{output}/{name}", stage, spark, docs, sf_dir).read()
+        else:
+            docs = materialize(stage(spark, docs, sf_dir)).rows
     return docs

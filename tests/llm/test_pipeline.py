@@ -7,9 +7,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterline.errors import OutputError
+from meterline.sources.stored_table import read_stored
 from meterline.sources.workspace import materialize
 from tests.llm.corpus import odd_rows, prose, table, token_ids, tuples, with_clashing_columns
-from tests.support import column
+from tests.support import column, stopped_at_commit_of
 
 CLEAN = [(n, prose(60 + n % 200, n), "hot" if n % 3 else f"s{n % 12}") for n in range(1000, 1240)]
 # Apart from two nonsense insults, these have only common words, which no model can blame.
@@ -71,6 +73,18 @@ def test_run_applies_the_stages_in_order(spark, source, after):
     assert tuples(corpus_pipeline.run(spark, source)) == tuples(after["best_fit_packing"])
 
 
+def test_a_stopped_run_resumes_without_redoing_a_stage(spark, source, small, after, tmp_path):
+    with stopped_at_commit_of("simhash_near_dedup"):
+        corpus_pipeline.run(spark, source, str(tmp_path))
+    finished = set(tmp_path.glob("toxicity/*"))
+    resumed = corpus_pipeline.run(spark, source, str(tmp_path))
+    assert tuples(resumed) == tuples(after["best_fit_packing"])
+    assert set(tmp_path.glob("toxicity/*")) == finished
+    assert tuples(read_stored(spark, f"{tmp_path}/source_mixing")) == tuples(after["source_mixing"])
+    with pytest.raises(OutputError, match="use a new folder"):
+        corpus_pipeline.run(spark, small, str(tmp_path))
+
+
 @pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing", "best_fit_packing"])
 def test_tasks_that_fail_midway_change_no_result(spark, source, after, name):
     @F.udf("boolean")

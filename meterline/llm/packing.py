@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.errors import InputError
 from meterline.llm import bin_packing
+from meterline.llm.mixing import golden_step
 from meterline.llm.pieces import token_pieces
 from meterline.llm.running_totals import OrderedGroups
 from meterline.operators.combining import broadcast_if_small
@@ -50,8 +51,9 @@ def pack(
 ) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there for its ``length``.
 
-    Sequences are numbered from 0 and filled without gaps from offset 0. Pieces of equal length
-    are dealt in the order of a hash of ``key``, so the result does not depend on the file layout.
+    Sequences are filled without gaps from offset 0. They are numbered from 0 in golden-ratio steps
+    through the bins, so any stretch of them holds long and short pieces in like shares. Pieces of
+    equal length are dealt by a hash of ``key``, so the result does not depend on the file layout.
     Repeated rows and null keys each get a place. An empty table gives no rows, and a length that
     is null or outside 1 to ``capacity`` raises ``InputError``.
 
@@ -66,19 +68,18 @@ def pack(
             F.monotonically_increasing_id().alias("row"),
         )
     ).rows
-    places = list(_places(bin_packing.solve(_length_counts(items, capacity), capacity)))
+    patterns = bin_packing.solve(_length_counts(items, capacity), capacity)
+    places, sequences = list(_places(patterns)), max(1, sum(bins for _, bins in patterns))
     lookup = broadcast_if_small(small_frame(pieces.sparkSession, places, _PLACES), len(places))
     ranked = OrderedGroups.of(items, ["length"], ["draw", "row"]).with_rank("rank").rows
     # Neighbouring ranks go to different sequences, which keeps repeats of a document apart.
+    bin_number = F.expr("first_bin + (rank - first_rank) % bins").cast("decimal(19, 0)")
+    sequence_id = (bin_number * golden_step(sequences) % sequences).cast("long")
+    offset = F.expr("base + (rank - first_rank) DIV bins * length")
     return (
         ranked.join(lookup, "length")
         .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "item",
-            "first_bin + (rank - first_rank) % bins AS sequence_id",
-            "base + (rank - first_rank) DIV bins * length AS offset",
-        )
-        .select("item.*", "sequence_id", "offset")
+        .select("item.*", sequence_id.alias("sequence_id"), offset.alias("offset"))
     )
 
 

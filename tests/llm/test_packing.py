@@ -149,3 +149,12 @@ def test_job_comes_close_to_the_lower_bound(spark, medium):
     docs = jobs.read_documents(spark, medium).collect()
     assert tuples(row[:5] for row in placed) == tuples(expected_pieces(docs, 2048))
     assert assert_gapless(placed, 2048) <= 1.01 * math.ceil(sum(p.length for p in placed) / 2048)
+
+
+def test_any_stretch_of_sequences_mixes_long_and_short_pieces(spark):
+    rows = [(number, 0, length) for number, length in enumerate([12] * 300 + [3] * 400)]
+    placed = pack(table(spark, rows, "doc_id long, piece int, length long"), 12).collect()
+    assert {row.sequence_id for row in placed} == set(range(400))
+    of_short_pieces = {row.sequence_id for row in placed if row.length == 3}
+    for first in range(360):
+        assert 8 <= len(of_short_pieces.intersection(range(first, first + 40))) <= 12

@@ -9,7 +9,7 @@ A log has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.running_totals import OrderedGroups
@@ -32,6 +32,10 @@ class Template(NamedTuple):
     trained_role: str = "assistant"
 
 
+def _digest(role: Column, text: Column) -> list[Column]:
+    return [F.xxhash64(role, text).alias("high"), F.xxhash64(F.lit(1), role, text).alias("low")]
+
+
 def _turns(log: DataFrame) -> DataFrame:
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -39,22 +43,35 @@ def _turns(log: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit(_UNKNOWN_ROLE)).alias("role"),
         text_or_empty("text").alias("text"),
     )
-    return turns.withColumns(
-        {"high": F.xxhash64("role", "text"), "low": F.xxhash64(F.lit(1), "role", "text")}
-    )
+    return turns.select("*", *_digest(F.col("role"), F.col("text")))
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
+def _prefixes(turns: DataFrame, task_turns: int) -> DataFrame:
     """Each distinct turn, without its text, with the ``length`` and ``hash`` of all before it.
 
     The hash of a prefix is the sum of an 88-bit ``term`` per turn, which depends on the turn's
-    place and content. Being a sum, it can roll across tasks, however long the conversation is.
+    place and content. Being a sum, it can roll across tasks, as it does for conversations of over
+    ``task_turns`` rows. All others get theirs in one window, and so in one shuffle.
     """
-    digests = materialize(turns.select("conv_id", *_TURN_ORDER).distinct()).rows
     high = F.xxhash64("length", "high").cast("decimal(20, 0)")
     term = high * 2**24 + F.pmod(F.xxhash64("length", "low"), F.lit(2**24))
-    placed = OrderedGroups.of(digests, ["conv_id"], _TURN_ORDER).with_rank("length")
-    return materialize(placed.with_total_before("hash", term).rows.withColumn("term", term)).rows
+    digests = turns.select("conv_id", *_TURN_ORDER)
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > task_turns).select("conv_id"))
+
+    in_order = Window.partitionBy("conv_id").orderBy(_TURN_ORDER)
+    rolled = (
+        digests.join(broadcast_if_small(*long), "conv_id", "left_anti")
+        .repartition("conv_id")
+        .distinct()
+        .withColumn("length", F.count("*").over(in_order) - 1)
+        .withColumn("hash", F.sum(term).over(in_order) - term)
+    )
+    if long.size:
+        rest = digests.join(broadcast_if_small(*long), "conv_id", "left_semi").distinct()
+        sliced = OrderedGroups.of(materialize(rest).rows, ["conv_id"], _TURN_ORDER)
+        rolled = rolled.unionByName(sliced.with_rank("length").with_total_before("hash", term).rows)
+    return materialize(rolled).rows.withColumn("term", term)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -76,13 +93,17 @@ def _defused(text: Column, template: Template) -> Column:
 
 
 def _render(turns: DataFrame, template: Template) -> DataFrame:
-    role, text = (_defused(F.col(name), template) for name in ("role", "text"))
-    written = F.struct(
-        *_TURN_ORDER,
-        F.concat(F.lit(template.opening), role, F.lit(template.after_role)).alias("head"),
-        F.concat(text, F.lit(template.closing)).alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
-    )
+    """Hashes and markers are added after the shuffle, which thus moves little but the texts."""
+
+    def written(turn: Column) -> Column:
+        role, text = (_defused(turn[name], template) for name in ("role", "text"))
+        return F.struct(
+            turn["turn"].alias("turn"),
+            *_digest(turn["role"], turn["text"]),
+            F.concat(F.lit(template.opening), role, F.lit(template.after_role)).alias("head"),
+            F.concat(text, F.lit(template.closing)).alias("body"),
+            (turn["role"] == template.trained_role).alias("trained"),
+        )
 
     def whole(turn: Column) -> Column:
         return F.concat(turn["head"], turn["body"], F.lit(template.after_turn))
@@ -96,7 +117,8 @@ def _render(turns: DataFrame, template: Template) -> DataFrame:
 
     no_spans = F.array().cast("array<struct<start: long, end: long>>")
     outset = F.struct(F.lit(0).cast("long").alias("at"), no_spans.alias("spans"))
-    ordered = F.sort_array(F.collect_set(written)).alias("turns")
+    logged = F.collect_set(F.struct("turn", "role", "text"))
+    ordered = F.sort_array(F.transform(logged, written)).alias("turns")
     parts = turns.groupBy("conv_id", "part").agg(ordered)
     return parts.select(
         "conv_id",
@@ -123,7 +145,7 @@ def format_chats(
     is left out. Other columns are ignored, and an empty table gives no rows.
     """
     turns, identity, part = _turns(log), ["conv_id", *_TURN_ORDER], ["conv_id", "part"]
-    prefixes = _prefixes(turns).withColumn("part", F.expr(f"length DIV {part_turns}"))
+    prefixes = _prefixes(turns, part_turns).withColumn("part", F.expr(f"length DIV {part_turns}"))
     openings = prefixes.where(F.col("length") % part_turns == 0).select(part)
     kept = broadcast_if_small(*materialize(openings.join(_maximal(prefixes), "conv_id")))
     # Few turns lie beyond part 0. Looking up only those leaves one shuffle of the texts.

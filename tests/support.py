@@ -21,7 +21,6 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from meterline.catalog import Job, jobs
 from meterline.session import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING, configured
 from meterline.sources.files import Journal
-from tests.samples import SCHEMAS
 
 # Limits so low that small inputs take the paths meant for very large ones.
 AS_IF_HUGE = {
@@ -66,11 +65,10 @@ def jobs_with_sql() -> list[Job]:
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run DuckDB SQL over the tables of ``source``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(source, f"{name}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = [str(file) for file in (path, *path.glob("*.parquet")) if file.is_file()]
-            if files:
-                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet({files})")
+            if files and path.stem in sql:
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet({files})")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -11,6 +11,12 @@ SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.meterline.broadcastRows"
 MERGED_TASKS_SETTING = "spark.meterline.mergedTasks"
 KEEP_SUPERSEDED_SETTING = "spark.meterline.keepSupersededSeconds"
+WRITE_SPLIT_SETTING = "spark.meterline.writeSplitBytes"
+OPEN_FILES_SETTING = "spark.meterline.openFiles"
+
+# An open Parquet file has buffers that cannot be spilled, and most of the heap is for other uses.
+_HEAP_MB_PER_OPEN_FILE = 64
+_MOST_OPEN_FILES = 16
 
 
 def session_builder(app_name: str = "meterline", web_ui: bool = False) -> SparkSession.Builder:
@@ -70,6 +76,28 @@ def keep_superseded_seconds(spark: SparkSession) -> float:
     return float(spark.conf.get(KEEP_SUPERSEDED_SETTING, "3600"))
 
 
+def write_split_bytes(spark: SparkSession) -> int:
+    """The bytes of input files that go to one task of a partitioned write."""
+    limit = int(spark.conf.get(WRITE_SPLIT_SETTING, str(32 * 2**20)))
+    return min(limit, spark._jconf.filesMaxPartitionBytes())
+
+
+def open_files(spark: SparkSession) -> int:
+    """The number of files that a task of a partitioned write opens before it sorts the rest."""
+    default = min(_MOST_OPEN_FILES, int(task_heap_mb(spark) / _HEAP_MB_PER_OPEN_FILE))
+    return int(spark.conf.get(OPEN_FILES_SETTING, str(default)))
+
+
+def task_heap_mb(spark: SparkSession) -> float:
+    """One core's share of an executor's heap."""
+    context = spark._jsc.sc()
+    if context.isLocal():
+        return spark._jvm.Runtime.getRuntime().maxMemory() / 2**20 / context.defaultParallelism()
+    executors = max(1, context.getExecutorMemoryStatus().size() - 1)
+    cores = spark.conf.get("spark.executor.cores", None) or context.defaultParallelism() / executors
+    return context.executorMemory() / float(cores)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The shuffle width that the cluster is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,6 +23,7 @@ from meterline.functions.values import quoted
 from meterline.session import keep_superseded_seconds
 from meterline.sources import files
 from meterline.sources.frames import small_frame
+from meterline.sources.partitioned import write_partitioned
 
 # Not a partition name, so that a plain Parquet read fails instead of adding up superseded writes.
 _COMMIT_PREFIX = "commit-"
@@ -154,7 +155,10 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write ``rows`` to a new folder, and return where each of their partitions went."""
         commit = f"{_COMMIT_PREFIX}{uuid.uuid4()}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit}")
+        if self._partition_by:
+            write_partitioned(rows, f"{self.path}/{commit}", self._partition_by)
+        else:
+            rows.write.parquet(f"{self.path}/{commit}")
         self._own_in_use.add(commit)
         if not self._partition_by:
             return {"": [commit]}

@@ -3,12 +3,14 @@
 import contextlib
 import importlib
 import importlib.util
+import json
 import math
 import re
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -19,7 +21,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from meterline.catalog import Job, jobs
-from meterline.session import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING, configured
+from meterline.session import (
+    BROADCAST_ROWS_SETTING,
+    OPEN_FILES_SETTING,
+    SLICE_ROWS_SETTING,
+    configured,
+)
 from meterline.sources.files import Journal
 
 # Limits so low that small inputs take the paths meant for very large ones.
@@ -29,6 +36,9 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# What a task with a gigabyte of heap gets, however many cores share the heap of the tests.
+AS_IF_ROOMY = {OPEN_FILES_SETTING: "16"}
+
 Rows = DataFrame | pa.Table
 
 
@@ -146,6 +156,39 @@ def recorded_plans() -> Iterator[list[str]]:
         yield recorded
 
 
+class WritingTask(NamedTuple):
+    """How many rows a task wrote, and the most bytes that it held for sorting, joining or sums."""
+
+    rows: int
+    memory: int
+
+
+@contextlib.contextmanager
+def recorded_writing_tasks(spark: SparkSession, folder: Path) -> Iterator[list[WritingTask]]:
+    """The tasks that wrote rows in the block, read afterwards from an event log in ``folder``."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    recorded: list[WritingTask] = []
+    try:
+        yield recorded
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "log").read_text().splitlines():
+        task = json.loads(line).get("Task Metrics")
+        if task and (rows := task["Output Metrics"]["Records Written"]):
+            recorded.append(WritingTask(rows, task["Peak On Heap Execution Memory"]))
+
+
 def scans_of(table: str, plans: list[str]) -> list[str]:
     """The filters and columns of every scan in ``plans`` of a location that names ``table``."""
     return re.findall(rf"Location: .*/{table}.*\n((?:.+\n)*?ReadSchema: .*)", "\n".join(plans))

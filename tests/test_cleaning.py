@@ -11,10 +11,17 @@ from meterline.models.fare_line import StandardSet
 from meterline.operators.cleaning import clean, default_rate_code, standard_trips
 from meterline.operators.imputation import FillValues
 from meterline.plans import cleaning, demand, inspection
+from meterline.session import configured
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.tables import read_trips
 from tests.samples import NAN, NOON, frame, trip
-from tests.support import assert_matches_sql, assert_same_rows, column
+from tests.support import (
+    AS_IF_ROOMY,
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    recorded_writing_tasks,
+)
 
 
 def cleaned_column(spark, name, values):
@@ -130,3 +137,11 @@ def test_quarantined_and_accepted_trips_are_exactly_the_input(spark, awkward, tm
     assert screened.read({"accepted"}).where("reason IS NOT NULL").isEmpty()
     both = screened.read({"accepted", "quarantined"}).drop("reason", "outcome")
     assert_same_rows(both, read_trips(spark, awkward))
+
+
+def test_trips_are_screened_without_being_held_in_memory(spark, awkward, tmp_path):
+    with configured(spark, AS_IF_ROOMY), recorded_writing_tasks(spark, tmp_path / "log") as tasks:
+        rejected = cleaning.quarantine_rejected_trips(spark, awkward, f"{tmp_path}/output")
+    assert sum(task.rows for task in tasks) == read_trips(spark, awkward).count()
+    assert {task.memory for task in tasks} == {0}
+    assert_matches_sql(rejected, cleaning.quarantine_rejected_trips, awkward)

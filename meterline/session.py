@@ -83,7 +83,7 @@ def write_split_bytes(spark: SparkSession) -> int:
 
 
 def open_files(spark: SparkSession) -> int:
-    """The number of files that a task of a partitioned write opens before it sorts the rest."""
+    """The number of files that a task of a partitioned write can fill without sorting its rows."""
     default = min(_MOST_OPEN_FILES, int(task_heap_mb(spark) / _HEAP_MB_PER_OPEN_FILE))
     return int(spark.conf.get(OPEN_FILES_SETTING, str(default)))
 

@@ -27,6 +27,16 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def _sorting_threshold(spark: SparkSession) -> int:
+    """The number of open files at which a task sorts the rest; zero to sort before opening any.
+
+    Spark sorts on reaching this number, even if no other partition follows, so it has to be one
+    more than the files that a task has room to fill.
+    """
+    room = open_files(spark)
+    return room + 1 if room else 0
+
+
 @contextlib.contextmanager
 def _write_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings until the last of the session's overlapping writes has ended.
@@ -37,7 +47,7 @@ def _write_settings(spark: SparkSession) -> Iterator[None]:
     with _lock:
         if session not in _running_writes:
             settings = {
-                "spark.sql.maxConcurrentOutputFileWriters": str(open_files(spark)),
+                "spark.sql.maxConcurrentOutputFileWriters": str(_sorting_threshold(spark)),
                 "spark.sql.files.maxPartitionBytes": str(write_split_bytes(spark)),
             }
             _applied_settings[session] = contextlib.ExitStack()

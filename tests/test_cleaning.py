@@ -11,7 +11,7 @@ from meterline.models.fare_line import StandardSet
 from meterline.operators.cleaning import clean, default_rate_code, standard_trips
 from meterline.operators.imputation import FillValues
 from meterline.plans import cleaning, demand, inspection
-from meterline.session import configured
+from meterline.session import OPEN_FILES_SETTING, configured
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.tables import read_trips
 from tests.samples import NAN, NOON, frame, trip
@@ -145,3 +145,12 @@ def test_trips_are_screened_without_being_held_in_memory(spark, awkward, tmp_pat
     assert sum(task.rows for task in tasks) == read_trips(spark, awkward).count()
     assert {task.memory for task in tasks} == {0}
     assert_matches_sql(rejected, cleaning.quarantine_rejected_trips, awkward)
+
+
+def test_room_for_two_files_is_enough_to_screen_trips_without_sorting(spark, awkward, tmp_path):
+    cramped = {OPEN_FILES_SETTING: "2"}
+    with configured(spark, cramped), recorded_writing_tasks(spark, tmp_path / "log") as tasks:
+        rejected = cleaning.quarantine_rejected_trips(spark, awkward, f"{tmp_path}/output")
+    assert sum(task.rows for task in tasks) == read_trips(spark, awkward).count()
+    assert {task.memory for task in tasks} == {0}
+    assert_matches_sql(rejected, cleaning.quarantine_rejected_trips, awkward)

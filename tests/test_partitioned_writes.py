@@ -77,6 +77,14 @@ def test_rows_beyond_the_open_files_are_stored_too(spark, tmp_path, files):
     assert_same_rows(read_stored(spark, str(tmp_path)), alternating(spark))
 
 
+@pytest.mark.parametrize(("files", "sorts"), [("0", True), ("2", True), ("3", False)])
+def test_a_task_sorts_only_with_more_partitions_than_open_files(spark, tmp_path, files, sorts):
+    room = {OPEN_FILES_SETTING: files}
+    with configured(spark, room), recorded_writing_tasks(spark, tmp_path / "log") as tasks:
+        StoredTable(spark, f"{tmp_path}/table", ["part"]).replace(alternating(spark))
+    assert [(task.rows, task.memory > 0) for task in tasks] == [(30, sorts)]
+
+
 def test_a_failed_write_leaves_the_session_as_it_was(spark, tmp_path):
     failing = alternating(spark).withColumn("inverse", 1 / F.col("id"))
     with configured(spark, {SPLIT_SETTING: "1g"}):
